@@ -17,7 +17,7 @@ _EPOCH = datetime(1970, 1, 1)
 
 def time_literal(time: datetime) -> Column:
     """A constant timestamp without a zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
 
 
 def epoch_micros(time: Column) -> Column:

@@ -31,37 +31,48 @@ def evaluated_once(value: Column) -> Column:
 
 
 def naming_plan(names: Column, keep: Callable[[Column], Column] = F.isnotnull) -> Column:
-    """The kept raw names as (cleaned ``sensor``, ``position``), sorted."""
-    entries = F.transform(
-        names,
-        lambda name, position: F.when(
-            keep(name),
-            F.struct(clean_sensor_name(name).alias("sensor"), position.alias("position")),
-        ),
-    )
-    return F.sort_array(F.array_compact(entries))
+    """The kept names as sorted, cleaned ``sensors`` with their raw ``positions``.
+
+    ``twins`` says for each how many before it have the same cleaned name; it is null if none do.
+    """
+
+    def plan(entries: Column) -> Column:
+        sensors = entries["sensor"]
+        twins = F.transform(sensors, lambda s, n: (n + 1 - F.array_position(sensors, s)).cast("int"))
+        collides = F.array_size(F.array_distinct(sensors)) < F.array_size(sensors)
+        return F.struct(
+            sensors.alias("sensors"),
+            entries["position"].alias("positions"),
+            F.when(collides, twins).alias("twins"),
+        )
+
+    return _let(_cleaned_in_order(names, keep), plan)
 
 
 def named_readings(plan: Column, value_at: Callable[[Column], Column]) -> Column:
-    """Apply a ``naming_plan``: each cleaned ``sensor`` with its first finite ``reading``."""
-    entries = F.transform(
-        plan,
-        lambda entry: F.struct(
-            entry["sensor"].alias("sensor"), value_at(entry["position"]).alias("reading")
-        ),
-    )
-    return _let(
-        F.filter(entries, lambda entry: is_finite(entry["reading"])),
-        lambda filled: F.filter(
-            filled, lambda entry, n: ~entry["sensor"].eqNullSafe(F.get(filled, n - 1)["sensor"])
-        ),
-    )
+    """Apply a ``naming_plan``: the ``sensors`` with a finite value, and their first ``readings``."""
+
+    def without_twins(values: Column) -> Column:
+        def unless_taken(value: Column, n: Column) -> Column:
+            twins = F.get(plan["twins"], n)
+            earlier = F.filter(F.slice(values, n - twins + 1, twins), is_finite)
+            return F.when((twins == 0) | (F.array_size(earlier) == 0), value)
+
+        return F.when(plan["twins"].isNull(), values).otherwise(F.transform(values, unless_taken))
+
+    def filled(values: Column) -> Column:
+        return F.struct(
+            F.filter(plan["sensors"], lambda _, n: is_finite(F.get(values, n))).alias("sensors"),
+            F.filter(values, is_finite).alias("readings"),
+        )
+
+    return _let(_let(F.transform(plan["positions"], value_at), without_twins), filled)
 
 
 def alignment_plan(names: Column, sensors: Column) -> Column:
     """For each of the cleaned ``sensors``, the positions of the raw names that clean to it."""
     return _let(
-        naming_plan(names),
+        _cleaned_in_order(names, F.isnotnull),
         lambda plan: F.transform(
             sensors,
             lambda sensor: F.filter(plan, lambda entry: entry["sensor"] == sensor)["position"],
@@ -81,6 +92,16 @@ def aligned_readings(plan: Column, value_at: Callable[[Column], Column]) -> Colu
     )
 
 
+def _cleaned_in_order(names: Column, keep: Callable[[Column], Column]) -> Column:
+    """The kept raw names as (cleaned ``sensor``, ``position``), sorted."""
+
+    def entry(name: Column, position: Column) -> Column:
+        cleaned = clean_sensor_name(name).alias("sensor")
+        return F.when(keep(name), F.struct(cleaned, position.alias("position")))
+
+    return F.sort_array(F.array_compact(F.transform(names, entry)))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if the body uses it in a lambda."""
     return F.transform(F.array(value), body)[0]

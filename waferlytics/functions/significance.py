@@ -1,12 +1,10 @@
-"""Rules shared by parameter scores and indicator grades, as expressions over level fits."""
+"""Rules shared by parameter scores and indicator grades, as expressions over ``level_fits``."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waferlytics.functions.statistics import clamp
-
 # p-value limits: for two levels that agree, and for one level that has to convince alone.
 AGREEMENT_PVALUE = 0.2
 SINGLE_LEVEL_PVALUE = 0.1
@@ -27,68 +25,71 @@ UNDECIDED_VOTE = 0.75
 LEVEL_SUFFIXES = {"wafer": "", "lot": "_l", "within_lot": "_wl"}
 
 
-def agreement(spread_ratio: Column) -> Column:
-    """The score when the lot and within-lot fits are significant and point the same way, else null.
+def agreement(spread_ratio: str) -> Column:
+    """The score if the lot and within-lot fits are significant and point the same way, else null.
 
     It blends the two p-values by the spread ratio, neither counting for less than a third.
     """
-    lot, within = F.col("lot"), F.col("within_lot")
-    agree = (lot["slope"] * within["slope"] > 0) & (
-        F.greatest(lot["pval"], within["pval"]) < AGREEMENT_PVALUE
-    )
-    share = clamp(spread_ratio, 1 / 3, 2 / 3)
-    blended = (1 - share) * lot["pval"] + share * within["pval"]
-    return F.when(agree, 1 - blended / AGREEMENT_PVALUE)
+    share = f"least(2 / 3, greatest(1 / 3, {spread_ratio}))"
+    return F.expr(f"""
+        CASE WHEN lot.slope * within_lot.slope > 0
+            AND greatest(lot.pval, within_lot.pval) < {AGREEMENT_PVALUE}
+        THEN 1 - ((1 - {share}) * lot.pval + {share} * within_lot.pval) / {AGREEMENT_PVALUE}
+        END""")
 
 
-def single_level(gain: float, r2: Column, pval: Column) -> Column:
+def single_level(gain: float, r2: str, pval: str) -> Column:
     """The score of one level alone: its amplified R², fading to 0 as the p-value grows."""
-    return clamp(gain * r2 * (1 - clamp(pval / SINGLE_LEVEL_PVALUE, 0.0, 1.0)), 0.0, 1.0)
+    return F.expr(f"least(1, {gain} * {r2} * (1 - least(1, {pval} / {SINGLE_LEVEL_PVALUE})))")
 
 
-def reported_figures(usable: Column, figures: Sequence[str]) -> dict[str, Column]:
-    """The figures of all three levels as flat columns; p 1 and otherwise 0 where not usable."""
+def reported_figures(usable: str, figures: Sequence[str]) -> dict[str, Column]:
+    """The figures of all three levels as flat columns; p 1 and otherwise 0 where not ``usable``."""
     return {
-        figure + suffix: F.when(usable, F.col(level)[figure]).otherwise(float(figure == "pval"))
+        figure + suffix: F.expr(f"if({usable}, {level}.{figure}, {int(figure == 'pval')})")
         for level, suffix in LEVEL_SUFFIXES.items()
         for figure in figures
     }
 
 
-def sum_over_groups(value: Column, keys: Sequence[str]) -> Column:
-    """Window: the total of a count or flag over the group rows of a parameter's view."""
-    of_group = F.when(F.col("group").isNotNull(), value.cast("long"))
-    return F.zeroifnull(F.sum(of_group).over(Window.partitionBy(*keys, "view")))
+def sum_over_groups(count: str, keys: Sequence[str]) -> Column:
+    """Window: the total of a count or condition over the group rows of a parameter's view."""
+    return F.expr(f"sum(if(group IS NULL, 0, int({count}))) {_over_view(keys)}")
 
 
-def pooled(value: Column, keys: Sequence[str]) -> Column:
+def pooled(value: str, keys: Sequence[str]) -> Column:
     """Window: the value that a parameter's view has on its row over all groups."""
-    of_pool = F.when(F.col("group").isNull(), value)
-    return F.max(of_pool).over(Window.partitionBy(*keys, "view"))
+    return F.expr(f"max(if(group IS NULL, {value}, NULL)) {_over_view(keys)}")
 
 
-def agreeing_slopes(pooled_slope: Column) -> Column:
-    """How many of a group's three slopes vote for the pooled slope."""
-    slopes = [F.col(level)["slope"] for level in LEVEL_SUFFIXES]
-    floor = MIN_SLOPE_SHARE * F.abs(pooled_slope)
-    return sum(((b * pooled_slope > 0) & (F.abs(b) > floor)).cast("int") for b in slopes)
+def slope_votes(keys: Sequence[str]) -> Column:
+    """Window: how many of the groups' slopes, three each, vote for the ``pooled_slope``."""
+    votes = [
+        f"int({level}.slope * pooled_slope > 0"
+        f" AND abs({level}.slope) > {MIN_SLOPE_SHARE} * abs(pooled_slope))"
+        for level in LEVEL_SUFFIXES
+    ]
+    return sum_over_groups(" + ".join(votes), keys)
 
 
-def in_view(name: str, value: Column | str) -> Column:
-    """Aggregate: the value on the row of the named view."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.max(F.when(F.col("view") == name, value))
+def from_view(view: str, figure: str, name: str | None = None) -> Column:
+    """Aggregate: the figure on the row of one view, under its own or the given name."""
+    return F.expr(f"max({figure}) FILTER (WHERE view = '{view}') AS {name or figure}")
 
 
-def confounding(base: Column, adjusted: Mapping[str, Column], remark: str) -> dict[str, Column]:
-    """The ``class`` and ``note`` of a parameter, from its scores with each factor removed.
+def confounding(base: str, adjusted: Mapping[str, str], remark: str) -> dict[str, Column]:
+    """The ``class`` and ``note`` of a parameter, from its score columns with each factor removed.
 
     A factor confounds the parameter if removing it halves the score, and disguises it if that
     more than doubles the score. ``remark`` is a format with ``%s`` for the label and the factor.
     """
-    strength = F.when(base > STRONG_SCORE, "Strong").when(base > 0, "Marginal")
+    strength = F.expr(f"""
+        CASE WHEN {base} > {STRONG_SCORE} THEN 'Strong' WHEN {base} > 0 THEN 'Marginal' END""")
     labels = {
-        factor: F.when(score < 0.5 * base, "Confounded").when(score > 2 * (0.1 + base), "Disguised")
+        factor: F.expr(f"""
+            CASE WHEN {score} < 0.5 * {base} THEN 'Confounded'
+                WHEN {score} > 2 * (0.1 + {base}) THEN 'Disguised'
+            END""")
         for factor, score in adjusted.items()
     }
     remarks = [
@@ -101,11 +102,15 @@ def confounding(base: Column, adjusted: Mapping[str, Column], remark: str) -> di
     }
 
 
-def voted_score(best: Column, first_vote: Column, second_vote: Column) -> Column:
+def voted_score(best: str, first_vote: str, second_vote: str) -> Column:
     """Lift a positive score towards 1 and scale it by both votes on the slope's consistency."""
-    return F.when(best > 0, (0.5 + 0.5 * best) ** 2 * first_vote * second_vote).otherwise(0.0)
+    return F.expr(f"if({best} > 0, pow(0.5 + 0.5 * {best}, 2) * {first_vote} * {second_vote}, 0)")
 
 
 def best_first(score: str, name: str) -> list[Column]:
     """Sort order by score; scores that are equal to six decimals are ordered by name."""
-    return [F.round(score, 6).desc(), F.col(name).asc()]
+    return [F.round(score, 6).desc(), F.asc(name)]
+
+
+def _over_view(keys: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)}, view)"

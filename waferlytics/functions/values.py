@@ -1,6 +1,8 @@
 """Reading values safely: odd column names, non-finite numbers and text that may not parse."""
 
+import json
 import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,22 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def column_array(names: Iterable[str]) -> Column:
+    """The named columns as one array."""
+    return F.expr(f"array({', '.join(map(quoted, names))})")
+
+
+def constant(value: Sequence | Mapping, kind: str) -> Column:
+    """A constant array or map. ``F.lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return constant(list(texts), "array<string>")
 
 
 def columns_matching(table: DataFrame, pattern: str) -> list[str]:
@@ -53,15 +70,38 @@ def parse_time(text: Column, *, fraction: bool = False) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
+def finite_sql(name: str) -> str:
+    """SQL for the named column as a double, null unless it is finite."""
+    value = f"try_cast({quoted(name)} AS DOUBLE)"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+
 def measurement(table: DataFrame, name: str) -> Column:
     """A numeric or text column of the table as finite doubles; anything else is null."""
-    if table.schema[name].dataType.typeName() == "string":
+    if _is_text(table, name):
         return finite(parse_decimal(column(name)))
-    return finite(column(name).cast("double"))
+    return F.expr(finite_sql(name))
+
+
+def measurements(table: DataFrame, names: Iterable[str]) -> Column:
+    """The ``measurement`` of many columns as one array.
+
+    The array is checked as a whole: a check per column would make the generated method too long
+    for the JVM to compile.
+    """
+    numbers = [
+        parse_decimal(column(name)) if _is_text(table, name) else F.expr(f"double({quoted(name)})")
+        for name in names
+    ]
+    return F.transform(F.array(*numbers), finite)
 
 
 def time_value(table: DataFrame, name: str) -> Column:
     """A time or text column of the table as timestamps; unreadable text is null."""
-    if table.schema[name].dataType.typeName() == "string":
+    if _is_text(table, name):
         return parse_time(column(name))
     return column(name).cast("timestamp_ntz")
+
+
+def _is_text(table: DataFrame, name: str) -> bool:
+    return table.schema[name].dataType.typeName() == "string"

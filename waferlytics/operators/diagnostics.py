@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions.statistics import EDGE_TOLERANCE, f_test_pvalue, fences, varies
+from waferlytics.functions.values import text_array
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.levels import LEVELS
 from waferlytics.operators.partitioning import number_rows
@@ -105,9 +106,9 @@ def level_ranges(observations: DataFrame) -> DataFrame:
     extremes = unpivot(
         lots,
         ["parameter"],
-        level=[F.lit(level) for level in LEVELS],
-        low=[low, mean, low - mean],
-        high=[high, mean, high - mean],
+        level=text_array(LEVELS),
+        low=F.array(low, mean, low - mean),
+        high=F.array(high, mean, high - mean),
     )
     return extremes.groupBy("parameter", "level").agg(
         F.min(low).alias("least"), F.max(high).alias("greatest")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions import significance as rules
-from waferlytics.operators.levels import LEVELS, RAW, View, level_fits
+from waferlytics.operators.levels import LEVELS, RAW, Observations, View, level_fits
 
 KEYS = ("process_step", "indicator")
 
@@ -52,13 +52,13 @@ PERIOD_VOTE = View(
 VOTE_VIEWS = (MODULE_VOTE, PERIOD_VOTE)
 
 
-def significance_grades(observations: DataFrame) -> DataFrame:
+def significance_grades(observations: Observations) -> DataFrame:
     """Each indicator's grade and fits for each ``factor``: none, the module and the period."""
     grades = _grade_views(observations, GRADE_VIEWS)
     return grades.select(*KEYS, F.col("view").alias("factor"), "grade", *GRADE_FIGURES)
 
 
-def slope_multipliers(observations: DataFrame) -> DataFrame:
+def slope_multipliers(observations: Observations) -> DataFrame:
     """Each indicator's vote on whether its slope holds in every module and in every period."""
     factor = F.when(F.col("view") == MODULE_VOTE.name, BY_MODULE.name).otherwise(BY_PERIOD.name)
     votes = _grade_views(observations, VOTE_VIEWS)
@@ -66,30 +66,26 @@ def slope_multipliers(observations: DataFrame) -> DataFrame:
 
 
 def grade_indicators(
-    observations: DataFrame, weights: Mapping[str, float] = STATISTIC_WEIGHTS
+    observations: Observations, weights: Mapping[str, float] = STATISTIC_WEIGHTS
 ) -> DataFrame:
     """One row per step and indicator: raw fits, class, note, grades and ``step_rank``."""
-    grades = [F.col(name) for name in ("base_grade", "module_grade", "period_grade")]
-    base, module_grade, period_grade = grades
-    adjusted = {BY_MODULE.name: module_grade, BY_PERIOD.name: period_grade}
-    unweighted = rules.voted_score(F.greatest(*grades), *[F.col(view.name) for view in VOTE_VIEWS])
+    grades = ("base_grade", "module_grade", "period_grade")
+    adjusted = {BY_MODULE.name: "module_grade", BY_PERIOD.name: "period_grade"}
+    unweighted = rules.voted_score("best_grade", MODULE_VOTE.name, PERIOD_VOTE.name)
     weight = statistic_weight(F.col("indicator"), weights)
     in_step = Window.partitionBy("process_step").orderBy(*rules.best_first("grade", "indicator"))
     return (
         _grade_views(observations, GRADE_VIEWS + VOTE_VIEWS)
         .groupBy(*KEYS)
         .agg(
-            *[rules.in_view(RAW.name, figure).alias(figure) for figure in GRADE_FIGURES],
-            rules.in_view(RAW.name, "grade").alias("base_grade"),
-            rules.in_view(BY_MODULE.name, "grade").alias("module_grade"),
-            rules.in_view(BY_PERIOD.name, "grade").alias("period_grade"),
-            *[rules.in_view(view.name, "multiplier").alias(view.name) for view in VOTE_VIEWS],
+            *[rules.from_view(RAW.name, figure) for figure in GRADE_FIGURES],
+            *[rules.from_view(view.name, "grade", name) for view, name in zip(GRADE_VIEWS, grades)],
+            *[rules.from_view(view.name, "multiplier", view.name) for view in VOTE_VIEWS],
         )
+        .withColumns({"adj_grade": F.least(*grades), "best_grade": F.greatest(*grades)})
         .withColumns(
             {
-                **rules.confounding(base, adjusted, " %s by %s"),
-                "adj_grade": F.least(*grades),
-                "best_grade": F.greatest(*grades),
+                **rules.confounding("base_grade", adjusted, " %s by %s"),
                 "grade_unweighted": unweighted,
                 "weight": weight,
                 "grade": unweighted * weight,
@@ -123,36 +119,37 @@ def summarize_steps(grades: DataFrame) -> DataFrame:
     )
 
 
-def _grade_views(observations: DataFrame, views: tuple[View, ...]) -> DataFrame:
+def _grade_views(observations: Observations, views: tuple[View, ...]) -> DataFrame:
     """One row per indicator and view, with its ``grade`` and its slope vote."""
-    wafer, lot, within = (F.col(level) for level in LEVELS)
+    usable = " AND ".join(f"{level}.x_varies AND {level}.pval IS NOT NULL" for level in LEVELS)
     ratio = F.col("wlot_ratio")
-    usable = F.forall(F.array(*LEVELS), lambda fit: fit["x_varies"] & fit["pval"].isNotNull())
-    one_level = F.when(
-        ratio < rules.LOW_SPREAD_RATIO, rules.single_level(2, lot["r2"], lot["pval"])
-    ).when(ratio > rules.HIGH_SPREAD_RATIO, rules.single_level(5, within["r2"], within["pval"]))
-    grade = F.zeroifnull(F.when(usable, F.coalesce(rules.agreement(ratio), one_level)))
-
+    grade = F.coalesce(
+        rules.agreement("wlot_ratio"),
+        F.when(ratio < rules.LOW_SPREAD_RATIO, rules.single_level(2, "lot.r2", "lot.pval")),
+        F.when(
+            ratio > rules.HIGH_SPREAD_RATIO,
+            rules.single_level(5, "within_lot.r2", "within_lot.pval"),
+        ),
+    )
     # Three slopes vote in each group but two are expected, so the multiplier reaches 1.5.
-    held = wafer["x_varies"] & (F.col("groups") > 1) & (F.col("levels") > 0)
-    multiplier = F.try_divide("votes", 2 * F.col("levels"))
+    held = "wafer.x_varies AND groups > 1 AND levels > 0"
     return (
-        level_fits(observations, KEYS, views, min_points=2)
-        .withColumn("pooled_slope", rules.pooled(wafer["slope"], KEYS))
+        level_fits(observations, views, min_points=2)
+        .withColumn("pooled_slope", rules.pooled("wafer.slope", KEYS))
         .withColumns(
             {
-                "groups": rules.sum_over_groups(F.lit(1), KEYS),
-                "levels": rules.sum_over_groups(wafer["n"] > 1, KEYS),
-                "votes": rules.sum_over_groups(rules.agreeing_slopes(F.col("pooled_slope")), KEYS),
+                "groups": rules.sum_over_groups("1", KEYS),
+                "levels": rules.sum_over_groups("wafer.n > 1", KEYS),
+                "votes": rules.slope_votes(KEYS),
             }
         )
-        .where(F.col("group").isNull())
+        .where("group IS NULL")
         .withColumns(
             {
                 **rules.reported_figures(usable, ("pval", "slope")),
-                "grade": grade,
-                "multiplier": F.when(held, multiplier).otherwise(rules.UNDECIDED_VOTE),
-                "votes": F.when(held, F.col("votes")).otherwise(0),
+                "grade": F.zeroifnull(F.when(F.expr(usable), grade)),
+                "multiplier": F.expr(f"if({held}, votes / (2 * levels), {rules.UNDECIDED_VOTE})"),
+                "votes": F.expr(f"if({held}, votes, 0)"),
             }
         )
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -23,8 +23,8 @@ def join_lookup(
     shuffled at all; a large one is joined with the hot keys salted. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    lookup, size = _measured(lookup)
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
@@ -37,17 +37,17 @@ def memoize(
     They are computed once per distinct input, which must not be null, and broadcast. If the
     inputs are too varied for that they are computed row by row, so the rows are never shuffled.
     """
-    results = materialize(add_columns(rows.select(*inputs).distinct()))
-    if fits_broadcast(results):
+    results, size = _measured(add_columns(rows.select(*inputs).distinct()))
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(results), list(inputs), "left")
     return add_columns(rows)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a materialized frame: whether its rows take at most ``BROADCAST_BYTES``."""
-    row = F.struct(*map(column, frame.columns))
-    total = frame.select(F.sum(_bytes_of(row, frame.schema))).first()[0]
-    return (total or 0) <= BROADCAST_BYTES
+def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize the frame, and count the bytes of its rows on the way."""
+    row, observation = F.struct(*map(column, frame.columns)), Observation()
+    total = F.zeroifnull(F.sum(_bytes_of(row, frame.schema)))
+    return materialize(frame.observe(observation, total.alias("bytes"))), observation.get["bytes"]
 
 
 def _is_sized(kind: DataType) -> bool:

@@ -1,29 +1,24 @@
 """Fits of a response on many parameters across wafers, across lots and within lots.
 
-The input is a long table of *observations*: the key columns that name a parameter, ``lot``, any
-factor columns, and ``x`` and ``y`` with null for missing. It is reduced on the map side to
-*cells*, one per parameter, lot and combination of factor levels, so a huge lot costs no more than
-a small one from there on. Removing a factor's effect only shifts a cell's means, which lets every
-view of the data be derived from the same cells in one plan, whatever the number of parameters.
+*Observations* are a long table: the key columns that name a parameter, ``lot``, any factor
+columns, and ``x`` and ``y`` with null for missing. They are reduced to *cells*, one per parameter,
+lot and combination of factor levels, after which a huge lot costs no more than a small one.
+Removing a factor's effect only shifts a cell's means, so every view of the data is derived from
+the same cells, in one plan whose shuffles don't depend on the number of parameters or views.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions.statistics import varies
 from waferlytics.operators.joins import join_lookup
-from waferlytics.operators.moments import (
-    merge_equal_sized,
-    merge_moments,
-    no_fit,
-    with_line_fit,
-)
+from waferlytics.operators.moments import FIT_FIGURES, merge_moments, with_line_fit
+from waferlytics.operators.partitioning import aggregate_by_key
 
 LEVELS = ("wafer", "lot", "within_lot")
-FIT_FIGURES = ("n", "r", "pval", "slope", "intercept", "r2")
 
 
 @dataclass(frozen=True)
@@ -48,15 +43,35 @@ class View:
         """The factor columns that the view needs."""
         return {*self.remove, self.group_by, self.split_lots_by} - {None}
 
+    @property
+    def includes(self) -> str:
+        """SQL condition on the factors and ``has_lot`` for the rows that take part."""
+        levels = [f"{factor} IS NOT NULL" for factor in self.remove]
+        return " AND ".join(["true" if self.keep_unknown_lot else "has_lot", *levels])
+
 
 RAW = View("none")
 
 
+@dataclass(frozen=True)
+class Observations:
+    """Observations still in compact form: ``expand(rows)`` is the long table.
+
+    ``rows`` has the ``lot`` and holds a wafer's many values in one row, which is what makes it
+    several times cheaper to shuffle. ``keys`` are the columns that name a parameter.
+    """
+
+    rows: DataFrame
+    expand: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+
+    def long(self) -> DataFrame:
+        """One row per wafer and parameter."""
+        return self.expand(self.rows)
+
+
 def level_fits(
-    observations: DataFrame,
-    keys: Sequence[str],
-    views: Sequence[View] = (RAW,),
-    min_points: int = 3,
+    observations: Observations, views: Sequence[View] = (RAW,), min_points: int = 3
 ) -> DataFrame:
     """One row per parameter, ``view`` and ``group``; the row over all groups has a null group.
 
@@ -64,108 +79,77 @@ def level_fits(
     ``sigma_lot`` and ``sigma_wlot`` are the deviations of x between and within lots, and
     ``lot_ratio`` and ``wlot_ratio`` their shares.
     """
-    factors = sorted(set().union(*(view.factors for view in views)))
-    cells = lot_cells(observations, keys, factors)
+    keys, factors = observations.keys, sorted(set().union(*(view.factors for view in views)))
+    cells = aggregate_by_key(
+        observations.rows, "lot", lambda rows: lot_cells(observations.expand(rows), keys, factors)
+    )
     if any(view.remove for view in views):
-        effects = _factor_effects(observations, keys, factors, views)
-        stratum = F.struct(*keys, *factors, _has_lot())
-        cells = join_lookup(cells.withColumn("stratum", stratum), effects, ["stratum"])
+        stratum = F.struct(*keys, *factors, "has_lot").alias("stratum")
+        effects = _factor_effects(observations.long(), keys, factors, views)
+        effects = effects.select(stratum, effects.colRegex("`[xy]_effect_.*`"))
+        cells = join_lookup(cells.select("*", stratum), effects, ["stratum"])
     return fit_cells(cells, keys, views, min_points)
 
 
-def lot_cells(
-    observations: DataFrame, keys: Sequence[str], factors: Sequence[str] = ()
-) -> DataFrame:
+def lot_cells(long: DataFrame, keys: Sequence[str], factors: Sequence[str] = ()) -> DataFrame:
     """Reduce observations to cells. This is a plain aggregate, so it also runs on a stream.
 
     Means skip only their own missing values while fits need complete pairs, so a cell
     summarises all its x, all its y and its pairs separately.
     """
-    return observations.groupBy(*keys, "lot", *factors).agg(
-        F.count("x").alias("x_count"),
-        F.avg("x").alias("x_mean"),
-        (F.var_pop("x") * F.count("x")).alias("x_squares"),
-        F.count("y").alias("y_count"),
-        F.avg("y").alias("y_mean"),
-        F.regr_count("y", "x").alias("n"),
-        F.regr_avgx("y", "x").alias("mx"),
-        F.regr_avgy("y", "x").alias("my"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
+    summary = (
+        *("count(x) AS x_count", "avg(x) AS x_mean", "var_pop(x) * count(x) AS x_squares"),
+        *("count(y) AS y_count", "avg(y) AS y_mean"),
+        *("regr_count(y, x) AS n", "regr_avgx(y, x) AS mx", "regr_avgy(y, x) AS my"),
+        *("regr_sxx(y, x) AS sxx", "regr_syy(y, x) AS syy", "regr_sxy(y, x) AS sxy"),
+        "lot IS NOT NULL AS has_lot",
     )
+    return long.groupBy("lot", *keys, *factors).agg(*map(F.expr, summary))
 
 
 def fit_cells(
     cells: DataFrame, keys: Sequence[str], views: Sequence[View] = (RAW,), min_points: int = 3
 ) -> DataFrame:
-    """The second half of ``level_fits``, for cells that are kept up to date elsewhere."""
-    if any(view.factors for view in views):
-        # One shuffle here serves the lot means of all views.
-        cells = cells.repartition(*keys, "lot")
+    """The second half of ``level_fits``, for cells that are made or kept up to date elsewhere."""
     parts = _level_parts(_with_lot_means(_in_views(cells, keys, views), keys), keys)
-    fit_keys = [*keys, "view", "group", "level"]
-    # What is left per parameter no longer grows with the wafers, and needs no further shuffle.
-    few_parts = merge_equal_sized(parts, fit_keys).repartition(*keys)
-    fits = with_line_fit(merge_moments(few_parts, fit_keys), min_points)
-    return _levels_side_by_side(fits, keys)
+    fits = with_line_fit(merge_moments(parts, [*keys, "view", "group", "level"]), min_points)
+    # What is left per parameter doesn't grow with the wafers, and needs no further shuffle.
+    return _levels_side_by_side(fits.repartition(*keys), keys)
 
 
-def one_row_per_level(fits: DataFrame, *keep: str | Column) -> DataFrame:
+def one_row_per_level(fits: DataFrame, *keep: str) -> DataFrame:
     """The chosen columns of ``level_fits``, then ``level`` and the figures of its fit."""
-    rows = [
-        F.struct(F.lit(level).alias("level"), *[F.col(level)[f].alias(f) for f in FIT_FIGURES])
-        for level in LEVELS
-    ]
-    return fits.select(*keep, F.inline(F.array(*rows)))
-
-
-def _has_lot() -> Column:
-    return F.col("lot").isNotNull().alias("has_lot")
-
-
-def _takes_part(view: View, has_lot: Column) -> Column:
-    condition = F.lit(True) if view.keep_unknown_lot else has_lot
-    for factor in view.remove:
-        condition &= F.col(factor).isNotNull()
-    return condition
+    stacked = fits.unpivot(list(keep), list(LEVELS), "level", "fit")
+    return stacked.select(*keep, "level", *[f"fit.{figure}" for figure in FIT_FIGURES])
 
 
 def _effect(side: str, factors: tuple[str, ...]) -> str:
-    """Name of the column that holds what removing the factors takes from x or y."""
-    return "_".join([side, "effect", *factors])
+    """SQL for what removing the factors takes from x or y."""
+    return "_".join([side, "effect", *factors]) if factors else "0D"
 
 
 def _factor_effects(
-    observations: DataFrame, keys: Sequence[str], factors: Sequence[str], views: Sequence[View]
+    long: DataFrame, keys: Sequence[str], factors: Sequence[str], views: Sequence[View]
 ) -> DataFrame:
-    """Per ``stratum`` (a parameter and its factor levels), what each view subtracts."""
+    """Per parameter and combination of factor levels, the effects that the views remove."""
+    means = ("count(x) AS x_count", "avg(x) AS x_mean", "count(y) AS y_count", "avg(y) AS y_mean")
     strata = (
-        observations.groupBy(*keys, *factors, _has_lot())
-        .agg(
-            *[F.count(side).alias(f"{side}_count") for side in "xy"],
-            *[F.avg(side).alias(f"{side}_mean") for side in "xy"],
-        )
+        long.groupBy(*keys, *factors, F.isnotnull("lot").alias("has_lot"))
+        .agg(*map(F.expr, means))
         .repartition(*keys)
-        .withColumns({_effect(side, ()): F.lit(0.0) for side in "xy"})
     )
     chains = {view.remove[: n + 1]: view for view in views for n in range(len(view.remove))}
     for chain, view in chains.items():
-        counts = _takes_part(view, F.col("has_lot")) if len(chain) > 1 else F.lit(True)
-        level = Window.partitionBy(*keys, chain[-1])
-        effects = {}
+        in_level = f"OVER (PARTITION BY {', '.join([*keys, chain[-1]])})"
+        effects = []
         for side in "xy":
-            earlier = F.col(_effect(side, chain[:-1]))
-            weight = F.when(counts, F.col(f"{side}_count"))
-            left_over = F.sum(weight * (F.col(f"{side}_mean") - earlier)).over(level)
-            effects[_effect(side, chain)] = earlier + F.try_divide(
-                left_over, F.sum(weight).over(level)
-            )
-        strata = strata.withColumns(effects)
-    return strata.select(
-        F.struct(*keys, *factors, "has_lot").alias("stratum"),
-        *[_effect(side, chain) for chain in chains for side in "xy"],
-    )
+            earlier = _effect(side, chain[:-1])
+            weight = f"if({view.includes if len(chain) > 1 else 'true'}, {side}_count, 0)"
+            left_over = f"sum({weight} * ({side}_mean - {earlier})) {in_level}"
+            mean = f"try_divide({left_over}, sum({weight}) {in_level})"
+            effects.append(f"{earlier} + {mean} AS {_effect(side, chain)}")
+        strata = strata.selectExpr("*", *effects)
+    return strata
 
 
 def _in_views(cells: DataFrame, keys: Sequence[str], views: Sequence[View]) -> DataFrame:
@@ -173,31 +157,23 @@ def _in_views(cells: DataFrame, keys: Sequence[str], views: Sequence[View]) -> D
 
     A cell that a view leaves out stays with zero counts, so that no parameter disappears.
     """
-
-    def level_of(factor: str | None) -> Column:
-        return (F.col(factor) if factor else F.lit(None)).cast("string")
-
-    def entry(view: View) -> Column:
-        takes_part = _takes_part(view, F.col("lot").isNotNull())
-        return F.struct(
-            F.lit(view.name).alias("view"),
-            takes_part.cast("int").alias("weight"),
-            F.when(takes_part, level_of(view.group_by)).alias("group"),
-            level_of(view.split_lots_by).alias("sublot"),
-            *[
-                (F.col(_effect(side, view.remove)) if view.remove else F.lit(0.0)).alias(f"d{side}")
-                for side in "xy"
-            ],
-        )
-
-    return cells.select("*", F.inline(F.array(*map(entry, views)))).select(
-        *keys,
-        *["lot", "view", "group", "sublot", "x_squares", "sxx", "syy", "sxy"],
-        *[(F.col(count) * F.col("weight")).alias(count) for count in ("n", "x_count", "y_count")],
-        *[(F.col(mean) - F.col("dx")).alias(mean) for mean in ("mx", "x_mean")],
-        *[(F.col(mean) - F.col("dy")).alias(mean) for mean in ("my", "y_mean")],
-        (F.col("x_mean") ** 2 + F.try_divide("x_squares", "x_count")).alias("x_scale"),
-        (F.col("y_mean") ** 2 + F.zeroifnull(F.try_divide("syy", "n"))).alias("y_scale"),
+    entries = [
+        f"""struct(
+            '{view.name}' AS view,
+            int({view.includes}) AS weight,
+            if({view.includes}, string({view.group_by or "NULL"}), NULL) AS group,
+            string({view.split_lots_by or "NULL"}) AS sublot,
+            {_effect("x", view.remove)} AS dx,
+            {_effect("y", view.remove)} AS dy)"""
+        for view in views
+    ]
+    totals = ("n", "x_count", "y_count", "x_squares", "sxx", "syy", "sxy")
+    return cells.selectExpr("*", f"inline(array({', '.join(entries)}))").selectExpr(
+        *(*keys, "lot", "view", "group", "sublot"),
+        *[f"{total} * weight AS {total}" for total in totals],
+        *("mx - dx AS mx", "x_mean - dx AS x_mean", "my - dy AS my", "y_mean - dy AS y_mean"),
+        "x_mean * x_mean + try_divide(x_squares, x_count) AS x_scale",
+        "y_mean * y_mean + zeroifnull(try_divide(syy, n)) AS y_scale",
     )
 
 
@@ -213,70 +189,60 @@ def _with_lot_means(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         "opens_group": ~F.lag("group").over(in_order).eqNullSafe(F.col("group")),
     }
     for side in "xy":
-        count = F.col(f"{side}_count")
-        total = F.sum(count * F.col(f"{side}_mean")).over(lot)
-        columns[f"lot_{side}"] = F.try_divide(total, F.sum(count).over(lot))
+        total = F.expr(f"sum({side}_count * {side}_mean)").over(lot)
+        columns[f"lot_{side}"] = F.try_divide(total, F.sum(f"{side}_count").over(lot))
         columns[f"{side}_scale"] = F.max(f"{side}_scale").over(lot)
     return cells.withColumns(columns)
 
 
 def _level_parts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The moment rows that each cell adds to the three levels and to the two spreads of x."""
-    lot_x, lot_y, group = F.col("lot_x"), F.col("lot_y"), F.col("group")
-    zero, pooled = F.lit(0.0), F.lit(None).cast("string")
-
-    def part(level, group, n, mx, my=zero, squares=(zero, zero, zero)) -> Column:
-        return F.struct(
-            F.lit(level).alias("level"),
-            group.alias("group"),
-            n.cast("long").alias("n"),
-            mx.alias("mx"),
-            my.alias("my"),
-            *[value.alias(name) for name, value in zip(("sxx", "syy", "sxy"), squares)],
-        )
+    pairs = {"n": "n", "sxx": "sxx", "syy": "syy", "sxy": "sxy"}
+    wafer = {"level": "'wafer'", "mx": "mx", "my": "my", **pairs}
+    within = {"level": "'within_lot'", "mx": "mx - lot_x", "my": "my - lot_y", **pairs}
+    lot = {"level": "'lot'", "mx": "lot_x", "my": "lot_y", "n": "nvl2(lot_x + lot_y, 1, 0)"}
+    parts = [
+        wafer,
+        within,
+        lot | {"adds": "opens_lot"},
+        wafer | {"adds": "group IS NOT NULL", "group": "group"},
+        within | {"adds": "group IS NOT NULL", "group": "group"},
+        lot | {"adds": "opens_group", "group": "group"},
+        {"level": "'lot_spread'", "adds": "opens_lot", "mx": "lot_x", "n": "nvl2(lot_x, 1, 0)"},
+        {"level": "'wlot_spread'", "mx": "x_mean - lot_x", "n": "x_count", "sxx": "x_squares"},
+    ]
+    defaults = {"adds": "true", "group": "NULL"}
 
-    def three_levels(group: Column, pairs: Column, opens: Column) -> list[Column]:
-        mx, my, squares = F.col("mx"), F.col("my"), [F.col(s) for s in ("sxx", "syy", "sxy")]
-        return [
-            part("wafer", group, pairs, mx, my, squares),
-            part("lot", group, opens & (lot_x + lot_y).isNotNull(), lot_x, lot_y),
-            part("within_lot", group, pairs, mx - lot_x, my - lot_y, squares),
-        ]
-
-    x_squares = (F.col("x_squares"), zero, zero)
-    parts = F.array(
-        *three_levels(pooled, F.col("n"), F.col("opens_lot")),
-        *three_levels(group, F.col("n") * group.isNotNull().cast("int"), F.col("opens_group")),
-        part("lot_spread", pooled, F.col("opens_lot") & lot_x.isNotNull(), lot_x),
-        part("wlot_spread", pooled, F.col("x_count"), F.col("x_mean") - lot_x, squares=x_squares),
-    )
+    # Choosing each field by the part's number avoids building a boxed struct for every part.
+    def field(name: str) -> str:
+        values = [part.get(name, defaults.get(name, "0")) for part in parts]
+        cases = " ".join(f"WHEN {number} THEN {value}" for number, value in enumerate(values))
+        return f"CASE part {cases} END AS {name}"
+
+    fields = map(field, ("adds", "level", "group", "n", "mx", "my", "sxx", "syy", "sxy"))
     return (
-        cells.select(*keys, "view", "x_scale", "y_scale", F.inline(parts))
-        .where((F.col("n") > 0) | (F.col("level") == "wafer"))
-        .withColumns({f"{side}_size": F.col("n") * F.col(f"{side}_scale") for side in "xy"})
+        cells.selectExpr("*", f"explode(sequence(0, {len(parts) - 1})) AS part")
+        .selectExpr(*keys, "view", "x_scale", "y_scale", *fields)
+        .where("adds")
+        .selectExpr("*", "n * x_scale AS x_size", "n * y_scale AS y_size")
     )
 
 
 def _levels_side_by_side(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def at(level: str, value: Column) -> Column:
-        return F.first(F.when(F.col("level") == level, value), ignorenulls=True)
-
-    deviation = F.sqrt(F.try_divide("sxx", F.col("n") - 1))
-    spread = F.col("sigma_lot") + 2 * F.col("sigma_wlot")
-    real_spread = F.when(varies(spread**2, F.col("x_scale")), spread)
+    picks = (
+        *[f"first(fit) FILTER (WHERE level = '{level}') AS {level}" for level in LEVELS],
+        "first(sqrt(try_divide(sxx, n - 1))) FILTER (WHERE level = 'lot_spread') AS sigma_lot",
+        "first(sqrt(try_divide(sxx, n - 1))) FILTER (WHERE level = 'wlot_spread') AS sigma_wlot",
+        "first(try_divide(x_size, n)) FILTER (WHERE level = 'wlot_spread') AS x_scale",
+    )
+    spread = F.expr("sigma_lot + 2 * sigma_wlot")
     return (
         fits.groupBy(*keys, "view", "group")
-        .agg(
-            *[F.coalesce(at(level, F.col("fit")), no_fit()).alias(level) for level in LEVELS],
-            at("lot_spread", deviation).alias("sigma_lot"),
-            at("wlot_spread", deviation).alias("sigma_wlot"),
-            at("wlot_spread", F.try_divide("x_size", "n")).alias("x_scale"),
-        )
-        .withColumns(
-            {
-                "lot_ratio": 2 * F.col("sigma_lot") / real_spread,
-                "wlot_ratio": 2 * F.col("sigma_wlot") / real_spread,
-            }
+        .agg(*map(F.expr, picks))
+        .withColumn("spread", F.when(varies(spread**2, F.col("x_scale")), spread))
+        .selectExpr(
+            "* EXCEPT (x_scale, spread)",
+            "2 * sigma_lot / spread AS lot_ratio",
+            "2 * sigma_wlot / spread AS wlot_ratio",
         )
-        .drop("x_scale")
     )

@@ -10,64 +10,44 @@ A *moment row* summarises a set of (x, y) points:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.statistics import clamp, f_test_pvalue, varies
 
 MOMENTS = ("n", "mx", "my", "sxx", "syy", "sxy", "x_size", "y_size")
+FIT_FIGURES = ("n", "r", "pval", "slope", "intercept", "r2")
 
 # A line that leaves less than this share of the variance passes through all points.
-_EXACT_FIT = 1e-15
-
-
-def merge_equal_sized(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the moment rows of each group that have the same ``n``.
-
-    Parts of equal weight can be merged by Spark's own streaming covariance, which is numerically
-    stable and combines on the map side. However many parts a group has, this leaves one row for
-    each distinct size, few enough for ``merge_moments``.
-    """
-    n, mx, my = F.col("part_size"), F.col("mx"), F.col("my")
-    return (
-        parts.groupBy(*keys, F.col("n").alias("part_size"))
-        .agg(
-            F.count("*").alias("parts"),
-            F.avg(mx).alias("mx"),
-            F.avg(my).alias("my"),
-            F.regr_sxx(my, mx).alias("between_sxx"),
-            F.regr_syy(my, mx).alias("between_syy"),
-            F.regr_sxy(my, mx).alias("between_sxy"),
-            *[F.sum(name).alias(name) for name in ("sxx", "syy", "sxy", "x_size", "y_size")],
-        )
-        .withColumns({s: F.col(s) + n * F.col(f"between_{s}") for s in ("sxx", "syy", "sxy")})
-        .withColumn("n", n * F.col("parts"))
-        .select(*keys, *MOMENTS)
-    )
+_EXACT_FIT = 1e-13
 
 
 def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One moment row per group from a modest number of parts, without cancellation."""
-    n, group = F.col("n"), Window.partitionBy(*keys)
+    """One moment row per group from any number of parts, combining on the map side.
 
-    def deviation(mean: str) -> Column:
-        return F.col(mean) - F.try_divide(F.sum(n * F.col(mean)).over(group), F.sum(n).over(group))
+    The scatter of the parts' means needs a weighted covariance, which Spark lacks, and plain sums
+    of squares would cancel. With A the weighted mean of a, and S Spark's stable unweighted
+    co-moment, the sum of n(a - A)(b - B) equals S(na, b) - A S(n, b).
+    """
 
-    dx, dy = F.col("dx"), F.col("dy")
-    return (
-        parts.withColumns({"dx": deviation("mx"), "dy": deviation("my")})
-        .groupBy(*keys)
-        .agg(
-            F.sum(n).alias("n"),
-            F.try_divide(F.sum(n * F.col("mx")), F.sum(n)).alias("mx"),
-            F.try_divide(F.sum(n * F.col("my")), F.sum(n)).alias("my"),
-            F.sum(F.col("sxx") + n * dx * dx).alias("sxx"),
-            F.sum(F.col("syy") + n * dy * dy).alias("syy"),
-            F.sum(F.col("sxy") + n * dx * dy).alias("sxy"),
-            F.sum("x_size").alias("x_size"),
-            F.sum("y_size").alias("y_size"),
-        )
+    def mean(a: str) -> str:
+        return f"try_divide(sum(n * {a}), sum(n))"
+
+    def between(a: str, b: str) -> str:
+        weighted, weight = (f"regr_sxy(nullif(n, 0) * {factor}, {b})" for factor in (a, 1))
+        return f"({weighted} - {mean(a)} * {weight})"
+
+    merged = (
+        "sum(n) AS n",
+        f"{mean('mx')} AS mx",
+        f"{mean('my')} AS my",
+        f"sum(sxx) + abs({between('mx', 'mx')}) AS sxx",
+        f"sum(syy) + abs({between('my', 'my')}) AS syy",
+        f"sum(sxy) + {between('mx', 'my')} AS sxy",
+        "sum(x_size) AS x_size",
+        "sum(y_size) AS y_size",
     )
+    return parts.groupBy(*keys).agg(*map(F.expr, merged))
 
 
 def with_correlation(moments: DataFrame) -> DataFrame:
@@ -75,52 +55,35 @@ def with_correlation(moments: DataFrame) -> DataFrame:
 
     ``r`` is null unless both sides vary, and ``pval`` also with fewer than three points.
     """
-    n = F.col("n")
-
-    def side_varies(side: str) -> Column:
-        magnitude = F.col(f"{side}_size") + n * F.col(f"m{side}") ** 2
-        return (n > 1) & varies(F.col(f"s{side}{side}"), magnitude)
-
-    r = clamp(F.try_divide("sxy", F.sqrt("sxx") * F.sqrt("syy")), -1.0, 1.0)
-    left_over = 1 - F.col("r") ** 2
-    pval = f_test_pvalue(F.when(left_over < _EXACT_FIT, 0.0).otherwise(left_over), F.lit(1), n - 2)
+    sides = {
+        "x_varies": varies(F.expr("if(n > 1, sxx, 0)"), F.expr("x_size + n * mx * mx")),
+        "y_varies": varies(F.expr("if(n > 1, syy, 0)"), F.expr("y_size + n * my * my")),
+    }
+    r = F.expr("if(x_varies AND y_varies, try_divide(sxy, sqrt(sxx) * sqrt(syy)), NULL)")
+    left_over = F.expr(f"if(1 - r * r < {_EXACT_FIT}, 0, 1 - r * r)")
+    pval = f_test_pvalue(left_over, F.lit(1), F.expr("n - 2"))
     return (
-        moments.withColumns({"x_varies": side_varies("x"), "y_varies": side_varies("y")})
-        .withColumn("r", F.when(F.col("x_varies") & F.col("y_varies"), r))
-        .withColumn("pval", F.when(F.col("r").isNotNull() & (n > 2), pval))
+        moments.withColumns({name: flag.eqNullSafe(True) for name, flag in sides.items()})
+        .withColumn("r", clamp(r, -1.0, 1.0))
+        .withColumn("pval", F.when(F.expr("r IS NOT NULL AND n > 2"), pval))
     )
 
 
 def with_line_fit(moments: DataFrame, min_points: int = 3) -> DataFrame:
-    """Add the struct ``fit``: ``n``, ``r``, ``pval``, ``slope``, ``intercept``, ``r2``, ``x_varies``.
+    """Add the struct ``fit``, which has the ``FIT_FIGURES`` and ``x_varies``.
 
-    Fewer than ``min_points`` give ``no_fit``. A constant side gives a flat line without ``r`` and
-    ``pval``. Two points, where allowed, give their exact line with p 0, or p 1 if it is flat.
+    Fewer than ``min_points`` give p 1 and otherwise 0. A constant side gives a flat line without
+    ``r`` and ``pval``. Two points, where allowed, give their exact line and p 0, or p 1 if flat.
     """
-    n, r, my, x_varies = F.col("n"), F.col("r"), F.col("my"), F.col("x_varies")
-    slope = F.try_divide("sxy", "sxx")
-    pval = F.when(n > 2, F.col("pval")).otherwise(0.0)
-    sloped = _fit(n, r, pval, slope, my - slope * F.col("mx"), r * r, x_varies)
-    level_pair = _fit(n, 0.0, 1.0, 0.0, my, 0.0, x_varies)
-    flat = _fit(n, None, None, 0.0, my, (~F.col("y_varies")).cast("double"), x_varies)
-    fit = (
-        F.when(n < min_points, no_fit(n))
-        .when(r.isNotNull(), sloped)
-        .when((n == 2) & x_varies, level_pair)
-        .otherwise(flat)
-    )
-    return with_correlation(moments).withColumn("fit", fit)
-
-
-def no_fit(n: Column | int = 0) -> Column:
-    """The fit of too few points: p 1 and everything else 0."""
-    return _fit(n, 0.0, 1.0, 0.0, 0.0, 0.0, False)
-
-
-def _fit(n, r, pval, slope, intercept, r2, x_varies) -> Column:
-    figures = {"r": r, "pval": pval, "slope": slope, "intercept": intercept, "r2": r2}
-    return F.struct(
-        F.lit(n).cast("long").alias("n"),
-        *[F.lit(figure).cast("double").alias(name) for name, figure in figures.items()],
-        F.lit(x_varies).alias("x_varies"),
-    )
+    too_few = f"n < {min_points}"
+    no_evidence = f"{too_few} OR n = 2 AND x_varies AND NOT y_varies"
+    slope = "if(r IS NULL, 0, try_divide(sxy, sxx))"
+    fit = f"""struct(
+        bigint(n) AS n,
+        if({no_evidence}, 0, r) AS r,
+        CASE WHEN {no_evidence} THEN 1 WHEN n = 2 AND r IS NOT NULL THEN 0 ELSE pval END AS pval,
+        if({too_few}, 0, {slope}) AS slope,
+        if({too_few}, 0, my - {slope} * mx) AS intercept,
+        if({no_evidence}, 0, coalesce(r * r, double(NOT y_varies))) AS r2,
+        x_varies)"""
+    return with_correlation(moments).withColumn("fit", F.expr(fit))

@@ -1,8 +1,9 @@
 """Keeping work spread over the cluster: small inputs, long sequences and bounded collects."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waferlytics.operators.joins import join_lookup
@@ -10,6 +11,17 @@ from waferlytics.sources.scratch import materialize
 
 METADATA_ROWS = 200_000
 
+# A key with more rows than this is hot, and up to this many hot keys are listed in a plan.
+HOT_KEY_ROWS = 1_000
+LISTED_HOT_KEYS = 1_000
+_ROWS_TO_EXPAND_PER_TASK = (2_500, 100_000)
+
+
+def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """Enough tasks to use the cores while each gets from ``fewest`` to ``most`` rows; two at least."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(cores, math.ceil(rows / fewest)), math.ceil(rows / most))
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all of them, ahead of costly row work.
@@ -20,6 +32,30 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def aggregate_by_key(
+    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregate that expands each row and groups by ``key`` and more; clustered by key.
+
+    With few rows per key, combining on the map side saves nothing, and shuffling the rows before
+    they are expanded is far cheaper. That would send a hot key to one task, so the keys are
+    counted first and the hot ones are aggregated before their shuffle instead.
+    """
+    digest = F.xxhash64(key)
+    sizes = rows.select(digest.alias("digest")).rollup("digest").count()
+    largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    counts = dict(largest.take(LISTED_HOT_KEYS + 2))
+    # A stated count keeps Spark from merging partitions that only look small before expansion.
+    tasks = task_count(rows.sparkSession, counts.pop(None, 0), *_ROWS_TO_EXPAND_PER_TASK)
+    hot = list(counts)
+    if not hot:
+        return aggregate(rows.repartition(tasks, key))
+    if len(hot) > LISTED_HOT_KEYS:
+        return aggregate(rows).repartition(tasks, key)
+    ordinary = aggregate(rows.where(~digest.isin(hot)).repartition(tasks, key))
+    return ordinary.unionByName(aggregate(rows.where(digest.isin(hot))).repartition(tasks, key))
+
+
 def collect_metadata(frame: DataFrame, what: str) -> list[Row]:
     """Collect rows that shape a plan, such as column names or hours; too many are an error."""
     rows = frame.coalesce(1).take(METADATA_ROWS + 1)

@@ -83,7 +83,7 @@ def approximate_column_quantiles(
     return _per_column(table, columns, shares, approximate_group_quantiles)
 
 
-def bin_number(value: Column, inner_edges: Sequence[float]) -> Column:
+def bin_number(value: Column, inner_edges: Sequence[float | Column]) -> Column:
     """How many edges lie strictly below the value, so equal values always share a bin."""
     first_bin = F.when(value.isNotNull(), 0)
     return sum(((value > edge).cast("int") for edge in inner_edges), first_bin)

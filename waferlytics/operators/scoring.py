@@ -10,6 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions import significance as rules
+from waferlytics.operators.levels import RAW, View
+
+CHAMBER = "tool_chamber"
+PERIOD = "time_cut"
+FACTORS = (CHAMBER, PERIOD)
+SCORE_VIEWS = (RAW, *[View(factor, remove=(factor,), group_by=factor) for factor in FACTORS])
 
 # Weight of a parameter by the statistic that ends its name; any other statistic weighs 1.
 SUFFIX_WEIGHTS = {"min": 0.9, "max": 0.9, "stddev": 0.5, "area": 0.7, "median": 0.7, "range": 0.8}
@@ -27,58 +33,44 @@ def score_views(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
     The vote is ``weight``: the share of the groups' slopes that agree with ``pooled_slope``,
     from ``votes`` among three slopes for each of ``levels`` groups.
     """
-    lot, within, ratio = F.col("lot"), F.col("within_lot"), F.col("lot_ratio")
-    usable = lot["pval"].isNotNull() & within["pval"].isNotNull()
-    between_lots = F.when(
-        ratio > rules.HIGH_SPREAD_RATIO, rules.single_level(5, lot["r2"], within["pval"])
+    usable = "lot.pval IS NOT NULL AND within_lot.pval IS NOT NULL"
+    mostly_between_lots = F.when(
+        F.col("lot_ratio") > rules.HIGH_SPREAD_RATIO,
+        rules.single_level(5, "lot.r2", "within_lot.pval"),
     )
-    score = F.zeroifnull(F.when(usable, F.coalesce(rules.agreement(ratio), between_lots)))
-    share = F.try_divide("votes", 3 * F.col("levels"))
+    score = F.when(F.expr(usable), F.coalesce(rules.agreement("lot_ratio"), mostly_between_lots))
+    figures = rules.reported_figures(usable, ("pval", "r2", "slope"))
     return (
-        fits.withColumns(rules.reported_figures(usable, ("pval", "r2", "slope")))
-        .withColumn("pooled_slope", rules.pooled(F.col("slope"), keys))
-        .withColumns(
-            {
-                "levels": rules.sum_over_groups(F.lit(1), keys),
-                "votes": rules.sum_over_groups(rules.agreeing_slopes(F.col("pooled_slope")), keys),
-            }
-        )
-        .where(F.col("group").isNull())
-        .select(
-            *keys,
-            "view",
-            score.alias("score"),
-            *SCORE_FIGURES,
-            *["pooled_slope", "levels", "votes"],
-            F.coalesce(share, F.lit(rules.UNDECIDED_VOTE)).alias("weight"),
+        fits.withColumns({"score": F.zeroifnull(score), **figures})
+        .withColumn("pooled_slope", rules.pooled("slope", keys))
+        .withColumns({"levels": rules.sum_over_groups("1", keys), "votes": rules.slope_votes(keys)})
+        .where("group IS NULL")
+        .selectExpr(
+            *(*keys, "view", "score", *SCORE_FIGURES, "pooled_slope", "levels", "votes"),
+            f"coalesce(try_divide(votes, 3 * levels), {rules.UNDECIDED_VOTE}) AS weight",
         )
     )
 
 
 def combine_views(
-    views: DataFrame, chamber: str, period: str, weights: Mapping[str, float] = SUFFIX_WEIGHTS
+    views: DataFrame, chamber_title: str = CHAMBER, weights: Mapping[str, float] = SUFFIX_WEIGHTS
 ) -> DataFrame:
-    """One row per ``parameter`` from its views ``none``, ``chamber`` and ``period``."""
-    scores = [F.col(name) for name in ("base_score", "chamber_score", "period_score")]
-    base, chamber_score, period_score = scores
-    unweighted = rules.voted_score(F.greatest(*scores), F.col("chamber_vote"), F.col("period_vote"))
+    """One row per ``parameter`` from its scored ``SCORE_VIEWS``; notes use ``chamber_title``."""
+    scores = ("base_score", "chamber_score", "period_score")
+    adjusted = {chamber_title: "chamber_score", PERIOD: "period_score"}
+    unweighted = rules.voted_score("best_score", "chamber_vote", "period_vote")
     return (
         views.groupBy("parameter")
         .agg(
-            *[rules.in_view("none", figure).alias(figure) for figure in SCORE_FIGURES],
-            rules.in_view("none", "score").alias("base_score"),
-            rules.in_view(chamber, "score").alias("chamber_score"),
-            rules.in_view(period, "score").alias("period_score"),
-            rules.in_view(chamber, "weight").alias("chamber_vote"),
-            rules.in_view(period, "weight").alias("period_vote"),
+            *[rules.from_view(RAW.name, figure) for figure in SCORE_FIGURES],
+            *[rules.from_view(view.name, "score", name) for view, name in zip(SCORE_VIEWS, scores)],
+            rules.from_view(CHAMBER, "weight", "chamber_vote"),
+            rules.from_view(PERIOD, "weight", "period_vote"),
         )
+        .withColumns({"adj_score": F.least(*scores), "best_score": F.greatest(*scores)})
         .withColumns(
             {
-                **rules.confounding(
-                    base, {chamber: chamber_score, period: period_score}, "%s by %s "
-                ),
-                "adj_score": F.least(*scores),
-                "best_score": F.greatest(*scores),
+                **rules.confounding("base_score", adjusted, "%s by %s "),
                 "score_unweighted": unweighted,
                 "score": unweighted * suffix_weight(F.col("parameter"), weights),
             }

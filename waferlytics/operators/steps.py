@@ -10,10 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.hours import epoch_micros
-from waferlytics.functions.values import column, measurement, time_value
+from waferlytics.functions.values import (
+    column,
+    constant,
+    measurement,
+    measurements,
+    quoted,
+    text_array,
+    time_value,
+)
 from waferlytics.operators.partitioning import collect_metadata
 from waferlytics.operators.periods import inner_shares
 from waferlytics.operators.quantiles import bin_number, column_quantiles
+from waferlytics.operators.wafers import unpivot
 
 # The column types that have a meaning in a mapping.
 INDICATOR = "indicator"
@@ -26,15 +35,6 @@ CONTEXT_TYPES = (CHAMBER, "dxcontextid", "fdccontextid", TOOL)
 DEFAULT_CONTEXT = 0
 UNKNOWN_CONTEXT = "nan"
 
-_STEP_ROW = (
-    "process_step: string, start_time: timestamp_ntz, module: string, time_period: int, "
-    "xs: array<double>"
-)
-_COERCED_CELL = (
-    "column_title: string, column_type: string, raw_text: string, as_time: timestamp_ntz, "
-    "as_number: double"
-)
-
 
 @dataclass(frozen=True)
 class ProcessStep:
@@ -55,7 +55,7 @@ def complete_mapping(
     ``in_table`` tells whether the completed table has the column. Indicator data has no context
     to complete, so with that switch nothing is added.
     """
-    in_table = F.col("column_title").isin(table.columns)
+    in_table = _names_column_of(table)
     given = mapping.withColumns({"added": F.lit(False), "in_table": in_table})
     if indicator_data:
         return given
@@ -74,6 +74,10 @@ def complete_table(
     return table.withColumns({title: F.lit(DEFAULT_CONTEXT) for title in titles})
 
 
+def _names_column_of(table: DataFrame) -> Column:
+    return F.array_contains(text_array(table.columns), F.col("column_title"))
+
+
 def _absent_context(mapping: DataFrame) -> DataFrame:
     kind = F.col("column_type")
     mapped = F.collect_set(F.when(kind.isin(*CONTEXT_TYPES), kind))
@@ -91,7 +95,7 @@ def _absent_context(mapping: DataFrame) -> DataFrame:
 
 def _entries_in_table(table: DataFrame, mapping: DataFrame) -> list[tuple[str, str, str]]:
     """The distinct (step, type, title) entries that name a column of the table, in order."""
-    entries = mapping.where(F.col("column_title").isin(table.columns)).select(
+    entries = mapping.where(_names_column_of(table)).select(
         "entry_no", "process_step", "column_type", "column_title"
     )
     rows = collect_metadata(entries, "mapped columns")
@@ -128,60 +132,76 @@ def coerce_text_columns(table: DataFrame, mapping: DataFrame, keep: Sequence[str
         for _, kind, title in _entries_in_table(table, mapping)
         if kind in (START_TIME, INDICATOR) and title in texts
     )
-    cells = [
-        F.struct(
-            F.lit(title),
-            F.lit(kind),
-            column(title),
-            time_value(table, title) if kind == START_TIME else F.lit(None),
-            measurement(table, title) if kind == INDICATOR else F.lit(None),
-        )
-        for title, kind in pairs
-    ]
-    return table.select(*map(column, keep), _inline(cells, _COERCED_CELL))
+    nothing = F.lit(None)
+    times = [time_value(table, title) if kind == START_TIME else nothing for title, kind in pairs]
+    numbers = [measurement(table, title) if kind == INDICATOR else nothing for title, kind in pairs]
+    return unpivot(
+        table,
+        keep,
+        column_title=text_array(title for title, _ in pairs),
+        column_type=text_array(kind for _, kind in pairs),
+        raw_text=_array([column(title) for title, _ in pairs], "string"),
+        as_time=_array(times, "timestamp_ntz"),
+        as_number=_array(numbers, "double"),
+    )
+
+
+def period_edges(
+    table: DataFrame, steps: Sequence[ProcessStep], response: str, periods: int
+) -> list[list[float]]:
+    """Per step, the start times at which one equally full period ends and the next begins."""
+    usable = table.where(measurement(table, response).isNotNull())
+    axes = [_axis(time_value(table, step.start_time)) for step in steps]
+    edges = column_quantiles(usable, axes, inner_shares(periods), table.count())
+    return [of_step or [] for of_step in edges]
 
 
 def step_rows(
-    table: DataFrame, steps: Sequence[ProcessStep], response: str, periods: int, **context: Column
+    table: DataFrame,
+    steps: Sequence[ProcessStep],
+    response: str,
+    edges: Sequence[Sequence[float]],
+    keep: Sequence[str],
 ) -> DataFrame:
     """One row per step and wafer that has a response ``y`` and a readable ``start_time`` there.
 
-    Each row has the context columns, the step's ``module`` (``tool:chamber``), its
-    ``time_period`` among equally full periods, and its indicators' values in the array ``xs``.
+    Each row has the kept columns, the step's ``module`` (``tool:chamber``), its ``time_period``
+    between the step's ``period_edges``, and its indicators' values in the array ``xs``.
     """
-    y = measurement(table, response)
-    usable = table.where(y.isNotNull())
-    times = [time_value(table, step.start_time) for step in steps]
-    axes = [epoch_micros(time).cast("double") for time in times]
-    edges = column_quantiles(usable, axes, inner_shares(periods))
-    rows = [
-        F.struct(
-            F.lit(step.name),
-            time,
-            F.concat_ws(":", _context_text(step.tool), _context_text(step.chamber)),
-            bin_number(axis, inner_edges or []),
-            F.array(*[measurement(table, indicator) for indicator in step.indicators]),
-        )
-        for step, time, axis, inner_edges in zip(steps, times, axes, edges)
-    ]
-    named = [value.alias(name) for name, value in {**context, "y": y}.items()]
-    return usable.select(*named, _inline(rows, _STEP_ROW)).dropna(subset="start_time")
+    values = [measurements(table, step.indicators) for step in steps]
+    rows = unpivot(
+        table.withColumn("y", measurement(table, response)).dropna(subset="y"),
+        [*keep, "y"],
+        process_step=text_array(step.name for step in steps),
+        start_time=_array([time_value(table, step.start_time) for step in steps], "timestamp_ntz"),
+        module=_array([_module(step) for step in steps], "string"),
+        xs=_array(values, "array<double>"),
+        edges=constant(edges, "array<array<double>>"),
+    )
+    own_edges = [F.get("edges", n) for n in range(max(map(len, edges), default=0))]
+    period = bin_number(_axis(F.col("start_time")), own_edges)
+    return rows.dropna(subset="start_time").withColumn("time_period", period).drop("edges")
 
 
-def indicator_observations(rows: DataFrame, steps: Sequence[ProcessStep]) -> DataFrame:
+def indicator_values(rows: DataFrame, steps: Sequence[ProcessStep]) -> DataFrame:
     """One row per row of ``step_rows`` and ``indicator`` that has a value ``x`` in it."""
-    entries = [F.lit(part) for step in steps for part in (step.name, list(step.indicators))]
-    names = F.create_map(*entries).cast("map<string, array<string>>")[F.col("process_step")]
-    pairs = F.arrays_zip(names.alias("indicator"), F.col("xs").alias("x"))
-    return rows.select("*", F.inline(pairs)).drop("xs").dropna(subset="x")
+    by_step = constant({step.name: step.indicators for step in steps}, "map<string, array<string>>")
+    keep = [name for name in rows.columns if name != "xs"]
+    values = unpivot(rows, keep, x=F.col("xs"), indicator=by_step[F.col("process_step")])
+    return values.dropna(subset="x")
+
 
+def _axis(time: Column) -> Column:
+    return epoch_micros(time).cast("double")
 
-def _context_text(title: str | None) -> Column:
-    value = F.lit(DEFAULT_CONTEXT) if title is None else column(title)
-    return F.coalesce(value.cast("string"), F.lit(UNKNOWN_CONTEXT))
 
+def _array(items: Sequence[Column], kind: str) -> Column:
+    return F.array(*items).cast(f"array<{kind}>")
 
-def _inline(structs: Sequence[Column], fields: str) -> Column:
-    """One row per struct, under the given fields even when there is no struct."""
-    typed = [struct.cast(f"struct<{fields}>") for struct in structs]
-    return F.inline(F.array(*typed).cast(f"array<struct<{fields}>>"))
+
+def _module(step: ProcessStep) -> Column:
+    texts = [
+        f"coalesce(string({quoted(title) if title else DEFAULT_CONTEXT}), '{UNKNOWN_CONTEXT}')"
+        for title in (step.tool, step.chamber)
+    ]
+    return F.expr(" || ':' || ".join(texts))

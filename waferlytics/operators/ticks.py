@@ -27,14 +27,15 @@ def reading_at(position: Column) -> Column:
 
 
 def with_clean_readings(ticks: DataFrame) -> DataFrame:
-    """Replace ``readings`` by one entry per cleaned name, sorted, with its first finite value."""
+    """Turn ``readings`` into the sorted, cleaned ``sensors`` with data and their ``readings``."""
     planned = memoize(
         ticks.withColumn("names", sensor_names()),
         ["names"],
         lambda rows: rows.withColumn("plan", naming_plan(F.col("names"))),
     )
-    cleaned = planned.withColumn("readings", named_readings(F.col("plan"), reading_at))
-    return cleaned.select(*ticks.columns)
+    entries = evaluated_once(named_readings(F.col("plan"), reading_at))
+    cleaned = planned.withColumn("entries", entries).drop("names", "plan", "readings")
+    return cleaned.select("*", "entries.*").drop("entries")
 
 
 def as_landed_ticks(raw_ticks: DataFrame) -> DataFrame:
@@ -45,14 +46,11 @@ def as_landed_ticks(raw_ticks: DataFrame) -> DataFrame:
 
 def stack_tick_sources(landed: DataFrame, ingested: Mapping[str, DataFrame]) -> DataFrame:
     """Landed and ingested ticks in one table with cleaned names; ``origin`` tells them apart."""
-    split = {"sensors": F.col("readings.sensor"), "readings": F.col("readings.reading")}
     sources = {
         **{name: raw.withColumnRenamed("hour_start", "batch_hour") for name, raw in ingested.items()},
-        "landed": with_clean_readings(landed).withColumns(
-            {**split, "file_name": F.lit(None).cast("string")}
-        ),
+        "landed": with_clean_readings(landed).withColumn("file_name", F.lit(None).cast("string")),
     }
-    columns = ["jid", "tool_chamber", "file_name", "batch_hour", *TICK_POSITION, *split]
+    columns = ["jid", "tool_chamber", "file_name", "batch_hour", *TICK_POSITION, "sensors", "readings"]
     return reduce(
         DataFrame.unionByName,
         [ticks.select(F.lit(name).alias("origin"), *columns) for name, ticks in sources.items()],

@@ -63,8 +63,8 @@ def raw_ticks(matched: DataFrame) -> DataFrame:
     return (
         _split_lines(matched)
         .withColumn("entries", evaluated_once(entries))
-        .where(F.array_size("entries") > 0)
-        .withColumns({"sensors": F.col("entries.sensor"), "readings": F.col("entries.reading")})
+        .select("*", "entries.*")
+        .where(F.array_size("readings") > 0)
     )
 
 

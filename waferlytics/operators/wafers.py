@@ -6,18 +6,23 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.functions.values import measurement
+from waferlytics.functions.values import column_array, measurement, text_array
 from waferlytics.operators.centering import center
+from waferlytics.operators.levels import Observations
 
 
-def unpivot(table: DataFrame, keep: Sequence[str], **lists: Sequence[Column]) -> DataFrame:
-    """Each row once per position of the equally long lists, which become one column each.
+def unpivot(table: DataFrame, keep: Sequence[str], **arrays: Column) -> DataFrame:
+    """Each row once per position of the equally long arrays, which become one column each.
 
     Unlike ``DataFrame.unpivot`` this takes several value columns, and its generated code stays
     small for thousands of parameters.
     """
-    arrays = [F.array(*values).alias(name) for name, values in lists.items()]
-    return table.select(*keep, F.inline(F.arrays_zip(*arrays)))
+    first, *others = arrays
+    return (
+        table.select(*keep, *[array.alias(name) for name, array in arrays.items()])
+        .select(*keep, *others, F.posexplode(first).alias("_position", first))
+        .selectExpr(*keep, first, *[f"get({name}, _position) AS {name}" for name in others])
+    )
 
 
 def by_factor_level(table: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -25,8 +30,8 @@ def by_factor_level(table: DataFrame, factors: Sequence[str]) -> DataFrame:
     return unpivot(
         table,
         [name for name in table.columns if name not in factors],
-        factor=[F.lit(factor) for factor in factors],
-        factor_level=[F.col(factor).cast("string") for factor in factors],
+        factor=text_array(factors),
+        factor_level=F.array(*[F.col(factor).cast("string") for factor in factors]),
     )
 
 
@@ -49,14 +54,9 @@ class Wafers:
         """Take the named parameters, the response and the context columns from any table."""
         if not parameters:
             raise ValueError("the table has no parameter columns")
-        return cls(
-            table.select(
-                *[value.alias(name) for name, value in context.items()],
-                response.alias("y"),
-                *[measurement(table, name).alias(f"x{n}") for n, name in enumerate(parameters)],
-            ),
-            tuple(parameters),
-        )
+        values = [measurement(table, name) for name in parameters]
+        names = [*context, "y", *(f"x{n}" for n in range(len(values)))]
+        return cls(table.select(*context.values(), response, *values).toDF(*names), tuple(parameters))
 
     @property
     def x_columns(self) -> list[str]:
@@ -82,18 +82,22 @@ class Wafers:
         blank = self.table.sparkSession.range(1, numPartitions=1).drop("id")
         return replace(self, table=self.table.unionByName(blank, allowMissingColumns=True))
 
-    def observations(self) -> DataFrame:
+    def long(self) -> DataFrame:
         """One row per wafer and parameter: the context, ``y``, ``parameter`` and ``x``."""
-        return unpivot(
-            self.table,
-            [*self.context, "y"],
-            parameter=[F.lit(name) for name in self.parameters],
-            x=[F.col(name) for name in self.x_columns],
+        names, values = text_array(self.parameters), column_array(self.x_columns)
+        return unpivot(self.table, [*self.context, "y"], parameter=names, x=values)
+
+    def observations(self) -> Observations:
+        """The input of ``level_fits``, in which every parameter occurs even without any wafer."""
+        return Observations(
+            self.with_blank_row().table,
+            expand=lambda rows: replace(self, table=rows).long(),
+            keys=("parameter",),
         )
 
     def complete_pairs(self) -> DataFrame:
         """The context, ``parameter``, ``x`` and ``y`` wherever both values are present."""
-        pairs = self.observations().dropna(subset=["x", "y"])
+        pairs = self.long().dropna(subset=["x", "y"])
         return pairs.select(*self.context, "parameter", "x", "y")
 
     def variables(self, response_name: str) -> DataFrame:
@@ -101,8 +105,8 @@ class Wafers:
         return unpivot(
             self.table,
             self.context,
-            variable=[F.lit(name) for name in (response_name, *self.parameters)],
-            value=[F.col(name) for name in ("y", *self.x_columns)],
+            variable=text_array([response_name, *self.parameters]),
+            value=column_array(["y", *self.x_columns]),
         )
 
 
@@ -112,7 +116,7 @@ def screen_parameters(wafers: Wafers) -> DataFrame:
     present = F.count("x")
     return (
         marked.with_blank_row()
-        .observations()
+        .long()
         .groupBy("parameter")
         .agg(
             present.alias("present"),

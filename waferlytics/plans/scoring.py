@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlytics.functions.values import column, measurement, time_value
+from waferlytics.functions.values import column, column_array, measurement, text_array, time_value
 from waferlytics.operators import diagnostics, scoring
 from waferlytics.operators.centering import center
 from waferlytics.operators.levels import RAW, View, level_fits, one_row_per_level
@@ -17,13 +17,10 @@ from waferlytics.operators.quantiles import (
     approximate_group_quantiles,
     group_quantiles,
 )
+from waferlytics.operators.scoring import CHAMBER, FACTORS, PERIOD
 from waferlytics.operators.wafers import Wafers, by_factor_level, screen_parameters, unpivot
 from waferlytics.sources.wafer_csv import read_wafer_table
 
-CHAMBER = "tool_chamber"
-PERIOD = "time_cut"
-FACTORS = (CHAMBER, PERIOD)
-
 SCORE_COLUMNS = (
     *("parameter", "score", *scoring.SCORE_FIGURES, "class", "note"),
     *("adj_score", "best_score", "base_score", "score_unweighted"),
@@ -110,8 +107,7 @@ class ParameterStudy:
     def fits(self, *views: View) -> DataFrame:
         """The ``level_fits`` of every parameter under the views."""
         factors = [f for f in FACTORS if any(f in view.factors for view in views)]
-        observations = self.wafers("lot", *factors).with_blank_row().observations()
-        return level_fits(observations, ["parameter"], views)
+        return level_fits(self.wafers("lot", *factors).observations(), views)
 
     def scores(self, weights: Mapping[str, float] = scoring.SUFFIX_WEIGHTS) -> DataFrame:
         """The score table: each parameter's score, raw fits and confounding."""
@@ -119,16 +115,11 @@ class ParameterStudy:
 
     def score_details(self, weights: Mapping[str, float] = scoring.SUFFIX_WEIGHTS) -> DataFrame:
         """The score table with the score and the slope vote under each factor."""
-        return scoring.combine_views(self.view_scores(), self.roles.chamber, PERIOD, weights)
+        return scoring.combine_views(self.view_scores(), self.roles.chamber, weights)
 
     def view_scores(self) -> DataFrame:
         """Score and slope vote of each parameter: raw, and with each factor removed."""
-        fits = self.fits(
-            RAW,
-            View(self.roles.chamber, remove=(CHAMBER,), group_by=CHAMBER),
-            View(PERIOD, remove=(PERIOD,), group_by=PERIOD),
-        )
-        return scoring.score_views(fits, ["parameter"])
+        return scoring.score_views(self.fits(*scoring.SCORE_VIEWS), ["parameter"])
 
     def three_level_fits(self) -> DataFrame:
         """Each parameter's fit across wafers, across lot means and within lots."""
@@ -147,16 +138,16 @@ class ParameterStudy:
         """The three fits per chamber and per period, and pooled under the factor ``none``."""
         fits = self.fits(*[View(factor, group_by=factor) for factor in FACTORS])
         grouped = F.col("group").isNotNull()
-        return one_row_per_level(
-            fits.where(grouped | (F.col("view") == CHAMBER)),
-            "parameter",
-            F.when(grouped, F.col("view")).otherwise(RAW.name).alias("factor"),
-            F.coalesce("group", F.lit("")).alias("factor_level"),
-        )
+        factor = {
+            "factor": F.when(grouped, F.col("view")).otherwise(RAW.name),
+            "factor_level": F.coalesce("group", F.lit("")),
+        }
+        once_pooled = fits.where(grouped | (F.col("view") == CHAMBER))
+        return one_row_per_level(once_pooled.withColumns(factor), "parameter", *factor)
 
     def fit_lines(self, points: int = diagnostics.LINE_POINTS) -> DataFrame:
         """Points on the line of every fit of ``grouped_fits``."""
-        ranges = diagnostics.level_ranges(self.wafers("lot").observations())
+        ranges = diagnostics.level_ranges(self.wafers("lot").long())
         lines = diagnostics.fit_lines(self.grouped_fits(), ranges, points)
         return lines.select("parameter", "level", "factor", "factor_level", "point_no", "x", "y")
 
@@ -167,9 +158,9 @@ class ParameterStudy:
         """
         wafers = self.normalized(remove, *{factor} - set(remove))
         points = {
-            "wafer": wafers.observations().dropna(subset="lot"),
-            "lot": diagnostics.lot_points(wafers.observations(), factor),
-            "within_lot": wafers.centered(["lot"]).observations(),
+            "wafer": wafers.long().dropna(subset="lot"),
+            "lot": diagnostics.lot_points(wafers.long(), factor),
+            "within_lot": wafers.centered(["lot"]).long(),
         }
         stacked = reduce(
             lambda first, second: first.unionByName(second, allowMissingColumns=True),
@@ -201,9 +192,9 @@ class ParameterStudy:
         return unpivot(
             table,
             [*wafers.context, "y_norm", "y_norm_median"],
-            parameter=[F.lit(name) for name in wafers.parameters],
-            x_norm=[F.col(f"{x}_norm") for x in wafers.x_columns],
-            x_norm_median=[F.col(f"{x}_norm_median") for x in wafers.x_columns],
+            parameter=text_array(wafers.parameters),
+            x_norm=column_array(f"{x}_norm" for x in wafers.x_columns),
+            x_norm_median=column_array(f"{x}_norm_median" for x in wafers.x_columns),
         )
 
     def lot_means(self) -> DataFrame:
@@ -212,11 +203,11 @@ class ParameterStudy:
         means = [F.avg(name).alias(name) for name in (*wafers.x_columns, "y")]
         lots = wafers.table.dropna(subset="lot").groupBy("lot")
         per_lot = Wafers(lots.agg(F.count("*").alias("wafers"), *means), wafers.parameters)
-        return per_lot.observations().withColumnsRenamed({"x": "lot_x", "y": "lot_y"})
+        return per_lot.long().withColumnsRenamed({"x": "lot_x", "y": "lot_y"})
 
     def within_lot_residuals(self) -> DataFrame:
         """Per parameter and wafer: ``wlot_x`` and ``wlot_y``, the values less their lot means."""
-        residuals = self.wafers("wafer_id", "lot").centered(["lot"]).observations()
+        residuals = self.wafers("wafer_id", "lot").centered(["lot"]).long()
         return residuals.withColumnsRenamed({"x": "wlot_x", "y": "wlot_y"})
 
     def screen(self) -> DataFrame:
@@ -240,7 +231,7 @@ class ParameterStudy:
 
     def trends(self, factor: str = CHAMBER) -> DataFrame:
         """Each parameter and the response as a time series for each level of the factor."""
-        observations = self.wafers("wafer_id", "start_time", factor).observations()
+        observations = self.wafers("wafer_id", "start_time", factor).long()
         return diagnostics.trend_series(observations, factor)
 
     def approximate_periods(self) -> DataFrame:
@@ -260,9 +251,3 @@ class ParameterStudy:
         if approximate:
             return values, approximate_group_quantiles(values, keys, QUARTILES), keys
         return values, group_quantiles(values, keys, QUARTILES, self.table.count()), keys
-
-
-def score_observations(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Raw scores and fits for any long table of ``keys``, ``lot``, ``x`` and ``y``."""
-    scores = scoring.score_views(level_fits(observations, keys), keys)
-    return scores.select(*keys, "score", *scoring.SCORE_FIGURES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waferlytics.functions.values import column
 from waferlytics.operators import grading, neighbors, steps
 from waferlytics.operators.correlations import Pairing, pair_correlations
+from waferlytics.operators.levels import Observations
 from waferlytics.operators.partitioning import collect_metadata
 from waferlytics.sources.scratch import materialize
 
@@ -57,19 +58,16 @@ class StepReport:
     @cached_property
     def rows(self) -> DataFrame:
         """One row per step and usable wafer, with its module and time period."""
-        roles, lot = self.roles, column(self.roles.lot)
-        if roles.split:
-            arm = column(roles.split)
-            lot = F.when(arm.isNotNull() & lot.isNotNull(), F.struct(arm, lot))
-        wafer = column(roles.wafer)
-        return steps.step_rows(
-            self.table, self.steps, roles.response, roles.periods, wafer_id=wafer, lot=lot
-        )
+        return self._step_rows(self._wafers)
 
     @property
-    def observations(self) -> DataFrame:
-        """One row per step, indicator and wafer that has a value."""
-        return steps.indicator_observations(self.rows, self.steps)
+    def observations(self) -> Observations:
+        """The values of every step, indicator and wafer."""
+        return Observations(
+            self._wafers,
+            expand=lambda wafers: steps.indicator_values(self._step_rows(wafers), self.steps),
+            keys=grading.KEYS,
+        )
 
     @cached_property
     def grades(self) -> DataFrame:
@@ -103,6 +101,22 @@ class StepReport:
         pairs = pair_correlations(self.rows, pairings, center_by="module")
         return neighbors.with_influence_leader(self.grades, pairs)
 
+    @property
+    def _wafers(self) -> DataFrame:
+        lot = column(self.roles.lot)
+        if self.roles.split:
+            arm = column(self.roles.split)
+            lot = F.when(arm.isNotNull() & lot.isNotNull(), F.struct(arm, lot))
+        return self.table.withColumns({"wafer_id": column(self.roles.wafer), "lot": lot})
+
+    @cached_property
+    def _edges(self) -> list[list[float]]:
+        return steps.period_edges(self.table, self.steps, self.roles.response, self.roles.periods)
+
+    def _step_rows(self, wafers: DataFrame) -> DataFrame:
+        keep = ["wafer_id", "lot"]
+        return steps.step_rows(wafers, self.steps, self.roles.response, self._edges, keep)
+
     @cached_property
     def _raw_pairs(self) -> DataFrame:
         return materialize(pair_correlations(self.rows, self._pairings(grading.is_significant())))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from waferlytics.operators import scoring
 from waferlytics.operators.levels import RAW
-from waferlytics.plans.scoring import CHAMBER, PERIOD, ParameterStudy
+from waferlytics.operators.scoring import CHAMBER, PERIOD
+from waferlytics.plans.scoring import ParameterStudy
 from waferlytics.sources.tables import read_table
 
 
@@ -70,7 +71,7 @@ def normalize_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value with first the chamber effect and then the period effect removed."""
-    return _named(_study(spark, data_dir).normalized().observations()).select(
+    return _named(_study(spark, data_dir).normalized().long()).select(
         *("parameter", "wafer_id", "carrier_id", CHAMBER, PERIOD),
         F.col("x").alias("x_norm"),
         F.col("y").alias("y_norm"),

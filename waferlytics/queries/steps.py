@@ -43,7 +43,7 @@ def step_time_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_process_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table as one row per step, indicator and wafer."""
-    rows = _report(spark, data_dir).observations.withColumnRenamed("lot", "lot_id")
+    rows = _report(spark, data_dir).observations.long().withColumnRenamed("lot", "lot_id")
     return rows.select(*KEYS, "wafer_id", "lot_id", "module", "time_period", "x", "y")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlytics.functions import yields
-from waferlytics.functions.values import measurement
+from waferlytics.functions.values import column_array, measurement, text_array
 from waferlytics.models.boosting import BASELINE, DESIGNED
 from waferlytics.models.features import fit_scaler, scaled_columns
 from waferlytics.models.yield_model import YieldModel
@@ -66,9 +66,9 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
         return unpivot(
             stage.transform(table).withColumn("origin", F.lit(origin)),
             ["origin", "wafer_id"],
-            feature=[F.lit(name) for name in study.features],
-            raw_value=[measurement(table, name) for name in study.features],
-            scaled=[F.col(name) for name in scaled_columns(study.features)],
+            feature=text_array(study.features),
+            raw_value=F.array(*[measurement(table, name) for name in study.features]),
+            scaled=column_array(scaled_columns(study.features)),
         )
 
     return scaled("yield_wafers", scaler).union(scaled("new_wafers", SQLTransformer.load(path)))

@@ -1,6 +1,7 @@
 """Folder and marker operations on any file system that Spark can write to."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +17,15 @@ class Location:
         return self._text
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self.spark, f"{self._text}/{child}")
+        below = Location(self.spark, f"{self._text}/{child}")
+        below._file_system = self._file_system
+        return below
 
-    @property
+    @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 

@@ -19,7 +19,7 @@ def track_three_level_fits(
     fits always equal those of a batch over everything that has arrived.
     """
     keys = ["parameter"]
-    cells = lot_cells(ParameterStudy(wafers, roles).wafers("lot").observations(), keys)
+    cells = lot_cells(ParameterStudy(wafers, roles).wafers("lot").long(), keys)
     return result.publish(
         cells, lambda state: one_row_per_level(fit_cells(state, keys), *keys), schedule
     )
