@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB statements."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The rows are equal in any order, with floats equal up to their last few digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

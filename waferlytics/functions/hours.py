@@ -1,7 +1,7 @@
 """Clock hours, the unit of work of the tick jobs.
 
-Fab times carry no zone. ``date_trunc`` and ``date_format`` would pass them through the session's
-zone and move those that fall into a daylight-saving gap, so neither is used here.
+Fab times carry no zone. ``date_trunc``, ``date_format`` and ``timestamp_diff`` would pass them
+through the session's zone and move those in a daylight-saving gap, so none of them is used here.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,8 @@ def time_literal(time: datetime) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 on the same clock."""
-    return F.timestamp_diff("MICROSECOND", time_literal(_EPOCH), time)
+    seconds = (time - time_literal(_EPOCH)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def hour_start(time: Column) -> Column:

@@ -58,7 +58,7 @@ def aggregate_by_key(
 
 def collect_metadata(frame: DataFrame, what: str) -> list[Row]:
     """Collect rows that shape a plan, such as column names or hours; too many are an error."""
-    rows = frame.coalesce(1).take(METADATA_ROWS + 1)
+    rows = frame.take(METADATA_ROWS + 1)
     if len(rows) > METADATA_ROWS:
         raise ValueError(f"more than {METADATA_ROWS} {what}; divide the job")
     return rows

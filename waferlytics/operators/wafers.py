@@ -25,6 +25,12 @@ def unpivot(table: DataFrame, keep: Sequence[str], **arrays: Column) -> DataFram
     )
 
 
+def with_blank_row(table: DataFrame) -> DataFrame:
+    """Add an all-null row, so that unpivoting even an empty table names every column once."""
+    blank = table.sparkSession.range(1, numPartitions=1).drop("id")
+    return table.unionByName(blank, allowMissingColumns=True)
+
+
 def by_factor_level(table: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Each row once per factor, with the ``factor``'s name and its ``factor_level`` as text."""
     return unpivot(
@@ -77,11 +83,6 @@ class Wafers:
         """Subtract a statistic per group from all parameters and the response."""
         return self.transform(center, [*self.x_columns, "y"], by, statistic)
 
-    def with_blank_row(self) -> "Wafers":
-        """Add an all-null wafer, so that even an empty table gives a row for every parameter."""
-        blank = self.table.sparkSession.range(1, numPartitions=1).drop("id")
-        return replace(self, table=self.table.unionByName(blank, allowMissingColumns=True))
-
     def long(self) -> DataFrame:
         """One row per wafer and parameter: the context, ``y``, ``parameter`` and ``x``."""
         names, values = text_array(self.parameters), column_array(self.x_columns)
@@ -90,7 +91,7 @@ class Wafers:
     def observations(self) -> Observations:
         """The input of ``level_fits``, in which every parameter occurs even without any wafer."""
         return Observations(
-            self.with_blank_row().table,
+            with_blank_row(self.table),
             expand=lambda rows: replace(self, table=rows).long(),
             keys=("parameter",),
         )
@@ -115,7 +116,7 @@ def screen_parameters(wafers: Wafers) -> DataFrame:
     marked = wafers.transform(lambda table: table.withColumn("is_wafer", F.lit(True)))
     present = F.count("x")
     return (
-        marked.with_blank_row()
+        marked.transform(with_blank_row)
         .long()
         .groupBy("parameter")
         .agg(

@@ -24,6 +24,7 @@ from waferlytics.sources.catalog_store import CatalogStore
 from waferlytics.sources.hourly import NoDataError
 from waferlytics.sources.lake import Lake
 from waferlytics.sources.scratch import materialize
+from waferlytics.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +82,12 @@ class ConformJob:
         self.manifests = manifests
         self.labels = labels
 
+    @classmethod
+    def read(cls, lake: Lake, data_dir: str) -> "ConformJob":
+        """A job with the manifests and labels in a folder of Parquet tables."""
+        names = ("sensor_manifests", "catalog_labels")
+        return cls(lake, *[read_table(lake.root.spark, data_dir, name) for name in names])
+
     def run_hour(self, ticks: DataFrame, hour: datetime) -> None:
         """Conform one extraction hour. An hour without ticks is an error."""
         if not self.run(ticks, HourRange.of(hour)):

@@ -35,10 +35,13 @@ class Fab:
     runs: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Fab":
-        """Read the three tables from a folder of Parquet tables."""
-        names = ("equipment_nodes", "sensor_responses", "process_runs")
-        return cls(*[read_table(spark, data_dir, name) for name in names])
+    def read(cls, spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> "Fab":
+        """Read the tables from a folder of Parquet tables; ``runs`` may come from elsewhere."""
+        return cls(
+            read_table(spark, data_dir, "equipment_nodes"),
+            read_table(spark, data_dir, "sensor_responses"),
+            read_table(spark, data_dir, "process_runs") if runs is None else runs,
+        )
 
 
 def report_unreadable_answers(responses: DataFrame) -> list[str]:
@@ -52,10 +55,9 @@ def report_unreadable_answers(responses: DataFrame) -> list[str]:
 
 def stored_sensor_catalog(fab: Fab, folder: Location) -> DataFrame:
     """The sensor catalog in ``folder``. It is built if none is stored, and never changed."""
-    if not folder.holds_finished_write():
+    if not folder.exists():
         report_unreadable_answers(fab.responses)
-        catalog = sensors.sensor_catalog(fab.nodes, fab.responses)
-        catalog.write.parquet(str(folder), mode="overwrite")
+        folder.write_once(sensors.sensor_catalog(fab.nodes, fab.responses))
     return folder.spark.read.parquet(str(folder))
 
 
@@ -80,8 +82,7 @@ class IngestJob:
         """
         runs = materialize(hourly_runs(self.fab.runs, self.fab.nodes, hours))
         starts = hours.starts() if hours else distinct_values(runs, "hour_start")
-        label = f"{hours.first:%Y%m%d%H}-{hours.last:%Y%m%d%H}" if hours else "all-hours"
-        with self.latest_traces(archives, label, hours) as blocks:
+        with self.latest_traces(archives, hours) as blocks:
             matched = traces.match_runs(blocks, runs, self.selection)
             manifests = sensors.extraction_manifest(runs, self.selection)
             outputs = {
@@ -96,20 +97,20 @@ class IngestJob:
 
     @contextmanager
     def latest_traces(
-        self, archives: DataFrame, label: str, hours: HourRange | None = None
+        self, archives: DataFrame, hours: HourRange | None = None
     ) -> Iterator[DataFrame]:
         """Unpack the archives once, report the damaged ones, and lend out the current blocks.
 
-        The report is stored under ``label``. A trace's name begins with its run's start time, so
-        archives without a trace of ``hours`` are passed over unopened.
+        A trace's name begins with its run's start time, so archives without a trace of ``hours``
+        are passed over without being unpacked.
         """
         names = hours and tuple(f"{TRACE_PREFIX}{at:%Y%m%d%H}" for at in (hours.first, hours.end))
         own = archives.where(F.col("sensor_set") == self.sensor_set.name)
         blocks = read_trace_blocks(spread(own), names).persist()
         try:
-            report = str(self.skipped / f"ingest={label}")
-            damaged_archives(blocks).hint("rebalance").write.parquet(report, mode="overwrite")
-            log.info("Damaged archives, if any, are listed in %s", report)
+            skipped = damaged_archives(blocks).withColumn("reported_at", F.localtimestamp())
+            skipped.hint("rebalance").write.parquet(str(self.skipped), mode="append")
+            log.info("Damaged archives, if any, are listed in %s", self.skipped)
             yield traces.latest_copies(blocks)
         finally:
             blocks.unpersist()

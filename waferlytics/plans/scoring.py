@@ -18,7 +18,13 @@ from waferlytics.operators.quantiles import (
     group_quantiles,
 )
 from waferlytics.operators.scoring import CHAMBER, FACTORS, PERIOD
-from waferlytics.operators.wafers import Wafers, by_factor_level, screen_parameters, unpivot
+from waferlytics.operators.wafers import (
+    Wafers,
+    by_factor_level,
+    screen_parameters,
+    unpivot,
+    with_blank_row,
+)
 from waferlytics.sources.wafer_csv import read_wafer_table
 
 SCORE_COLUMNS = (
@@ -216,7 +222,7 @@ class ParameterStudy:
 
     def anova(self, factors: Sequence[str] = FACTORS) -> DataFrame:
         """Test each parameter and the response for differences between each factor's levels."""
-        values = self._by_level(self.wafers(*factors).with_blank_row(), factors)
+        values = self._by_level(self.wafers(*factors).transform(with_blank_row), factors)
         return diagnostics.anova_oneway(values, ["variable", "factor"], "factor_level")
 
     def boxes(self, factors: Sequence[str] = FACTORS, *, approximate: bool = False) -> DataFrame:

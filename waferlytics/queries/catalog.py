@@ -8,21 +8,14 @@ from waferlytics.plans import conform
 from waferlytics.plans.ingest import Fab
 from waferlytics.queries.ingest import empty_lake
 from waferlytics.sources.catalog_store import CatalogStore
-from waferlytics.sources.lake import Lake
 from waferlytics.sources.scratch import scratch_folder
 from waferlytics.sources.tables import read_table
 
 
-def conform_job(spark: SparkSession, data_dir: str, lake: Lake) -> conform.ConformJob:
-    """A conform job with the folder's manifests and labels."""
-    _, manifests, labels = _inputs(spark, data_dir)
-    return conform.ConformJob(lake, manifests, labels)
-
-
 def conform_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ticks of every equipment type after conforming all landed hours."""
     lake = empty_lake(spark)
-    conform_job(spark, data_dir, lake).run(read_table(spark, data_dir, "landed_ticks"))
+    conform.ConformJob.read(lake, data_dir).run(read_table(spark, data_dir, "landed_ticks"))
     return conform.cleaned_ticks(lake).drop("batch_hour")
 
 

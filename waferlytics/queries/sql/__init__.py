@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def names() -> set[str]:
+    """The names that have a statement."""
+    return set(_FILES)
+
+
 def statement(name: str) -> str:
     """The complete statement for the query of that name."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

@@ -121,8 +121,7 @@ def tune_yield_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREE
 
 def feature_importance(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """Each feature's share of the designed model's split gain."""
-    shares = _study(spark, data_dir).train(replace(DESIGNED, trees=trees)).importances()
-    return spark.createDataFrame(list(shares.items()), "feature string, importance double")
+    return _study(spark, data_dir).train(replace(DESIGNED, trees=trees)).importances(spark)
 
 
 def predict_yield(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:

@@ -1,11 +1,12 @@
 """The equipment catalog in plain Parquet.
 
-Parquet can't be updated in place, so a merge writes ``<table>/version=N`` for every table and
-then the commit file ``_commits/N.json``. Readers see only committed versions, which makes a merge
-all or nothing. One job at a time may write to a catalog.
+Parquet can't be updated in place, so a merge writes a new folder ``<table>/version=...`` for every
+table, and then a file in ``_commits`` that names the version. Readers see only committed versions,
+which makes a merge all or nothing. One job at a time may write to a catalog.
 """
 
 import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
@@ -69,7 +70,7 @@ class CatalogStore:
         self.root = root
         self.tables = tuple(table for table in TABLES if table in needed)
 
-    def merged_hours(self) -> dict[datetime, int]:
+    def merged_hours(self) -> dict[datetime, str]:
         """Every ``batch_hour`` that has been merged, with the version that merged it."""
         commits = (self.root / "_commits").glob("[0-9]*.json")
         if not commits:
@@ -86,22 +87,23 @@ class CatalogStore:
         spark, schema = self.root.spark, StructType.fromDDL(TABLES[table])
         if not versions:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*[self._folder(table, n) for n in versions])
+        return spark.read.schema(schema).parquet(*[self._folder(table, v) for v in versions])
 
     def commit(self, tables: Mapping[str, DataFrame], hours: Iterable[datetime]) -> None:
         """Store the tables as the next version, which merges ``hours``."""
         merged = self.merged_hours()
-        version = max(merged.values(), default=0) + 1
+        number = len(set(merged.values())) + 1
+        # The suffix keeps clear of whatever an attempt that never committed has left behind.
+        version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
 
         def write(table: str) -> None:
             rows = tables[table].select(*StructType.fromDDL(TABLES[table]).names)
-            # Only an attempt that stopped before its commit can have left something here.
-            rows.hint("rebalance").write.parquet(self._folder(table, version), mode="overwrite")
+            rows.hint("rebalance").write.parquet(self._folder(table, version))
 
         run_concurrently(self.root.spark, write, self.tables)
         merged |= dict.fromkeys(hours, version)
         content = json.dumps({hour.isoformat(): merged[hour] for hour in sorted(merged)})
-        (self.root / "_commits" / f"{version:09d}.json").create(content)
+        (self.root / "_commits" / f"{number:09d}.json").create(content)
 
-    def _folder(self, table: str, version: int) -> str:
+    def _folder(self, table: str, version: str) -> str:
         return str(self.root / table / f"version={version}")

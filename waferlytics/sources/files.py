@@ -3,7 +3,7 @@
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -29,14 +29,15 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this path."""
+        return Location(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         return self._file_system.exists(self._path)
 
-    def holds_finished_write(self) -> bool:
-        """Whether a Spark write to this folder has been committed."""
-        return (self / "_SUCCESS").exists()
-
     def has(self, pattern: str) -> bool:
         """Whether anything below this folder matches the pattern."""
         return bool(self._file_system.globStatus((self / pattern)._path))
@@ -61,8 +62,7 @@ class Location:
         if not text:
             self._file_system.create(self._path, False).close()
             return
-        folder, _, name = self._text.rpartition("/")
-        draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -70,6 +70,13 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def write_once(self, rows: DataFrame) -> None:
+        """Store the rows as a Parquet folder that appears whole, unless the folder exists."""
+        if not self.exists():
+            with TemporaryFolder(self.parent, ".draft") as draft:
+                rows.write.parquet(str(draft / "rows"))
+                (draft / "rows").move_to(self)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         file_system, destination = self._file_system, target._path

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -64,18 +64,23 @@ class HourlyStore:
         """
         folders = [hour_folder(self.root, hour) for hour in stored_hours(self.root, hours)]
         earlier_files = [(folder, folder.glob("*.parquet")) for folder in folders]
-        (
-            rows.select(*map(column, self.schema.names))
-            .withColumns(hour_partitions(F.col(self.time)))
-            .write.partitionBy(*HOUR_PARTITIONS)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(str(self.root), mode="overwrite")
-        )
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.root), mode="overwrite")
         # A dynamic overwrite skips an hour that no longer has any rows.
         for folder, files in earlier_files:
             if files and (folder / files[0]).exists():
                 no_rows(self.root.spark, self.schema).write.parquet(str(folder), mode="overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows from ``cluster_by_hour`` to their hours."""
+        self._writer(rows).parquet(str(self.root), mode="append")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        stamped = rows.select(*map(column, self.schema.names)).withColumns(
+            hour_partitions(F.col(self.time))
+        )
+        return stamped.write.partitionBy(*HOUR_PARTITIONS)
+
 
 def cluster_by_hour(rows: DataFrame, time: str = "hour_start") -> DataFrame:
     """Bring each hour's rows together in evenly sized partitions; a large hour gets several."""

@@ -25,7 +25,7 @@ class Lake:
     raw/<sensor set>/ticks/          ingested ticks, by hour
     raw/<sensor set>/manifests/      each chamber's runs and sensor list, by hour
     raw/<sensor set>/exports/        the export that each stored trace came from, by hour
-    raw/<sensor set>/skipped/        damaged archives, by job run
+    raw/<sensor set>/skipped/        a log of damaged archives
     catalog/                         the equipment catalog
     cleaned/type=<type name>/        cleaned ticks, by hour
     """
@@ -49,5 +49,5 @@ class Lake:
         return HourlyStore(self.root / "raw" / sensor_set / "exports", _EXPORTS)
 
     def skipped_archives(self, sensor_set: str) -> Location:
-        """The folder of reports on damaged archives; it reads as one Parquet dataset."""
+        """The Parquet table to which every ingest appends the damaged archives that it met."""
         return self.root / "raw" / sensor_set / "skipped"

@@ -26,6 +26,9 @@ SCHEMAS = {
     "catalog_labels": """
         edit_id bigint, kind string, name_1 string, name_2 string, label_text string,
         set_at timestamp_ntz""",
+    "step_columns": """
+        entry_no bigint, column_title string, process_step string, block_id string,
+        column_type string""",
 }
 
 

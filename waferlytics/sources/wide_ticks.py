@@ -20,7 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, NumericType, StructField, StructType
 
 from waferlytics.functions.hours import HOUR_PARTITIONS, floor_hour
+from waferlytics.functions.names import clean_sensor_name
 from waferlytics.functions.values import column
+from waferlytics.operators.columns import cleaned_names
 from waferlytics.operators.partitioning import collect_metadata
 from waferlytics.session import ship_with_tasks
 from waferlytics.sources.files import Location
@@ -30,6 +32,15 @@ from waferlytics.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
 
+# Cleaned column titles of the extractors' files that landed_ticks has under another name.
+ATTRIBUTE_TITLES = {
+    "tool/chamber": "tool_chamber",
+    "time": "tick_time",
+    "step": "step_no",
+    "sequence": "seq_no",
+    "lot_id": "lotid",
+}
+
 # Types that Spark's Parquet reader widens to double by itself; it won't do so for 64-bit integers.
 _READ_AS_DOUBLE = {"void", "byte", "short", "integer", "float"}
 
@@ -48,19 +59,23 @@ class _Scan:
 class WideTickFiles:
     """The Parquet files of some hours below ``root``. An hour without files is an error.
 
-    Columns named like those of ``landed_ticks`` are attributes; ``renames`` maps other titles to
-    such names, as in ``{"Time": "tick_time"}``. All other numeric columns are ``sensors``.
+    A column is an attribute if its cleaned title is a column of ``landed_ticks`` or one of
+    ``ATTRIBUTE_TITLES``, as with ``System Recipe``. All other numeric columns are ``sensors``.
     """
 
-    def __init__(
-        self, root: Location, hours: Iterable[datetime], renames: Mapping[str, str] | None = None
-    ):
+    def __init__(self, root: Location, hours: Iterable[datetime]):
         self.root = root
-        self._renames = dict(renames or {})
         landed = StructType.fromDDL(SCHEMAS["landed_ticks"])
         self._attributes = {f.name: f.dataType for f in landed if f.name != "readings"}
         self.footers = materialize(_read_footers(root, {floor_hour(hour) for hour in hours}))
-        self._scans = self._plan_scans()
+        schemas = _files_by_schema(self.footers)
+        titles = sorted({title for schema, _ in schemas for title in schema.names})
+        self._renames = {
+            title: name
+            for title, cleaned in cleaned_names(root.spark, titles, clean_sensor_name).items()
+            if (name := ATTRIBUTE_TITLES.get(cleaned, cleaned)) in self._attributes
+        }
+        self._scans = self._plan_scans(schemas)
         self.sensors = sorted(
             {name for scan in self._scans for name in scan.types if self._is_sensor(scan, name)}
         )
@@ -93,23 +108,14 @@ class WideTickFiles:
         )
         return ticks.select(*map(attribute, self._attributes), readings.alias("readings"))
 
-    def _is_attribute(self, title: str) -> bool:
-        return self._renames.get(title, title) in self._attributes
-
     def _is_sensor(self, scan: _Scan, title: str) -> bool:
-        return isinstance(scan.types[title], NumericType) and not self._is_attribute(title)
+        return isinstance(scan.types[title], NumericType) and title not in self._renames
 
-    def _plan_scans(self) -> list[_Scan]:
+    def _plan_scans(self, schemas: list[tuple[StructType, list[str]]]) -> list[_Scan]:
         """Add each schema's files to the first scan that accepts them."""
-        by_schema = self.footers.groupBy("schema").agg(F.collect_list("path"))
         scans: list[_Scan] = []
-        for serialized, paths in sorted(collect_metadata(by_schema, "file schemas")):
-            arrow_schema = pa.ipc.read_schema(pa.py_buffer(serialized))
-            types = {
-                f.name: self._type_to_read(f)
-                for f in from_arrow_schema(arrow_schema, prefer_timestamp_ntz=True)
-                if f.name not in HOUR_PARTITIONS
-            }
+        for schema, paths in schemas:
+            types = {f.name: self._type_to_read(f) for f in schema if f.name not in HOUR_PARTITIONS}
             scan = next((scan for scan in scans if scan.accepts(types)), None)
             if scan is None:
                 scans.append(scan := _Scan())
@@ -119,7 +125,7 @@ class WideTickFiles:
 
     def _type_to_read(self, stored: StructField) -> DataType:
         widens = stored.dataType.typeName() in _READ_AS_DOUBLE
-        return DoubleType() if widens and not self._is_attribute(stored.name) else stored.dataType
+        return DoubleType() if widens and stored.name not in self._renames else stored.dataType
 
     def _read_scan(self, scan: _Scan) -> DataFrame:
         schema = StructType([StructField(name, kind) for name, kind in scan.types.items()])
@@ -147,6 +153,15 @@ def _read_footers(root: Location, hours: set[datetime]) -> DataFrame:
     )
 
 
+def _files_by_schema(footers: DataFrame) -> list[tuple[StructType, list[str]]]:
+    """A scan is planned from its files' paths, so these have to be collected as for any read."""
+    distinct = footers.groupBy("schema").agg(F.collect_list("path"))
+    return [
+        (from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(schema)), prefer_timestamp_ntz=True), paths)
+        for schema, paths in sorted(collect_metadata(distinct, "file schemas"))
+    ]
+
+
 def _footer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         schemas = [_footer_schema(path) for path in batch["path"].to_pylist()]

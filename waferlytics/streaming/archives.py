@@ -9,7 +9,7 @@ from waferlytics.operators.equipment import hourly_runs
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import distinct_values
 from waferlytics.plans.ingest import IngestJob
-from waferlytics.sources.hourly import cluster_by_hour
+from waferlytics.sources.hourly import HourlyStore, cluster_by_hour, stored_hours
 from waferlytics.sources.scratch import materialize
 from waferlytics.streaming.runner import Schedule
 
@@ -17,35 +17,40 @@ from waferlytics.streaming.runner import Schedule
 def ingest_stream(archives: DataFrame, job: IngestJob, schedule: Schedule) -> StreamingQuery:
     """Ingest archives as they land, in any order. Each trace ends up as its latest export."""
 
-    def ingest(delivery: DataFrame, batch_id: int) -> None:
-        merge_delivery(job, delivery, f"batch-{batch_id}")
+    def ingest(delivery: DataFrame, _: int) -> None:
+        merge_delivery(job, delivery)
 
     return schedule.start(archives.writeStream.foreachBatch(ingest))
 
 
-def merge_delivery(job: IngestJob, archives: DataFrame, label: str) -> None:
-    """Replace the stored ticks of every trace that these archives hold in a newer export.
+def merge_delivery(job: IngestJob, archives: DataFrame) -> None:
+    """Store the ticks of every trace that these archives hold for the first time or more recently.
 
-    Only the hours of those traces are rewritten. Their export ids are recorded last, so a delivery
-    that is cut short is simply applied again.
+    The traces' export ids are recorded last, so a delivery that is cut short is applied again.
     """
-    with job.latest_traces(archives, label) as blocks:
-        names = blocks.select("file_name").distinct()
+    with job.latest_traces(archives) as blocks:
+        offered = blocks.select("file_name", "export_id").distinct()
         all_runs = hourly_runs(job.fab.runs, job.fab.nodes)
-        runs = materialize(join_lookup(all_runs, names, ["file_name"], "left_semi"))
+        runs = materialize(join_lookup(all_runs, offered, ["file_name"]))
 
         recorded = job.exports.read(distinct_values(runs, "hour_start"))
+        stored = recorded.groupBy("file_name").agg(F.max("export_id").alias("stored_id"))
         newer = materialize(
-            traces.matched_exports(blocks, runs)
-            .join(recorded.select("file_name", F.col("export_id").alias("stored")), "file_name", "left")
-            .where(F.isnull("stored") | (F.col("export_id") > F.col("stored")))
+            runs.join(stored, "file_name", "left").where("stored_id IS NULL OR export_id > stored_id")
         )
-        hours, replaced = distinct_values(newer, "hour_start"), newer.select("file_name")
-        if not hours:
-            return
-
-        matched = traces.match_runs(blocks, runs.join(replaced, "file_name"), job.selection)
-        for store, fresh in ((job.ticks, traces.raw_ticks(matched)), (job.exports, newer)):
-            kept = join_lookup(store.read(hours), replaced, ["file_name"], "left_anti")
-            rows = kept.select(*store.schema.names).union(fresh.select(*store.schema.names))
-            store.replace(cluster_by_hour(rows), hours)
+        matched = traces.match_runs(blocks, newer.drop("export_id"), job.selection)
+        _replace_traces(job.ticks, newer, traces.raw_ticks(cluster_by_hour(matched)))
+        job.exports.append(cluster_by_hour(newer))
+
+
+def _replace_traces(store: HourlyStore, runs: DataFrame, ticks: DataFrame) -> None:
+    """Swap the runs' stored ticks for new ones. Only hours that hold old ones are rewritten."""
+    names = runs.select("file_name")
+    candidates = stored_hours(store.root, distinct_values(runs, "hour_start"))
+    outdated = candidates and distinct_values(
+        join_lookup(store.read(candidates), names, ["file_name"], "left_semi"), "hour_start"
+    )
+    if outdated:
+        others = join_lookup(store.read(outdated), names, ["file_name"], "left_anti")
+        store.replace(cluster_by_hour(others), outdated)
+    store.append(ticks)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from waferlytics.sources.files import Location
 from waferlytics.sources.hourly import NoDataError
+from waferlytics.sources.scratch import materialize
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -48,14 +49,14 @@ class Snapshots:
         """Keep the streaming aggregate ``state``, and store ``finish(state)`` as it changes."""
 
         def store(whole_state: DataFrame, batch_id: int) -> None:
-            folder = self.root / f"batch={batch_id:012d}"
-            finish(whole_state).write.parquet(str(folder), mode="overwrite")
+            # The state only advances when all of it is read, also in a batch that is replayed.
+            (self.root / f"batch={batch_id:012d}").write_once(finish(materialize(whole_state)))
 
         return schedule.start(state.writeStream.outputMode("complete").foreachBatch(store))
 
     def latest(self) -> DataFrame:
         """The newest completely written result."""
-        markers = self.root.glob("batch=*/_SUCCESS")
-        if not markers:
+        batches = self.root.glob("batch=*")
+        if not batches:
             raise NoDataError(f"nothing has been published in {self.root}")
-        return self.root.spark.read.parquet(str(self.root / markers[-1].partition("/")[0]))
+        return self.root.spark.read.parquet(str(self.root / batches[-1]))
