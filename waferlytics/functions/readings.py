@@ -70,25 +70,34 @@ def named_readings(plan: Column, value_at: Callable[[Column], Column]) -> Column
 
 
 def alignment_plan(names: Column, sensors: Column) -> Column:
-    """For each of the cleaned ``sensors``, the positions of the raw names that clean to it."""
-    return _let(
-        _cleaned_in_order(names, F.isnotnull),
-        lambda plan: F.transform(
-            sensors,
-            lambda sensor: F.filter(plan, lambda entry: entry["sensor"] == sensor)["position"],
-        ),
-    )
+    """Where to find each of the cleaned ``sensors`` among the raw names.
+
+    The plan's first list has each sensor's first position, or null. Further lists, which exist
+    only if names clean alike, have its second position and so on.
+    """
+
+    def positions(entries: Column) -> Column:
+        return F.transform(sensors, lambda s: F.filter(entries, lambda e: e["sensor"] == s)["position"])
+
+    def transposed(lists: Column) -> Column:
+        choices = F.greatest(F.lit(1), F.array_max(F.transform(lists, F.array_size)))
+        return F.transform(
+            F.sequence(F.lit(0), choices - 1), lambda n: F.transform(lists, lambda at: F.get(at, n))
+        )
+
+    return _let(_let(_cleaned_in_order(names, F.isnotnull), positions), transposed)
 
 
 def aligned_readings(plan: Column, value_at: Callable[[Column], Column]) -> Column:
     """Apply an ``alignment_plan``: per sensor its first finite reading, or null."""
-    return F.transform(
-        plan,
-        lambda positions: F.aggregate(
-            positions,
-            F.lit(None).cast("double"),
-            lambda found, position: F.coalesce(found, finite(value_at(position))),
-        ),
+
+    def gather(positions: Column) -> Column:
+        return F.transform(F.transform(positions, value_at), finite)
+
+    return F.aggregate(
+        F.slice(plan, 2, F.array_size(plan)),
+        gather(plan[0]),
+        lambda found, positions: F.zip_with(found, gather(positions), F.nvl),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from waferlytics.functions.statistics import varies
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.moments import FIT_FIGURES, merge_moments, with_line_fit
-from waferlytics.operators.partitioning import aggregate_by_key
+from waferlytics.operators.partitioning import aggregate_by_key, spread
 
 LEVELS = ("wafer", "lot", "within_lot")
 
@@ -67,7 +67,7 @@ class Observations:
 
     def long(self) -> DataFrame:
         """One row per wafer and parameter."""
-        return self.expand(self.rows)
+        return self.expand(spread(self.rows))
 
 
 def level_fits(
@@ -235,11 +235,11 @@ def _levels_side_by_side(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
         "first(sqrt(try_divide(sxx, n - 1))) FILTER (WHERE level = 'wlot_spread') AS sigma_wlot",
         "first(try_divide(x_size, n)) FILTER (WHERE level = 'wlot_spread') AS x_scale",
     )
-    spread = F.expr("sigma_lot + 2 * sigma_wlot")
+    total = F.expr("sigma_lot + 2 * sigma_wlot")
     return (
         fits.groupBy(*keys, "view", "group")
         .agg(*map(F.expr, picks))
-        .withColumn("spread", F.when(varies(spread**2, F.col("x_scale")), spread))
+        .withColumn("spread", F.when(varies(total**2, F.col("x_scale")), total))
         .selectExpr(
             "* EXCEPT (x_scale, spread)",
             "2 * sigma_lot / spread AS lot_ratio",

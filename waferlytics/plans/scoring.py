@@ -11,6 +11,7 @@ from waferlytics.functions.values import column, column_array, measurement, text
 from waferlytics.operators import diagnostics, scoring
 from waferlytics.operators.centering import center
 from waferlytics.operators.levels import RAW, View, level_fits, one_row_per_level
+from waferlytics.operators.partitioning import spread
 from waferlytics.operators.periods import approximate_periods, quantile_period, time_axis
 from waferlytics.operators.quantiles import (
     QUARTILES,
@@ -191,7 +192,8 @@ class ParameterStudy:
 
     def normalized_by_each_factor(self) -> DataFrame:
         """Every value less its mean, and less its median, per chamber and per period."""
-        wafers = self.wafers("wafer_id", "lot", *FACTORS).transform(by_factor_level, FACTORS)
+        wafers = self.wafers("wafer_id", "lot", *FACTORS).transform(spread)
+        wafers = wafers.transform(by_factor_level, FACTORS)
         values, level = [*wafers.x_columns, "y"], ["factor", "factor_level"]
         table = center(wafers.table, values, level, "median", "_norm_median")
         table = center(table, values, level, "mean", "_norm")
@@ -237,7 +239,7 @@ class ParameterStudy:
 
     def trends(self, factor: str = CHAMBER) -> DataFrame:
         """Each parameter and the response as a time series for each level of the factor."""
-        observations = self.wafers("wafer_id", "start_time", factor).long()
+        observations = self.wafers("wafer_id", "start_time", factor).transform(spread).long()
         return diagnostics.trend_series(observations, factor)
 
     def approximate_periods(self) -> DataFrame:
@@ -245,7 +247,8 @@ class ParameterStudy:
         return approximate_periods(self.table, self.time_axis, self.roles.periods)
 
     def _by_level(self, wafers: Wafers, factors: Sequence[str]) -> DataFrame:
-        return wafers.transform(by_factor_level, factors).variables(self.roles.response)
+        by_level = wafers.transform(spread).transform(by_factor_level, factors)
+        return by_level.variables(self.roles.response)
 
     def _quartiled(
         self, factors: Sequence[str], approximate: bool, *context: str
