@@ -18,6 +18,14 @@ from waferlytics.sources.tables import SCHEMAS
 NAN, INF = float("nan"), float("inf")
 
 
+class Crash(Exception):
+    """Stands in for a job's sudden end."""
+
+
+def crash(*_) -> None:
+    raise Crash
+
+
 def at(hours: float) -> datetime:
     """A time in a night on which the test session's zone skips the hour from 2 to 3."""
     return datetime(2025, 3, 30) + timedelta(hours=hours)
@@ -81,7 +89,8 @@ def run(jid: str, start: datetime, tool_chamber: str = "T1/PM1", **attributes) -
 
 def trace_name(run: Mapping) -> str:
     job = str(run["pjid"]).replace("/", "_")
-    return "tickdata_{start_time:%Y%m%d%H%M%S}_{0}_{wafer_id}_{load_port}_{slot}.csv".format(job, **run)
+    layout = "tickdata_{start_time:%Y%m%d%H%M%S}_{job}_{wafer_id}_{load_port}_{slot}.csv"
+    return layout.format(job=job, **run)
 
 
 def trace(*lines: str, line_end: str = "\n") -> str:

@@ -12,9 +12,11 @@ from tests import builders as make
 from tests.builders import INF, NAN, at
 
 CHAMBERS = ["T1/PM1", "T1/PM1", "T1/PM2", "Tü/A/B", "T1", "t1/pm1", "T1/PM1/spare"]
-SENSORS = ["StageTemp", "Stage Temp.", "RF Vpp", "RF-Vpp", "N2/H2, %", "Hour", "Gap (µm)", "-", "a`b"]
+SENSORS = ["StageTemp", "Stage Temp.", "RF Vpp", "RF-Vpp", "N2/H2, %", "Hour", "(µm)", "-", "a`b"]
 RECIPES = [("SYS", "MAIN"), ("SYS", "MAIN"), ("SYS", "ASH"), ("", "ASH"), (None, "MAIN")]
 TEXT_CELLS = ["", "NaN", "---", "inf", "1e999", '"2,5"', '"7.5"', " 4 ", "-0.0"]
+TEXT_NUMBERS = ["32,5", " 1e1 ", "NaN", "+.5", "1d", ""]
+ODD_YIELDS = [0.0, 100.0, 100.1, 999.0, -5.0]
 
 
 class MessyFab:
@@ -64,7 +66,7 @@ class MessyFab:
                 make.node("c3", "t1b", "chamber", "PM1"),
                 make.node("c4", "t2", "chamber", "A/B"),
                 make.node("c5", "t2", "chamber", None),
-                *[make.node(f"c{parent}", parent, "chamber", "PM9") for parent in ("t3", "t4", "x")],
+                *[make.node(f"c{above}", above, "chamber", "PM9") for above in ("t3", "t4", "x")],
             ],
         )
         groups = [
@@ -82,7 +84,8 @@ class MessyFab:
             "c4": json.dumps(groups[2:]),
             "c5": None,
         }
-        self._store("sensor_responses", [dict(node_id=n, response_json=a) for n, a in answers.items()])
+        rows = [{"node_id": node, "response_json": answer} for node, answer in answers.items()]
+        self._store("sensor_responses", rows)
 
     def _runs(self):
         runs = [
@@ -106,7 +109,8 @@ class MessyFab:
         self.random.shuffle(titles)
 
         def line(n):
-            placed = {"Time": f"2025-03-30 02:00:{n:02d}.25", "Step": str(n // 3), "Sequence": str(n)}
+            time = f"2025-03-30 02:00:{n:02d}.25"
+            placed = {"Time": time, "Step": str(n // 3), "Sequence": str(n)}
             cells = [placed.get(title, f"{self.random.gauss(5, 2):.3f}") for title in titles]
             cells = [self._sometimes(cell, *TEXT_CELLS, share=0.3) for cell in cells]
             return ",".join(self._sometimes(cells, cells[:2], [*cells, "9"], [], [""] * 3))
@@ -119,18 +123,22 @@ class MessyFab:
         names = [*map(make.trace_name, runs), "notes.txt", "tickdata_x.csv", "TICKDATA_y.csv"]
         archives = []
         for export_id in range(40):
-            content = make.zipped(*[(self._pick(*names), self._trace()) for _ in range(export_id % 5)])
+            members = [(self._pick(*names), self._trace()) for _ in range(export_id % 5)]
+            content = make.zipped(*members)
             flipped = content.replace(b"no comma", b"no c0mma")
             content = self._sometimes(content, None, b"", content[:-30], flipped, share=0.2)
-            archives.append(make.archive(export_id, content, self._pick("process", "process", "oes")))
+            sensor_set = self._pick("process", "process", "oes")
+            archives.append(make.archive(export_id, content, sensor_set))
         self._store("trace_archives", archives)
 
     def _landed_ticks(self):
         ticks = []
         for delivery in range(90):
-            jid, hour = f"j{self._sometimes(delivery, 0, 1, share=0.2)}", self._pick(0, 1, 2, 4, 4.5)
+            jid = f"j{self._sometimes(delivery, 0, 1, share=0.2)}"
+            hour = self._pick(0, 1, 2, 4, 4.5)
             header = dict(zip(("system_recipe", "process_recipe"), self._pick(*RECIPES)))
-            header |= dict(carrier_id=self._pick(*"ABCDE", None), tool_chamber=self._pick(*CHAMBERS))
+            header["carrier_id"] = self._pick(*"ABCDE", None)
+            header["tool_chamber"] = self._pick(*CHAMBERS)
             sensors = [self._sometimes(name, None) for name in self._some_sensors()]
             for n in range(self.random.randint(1, 9)):
                 readings = [(s, self._number(round(self.random.gauss(3, 1), 1))) for s in sensors]
@@ -139,7 +147,8 @@ class MessyFab:
                     "step_no": self._sometimes(n // 5, None),
                     "cjid": self._pick(None, "a", "b"),
                 }
-                ticks.append(make.tick(jid, hour, self._sometimes(readings, None, []), **header | own))
+                readings = self._sometimes(readings, None, [])
+                ticks.append(make.tick(jid, hour, readings, **header, **own))
         self._store("landed_ticks", ticks, repeats=0.1)
 
     def _catalog_inputs(self):
@@ -147,8 +156,9 @@ class MessyFab:
             names = [self._sometimes(name, None) for name in self._some_sensors()]
             return self._sometimes(names, None, [], share=0.2)
 
+        hours = (0, 1, 2, 3, 4, 4.5)
         manifests = [
-            make.manifest(self._pick(*CHAMBERS, "T1/"), self._pick(0, 1, 2, 3, 4, 4.5), sensor_list())
+            make.manifest(self._pick(*CHAMBERS, "T1/"), self._pick(*hours), sensor_list())
             for _ in range(40)
         ]
         self._store("sensor_manifests", manifests, repeats=0.1)
@@ -159,10 +169,8 @@ class MessyFab:
             *[("recipe", *recipe) for recipe in RECIPES[1:4]],
         ]
         first = [(*thing, self._pick("a", "a-b", "b"), -1) for thing in things]
-        later = [
-            (*self._pick(*things), self._pick("b-a", "fin cut/ü*", "", None), self._pick(0.5, 1, 2, 4, 9))
-            for _ in range(10)
-        ]
+        texts, times = ("b-a", "fin cut/ü*", "", None), (0.5, 1, 2, 4, 9)
+        later = [(*self._pick(*things), self._pick(*texts), self._pick(*times)) for _ in range(10)]
         self._store("catalog_labels", make.labels(*first[1:], *later))
 
     def _wafers(self, count):
@@ -172,7 +180,8 @@ class MessyFab:
             lot = self._pick(0, *[self.random.randrange(14)] * 2)
             signals = [effects[lot + shift] + self.random.gauss(0, 1) for shift in (0, 15)]
             lot_id = self._sometimes(f"L{lot}", None, "", f"l{n}")
-            yield f"w{n % 140}", lot_id, self.random.randrange(3), self.random.randrange(9), *signals
+            chamber, time = self.random.randrange(3), self.random.randrange(9)
+            yield f"w{n % 140}", lot_id, chamber, time, *signals
 
     def _wafer_params(self):
         rows = [
@@ -212,7 +221,7 @@ class MessyFab:
                 "late_time": self._sometimes(started, "n/a", started[:10], f"{started}.5"),
                 "no_time": "n/a",
                 "etch_tool": self._sometimes(f"T{chamber}", None, wafer, share=0.05),
-                "text_max": self._sometimes(f"{a + b:.4f}", "32,5", " 1e1 ", "NaN", "+.5", "1d", ""),
+                "text_max": self._sometimes(f"{a + b:.4f}", *TEXT_NUMBERS),
             }
             numbers = {
                 "response": a + b + 2 * chamber + self.random.gauss(0, 0.5),
@@ -241,7 +250,11 @@ class MessyFab:
             ("etch_time", "", "start_time"),
             ("lot_id", "etch", None),
             *[(title, "etch", "indicator") for title in indicators],
-            *[(t, s, "indicator") for s in ("clean", "untimed", "", None, "x") for t in indicators[:4]],
+            *[
+                (title, step, "indicator")
+                for step in ("clean", "untimed", "", None, "x")
+                for title in indicators[:4]
+            ],
         ]
         mapping = [
             dict(zip(("column_title", "process_step", "column_type"), entry), entry_no=n)
@@ -252,7 +265,8 @@ class MessyFab:
 
     def _yield_wafers(self):
         ids = "wafer_id string, lot_id string, tested_at timestamp_ntz, product_code string"
-        schema = f"{ids}, pcm_avg_a double, pcm_std_b double, pcm_avg_flat double, pcm_std_zero double"
+        features = "pcm_avg_a double, pcm_std_b double, pcm_avg_flat double, pcm_std_zero double"
+        schema = f"{ids}, {features}"
         for name, label in (("yield_wafers", ", yield_pct double"), ("new_wafers", "")):
             rows = [
                 {
@@ -263,7 +277,7 @@ class MessyFab:
                     "pcm_std_b": self._number((a + b) ** 5),
                     "pcm_avg_flat": self._number(float(len(name))),
                     "pcm_std_zero": self._sometimes(0.0, b),
-                    "yield_pct": self._number(self._sometimes(94 + a, 0.0, 100.0, 100.1, 999.0, -5.0)),
+                    "yield_pct": self._number(self._sometimes(94 + a, *ODD_YIELDS)),
                 }
                 for wafer, lot, _, time, a, b in self._wafers(160)
             ]

@@ -34,7 +34,8 @@ def test_from_zip_files_and_an_exported_run_list_to_cleaned_ticks(
     (tmp_path / "zips").mkdir()
     for archive in pd.read_parquet(f"{tiny_dir}/trace_archives.parquet").itertuples():
         if archive.sensor_set == "process":
-            (tmp_path / "zips" / f"job_{archive.export_id}.zip").write_bytes(archive.zip_bytes or b"")
+            file = tmp_path / "zips" / f"job_{archive.export_id}.zip"
+            file.write_bytes(archive.zip_bytes or b"")
     runs = as_csv("process_runs", lambda name: name.replace("l_c", "l/c").replace("_", " ").title())
 
     sources = ("--data", tiny_dir, "--zip-folder", tmp_path / "zips", "--runs-csv", runs)

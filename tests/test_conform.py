@@ -108,14 +108,16 @@ def test_hour_by_hour_equals_one_batch_and_replays_change_nothing(ticks, lake, i
 
 
 def test_a_restart_finishes_what_stops_left_undone(ticks, lake, in_one_batch, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Location, "create", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(make.Crash):
+        patch.setattr(Location, "create", make.crash)
         job_on(lake).run(ticks)
     assert lake.catalog.read("operation_log").isEmpty()
 
-    publish = lake.cleaned.publish
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(lake.cleaned, "publish", lambda *to: 1 / 0 if "wide" in to[1] else publish(*to))
+    def publish_all_but_one(staged, type_name, publish=lake.cleaned.publish):
+        return make.crash() if "wide" in type_name else publish(staged, type_name)
+
+    with monkeypatch.context() as patch, pytest.raises(make.Crash):
+        patch.setattr(lake.cleaned, "publish", publish_all_but_one)
         job_on(lake).run(ticks)
     published = files_below(lake.cleaned.dataset("etch/er-std-via"))
     assert published and not lake.cleaned.finished_hours()

@@ -109,7 +109,8 @@ def test_names_that_clean_alike_give_their_first_finite_value(spark):
 
 def test_the_yield_label_can_be_undone_and_is_never_clipped(spark):
     inputs = [-5.0, 0.0, 100.0, 100.1, 999.0, NAN, -INF, None]
-    restored = evaluate(spark, "double", inputs, lambda y: yields.restore_yield(yields.log_yield(y)))
+    labels = evaluate(spark, "double", inputs, yields.log_yield)
+    restored = evaluate(spark, "double", labels, yields.restore_yield)
     assert restored[:3] == pytest.approx(inputs[:3], abs=1e-9)
     assert restored[3:] == [None] * 5
 
@@ -130,6 +131,7 @@ def test_columns_are_cleaned_unless_two_would_collide(spark):
     wide = frame(spark, "`RF Vpp` int, `Gap.1` int, `RF-Vpp` int", [(1, None, None), (2, None, 3)])
     assert drop_empty_columns(wide).columns == ["RF Vpp", "RF-Vpp"]
     assert drop_empty_columns(wide.limit(0)).columns == []
-    assert clean_columns(wide.drop("RF-Vpp"), names.clean_sensor_name).columns == ["rf_vpp", "gap_1"]
+    cleaned = clean_columns(wide.drop("RF-Vpp"), names.clean_sensor_name)
+    assert cleaned.columns == ["rf_vpp", "gap_1"]
     with pytest.raises(ValueError, match="RF-Vpp"):
         clean_columns(wide, names.clean_sensor_name)

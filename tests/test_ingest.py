@@ -99,8 +99,8 @@ def test_the_stream_keeps_the_latest_export_whenever_it_arrives(spark, fab, lake
 
 def test_a_delivery_that_stops_before_it_is_recorded_is_not_doubled(spark, fab, lake, monkeypatch):
     job, delivery = IngestJob(fab, lake), table_of(spark, export(1, a=[1], c=[2]))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(job.exports, "append", lambda rows: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(make.Crash):
+        patch.setattr(job.exports, "append", make.crash)
         merge_delivery(job, delivery)
     merge_delivery(job, delivery)
     assert_same_rows(stored(job), [("a", "01", 1.0), ("c", "02", 2.0)])

@@ -92,7 +92,7 @@ def test_quantiles_are_exact_after_any_number_of_narrowing_passes(spark, max_gro
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]
     values = frame(spark, "name string, value double", [*rows, ("empty", None)]).repartition(5)
     assert_same_rows(
-        quantiles.group_quantiles(values, ["name"], shares, max_group_rows),
+        quantiles.group_quantiles(values, ["name"], shares, max_group_rows).where("n > 0"),
         [(name, len(values), list(np.quantile(values, shares))) for name, values in groups.items()],
     )
 
@@ -126,7 +126,10 @@ def test_too_much_metadata_is_an_error_and_never_cut_short(spark, monkeypatch):
             },
         ),
         (scoring.box_stats, {(quantiles, "DISTINCT_VALUES"): 5, (joins, "BROADCAST_BYTES"): 0}),
-        (scoring.within_lot_residuals, {(joins, "BROADCAST_BYTES"): 0, (joins, "ROWS_PER_SALT"): 5}),
+        (
+            scoring.within_lot_residuals,
+            {(joins, "BROADCAST_BYTES"): 0, (joins, "ROWS_PER_SALT"): 5},
+        ),
         (ticks.run_step_statistics, {(run_statistics, "SLICE_POINTS"): 3}),
         (catalog.conform_ticks, {(joins, "BROADCAST_BYTES"): 0}),
     ],

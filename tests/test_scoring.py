@@ -54,7 +54,7 @@ def planted_scores(spark, planted):
 
 def test_a_hand_sized_table(spark):
     rows = [(lot, "T1/PM1", 1, y, x) for lot, wafers in HAND_LOTS.items() for x, y in wafers]
-    unusable = [(None, "T1/PM1", 1, 99, -99), (None, "T1/PM1", 1, 0, 5), ("E", "T1/PM1", 1, NAN, INF)]
+    unusable = [(None, "T1/PM1", 1, 99, -99), (None, "T1/PM1", 1, 0, 5), ("E", "", 1, NAN, INF)]
     study = study_of(spark, ["step_x"], rows + unusable)
 
     fits = study.fits(RAW).first()
@@ -118,12 +118,13 @@ def test_scores_ignore_order_partitioning_units_and_odd_column_names(planted, pl
         *[(1000 * F.col(name) + 5).alias(title) for name, title in titles.items()],
     )
     roles = replace(ROLES, response="x0", lot="Carrier ID", chamber="Tool's/Chamber")
-    scores = ParameterStudy(rescaled, replace(roles, time_axis="Start time", parameter_prefix="Step"))
+    roles = replace(roles, time_axis="Start time", parameter_prefix="Step")
+    compared = ("parameter", "score", "class", "note")
     assert_same_rows(
-        scores.scores().select("parameter", "score", "class", "note"),
+        ParameterStudy(rescaled, roles).scores().select(*compared),
         [
-            (titles[row[0]], row.score, row["class"], row.note.replace("tool_chamber", roles.chamber))
-            for row in planted_scores.collect()
+            (titles[name], score, label, note.replace("tool_chamber", roles.chamber))
+            for name, score, label, note in planted_scores.select(*compared).collect()
         ],
     )
 

@@ -43,7 +43,8 @@ def hand_table(spark):
 
 @pytest.mark.parametrize("split", [None, "arm"])
 def test_a_hand_sized_table_with_one_module_and_one_period(spark, hand_table, split):
-    mapping = mapping_of(spark, ("at", "etch", "", "start_time"), ("gap.min", "etch", "", "indicator"))
+    entries = [("at", "etch", "", "start_time"), ("gap.min", "etch", "", "indicator")]
+    mapping = mapping_of(spark, *entries)
     [graded] = StepReport(hand_table, mapping, StepRoles(split=split)).grades.collect()
     assert graded.base_grade == pytest.approx(0.961446, abs=1e-6)
     assert graded.grade == pytest.approx((0.5 + 0.5 * graded.base_grade) ** 2 * 0.75**2 * 0.9)
@@ -58,7 +59,8 @@ def test_a_mapping_without_usable_steps_gives_empty_tables(spark, hand_table):
 
 
 def test_completing_adds_zero_columns_once(spark, hand_table):
-    mapping = mapping_of(spark, ("arm", "etch", None, "pequipment"), ("at", "etch", "B2", "chamber"))
+    entries = [("arm", "etch", None, "pequipment"), ("at", "etch", "B2", "chamber")]
+    mapping = mapping_of(spark, *entries)
     table = steps.complete_table(hand_table, mapping)
     added = ["etch_Chamber", "etch_dxcontextid", "etch_fdccontextid"]
     assert table.columns == hand_table.columns + added

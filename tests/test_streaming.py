@@ -25,7 +25,8 @@ def feed(spark, messy_dir, tmp_path):
     """Deliver a table in two interleaved halves, and replay the first as a crash would."""
 
     def run(name, start):
-        rows, schema = pq.read_table(f"{messy_dir}/{name}.parquet"), read_table(spark, messy_dir, name).schema
+        rows = pq.read_table(f"{messy_dir}/{name}.parquet")
+        schema = read_table(spark, messy_dir, name).schema
         inbox, progress = tmp_path / "inbox", tmp_path / "progress"
         inbox.mkdir()
         for half in (0, 1):

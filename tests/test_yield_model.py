@@ -89,8 +89,10 @@ def test_a_loaded_model_predicts_the_same_in_batch_and_in_a_stream(
     loaded, output = YieldModel.load(spark, str(model_folder)), str(tmp_path / "predictions")
     assert loaded.trees == QUICK.trees
     for number, rows in enumerate([complete[:2], complete[2:] + incomplete]):
-        make.write(tmp_path / "inbox" / str(number), NEW, [dict(zip(wafers.columns, r)) for r in rows])
-        stream, schedule = read_inbox(spark, str(tmp_path / "inbox"), NEW), Schedule(f"{output}-state")
+        delivery = [dict(zip(wafers.columns, row)) for row in rows]
+        make.write(tmp_path / "inbox" / str(number), NEW, delivery)
+        stream = read_inbox(spark, str(tmp_path / "inbox"), NEW)
+        schedule = Schedule(str(tmp_path / "progress"))
         predict_stream(stream, loaded, output, schedule, "v1", ROLES).awaitTermination()
     assert_same_rows(spark.read.parquet(output), sheet)
 
@@ -104,7 +106,7 @@ def test_the_quartic_loss_moves_towards_rare_large_misses(spark, tmp_path):
     study.train(settings, "quartic").save(spark, str(tmp_path))
 
     model = YieldModel.load(spark, str(tmp_path))
-    outputs = dict(model.predict(study.table).select("`avg - V.th`", "prediction").distinct().collect())
+    outputs = dict(model.predict(study.table).select("`avg - V.th`", "prediction").collect())
     assert model.trees == 9
     assert outputs == pytest.approx({0.0: 0.0, 1.0: 2.0}, abs=0.05)
 
@@ -164,11 +166,10 @@ def test_the_outlier_filter_equals_filtering_one_feature_after_another(spark):
     draws = np.random.default_rng(3)
     values = draws.standard_t(2, (500, 6)) + draws.standard_t(2, (500, 1))
     values[draws.random(values.shape) < 0.01] = NAN
-    table = frame(spark, "n int, " + ", ".join(f"{name} double" for name in "abcdef"), [
-        (n, *row) for n, row in enumerate(values.tolist())
-    ])
+    schema = ", ".join(["n int", *(f"{name} double" for name in "abcdef")])
+    table = frame(spark, schema, [(n, *row) for n, row in enumerate(values.tolist())])
     # Fences this close make every feature change the next one's quartiles.
-    forwards, backwards = filtered_one_by_one(values, 0.3), filtered_one_by_one(values[:, ::-1], 0.3)
+    forwards, backwards = (filtered_one_by_one(v, 0.3) for v in (values, values[:, ::-1]))
     assert forwards != backwards
     assert_same_rows(iqr_filter(table, "abcdef", reach=0.3).select("n"), forwards)
     assert_same_rows(iqr_filter(table, "fedcba", reach=0.3).select("n"), backwards)

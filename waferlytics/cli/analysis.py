@@ -93,9 +93,10 @@ def step_report(spark: SparkSession, options: Namespace) -> None:
     """Grade the indicators of every process step and link the redundant ones."""
     table, mapping = (read_wafer_table(spark, path) for path in (options.table, options.mapping))
     report = StepReport(table, mapping, read_fields(options, StepRoles), dict(options.weights))
+    by_grade = best_first("grade", "indicator")
     deliver(
         options,
-        correlations=report.correlations().orderBy("process_step", *best_first("grade", "indicator")),
+        correlations=report.correlations().orderBy("process_step", *by_grade),
         neighbors=report.neighbors(),
         summary=report.summary(),
     )

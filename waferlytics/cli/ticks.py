@@ -148,8 +148,9 @@ def _add_sensor_set(parser: ArgumentParser) -> None:
 
 
 def _add_hours(parser: ArgumentParser) -> None:
-    parser.add_argument("--hour", type=datetime.fromisoformat, help="as 2025-03-31T14; default: all")
-    parser.add_argument("--to", type=datetime.fromisoformat, help="last hour of a range from --hour")
+    time = datetime.fromisoformat
+    parser.add_argument("--hour", type=time, help="such as 2025-03-31T14; by default all hours")
+    parser.add_argument("--to", type=time, help="the last hour of a range that begins at --hour")
 
 
 def _hours(options: Namespace) -> HourRange | None:

@@ -25,11 +25,6 @@ def sorted_union(lists: Column | str) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set(lists)))))
 
 
-def evaluated_once(value: Column) -> Column:
-    """Generator of the value itself. Spark can't copy it into a later filter and run it twice."""
-    return F.explode(F.array(value))
-
-
 def naming_plan(names: Column, keep: Callable[[Column], Column] = F.isnotnull) -> Column:
     """The kept names as sorted, cleaned ``sensors`` with their raw ``positions``.
 
@@ -38,19 +33,19 @@ def naming_plan(names: Column, keep: Callable[[Column], Column] = F.isnotnull) -
 
     def plan(entries: Column) -> Column:
         sensors = entries["sensor"]
-        twins = F.transform(sensors, lambda s, n: (n + 1 - F.array_position(sensors, s)).cast("int"))
+        twins = F.transform(sensors, lambda sensor, n: n + 1 - F.array_position(sensors, sensor))
         collides = F.array_size(F.array_distinct(sensors)) < F.array_size(sensors)
         return F.struct(
             sensors.alias("sensors"),
             entries["position"].alias("positions"),
-            F.when(collides, twins).alias("twins"),
+            F.when(collides, twins.cast("array<int>")).alias("twins"),
         )
 
     return _let(_cleaned_in_order(names, keep), plan)
 
 
 def named_readings(plan: Column, value_at: Callable[[Column], Column]) -> Column:
-    """Apply a ``naming_plan``: the ``sensors`` with a finite value, and their first ``readings``."""
+    """Apply a ``naming_plan``: the ``sensors`` that have data, and their first ``readings``."""
 
     def without_twins(values: Column) -> Column:
         def unless_taken(value: Column, n: Column) -> Column:
@@ -77,7 +72,9 @@ def alignment_plan(names: Column, sensors: Column) -> Column:
     """
 
     def positions(entries: Column) -> Column:
-        return F.transform(sensors, lambda s: F.filter(entries, lambda e: e["sensor"] == s)["position"])
+        return F.transform(
+            sensors, lambda sensor: F.filter(entries, lambda e: e["sensor"] == sensor)["position"]
+        )
 
     def transposed(lists: Column) -> Column:
         choices = F.greatest(F.lit(1), F.array_max(F.transform(lists, F.array_size)))

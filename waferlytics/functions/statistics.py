@@ -16,7 +16,7 @@ def varies(sum_of_squares: Column, magnitude: Column) -> Column:
     return sum_of_squares > NOISE_SHARE * magnitude
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value limited to ``[low, high]``; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 

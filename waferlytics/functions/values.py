@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,6 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
-def column_array(names: Iterable[str]) -> Column:
-    """The named columns as one array."""
-    return F.expr(f"array({', '.join(map(quoted, names))})")
-
-
 def constant(value: Sequence | Mapping, kind: str) -> Column:
     """A constant array or map. ``F.lit`` would make a call to the JVM for every element."""
     return F.from_json(F.lit(json.dumps(value)), kind)
@@ -39,6 +35,11 @@ def text_array(texts: Iterable[str]) -> Column:
     return constant(list(texts), "array<string>")
 
 
+def evaluated_once(value: Column) -> Column:
+    """Generator of the value itself. Spark can't copy it into a later filter and run it twice."""
+    return F.explode(F.array(value))
+
+
 def columns_matching(table: DataFrame, pattern: str) -> list[str]:
     """Names of the columns in which the regular expression occurs, in table order."""
     return [name for name in table.columns if re.search(pattern, name)]
@@ -70,17 +71,11 @@ def parse_time(text: Column, *, fraction: bool = False) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
-def finite_sql(name: str) -> str:
-    """SQL for the named column as a double, null unless it is finite."""
-    value = f"try_cast({quoted(name)} AS DOUBLE)"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
-
-
 def measurement(table: DataFrame, name: str) -> Column:
     """A numeric or text column of the table as finite doubles; anything else is null."""
     if _is_text(table, name):
         return finite(parse_decimal(column(name)))
-    return F.expr(finite_sql(name))
+    return finite(column(name).cast("double"))
 
 
 def measurements(table: DataFrame, names: Iterable[str]) -> Column:
@@ -89,11 +84,14 @@ def measurements(table: DataFrame, names: Iterable[str]) -> Column:
     The array is checked as a whole: a check per column would make the generated method too long
     for the JVM to compile.
     """
-    numbers = [
-        parse_decimal(column(name)) if _is_text(table, name) else F.expr(f"double({quoted(name)})")
-        for name in names
+    texts = {name for name, kind in table.dtypes if kind == "string"}
+    stretches = [
+        F.array(*[parse_decimal(column(name)) for name in stretch])
+        if is_text
+        else F.expr(f"array({', '.join(f'double({quoted(name)})' for name in stretch)})")
+        for is_text, stretch in groupby(names, lambda name: name in texts)
     ]
-    return F.transform(F.array(*numbers), finite)
+    return F.transform(F.concat(*stretches), finite)
 
 
 def time_value(table: DataFrame, name: str) -> Column:

@@ -1,45 +1,39 @@
-"""Removing the effect of a lot, chamber or period from measurements."""
+"""Removing the effect of a lot, chamber or period from an array of measurements."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.functions.values import column, quoted
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.quantiles import group_quantiles
 
 
 def center(
-    table: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str],
-    statistic: str = "mean",
-    suffix: str = "",
+    table: DataFrame, by: Sequence[str], statistic: str = "mean", into: str = "values"
 ) -> DataFrame:
-    """Subtract from each column its statistic over the row's group; rows without a group go.
+    """Subtract from each element of the array ``values`` its statistic over the row's group.
 
-    ``statistic`` is ``median`` or the name of a Spark aggregate such as ``mean`` or ``min``. The
-    results replace the columns, or stand beside them if there is a ``suffix``. The statistics
-    are aggregated and joined back, because a window would put a whole group in one task.
+    ``statistic`` is ``median`` or the name of a Spark aggregate such as ``mean`` or ``min``.
+    Rows without a group are dropped.
     """
-    rows = table.dropna(subset=[quoted(key) for key in by])
-    values = [column(name) for name in columns]
+    centered = F.zip_with("values", "centers", lambda value, middle: value - middle)
+    return with_centers(table, by, statistic).withColumn(into, centered).drop("centers")
+
+
+def with_centers(table: DataFrame, by: Sequence[str], statistic: str = "mean") -> DataFrame:
+    """Add ``centers``, the array that ``center`` subtracts.
+
+    It is aggregated and joined back, because a window would put a whole group in one task.
+    """
+    element = [*by, "position"]
+    # For an inner explode Spark would compute the arrays again, to test that they aren't empty.
+    elements = F.posexplode_outer("values").alias("position", "value")
+    long = table.select(*by, elements).dropna(subset=element)
     if statistic == "median":
-        long = rows.select(*by, F.posexplode(F.array(*values)).alias("position", "value"))
-        medians = group_quantiles(long, [*by, "position"], [0.5], rows.count())
-        by_position = F.map_from_entries(F.collect_list(F.struct("position", "quantiles")))
-        centres = (
-            medians.groupBy(*by)
-            .agg(by_position.alias("medians"))
-            .select(*by, F.array(*[F.col("medians")[n][0] for n in range(len(values))]))
-        )
+        medians = group_quantiles(long, element, [0.5], table.count())
+        centers = medians.withColumn("center", F.col("quantiles")[0])
     else:
-        aggregates = [F.call_function(statistic, value) for value in values]
-        centres = rows.groupBy(*by).agg(F.array(*aggregates))
-    centered = {
-        name + suffix: value - F.col("_centres")[position]
-        for position, (name, value) in enumerate(zip(columns, values))
-    }
-    joined = join_lookup(rows, centres.toDF(*by, "_centres"), by, "left")
-    return joined.withColumns(centered).drop("_centres")
+        centers = long.groupBy(*element).agg(F.call_function(statistic, "value").alias("center"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "center")))
+    return join_lookup(table, centers.groupBy(*by).agg(in_order["center"].alias("centers")), by)

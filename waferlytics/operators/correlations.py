@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.operators.joins import join_lookup
+from waferlytics.operators.centering import with_centers
 from waferlytics.operators.moments import MOMENTS, merge_moments, with_correlation
 from waferlytics.session import ship_with_tasks
 
@@ -54,9 +54,8 @@ def pair_correlations(
         "values", F.array_append("xs", F.col("y"))
     )
     if center_by:
-        level = ["process_step", center_by]
-        rows = join_lookup(rows, _level_means(rows, level), level)
-    matrices = rows.select("process_step", "values", *(["means"] if center_by else []))
+        rows = with_centers(rows, ["process_step", center_by])
+    matrices = rows.select("process_step", "values", *(["centers"] if center_by else []))
     parts = matrices.mapInArrow(partial(_partition_moments, dict(pairings)), _PARTS_SCHEMA)
     relations = with_correlation(merge_moments(parts.repartition(*PAIR), [*PAIR, "relation"]))
 
@@ -72,17 +71,6 @@ def pair_correlations(
     )
 
 
-def _level_means(rows: DataFrame, level: Sequence[str]) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("position", "mean")))
-    return (
-        rows.select(*level, F.posexplode("values").alias("position", "value"))
-        .groupBy(*level, "position")
-        .agg(F.avg("value").alias("mean"))
-        .groupBy(*level)
-        .agg(in_order["mean"].alias("means"))
-    )
-
-
 def _partition_moments(
     pairings: dict[str, Pairing], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -91,7 +79,7 @@ def _partition_moments(
         for step in pc.unique(batch["process_step"]).to_pylist():
             rows = batch.filter(pc.equal(batch["process_step"], step))
             raw = _matrix(rows["values"])
-            values = raw - _matrix(rows["means"]) if "means" in rows.column_names else raw
+            values = raw - _matrix(rows["centers"]) if "centers" in rows.column_names else raw
             steps.setdefault(step, _PairSums(pairings[step])).add(values, raw)
     for step, sums in steps.items():
         yield from sums.moment_rows(step)

@@ -10,7 +10,7 @@ from waferlytics.functions.values import text_array
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.levels import LEVELS
 from waferlytics.operators.partitioning import number_rows
-from waferlytics.operators.wafers import unpivot
+from waferlytics.operators.reshaping import unpivot
 
 WHISKER_REACH = 1.5
 LINE_POINTS = 50

@@ -18,7 +18,7 @@ _ROWS_TO_EXPAND_PER_TASK = (2_500, 100_000)
 
 
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
-    """Enough tasks to use the cores while each gets from ``fewest`` to ``most`` rows; two at least."""
+    """Two or more tasks that use the cores while each gets from ``fewest`` to ``most`` rows."""
     cores = spark.sparkContext.defaultParallelism
     return max(2, min(cores, math.ceil(rows / fewest)), math.ceil(rows / most))
 

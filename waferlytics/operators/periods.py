@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waferlytics.functions.hours import epoch_micros
 from waferlytics.functions.values import measurement, time_value
-from waferlytics.operators.quantiles import APPROXIMATE_ACCURACY, bin_number, column_quantiles
+from waferlytics.operators.quantiles import APPROXIMATE_ACCURACY, bin_number, element_quantiles
 
 
 def time_axis(table: DataFrame, name: str) -> Column:
@@ -28,8 +28,8 @@ def quantile_period(table: DataFrame, axis: Column, periods: int = 4) -> Column:
     The edges are exact quantiles of the whole table. A value on an edge belongs to the lower
     period, so repeated edges leave periods empty.
     """
-    [edges] = column_quantiles(table, [axis], [0.0, *inner_shares(periods), 1.0])
-    edges = edges or []
+    shares = [0.0, *inner_shares(periods), 1.0]
+    edges = element_quantiles(table, F.array(axis), 1, shares, table.count())[0] or []
     number = bin_number(axis, edges[1:-1])
     bounds = F.lit(edges).cast("array<double>")
     return F.struct(

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waferlytics.functions.statistics import clamp
 from waferlytics.operators.joins import join_lookup
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -33,11 +34,11 @@ def group_quantiles(
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of the ``value`` column per group of non-null keys.
 
-    Returns the keys, ``n`` and the array ``quantiles`` for each group that has a value.
+    Returns the keys, ``n`` and the array ``quantiles`` for each group; nulls are skipped.
     ``max_group_rows`` bounds the size of a group, and so sets the number of passes.
     """
-    values = values.select(*keys, "value").where(F.col("value").isNotNull())
-    count = F.count("*").alias("n")
+    values = values.select(*keys, "value")
+    count = F.count("value").alias("n")
     if max_group_rows <= DISTINCT_VALUES:
         exact = F.percentile("value", list(shares))
         return values.groupBy(*keys).agg(count, exact.alias("quantiles"))
@@ -58,29 +59,22 @@ def approximate_group_quantiles(
 ) -> DataFrame:
     """Like ``group_quantiles``, from a sketch and in a single pass."""
     estimate = F.percentile_approx("value", list(shares), APPROXIMATE_ACCURACY)
-    return (
-        values.where(F.col("value").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), estimate.alias("quantiles"))
-    )
+    return values.groupBy(*keys).agg(F.count("value").alias("n"), estimate.alias("quantiles"))
 
 
-def column_quantiles(
-    table: DataFrame, columns: Sequence[Column], shares: Sequence[float], rows: int | None = None
+def element_quantiles(
+    table: DataFrame, values: Column, width: int, shares: Sequence[float], max_rows: int
 ) -> list[list[float] | None]:
-    """Exact quantiles of several columns at once; None for a column without values.
-
-    ``rows`` is the table's row count, if it is known already.
-    """
-    rows = table.count() if rows is None else rows
-    return _per_column(table, columns, shares, partial(group_quantiles, max_group_rows=rows))
+    """Exact quantiles of each of an array's ``width`` elements; None for one without values."""
+    quantiles = partial(group_quantiles, shares=shares, max_group_rows=max_rows)
+    return _per_element(table, values, width, quantiles) if shares else [[]] * width
 
 
-def approximate_column_quantiles(
-    table: DataFrame, columns: Sequence[Column], shares: Sequence[float]
+def approximate_element_quantiles(
+    table: DataFrame, values: Column, width: int, shares: Sequence[float]
 ) -> list[list[float] | None]:
-    """Like ``column_quantiles``, from a sketch and in a single pass."""
-    return _per_column(table, columns, shares, approximate_group_quantiles)
+    """Like ``element_quantiles``, from a sketch and in a single pass."""
+    return _per_element(table, values, width, partial(approximate_group_quantiles, shares=shares))
 
 
 def bin_number(value: Column, inner_edges: Sequence[float | Column]) -> Column:
@@ -89,18 +83,16 @@ def bin_number(value: Column, inner_edges: Sequence[float | Column]) -> Column:
     return sum(((value > edge).cast("int") for edge in inner_edges), first_bin)
 
 
-def _per_column(
+def _per_element(
     table: DataFrame,
-    columns: Sequence[Column],
-    shares: Sequence[float],
-    quantiles: Callable[[DataFrame, Sequence[str], Sequence[float]], DataFrame],
+    values: Column,
+    width: int,
+    quantiles: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> list[list[float] | None]:
-    if not columns or not shares:
-        return [None] * len(columns)
-    values = table.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-    one_row_per_column = quantiles(values, ["position"], shares).collect()
-    found = {row.position: row.quantiles for row in one_row_per_column}
-    return [found.get(position) for position in range(len(columns))]
+    long = table.select(F.posexplode_outer(values).alias("position", "value"))
+    one_row_per_element = quantiles(long, ["position"]).collect()
+    found = {row.position: row.quantiles for row in one_row_per_element if row.n}
+    return [found.get(position) for position in range(width)]
 
 
 def _bracket(low: Column, high: Column) -> Column:
@@ -114,7 +106,7 @@ def _narrowed(bracket: Column, share: float) -> Column:
     grid = F.expr(f"array({', '.join(f'{n / _SLICES}D' for n in range(_SLICES + 1))})")
     cuts = F.percentile_approx(inside, grid, _SLICES)
 
-    position = share * (F.count("*") - 1) - F.count_if(value <= bracket["low"])
+    position = share * (F.count("value") - 1) - F.count_if(value <= bracket["low"])
     slices_per_value = F.try_divide(F.lit(_SLICES), F.count(inside))
     first = F.floor(F.floor(position) * slices_per_value) - _MARGIN
     last = F.ceil((F.ceil(position) + 1) * slices_per_value) + _MARGIN
@@ -128,11 +120,10 @@ def _narrowed(bracket: Column, share: float) -> Column:
 def _quantile_within(bracket: Column, share: float) -> Column:
     """Aggregate: the exact quantile, after counting that the bracket really holds it."""
     value = F.col("value")
-    position = share * (F.count("*") - 1)
-    holds = (F.count_if(value < bracket["low"]) <= F.floor(position)) & (
-        F.count_if(value <= bracket["high"]) > F.ceil(position)
-    )
-    clamped = F.least(F.greatest(value, bracket["low"]), bracket["high"])
-    return F.when(holds, F.percentile(clamped, share)).otherwise(
-        F.raise_error("the input changed between the passes of an exact quantile")
+    position = share * (F.count("value") - 1)
+    misses = (F.count_if(value < bracket["low"]) > F.floor(position)) | (
+        F.count_if(value <= bracket["high"]) <= F.ceil(position)
     )
+    failure = F.raise_error("the input changed between the passes of an exact quantile")
+    exact = F.percentile(clamp(value, bracket["low"], bracket["high"]), share)
+    return F.when(misses & (F.count("value") > 0), failure).otherwise(exact)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions.names import clean_sensor_list, tool_of
-from waferlytics.functions.readings import evaluated_once
+from waferlytics.functions.values import evaluated_once
 from waferlytics.operators.equipment import resolve_chambers, runs_per_chamber_hour
 
 _ANSWER_SCHEMA = """

@@ -21,8 +21,8 @@ from waferlytics.functions.values import (
 )
 from waferlytics.operators.partitioning import collect_metadata
 from waferlytics.operators.periods import inner_shares
-from waferlytics.operators.quantiles import bin_number, column_quantiles
-from waferlytics.operators.wafers import unpivot
+from waferlytics.operators.quantiles import bin_number, element_quantiles
+from waferlytics.operators.reshaping import unpivot
 
 # The column types that have a meaning in a mapping.
 INDICATOR = "indicator"
@@ -146,37 +146,43 @@ def coerce_text_columns(table: DataFrame, mapping: DataFrame, keep: Sequence[str
     )
 
 
+def pack_steps(
+    table: DataFrame, steps: Sequence[ProcessStep], response: str, **context: Column
+) -> DataFrame:
+    """The wafers that have a response ``y``: their context, and arrays with an entry per step."""
+    per_step = {
+        "start_time": _array([time_value(table, s.start_time) for s in steps], "timestamp_ntz"),
+        "module": _array([_module(step) for step in steps], "string"),
+        "xs": _array([measurements(table, step.indicators) for step in steps], "array<double>"),
+    }
+    columns = {**context, "y": measurement(table, response), **per_step}
+    return table.select(*columns.values()).toDF(*columns).dropna(subset="y")
+
+
 def period_edges(
-    table: DataFrame, steps: Sequence[ProcessStep], response: str, periods: int
+    packed: DataFrame, steps: Sequence[ProcessStep], periods: int
 ) -> list[list[float]]:
     """Per step, the start times at which one equally full period ends and the next begins."""
-    usable = table.where(measurement(table, response).isNotNull())
-    axes = [_axis(time_value(table, step.start_time)) for step in steps]
-    edges = column_quantiles(usable, axes, inner_shares(periods), table.count())
+    axes = F.transform("start_time", _axis)
+    edges = element_quantiles(packed, axes, len(steps), inner_shares(periods), packed.count())
     return [of_step or [] for of_step in edges]
 
 
 def step_rows(
-    table: DataFrame,
-    steps: Sequence[ProcessStep],
-    response: str,
-    edges: Sequence[Sequence[float]],
-    keep: Sequence[str],
+    packed: DataFrame, steps: Sequence[ProcessStep], edges: Sequence[Sequence[float]]
 ) -> DataFrame:
-    """One row per step and wafer that has a response ``y`` and a readable ``start_time`` there.
+    """One row per packed wafer and step in which it has a readable ``start_time``.
 
-    Each row has the kept columns, the step's ``module`` (``tool:chamber``), its ``time_period``
-    between the step's ``period_edges``, and its indicators' values in the array ``xs``.
+    Each row has the step's ``module`` (``tool:chamber``), its ``time_period`` between the step's
+    ``period_edges``, and the values of the step's indicators in the array ``xs``.
     """
-    values = [measurements(table, step.indicators) for step in steps]
+    per_step = {name: F.col(name) for name in ("start_time", "module", "xs")}
     rows = unpivot(
-        table.withColumn("y", measurement(table, response)).dropna(subset="y"),
-        [*keep, "y"],
+        packed,
+        [name for name in packed.columns if name not in per_step],
         process_step=text_array(step.name for step in steps),
-        start_time=_array([time_value(table, step.start_time) for step in steps], "timestamp_ntz"),
-        module=_array([_module(step) for step in steps], "string"),
-        xs=_array(values, "array<double>"),
         edges=constant(edges, "array<array<double>>"),
+        **per_step,
     )
     own_edges = [F.get("edges", n) for n in range(max(map(len, edges), default=0))]
     period = bin_number(_axis(F.col("start_time")), own_edges)

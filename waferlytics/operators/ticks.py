@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions.names import clean_sensor_list, clean_sensor_name
-from waferlytics.functions.readings import evaluated_once, holds_data, named_readings, naming_plan
-from waferlytics.functions.values import finite, is_finite
+from waferlytics.functions.readings import holds_data, named_readings, naming_plan
+from waferlytics.functions.values import evaluated_once, finite, is_finite
 from waferlytics.operators.joins import join_lookup, memoize
 
 CHAMBER_HOUR = ("batch_hour", "tool_chamber")
@@ -47,14 +47,16 @@ def as_landed_ticks(raw_ticks: DataFrame) -> DataFrame:
 def stack_tick_sources(landed: DataFrame, ingested: Mapping[str, DataFrame]) -> DataFrame:
     """Landed and ingested ticks in one table with cleaned names; ``origin`` tells them apart."""
     sources = {
-        **{name: raw.withColumnRenamed("hour_start", "batch_hour") for name, raw in ingested.items()},
-        "landed": with_clean_readings(landed).withColumn("file_name", F.lit(None).cast("string")),
+        origin: raw.withColumnRenamed("hour_start", "batch_hour")
+        for origin, raw in ingested.items()
     }
-    columns = ["jid", "tool_chamber", "file_name", "batch_hour", *TICK_POSITION, "sensors", "readings"]
-    return reduce(
-        DataFrame.unionByName,
-        [ticks.select(F.lit(name).alias("origin"), *columns) for name, ticks in sources.items()],
-    )
+    sources["landed"] = with_clean_readings(landed).withColumn("file_name", F.lit(None))
+    columns = ["jid", "tool_chamber", "file_name", "batch_hour", *TICK_POSITION]
+    tagged = [
+        ticks.select(F.lit(origin).alias("origin"), *columns, "sensors", "readings")
+        for origin, ticks in sources.items()
+    ]
+    return reduce(DataFrame.unionByName, tagged)
 
 
 def sensor_name_report(ticks: DataFrame) -> DataFrame:

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from waferlytics.functions.hours import ONE_HOUR
 from waferlytics.functions.names import clean_run_header, is_trace_name
-from waferlytics.functions.readings import evaluated_once, named_readings, naming_plan
-from waferlytics.functions.values import finite, parse_decimal, parse_integer, parse_time
+from waferlytics.functions.readings import named_readings, naming_plan
+from waferlytics.functions.values import (
+    evaluated_once,
+    finite,
+    parse_decimal,
+    parse_integer,
+    parse_time,
+)
 
 # The columns of a trace that place a tick, by their header; all other columns are sensors.
 TICK_HEADERS = {"tick_time": "Time", "step_no": "Step", "seq_no": "Sequence"}

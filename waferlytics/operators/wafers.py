@@ -6,48 +6,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.functions.values import column_array, measurement, text_array
+from waferlytics.functions.values import measurements, text_array
 from waferlytics.operators.centering import center
 from waferlytics.operators.levels import Observations
-
-
-def unpivot(table: DataFrame, keep: Sequence[str], **arrays: Column) -> DataFrame:
-    """Each row once per position of the equally long arrays, which become one column each.
-
-    Unlike ``DataFrame.unpivot`` this takes several value columns, and its generated code stays
-    small for thousands of parameters.
-    """
-    first, *others = arrays
-    return (
-        table.select(*keep, *[array.alias(name) for name, array in arrays.items()])
-        .select(*keep, *others, F.posexplode(first).alias("_position", first))
-        .selectExpr(*keep, first, *[f"get({name}, _position) AS {name}" for name in others])
-    )
-
-
-def with_blank_row(table: DataFrame) -> DataFrame:
-    """Add an all-null row, so that unpivoting even an empty table names every column once."""
-    blank = table.sparkSession.range(1, numPartitions=1).drop("id")
-    return table.unionByName(blank, allowMissingColumns=True)
-
-
-def by_factor_level(table: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Each row once per factor, with the ``factor``'s name and its ``factor_level`` as text."""
-    return unpivot(
-        table,
-        [name for name in table.columns if name not in factors],
-        factor=text_array(factors),
-        factor_level=F.array(*[F.col(factor).cast("string") for factor in factors]),
-    )
+from waferlytics.operators.reshaping import unpivot, with_blank_row
 
 
 @dataclass(frozen=True)
 class Wafers:
-    """A wafer table ready for analysis, under names that need no quoting.
+    """A wafer table packed for analysis.
 
-    ``table`` has context columns such as ``lot``, the response ``y``, and the values of the
-    ``parameters`` as ``x0``, ``x1`` and so on. Missing values are null, never NaN. Row-level
-    work is done on this compact form, and the long form is only made at the end.
+    ``table`` has context columns such as ``lot``, and the array ``values``: the response, then
+    the ``parameters``. Missing values are null, never NaN. In this form a plan is as small for
+    thousands of parameters as for one, and a wafer is still a single row to join or shuffle.
     """
 
     table: DataFrame
@@ -60,20 +31,14 @@ class Wafers:
         """Take the named parameters, the response and the context columns from any table."""
         if not parameters:
             raise ValueError("the table has no parameter columns")
-        values = [measurement(table, name) for name in parameters]
-        names = [*context, "y", *(f"x{n}" for n in range(len(values)))]
-        return cls(table.select(*context.values(), response, *values).toDF(*names), tuple(parameters))
-
-    @property
-    def x_columns(self) -> list[str]:
-        """The columns of ``table`` that hold the parameters."""
-        return [f"x{n}" for n in range(len(self.parameters))]
+        values = F.array_prepend(measurements(table, parameters), response)
+        packed = table.select(*context.values(), values).toDF(*context, "values")
+        return cls(packed, tuple(parameters))
 
     @property
     def context(self) -> list[str]:
-        """The columns of ``table`` that hold neither a parameter nor the response."""
-        values = {"y", *self.x_columns}
-        return [name for name in self.table.columns if name not in values]
+        """The columns of ``table`` other than ``values``."""
+        return [name for name in self.table.columns if name != "values"]
 
     def transform(self, function: Callable[..., DataFrame], *arguments) -> "Wafers":
         """The same parameters on ``function(table, *arguments)``."""
@@ -81,12 +46,17 @@ class Wafers:
 
     def centered(self, by: Sequence[str], statistic: str = "mean") -> "Wafers":
         """Subtract a statistic per group from all parameters and the response."""
-        return self.transform(center, [*self.x_columns, "y"], by, statistic)
+        return self.transform(center, by, statistic)
 
     def long(self) -> DataFrame:
         """One row per wafer and parameter: the context, ``y``, ``parameter`` and ``x``."""
-        names, values = text_array(self.parameters), column_array(self.x_columns)
-        return unpivot(self.table, [*self.context, "y"], parameter=names, x=values)
+        y, xs = self.split("values")
+        names = text_array(self.parameters)
+        return unpivot(self.table.withColumn("y", y), [*self.context, "y"], parameter=names, x=xs)
+
+    def split(self, values: str) -> tuple[Column, Column]:
+        """The response and the array of parameters in a column that is laid out like ``values``."""
+        return F.col(values)[0], F.slice(values, 2, len(self.parameters))
 
     def observations(self) -> Observations:
         """The input of ``level_fits``, in which every parameter occurs even without any wafer."""
@@ -103,12 +73,8 @@ class Wafers:
 
     def variables(self, response_name: str) -> DataFrame:
         """One row per wafer and ``variable``, the response among them, with its ``value``."""
-        return unpivot(
-            self.table,
-            self.context,
-            variable=text_array([response_name, *self.parameters]),
-            value=column_array(["y", *self.x_columns]),
-        )
+        names = text_array([response_name, *self.parameters])
+        return unpivot(self.table, self.context, variable=names, value=F.col("values"))
 
 
 def screen_parameters(wafers: Wafers) -> DataFrame:

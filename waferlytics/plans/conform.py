@@ -139,8 +139,9 @@ class ConformJob:
         logged = per_hour(log_rows, "created_at", F.count("*").alias("runs_logged"))
 
         finished = self.lake.cleaned.finished_hours()
+        span = _span(distinct_values(read, "hour_start"), hours)
         calendar = ticks.sparkSession.createDataFrame(
-            [(hour, hour in finished) for hour in _span(distinct_values(read, "hour_start"), hours)],
+            [(hour, hour in finished) for hour in span],
             "hour_start timestamp_ntz, finished boolean",
         )
         status = (
@@ -178,7 +179,7 @@ def _span(delivered: Sequence[datetime], hours: HourRange | None) -> list[dateti
 def ingest_and_conform(
     fab: Fab, archives: DataFrame, labels: DataFrame, lake: Lake, hours: HourRange | None = None
 ) -> list[datetime]:
-    """Ingest the hours' process traces, then conform what was stored; return the hours with ticks."""
+    """Ingest the process traces, then conform what was stored; return the hours with ticks."""
     ingest = IngestJob(fab, lake, PROCESS_SENSORS)
     ingested = ingest.run(archives, hours)
     manifests = ingest.manifests.read(ingested).select(

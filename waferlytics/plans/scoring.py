@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlytics.functions.values import column, column_array, measurement, text_array, time_value
+from waferlytics.functions.values import column, measurement, text_array, time_value
 from waferlytics.operators import diagnostics, scoring
 from waferlytics.operators.centering import center
 from waferlytics.operators.levels import RAW, View, level_fits, one_row_per_level
@@ -18,14 +18,9 @@ from waferlytics.operators.quantiles import (
     approximate_group_quantiles,
     group_quantiles,
 )
+from waferlytics.operators.reshaping import by_factor_level, unpivot, with_blank_row
 from waferlytics.operators.scoring import CHAMBER, FACTORS, PERIOD
-from waferlytics.operators.wafers import (
-    Wafers,
-    by_factor_level,
-    screen_parameters,
-    unpivot,
-    with_blank_row,
-)
+from waferlytics.operators.wafers import Wafers, screen_parameters
 from waferlytics.sources.wafer_csv import read_wafer_table
 
 SCORE_COLUMNS = (
@@ -98,7 +93,7 @@ class ParameterStudy:
         return time_axis(self.table, self.roles.time_axis)
 
     def wafers(self, *context: str) -> Wafers:
-        """Parameters and response with some of ``wafer_id``, ``lot``, ``start_time``, the factors."""
+        """The packed table with any of ``wafer_id``, ``lot``, ``start_time`` and the factors."""
         roles = self.roles
         sources = {
             "wafer_id": lambda: column(roles.wafer),
@@ -194,24 +189,24 @@ class ParameterStudy:
         """Every value less its mean, and less its median, per chamber and per period."""
         wafers = self.wafers("wafer_id", "lot", *FACTORS).transform(spread)
         wafers = wafers.transform(by_factor_level, FACTORS)
-        values, level = [*wafers.x_columns, "y"], ["factor", "factor_level"]
-        table = center(wafers.table, values, level, "median", "_norm_median")
-        table = center(table, values, level, "mean", "_norm")
+        level = ["factor", "factor_level"]
+        table = center(wafers.table, level, "median", into="by_median")
+        table = center(table, level, "mean", into="by_mean")
+        (y, xs), (y_median, xs_median) = wafers.split("by_mean"), wafers.split("by_median")
         return unpivot(
-            table,
+            table.withColumns({"y_norm": y, "y_norm_median": y_median}),
             [*wafers.context, "y_norm", "y_norm_median"],
             parameter=text_array(wafers.parameters),
-            x_norm=column_array(f"{x}_norm" for x in wafers.x_columns),
-            x_norm_median=column_array(f"{x}_norm_median" for x in wafers.x_columns),
+            x_norm=xs,
+            x_norm_median=xs_median,
         )
 
     def lot_means(self) -> DataFrame:
         """Per parameter and lot: its ``wafers``, and the means ``lot_x`` and ``lot_y``."""
-        wafers = self.wafers("lot")
-        means = [F.avg(name).alias(name) for name in (*wafers.x_columns, "y")]
-        lots = wafers.table.dropna(subset="lot").groupBy("lot")
-        per_lot = Wafers(lots.agg(F.count("*").alias("wafers"), *means), wafers.parameters)
-        return per_lot.long().withColumnsRenamed({"x": "lot_x", "y": "lot_y"})
+        by_lot = self.wafers("lot").long().dropna(subset="lot").groupBy("parameter", "lot")
+        return by_lot.agg(
+            F.count("*").alias("wafers"), F.avg("x").alias("lot_x"), F.avg("y").alias("lot_y")
+        )
 
     def within_lot_residuals(self) -> DataFrame:
         """Per parameter and wafer: ``wlot_x`` and ``wlot_y``, the values less their lot means."""

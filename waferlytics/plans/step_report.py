@@ -101,21 +101,21 @@ class StepReport:
         pairs = pair_correlations(self.rows, pairings, center_by="module")
         return neighbors.with_influence_leader(self.grades, pairs)
 
-    @property
+    @cached_property
     def _wafers(self) -> DataFrame:
-        lot = column(self.roles.lot)
-        if self.roles.split:
-            arm = column(self.roles.split)
+        roles, lot = self.roles, column(self.roles.lot)
+        if roles.split:
+            arm = column(roles.split)
             lot = F.when(arm.isNotNull() & lot.isNotNull(), F.struct(arm, lot))
-        return self.table.withColumns({"wafer_id": column(self.roles.wafer), "lot": lot})
+        wafer = column(roles.wafer)
+        return steps.pack_steps(self.table, self.steps, roles.response, wafer_id=wafer, lot=lot)
 
     @cached_property
     def _edges(self) -> list[list[float]]:
-        return steps.period_edges(self.table, self.steps, self.roles.response, self.roles.periods)
+        return steps.period_edges(self._wafers, self.steps, self.roles.periods)
 
     def _step_rows(self, wafers: DataFrame) -> DataFrame:
-        keep = ["wafer_id", "lot"]
-        return steps.step_rows(wafers, self.steps, self.roles.response, self._edges, keep)
+        return steps.step_rows(wafers, self.steps, self._edges)
 
     @cached_property
     def _raw_pairs(self) -> DataFrame:

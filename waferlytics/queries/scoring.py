@@ -52,8 +52,12 @@ def within_lot_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wafer's period among four equally full stretches of chamber running time."""
     study = _study(spark, data_dir)
-    rows = study.table.select("wafer_id", study.time_axis.alias("rf_hours"), study.period.alias("p"))
-    return rows.select("wafer_id", "rf_hours", F.col("p.number").alias(PERIOD), "p.lo", "p.hi")
+    return study.table.select(
+        "wafer_id",
+        study.time_axis.alias("rf_hours"),
+        study.period["number"].alias(PERIOD),
+        *[study.period[edge].alias(edge) for edge in ("lo", "hi")],
+    )
 
 
 def approx_period_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,8 @@ def grouped_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def significance_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parameter's score and fits: raw, and with each factor removed."""
-    return _by_factor(spark, data_dir).select("parameter", "factor", "score", *scoring.SCORE_FIGURES)
+    scores = _by_factor(spark, data_dir)
+    return scores.select("parameter", "factor", "score", *scoring.SCORE_FIGURES)
 
 
 def split_weight(spark: SparkSession, data_dir: str) -> DataFrame:

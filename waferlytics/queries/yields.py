@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlytics.functions import yields
-from waferlytics.functions.values import column_array, measurement, text_array
+from waferlytics.functions.values import measurements, text_array
 from waferlytics.models.boosting import BASELINE, DESIGNED
-from waferlytics.models.features import fit_scaler, scaled_columns
+from waferlytics.models.features import SCALED, fit_scaler
 from waferlytics.models.yield_model import YieldModel
 from waferlytics.operators import metrics, outliers
-from waferlytics.operators.wafers import unpivot
+from waferlytics.operators.reshaping import unpivot
 from waferlytics.plans.yield_prediction import YieldStudy, predict_new_wafers
 from waferlytics.sources.scratch import scratch_folder
 from waferlytics.sources.tables import read_table
@@ -67,8 +67,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
             stage.transform(table).withColumn("origin", F.lit(origin)),
             ["origin", "wafer_id"],
             feature=text_array(study.features),
-            raw_value=F.array(*[measurement(table, name) for name in study.features]),
-            scaled=column_array(scaled_columns(study.features)),
+            raw_value=measurements(table, study.features),
+            scaled=F.col(SCALED),
         )
 
     return scaled("yield_wafers", scaler).union(scaled("new_wafers", SQLTransformer.load(path)))

@@ -32,7 +32,8 @@ class Location:
     @property
     def parent(self) -> "Location":
         """The folder that holds this path."""
-        return Location(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
+        absolute = self._file_system.makeQualified(self._path)
+        return Location(self.spark, absolute.getParent().toString())
 
     def exists(self) -> bool:
         """Whether a file or folder is here."""

@@ -156,10 +156,13 @@ def _read_footers(root: Location, hours: set[datetime]) -> DataFrame:
 def _files_by_schema(footers: DataFrame) -> list[tuple[StructType, list[str]]]:
     """A scan is planned from its files' paths, so these have to be collected as for any read."""
     distinct = footers.groupBy("schema").agg(F.collect_list("path"))
-    return [
-        (from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(schema)), prefer_timestamp_ntz=True), paths)
-        for schema, paths in sorted(collect_metadata(distinct, "file schemas"))
-    ]
+    rows = sorted(collect_metadata(distinct, "file schemas"))
+    return [(_spark_schema(schema), paths) for schema, paths in rows]
+
+
+def _spark_schema(serialized: bytes) -> StructType:
+    schema = pa.ipc.read_schema(pa.py_buffer(serialized))
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
 
 
 def _footer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

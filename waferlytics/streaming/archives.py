@@ -35,9 +35,8 @@ def merge_delivery(job: IngestJob, archives: DataFrame) -> None:
 
         recorded = job.exports.read(distinct_values(runs, "hour_start"))
         stored = recorded.groupBy("file_name").agg(F.max("export_id").alias("stored_id"))
-        newer = materialize(
-            runs.join(stored, "file_name", "left").where("stored_id IS NULL OR export_id > stored_id")
-        )
+        compared = runs.join(stored, "file_name", "left")
+        newer = materialize(compared.where("stored_id IS NULL OR export_id > stored_id"))
         matched = traces.match_runs(blocks, newer.drop("export_id"), job.selection)
         _replace_traces(job.ticks, newer, traces.raw_ticks(cluster_by_hour(matched)))
         job.exports.append(cluster_by_hour(newer))
