@@ -64,18 +64,12 @@ def _duckdb_type(kind: str) -> str:
     return _DUCKDB_TYPES[kind]
 
 
-def _sort_key(value):
+def _sort_key(row: Sequence) -> tuple[str, str]:
     """Exact fields sort before floats, whose rounding is offset from any short decimal."""
-    if value is None:
-        return (0,)
-    if isinstance(value, float):
-        return (1, round(value + math.pi * 1e-7, 6))
-    if isinstance(value, list):
-        return (1, [_sort_key(item) for item in value])
-    if isinstance(value, tuple):
-        exact = [repr(item) for item in value if not isinstance(item, float | list)]
-        return (1, exact, [_sort_key(item) for item in value])
-    return (1, value)
+    cells = [cell for field in row for cell in (field if isinstance(field, list) else [field])]
+    exact = [cell for cell in cells if not isinstance(cell, float)]
+    floats = [round(cell * 1e6 + 0.314, 0) for cell in cells if isinstance(cell, float)]
+    return repr(exact), repr([floats, [cell is None for cell in cells]])
 
 
 def _close(got, wanted) -> bool:

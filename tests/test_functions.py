@@ -28,7 +28,7 @@ def assert_maps(spark, kind, function, expected):
 def test_sensor_names_become_column_names(spark):
     expected = {
         "Tool/Chamber": "tool/chamber",
-        "ESCA [RF Time]": "esca_rf_time",
+        "Chuck [RF Time]": "chuck_rf_time",
         "gasFlow1Ar (sccm)": "gas_flow1_ar_sccm",
         "Pressure @": "pressure_set",
         "LotID": "lot_id",

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waferlytics.cli.options import add_command, add_output, add_schedule, deliver, read_schedule
-from waferlytics.functions.hours import HourRange
+from waferlytics.functions.hours import HourRange, time_literal
 from waferlytics.operators.run_statistics import run_step_statistics
 from waferlytics.operators.sensors import PROCESS_SENSORS, SENSOR_SETS
 from waferlytics.plans.conform import ConformJob, ingest_and_conform
@@ -32,6 +32,9 @@ def add_commands(commands) -> None:
         _add_hours(parser)
         parser.add_argument("--zip-folder", help="ZIP files to read in place of trace_archives")
         parser.add_argument("--runs-csv", help="a run list to read in place of process_runs")
+        parser.add_argument(
+            "--landed-since", type=datetime.fromisoformat, help="don't read older archives at all"
+        )
         if run is ingest:
             _add_sensor_set(parser)
     for run in (conform, backfill):
@@ -166,8 +169,12 @@ def _fab(spark: SparkSession, options: Namespace) -> Fab:
 
 def _archives(spark: SparkSession, options: Namespace, sensor_set: str) -> DataFrame:
     if options.zip_folder:
-        return read_archive_folder(spark, options.zip_folder, sensor_set)
-    return read_table(spark, options.data, "trace_archives")
+        archives = read_archive_folder(spark, options.zip_folder, sensor_set)
+    else:
+        archives = read_table(spark, options.data, "trace_archives")
+    if options.landed_since:
+        return archives.where(archives["landed_at"] >= time_literal(options.landed_since))
+    return archives
 
 
 def _landed(spark: SparkSession, options: Namespace, hours: HourRange | None) -> DataFrame:

@@ -5,11 +5,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waferlytics.functions.hours import compact_time
+from waferlytics.functions.hours import HourRange, compact_time
 
 TRACE_PREFIX = "tickdata_"
 TRACE_SUFFIX = ".csv"
 
+# How a trace's name begins: with the hour in which its run started.
+TRACE_HOUR = f"{TRACE_PREFIX}%Y%m%d%H"
+
 # The layout of a trace file's name, and the field that each of its groups holds.
 _TRACE_NAME = (
     r"\Atickdata_([0-9]{14})_([A-Za-z0-9.\s]+?)(?:_([0-9]+))?_%s([^_]+)_([^_]+)_([^_]+)\.csv\z"
@@ -55,6 +58,11 @@ def is_trace_name(name: Column) -> Column:
     return name.startswith(TRACE_PREFIX) & name.endswith(TRACE_SUFFIX)
 
 
+def trace_names_of(hours: HourRange) -> tuple[str, str]:
+    """The half-open range of names that the traces of runs starting in these hours have."""
+    return hours.first.strftime(TRACE_HOUR), hours.end.strftime(TRACE_HOUR)
+
+
 def build_trace_name(
     start_time: Column, pjid: Column, wafer_id: Column, load_port: Column, slot: Column
 ) -> Column:

@@ -73,7 +73,7 @@ def parse_time(text: Column, *, fraction: bool = False) -> Column:
 
 def measurement(table: DataFrame, name: str) -> Column:
     """A numeric or text column of the table as finite doubles; anything else is null."""
-    if _is_text(table, name):
+    if table.schema[name].dataType.typeName() == "string":
         return finite(parse_decimal(column(name)))
     return finite(column(name).cast("double"))
 
@@ -94,12 +94,12 @@ def measurements(table: DataFrame, names: Iterable[str]) -> Column:
     return F.transform(F.concat(*stretches), finite)
 
 
-def time_value(table: DataFrame, name: str) -> Column:
-    """A time or text column of the table as timestamps; unreadable text is null."""
-    if _is_text(table, name):
-        return parse_time(column(name))
-    return column(name).cast("timestamp_ntz")
+def is_time(table: DataFrame, name: str) -> bool:
+    """Whether a column of the table holds dates or timestamps."""
+    return table.schema[name].dataType.typeName() in ("date", "timestamp", "timestamp_ntz")
 
 
-def _is_text(table: DataFrame, name: str) -> bool:
-    return table.schema[name].dataType.typeName() == "string"
+def time_value(table: DataFrame, name: str) -> Column:
+    """A column of the table as timestamps; what is no time and doesn't read as one is null."""
+    value = column(name)
+    return value.cast("timestamp_ntz") if is_time(table, name) else parse_time(value.cast("string"))

@@ -6,9 +6,9 @@ become validity periods that every hour is joined to, so one plan gives what fee
 after another would.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from waferlytics.functions.hours import time_literal
 from waferlytics.functions.names import clean_sensor_list, split_tool_chamber
 from waferlytics.functions.readings import sorted_union
 from waferlytics.operators.joins import join_lookup
+from waferlytics.operators.partitioning import first_per_key
 from waferlytics.sources.scratch import materialize
 
 EQUIPMENT = ("equipment_name",)
@@ -69,28 +70,34 @@ def first_deliveries(ticks: DataFrame) -> DataFrame:
         .distinct()
     )
     order = [F.asc_nulls_last(name) for name in ("created_at", *RUN_ATTRIBUTES)]
-    return _first_per_key(headers, ["jid"], order).select(
+    return first_per_key(headers, ["jid"], order).select(
         "jid", *map(_catalog_id, LABELLED), *RUN_ATTRIBUTES, "created_at"
     )
 
 
+def type_lookup(equipment_structure: DataFrame, type_structure: DataFrame) -> DataFrame:
+    """The type that each fully labelled chamber and recipe now belongs to, with its sensors."""
+    typed = equipment_structure.join(type_structure, list(TYPE))
+    return typed.select(*STRUCTURE, "type_name", "sensor_list")
+
+
 class CatalogMerge:
     """The catalog's tables after a batch of ticks, as attributes named like the tables.
 
-    ``catalog`` has the tables before the batch, and ``hours`` are the batch's ``batch_hour``
-    values. ``operation_log``, ``routes`` and ``layouts`` only ever grow, so their attributes hold
-    just the rows to add. Nothing is computed for a table that isn't asked for.
+    ``stored`` reads a table as it is before the batch, and ``hours`` are the batch's
+    ``batch_hour`` values. ``operation_log``, ``routes`` and ``layouts`` only ever grow, so their
+    attributes hold just the rows to add. Nothing is computed for a table that isn't asked for.
     """
 
     def __init__(
         self,
-        catalog: Mapping[str, DataFrame],
+        stored: Callable[[str], DataFrame],
         ticks: DataFrame,
         manifests: DataFrame,
         labels: DataFrame,
         hours: Sequence[datetime],
     ):
-        self._before = catalog
+        self._stored = cache(stored)
         self._ticks = ticks
         self._manifests = manifests
         self._labels = labels
@@ -119,7 +126,7 @@ class CatalogMerge:
     @cached_property
     def operation_log(self) -> DataFrame:
         """The runs that the log doesn't have yet."""
-        runs, log = materialize(first_deliveries(self._ticks)), self._before["operation_log"]
+        runs, log = materialize(first_deliveries(self._ticks)), self._stored("operation_log")
         if log.isEmpty():
             return runs
         # The log outgrows any batch, so it is only scanned for the batch's ids, not shuffled.
@@ -139,10 +146,10 @@ class CatalogMerge:
     def type_structure(self) -> DataFrame:
         """Every type ever seen, with its sensors and steps as of the last hour that had it."""
         updates = self._hourly_types.withColumnRenamed("batch_hour", "updated_at")
-        versions = self._before["type_structure"].unionByName(
+        versions = self._stored("type_structure").unionByName(
             updates.withColumn("type_id", F.xxhash64(*TYPE))
         )
-        return _first_per_key(versions, TYPE, [F.desc("updated_at")])
+        return first_per_key(versions, TYPE, [F.desc("updated_at")])
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -167,14 +174,14 @@ class CatalogMerge:
 
     def _with_unseen(self, table: str, seen: DataFrame) -> DataFrame:
         """The stored rows as they are, and a new row for each seen thing that has none."""
-        stored, (keys, _) = self._before[table], LABELLED[table]
+        stored, (keys, _) = self._stored(table), LABELLED[table]
         unseen = seen.join(stored, list(keys), "left_anti").select("*", _catalog_id(table))
         return stored.unionByName(unseen, allowMissingColumns=True)
 
     @cached_property
     def _recipes(self) -> DataFrame:
         order = [F.asc("batch_hour"), F.array_size("step_list").desc(), F.asc("step_list")]
-        offers = _first_per_key(self._usage.dropna(subset=list(RECIPE)), RECIPE, order)
+        offers = first_per_key(self._usage.dropna(subset=list(RECIPE)), RECIPE, order)
         return self._with_unseen("recipe", offers.select(*RECIPE, "step_list"))
 
     def _label_periods(self, table: str) -> DataFrame:
@@ -210,7 +217,7 @@ class CatalogMerge:
             .groupBy(*CHAMBER, F.col("batch_hour").alias("valid_from"))
             .agg(F.max(clean_sensor_list(F.col("sensor_list"))).alias("sensor_list"))
         )
-        stored = self._before["chamber"].dropna(subset="listed_at")
+        stored = self._stored("chamber").dropna(subset="listed_at")
         in_time_order = Window.partitionBy(*CHAMBER).orderBy("valid_from")
         return (
             stored.select(*CHAMBER, F.col("listed_at").alias("valid_from"), "sensor_list")
@@ -223,7 +230,7 @@ class CatalogMerge:
         """Each chamber and recipe of the whole log, with the hour that ``first_seen`` it."""
         logged = self.operation_log.select(*STRUCTURE, F.col("created_at").alias("first_seen"))
         return (
-            self._before["equipment_structure"]
+            self._stored("equipment_structure")
             .select(*logged.columns)
             .unionByName(logged)
             .groupBy(*STRUCTURE)
@@ -236,14 +243,14 @@ class CatalogMerge:
         since_first_seen = F.filter(self._hours, lambda hour: hour >= F.col("first_seen"))
         rows = self._structures.withColumn("batch_hour", F.explode(since_first_seen))
         for table, (keys, label) in LABELLED.items():
-            rows = rows.join(self._before[table].select(*keys, label), list(keys), "left")
+            rows = rows.join(self._stored(table).select(*keys, label), list(keys), "left")
             rows = _as_of(rows, "batch_hour", self._label_periods(table), keys, label)
         return materialize(rows.withColumn("type_name", type_name()).dropna(subset="type_name"))
 
     @cached_property
     def _hourly_types(self) -> DataFrame:
         """Each type's sensors and steps as they stand after each hour of the batch."""
-        stored_lists = self._before["chamber"].select(*CHAMBER, "sensor_list")
+        stored_lists = self._stored("chamber").select(*CHAMBER, "sensor_list")
         rows = self._typed_structures.join(stored_lists, list(CHAMBER), "left")
         return (
             _as_of(rows, "batch_hour", self._sensor_periods, CHAMBER, "sensor_list")
@@ -259,23 +266,18 @@ def _catalog_id(table: str) -> Column:
     return F.xxhash64(*keys).alias(f"{table}_id")
 
 
-def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key. Spark keeps only that row per task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
 def _as_of(
     rows: DataFrame, time: str, periods: DataFrame, keys: Sequence[str], value: str
 ) -> DataFrame:
     """Replace ``value`` by that of the period which holds the row's time, where there is one."""
-    period = F.col("period")
-    holds = (period["valid_from"] <= F.col(time)) & (
-        period["valid_to"].isNull() | (F.col(time) < period["valid_to"])
-    )
     packed = periods.select(F.struct(*keys, value, "valid_from", "valid_to").alias("period"))
+    conditions = [
+        *[f"period.{key} = {key}" for key in keys],
+        f"period.valid_from <= {time}",
+        f"period.valid_to IS NULL OR {time} < period.valid_to",
+    ]
     return (
-        rows.join(packed, [*[F.col(key) == period[key] for key in keys], holds], "left")
-        .withColumn(value, F.when(period.isNull(), F.col(value)).otherwise(period[value]))
+        rows.join(packed, [F.expr(condition) for condition in conditions], "left")
+        .withColumn(value, F.expr(f"if(period IS NULL, {value}, period.{value})"))
         .drop("period")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waferlytics.functions.hours import HourRange, hour_partitions, hour_start
 from waferlytics.functions.names import build_trace_name
+from waferlytics.operators.joins import join_lookup
 
 TOOL_TYPES = ("tool", "importedtool")
 CHAMBER_TYPE = "chamber"
@@ -39,7 +40,7 @@ def hourly_runs(runs: DataFrame, nodes: DataFrame, hours: HourRange | None = Non
     chambers = by_name.agg(F.min("node_id").alias("node_id"))
     file_name = build_trace_name(start, *map(F.col, ("pjid", "wafer_id", "load_port", "slot")))
     return (
-        runs.join(chambers, "tool_chamber")
+        join_lookup(runs, chambers, ["tool_chamber"])
         .distinct()
         .withColumns(
             {"file_name": file_name, "hour_start": hour_start(start), **hour_partitions(start)}

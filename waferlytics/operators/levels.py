@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waferlytics.functions.statistics import varies
 from waferlytics.operators.joins import join_lookup
-from waferlytics.operators.moments import FIT_FIGURES, merge_moments, with_line_fit
+from waferlytics.operators.moments import FIT_FIGURES, PAIR_MOMENTS, merge_moments, with_line_fit
 from waferlytics.operators.partitioning import aggregate_by_key, spread
 
 LEVELS = ("wafer", "lot", "within_lot")
@@ -100,8 +100,7 @@ def lot_cells(long: DataFrame, keys: Sequence[str], factors: Sequence[str] = ())
     summary = (
         *("count(x) AS x_count", "avg(x) AS x_mean", "var_pop(x) * count(x) AS x_squares"),
         *("count(y) AS y_count", "avg(y) AS y_mean"),
-        *("regr_count(y, x) AS n", "regr_avgx(y, x) AS mx", "regr_avgy(y, x) AS my"),
-        *("regr_sxx(y, x) AS sxx", "regr_syy(y, x) AS syy", "regr_sxy(y, x) AS sxy"),
+        *PAIR_MOMENTS,
         "lot IS NOT NULL AS has_lot",
     )
     return long.groupBy("lot", *keys, *factors).agg(*map(F.expr, summary))

@@ -18,10 +18,24 @@ from waferlytics.functions.statistics import clamp, f_test_pvalue, varies
 MOMENTS = ("n", "mx", "my", "sxx", "syy", "sxy", "x_size", "y_size")
 FIT_FIGURES = ("n", "r", "pval", "slope", "intercept", "r2")
 
+# The aggregates that summarise the complete pairs of the columns x and y.
+PAIR_MOMENTS = (
+    *("regr_count(y, x) AS n", "regr_avgx(y, x) AS mx", "regr_avgy(y, x) AS my"),
+    *("regr_sxx(y, x) AS sxx", "regr_syy(y, x) AS syy", "regr_sxy(y, x) AS sxy"),
+)
+
 # A line that leaves less than this share of the variance passes through all points.
 _EXACT_FIT = 1e-13
 
 
+def linear_fits(points: DataFrame, keys: Sequence[str], min_points: int = 3) -> DataFrame:
+    """Per group, the line of ``y`` on ``x`` over the complete pairs, and its degrees of freedom."""
+    moments = points.groupBy(*keys).agg(*map(F.expr, PAIR_MOMENTS))
+    fits = with_line_fit(moments.selectExpr("*", "0D AS x_size", "0D AS y_size"), min_points)
+    figures = [f"fit.{figure}" for figure in FIT_FIGURES]
+    return fits.selectExpr(*keys, *figures, "greatest(n - 2, 0) AS degrees_of_freedom")
+
+
 def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One moment row per group from any number of parts, combining on the map side.
 

@@ -70,6 +70,12 @@ def distinct_values(frame: DataFrame, name: str) -> list:
     return sorted(row[0] for row in rows)
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key. Spark keeps only that row per task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.hours import epoch_micros
-from waferlytics.functions.values import measurement, time_value
+from waferlytics.functions.values import is_time, measurement, time_value
 from waferlytics.operators.quantiles import APPROXIMATE_ACCURACY, bin_number, element_quantiles
 
 
 def time_axis(table: DataFrame, name: str) -> Column:
     """A column as a numeric axis: a running-time counter as it is, a time in microseconds."""
-    if table.schema[name].dataType.typeName() in ("date", "timestamp", "timestamp_ntz"):
+    if is_time(table, name):
         return epoch_micros(time_value(table, name)).cast("double")
     return measurement(table, name)
 

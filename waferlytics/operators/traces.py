@@ -13,6 +13,7 @@ from waferlytics.functions.values import (
     parse_integer,
     parse_time,
 )
+from waferlytics.operators.joins import join_lookup
 
 # The columns of a trace that place a tick, by their header; all other columns are sensors.
 TICK_HEADERS = {"tick_time": "Time", "step_no": "Step", "seq_no": "Sequence"}
@@ -51,7 +52,7 @@ def match_runs(blocks: DataFrame, runs: DataFrame, selection: DataFrame) -> Data
     plan = naming_plan(
         F.col("header"), lambda name: F.array_contains("sensors", name) & ~_places_tick(name)
     )
-    matched = blocks.join(runs, "file_name").join(selection, "tool_chamber")
+    matched = join_lookup(blocks.join(runs, "file_name"), selection, ["tool_chamber"])
     return matched.withColumn("plan", plan).drop("sensors")
 
 

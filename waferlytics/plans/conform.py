@@ -44,8 +44,7 @@ def plan_merge(
     hours: Sequence[datetime],
 ) -> CatalogMerge:
     """What merging the ticks of these ``batch_hour`` values would make of the stored catalog."""
-    catalog = {table: store.read(table) for table in store.tables}
-    return CatalogMerge(catalog, ticks.where(_delivered_in(hours)), manifests, labels, hours)
+    return CatalogMerge(store.read, ticks.where(_delivered_in(hours)), manifests, labels, hours)
 
 
 def merge_into_catalog(
@@ -66,7 +65,7 @@ def cleaned_ticks(lake: Lake, hours: HourRange | None = None) -> DataFrame:
     finished = lake.cleaned.finished_hours()
     wanted = finished & set(hours.starts()) if hours else finished
     stamps = [stamp for stamp in lake.catalog.merged_hours() if floor_hour(stamp) in wanted]
-    return lake.cleaned.read(_layouts(lake, stamps))
+    return lake.cleaned.read(_layouts(lake, stamps), hours and hours.starts())
 
 
 def _layouts(lake: Lake, hours: Sequence[datetime]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlytics.functions.hours import HourRange
-from waferlytics.functions.names import TRACE_PREFIX
+from waferlytics.functions.names import trace_names_of
 from waferlytics.operators import sensors, traces
 from waferlytics.operators.equipment import hourly_runs
 from waferlytics.operators.partitioning import collect_metadata, distinct_values, spread
@@ -104,9 +104,8 @@ class IngestJob:
         A trace's name begins with its run's start time, so archives without a trace of ``hours``
         are passed over without being unpacked.
         """
-        names = hours and tuple(f"{TRACE_PREFIX}{at:%Y%m%d%H}" for at in (hours.first, hours.end))
         own = archives.where(F.col("sensor_set") == self.sensor_set.name)
-        blocks = read_trace_blocks(spread(own), names).persist()
+        blocks = read_trace_blocks(spread(own), hours and trace_names_of(hours)).persist()
         try:
             skipped = damaged_archives(blocks).withColumn("reported_at", F.localtimestamp())
             skipped.hint("rebalance").write.parquet(str(self.skipped), mode="append")

@@ -11,6 +11,7 @@ from waferlytics.functions.values import column, measurement, text_array, time_v
 from waferlytics.operators import diagnostics, scoring
 from waferlytics.operators.centering import center
 from waferlytics.operators.levels import RAW, View, level_fits, one_row_per_level
+from waferlytics.operators.moments import linear_fits
 from waferlytics.operators.partitioning import spread
 from waferlytics.operators.periods import approximate_periods, quantile_period, time_axis
 from waferlytics.operators.quantiles import (
@@ -123,6 +124,10 @@ class ParameterStudy:
         """Score and slope vote of each parameter: raw, and with each factor removed."""
         return scoring.score_views(self.fits(*scoring.SCORE_VIEWS), ["parameter"])
 
+    def linear_fits(self) -> DataFrame:
+        """Each parameter's plain fit over all wafers, with or without a lot."""
+        return linear_fits(self.wafers().transform(with_blank_row).long(), ["parameter"])
+
     def three_level_fits(self) -> DataFrame:
         """Each parameter's fit across wafers, across lot means and within lots."""
         return one_row_per_level(self.fits(RAW), "parameter")

@@ -58,6 +58,12 @@ def upsert_type_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, "type_structure")
 
 
+def type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and the sensor columns that each chamber and recipe has in the stored catalog."""
+    store = _merged_store(spark, data_dir, "type_structure")
+    return catalog.type_lookup(store.read("equipment_structure"), store.read("type_structure"))
+
+
 def recipe_step_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that each recipe ran on each chamber in each hour."""
     return catalog.recipe_step_lists(read_table(spark, data_dir, "landed_ticks"))
@@ -80,11 +86,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _merged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return _merged_store(spark, data_dir, table).read(table)
+
+
+def _merged_store(spark: SparkSession, data_dir: str, table: str) -> CatalogStore:
     ticks, manifests, labels = _inputs(spark, data_dir)
     store = CatalogStore(scratch_folder(spark, "catalog"), [table])
     hours = distinct_values(ticks, "batch_hour")
     conform.merge_into_catalog(store, ticks, manifests, labels, hours)
-    return store.read(table)
+    return store
 
 
 def _dry_run(spark: SparkSession, data_dir: str) -> catalog.CatalogMerge:

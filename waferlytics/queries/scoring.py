@@ -82,6 +82,11 @@ def normalize_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response fitted on every parameter over all wafers, whatever their lot."""
+    return _study(spark, data_dir).linear_fits()
+
+
 def three_level_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response fitted on every parameter across wafers, across lots and within lots."""
     return _study(spark, data_dir).three_level_fits()

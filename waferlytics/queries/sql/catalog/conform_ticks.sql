@@ -6,7 +6,8 @@ WITH cleaned AS (
         list_transform(readings, lambda e: e.sensor), lambda raw_name: ${clean_name}
     ) AS names
     FROM cleaned
-    JOIN ${route_ticks} USING (batch_hour, equipment_name, chamber_name, system_recipe, process_recipe)
+    JOIN ${route_ticks} USING (batch_hour, equipment_name, chamber_name, system_recipe,
+        process_recipe)
     JOIN ${active_type_sensors} USING (batch_hour, type_name)
 )
 SELECT jid, wafer_id, equipment_name, chamber_name, system_recipe, process_recipe, type_name,

@@ -1,6 +1,7 @@
 -- The report of a finished backfill over all hours.
 WITH calendar AS (
-    SELECT unnest(generate_series(date_trunc('hour', min(batch_hour)), max(batch_hour), INTERVAL 1 HOUR))
+    SELECT unnest(generate_series(date_trunc('hour', min(batch_hour)), max(batch_hour),
+        INTERVAL 1 HOUR))
         AS hour_start
     FROM landed_ticks
 ), routed AS (

@@ -1,7 +1,8 @@
 WITH answers AS (
     SELECT node_id, CASE WHEN json_valid(response_json) THEN from_json(
         response_json,
-        '[{"label": "VARCHAR", "isHSM": "BOOLEAN", "member": [{"text": "VARCHAR", "isHSM": "BOOLEAN"}]}]'
+        '[{"label": "VARCHAR", "isHSM": "BOOLEAN",
+            "member": [{"text": "VARCHAR", "isHSM": "BOOLEAN"}]}]'
     ) END AS entries
     FROM sensor_responses
 ), numbered AS (

@@ -1,7 +1,8 @@
 WITH scores AS (
     SELECT *, max(score) FILTER (factor = 'none') OVER (PARTITION BY parameter) AS base,
         CASE
-            WHEN factor = 'none' THEN CASE WHEN base > 0.5 THEN 'Strong' WHEN base > 0 THEN 'Marginal' END
+            WHEN factor = 'none'
+                THEN CASE WHEN base > 0.5 THEN 'Strong' WHEN base > 0 THEN 'Marginal' END
             WHEN score < 0.5 * base THEN 'Confounded'
             WHEN score > 2 * (0.1 + base) THEN 'Disguised'
         END AS label,

@@ -1,6 +1,7 @@
 -- One row per wafer, factor and variable: the response or a parameter.
 WITH cells AS (
-    SELECT variable, wafer_id, tool_chamber, time_cut, CASE WHEN isfinite(cell) THEN cell END AS value
+    SELECT variable, wafer_id, tool_chamber, time_cut,
+        CASE WHEN isfinite(cell) THEN cell END AS value
     FROM ${wafers_in_periods}
     UNPIVOT INCLUDE NULLS (cell FOR variable IN (COLUMNS('^(step.*|response)$')))
 )

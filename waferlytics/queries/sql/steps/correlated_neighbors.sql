@@ -6,4 +6,5 @@ FROM (
     WHERE own.class <> '' AND other <> indicator AND raw_r IS NOT NULL
 )
 QUALIFY r_mag > 0.8
-    OR row_number() OVER (PARTITION BY process_step, indicator ORDER BY round(r_mag, 6) DESC, other) <= 6
+    OR row_number() OVER (PARTITION BY process_step, indicator ORDER BY round(r_mag, 6) DESC,
+        other) <= 6

@@ -1,7 +1,8 @@
 SELECT process_step, indicator,
     coalesce(
         arg_min(other, theirs.step_rank) FILTER (
-            own.class <> '' AND theirs.class <> '' AND theirs.step_rank < own.step_rank AND raw_r > 0.95
+            own.class <> '' AND theirs.class <> '' AND theirs.step_rank < own.step_rank
+                AND raw_r > 0.95
         ),
         indicator
     ) AS nebr

@@ -4,7 +4,8 @@ WITH RECURSIVE reductions AS (
 ), offers AS MATERIALIZED (
     SELECT process_step, indicator, own.step_rank AS step_rank,
         list({other: other, reduction: reduction} ORDER BY theirs.step_rank) FILTER (
-            own.grade > 0 AND theirs.step_rank < own.step_rank AND n >= 5 AND all_vary AND reduction > 0.5
+            own.grade > 0 AND theirs.step_rank < own.step_rank AND n >= 5 AND all_vary
+                AND reduction > 0.5
         ) AS candidates
     FROM reductions
     GROUP BY ALL

@@ -21,7 +21,8 @@ WITH levelled AS (
     FROM ${level_fits}
 ), sides AS (
     SELECT w.item, w AS wafer, l AS lots, wl AS inside,
-        w.x_varies AND l.x_varies AND wl.x_varies AND w.pval + l.pval + wl.pval IS NOT NULL AS usable,
+        w.x_varies AND l.x_varies AND wl.x_varies AND w.pval + l.pval + wl.pval IS NOT NULL
+            AS usable,
         2 * wl.sigma / (l.sigma + 2 * wl.sigma) AS ratio,
         least(2 / 3, greatest(1 / 3, ratio)) AS a
     FROM fits w JOIN fits l ON w.item = l.item JOIN fits wl ON w.item = wl.item

@@ -4,7 +4,8 @@ WITH by_module AS (
     FROM graded_rows
     WINDOW same AS (PARTITION BY process_step, indicator, module)
 ), observations AS (
-    SELECT [process_step, indicator, 'UniqueModule'] AS item, [lot, module] AS lot, module AS grp, x, y
+    SELECT [process_step, indicator, 'UniqueModule'] AS item, [lot, module] AS lot, module AS grp,
+        x, y
     FROM by_module
     UNION ALL
     SELECT [process_step, indicator, 'TimePeriod'], [lot, time_period::VARCHAR],
@@ -19,7 +20,8 @@ WITH by_module AS (
     SELECT pooled.item,
         count(*) FILTER (part.level = 'wafer' AND part.n > 1) AS levels,
         count(*) FILTER (
-            part.any_slope * pooled.any_slope > 0 AND abs(part.any_slope) > 0.05 * abs(pooled.any_slope)
+            part.any_slope * pooled.any_slope > 0
+                AND abs(part.any_slope) > 0.05 * abs(pooled.any_slope)
         ) AS agreeing,
         bool_and(pooled.x_varies) AND count(DISTINCT part.grp) > 1 AND levels > 0 AS held
     FROM fits AS pooled JOIN fits AS part ON pooled.item = part.item

@@ -1,8 +1,10 @@
 -- Class, note, grades and rank per step and indicator, from graded_rows as in lot_grades.
 WITH labelled AS (
-    SELECT *, max(grade) FILTER (factor = 'none') OVER (PARTITION BY process_step, indicator) AS base,
+    SELECT *, max(grade) FILTER (factor = 'none') OVER (PARTITION BY process_step, indicator)
+        AS base,
         CASE
-            WHEN factor = 'none' THEN CASE WHEN base > 0.5 THEN 'Strong' WHEN base > 0 THEN 'Marginal' END
+            WHEN factor = 'none'
+                THEN CASE WHEN base > 0.5 THEN 'Strong' WHEN base > 0 THEN 'Marginal' END
             WHEN grade < 0.5 * base THEN 'Confounded'
             WHEN grade > 2 * (0.1 + base) THEN 'Disguised'
         END AS label,
@@ -12,9 +14,11 @@ WITH labelled AS (
     SELECT process_step, indicator,
         max(base) AS base_grade, min(grade) AS adj_grade, max(grade) AS best_grade,
         coalesce(string_agg(label, '/' ORDER BY place), '') AS class,
-        coalesce(string_agg(' ' || label || ' by ' || factor, '' ORDER BY place) FILTER (place > 1), '')
+        coalesce(string_agg(' ' || label || ' by ' || factor,
+            '' ORDER BY place) FILTER (place > 1), '')
             AS note,
-        if(best_grade > 0, (0.5 + 0.5 * best_grade) ** 2 * product(multiplier), 0) AS grade_unweighted,
+        if(best_grade > 0, (0.5 + 0.5 * best_grade) ** 2 * product(multiplier), 0)
+            AS grade_unweighted,
         CASE
             WHEN indicator LIKE '%meant%' THEN 1 WHEN indicator LIKE '%min%' THEN 0.9
             WHEN indicator LIKE '%max%' THEN 0.9 WHEN indicator LIKE '%stddev%' THEN 0.5

@@ -8,5 +8,6 @@ SELECT row_no, wafer_id, lot_id, split_group, response, column_title, raw_text,
     CASE WHEN strftime(try_strptime(trim(raw_text, ' '), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
         = trim(raw_text, ' ') THEN trim(raw_text, ' ')::TIMESTAMP END AS as_time,
     CASE WHEN regexp_full_match(raw_text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-        AND isfinite(TRY_CAST(raw_text AS DOUBLE)) THEN TRY_CAST(raw_text AS DOUBLE) END AS as_number
+        AND isfinite(TRY_CAST(raw_text AS DOUBLE)) THEN TRY_CAST(raw_text AS DOUBLE) END
+            AS as_number
 FROM cells JOIN numbered USING (row_no)

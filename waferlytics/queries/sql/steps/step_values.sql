@@ -9,7 +9,8 @@ roles AS (
     SELECT process_step, row_no,
         max(as_time) FILTER (column_type = 'start_time') AS start_time,
         coalesce(max(coalesce(raw_text, 'nan')) FILTER (column_type = 'pequipment'), '0') || ':'
-            || coalesce(max(coalesce(raw_text, 'nan')) FILTER (column_type = 'Chamber'), '0') AS module
+            || coalesce(max(coalesce(raw_text, 'nan')) FILTER (column_type = 'Chamber'), '0')
+                AS module
     FROM roles JOIN wafer_cells USING (column_title)
     WHERE isfinite(response)
     GROUP BY process_step, row_no

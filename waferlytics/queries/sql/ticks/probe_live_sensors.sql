@@ -1,6 +1,7 @@
 WITH probes AS (
     SELECT batch_hour, tool_chamber, list(jid ORDER BY started, jid)[:2] AS probed_jids
-    FROM (SELECT batch_hour, tool_chamber, jid, min(start_time) AS started FROM landed_ticks GROUP BY ALL)
+    FROM (SELECT batch_hour, tool_chamber, jid,
+        min(start_time) AS started FROM landed_ticks GROUP BY ALL)
     GROUP BY ALL
 )
 SELECT batch_hour, tool_chamber, probed_jids,

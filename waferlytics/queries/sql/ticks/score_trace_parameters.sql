@@ -1,6 +1,7 @@
 WITH summaries AS MATERIALIZED ${run_step_statistics}, runs AS (
     SELECT jid, system_recipe, process_recipe, carrier_id,
-        (SELECT max(stat_max) FROM summaries s WHERE s.jid = logged.jid AND sensor = 'stage_temp') AS y
+        (SELECT max(stat_max) FROM summaries s WHERE s.jid = logged.jid AND sensor = 'stage_temp')
+            AS y
     FROM ${merge_operation_log} AS logged
 ), parameters AS (
     SELECT DISTINCT system_recipe, process_recipe, step_no, sensor

@@ -2,7 +2,8 @@ WITH delivered AS (
     SELECT batch_hour, tool_chamber, list(DISTINCT sensor) AS got FROM ${tick_entries} GROUP BY ALL
 ), expected AS (
     SELECT batch_hour, chamber_id AS tool_chamber,
-        list_distinct(list_transform(flatten(list(sensor_list)), lambda raw_name: ${clean_name})) AS asked
+        list_distinct(list_transform(flatten(list(sensor_list)), lambda raw_name: ${clean_name}))
+            AS asked
     FROM sensor_manifests
     GROUP BY batch_hour, chamber_id
 ), compared AS (

@@ -1,6 +1,7 @@
 SELECT wafer_id, lot_id, yield_pct, label,
     avg(label) OVER (
-        PARTITION BY lot_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+        PARTITION BY lot_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+            EXCLUDE CURRENT ROW
     ) AS prediction
 FROM (
     SELECT *, ln(100.1 - yield_pct) AS label

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from waferlytics.functions.hours import HOUR_PARTITIONS, hour_partitions
-from waferlytics.functions.values import column
+from waferlytics.functions.values import column, quoted
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import collect_metadata
 from waferlytics.session import run_concurrently
@@ -84,13 +84,13 @@ class CleanedStore:
             def write_type(numbered: tuple[int, str]) -> None:
                 number, type_name = numbered
                 sensors = [
-                    F.col("readings")[position].alias(sensor_column(sensor))
+                    f"readings[{position}] AS {quoted(sensor_column(sensor))}"
                     for position, sensor in enumerate(types[type_name])
                 ]
                 (
                     spark.read.schema(f"{_METADATA_DDL}, readings array<double>")
                     .parquet(str(staging / "sorted" / f"type_no={number}"))
-                    .select(*METADATA, *sensors)
+                    .selectExpr(*METADATA, *sensors)
                     .withColumns(hour_partitions(F.col("batch_hour")))
                     .write.partitionBy(*HOUR_PARTITIONS)
                     .parquet(str(staging / str(number)))
@@ -106,11 +106,12 @@ class CleanedStore:
             if not target.exists():
                 hour_folder(staged, hour).move_to(target)
 
-    def read(self, layouts: DataFrame) -> DataFrame:
+    def read(self, layouts: DataFrame, hours: Sequence[datetime] | None = None) -> DataFrame:
         """The ticks of all types in one table, with their hour's ``sensors`` and ``readings``."""
         partitions = ", ".join(f"{name} string" for name in HOUR_PARTITIONS)
         schema = StructType.fromDDL(f"{_METADATA_DDL}, {partitions}, stored array<double>")
-        datasets = [self._read_type(*entry) for entry in self._sensors_by_type(layouts).items()]
+        types = self._sensors_by_type(layouts)
+        datasets = [self._read_type(name, sensors, hours) for name, sensors in types.items()]
         ticks = reduce(DataFrame.unionByName, datasets, no_rows(self.root.spark, schema))
 
         positions = F.transform(
@@ -135,13 +136,15 @@ class CleanedStore:
         for hour in hours:
             (self.root / "_finished" / hour.strftime(_MARKER)).create()
 
-    def _read_type(self, type_name: str, sensors: Sequence[str]) -> DataFrame:
+    def _read_type(
+        self, type_name: str, sensors: Sequence[str], hours: Sequence[datetime] | None
+    ) -> DataFrame:
         names = [sensor_column(sensor) for sensor in sensors]
         fields = [StructField(name, DoubleType()) for name in names]
         schema = StructType([*StructType.fromDDL(_METADATA_DDL), *fields])
         stored = F.array(*map(column, names)).cast("array<double>")
         dataset = HourlyStore(self.dataset(type_name), schema, time="batch_hour")
-        return dataset.read().select(*METADATA, *HOUR_PARTITIONS, stored.alias("stored"))
+        return dataset.read(hours).select(*METADATA, *HOUR_PARTITIONS, stored.alias("stored"))
 
     @staticmethod
     def _sensors_by_type(layouts: DataFrame) -> dict[str, list[str]]:

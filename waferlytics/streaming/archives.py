@@ -1,9 +1,14 @@
 """The stream of downloaded trace archives."""
 
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waferlytics.functions.hours import HourRange
+from waferlytics.functions.names import TRACE_HOUR, TRACE_PREFIX
 from waferlytics.operators import traces
 from waferlytics.operators.equipment import hourly_runs
 from waferlytics.operators.joins import join_lookup
@@ -30,22 +35,36 @@ def merge_delivery(job: IngestJob, archives: DataFrame) -> None:
     """
     with job.latest_traces(archives) as blocks:
         offered = blocks.select("file_name", "export_id").distinct()
-        all_runs = hourly_runs(job.fab.runs, job.fab.nodes)
-        runs = materialize(join_lookup(all_runs, offered, ["file_name"]))
+        if not (hours := _named_hours(offered)):
+            return
+        candidates = hourly_runs(job.fab.runs, job.fab.nodes, HourRange(hours[0], hours[-1]))
+        runs = join_lookup(candidates, offered, ["file_name"])
 
-        recorded = job.exports.read(distinct_values(runs, "hour_start"))
+        recorded = job.exports.read(hours)
         stored = recorded.groupBy("file_name").agg(F.max("export_id").alias("stored_id"))
         compared = runs.join(stored, "file_name", "left")
         newer = materialize(compared.where("stored_id IS NULL OR export_id > stored_id"))
         matched = traces.match_runs(blocks, newer.drop("export_id"), job.selection)
-        _replace_traces(job.ticks, newer, traces.raw_ticks(cluster_by_hour(matched)))
+        _replace_traces(job.ticks, hours, newer, traces.raw_ticks(cluster_by_hour(matched)))
         job.exports.append(cluster_by_hour(newer))
 
 
-def _replace_traces(store: HourlyStore, runs: DataFrame, ticks: DataFrame) -> None:
+def _named_hours(offered: DataFrame) -> list[datetime]:
+    """The start hours in the traces' names, which spare a delivery a scan of all runs."""
+    beginning = F.regexp_extract("file_name", rf"^{TRACE_PREFIX}[0-9]{{10}}", 0).alias("beginning")
+    hours = []
+    for text in distinct_values(offered.select(beginning), "beginning"):
+        with suppress(ValueError):
+            hours.append(datetime.strptime(text, TRACE_HOUR))
+    return hours
+
+
+def _replace_traces(
+    store: HourlyStore, hours: list[datetime], runs: DataFrame, ticks: DataFrame
+) -> None:
     """Swap the runs' stored ticks for new ones. Only hours that hold old ones are rewritten."""
     names = runs.select("file_name")
-    candidates = stored_hours(store.root, distinct_values(runs, "hour_start"))
+    candidates = stored_hours(store.root, hours)
     outdated = candidates and distinct_values(
         join_lookup(store.read(candidates), names, ["file_name"], "left_semi"), "hour_start"
     )
