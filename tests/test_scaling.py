@@ -1,6 +1,7 @@
 """The paths that only large or skewed inputs take, forced here by lowering their limits."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.messy_fab import MessyFab
 from waferlytics.operators import joins, partitioning, quantiles, run_statistics
 from waferlytics.queries import catalog, scoring, sql, steps, ticks
-from waferlytics.sources.scratch import scratch_folder
+from waferlytics.sources.scratch import scratch_folder, shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +144,12 @@ def test_queries_give_the_same_rows_on_their_large_scale_paths(
     assert_matches_sql(query(spark, messy_dir), sql.statement(query.__name__), messy_dir)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
     with scratch_folder(spark, "test") as scratch:
         assert str(scratch).startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -57,13 +57,14 @@ RAW = View("none")
 class Observations:
     """Observations still in compact form: ``expand(rows)`` is the long table.
 
-    ``rows`` has the ``lot`` and holds a wafer's many values in one row, which is what makes it
+    ``rows`` has the ``lot`` and holds a wafer's ``width`` values in one row, which makes it
     several times cheaper to shuffle. ``keys`` are the columns that name a parameter.
     """
 
     rows: DataFrame
     expand: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    width: int
 
     def long(self) -> DataFrame:
         """One row per wafer and parameter."""
@@ -81,7 +82,10 @@ def level_fits(
     """
     keys, factors = observations.keys, sorted(set().union(*(view.factors for view in views)))
     cells = aggregate_by_key(
-        observations.rows, "lot", lambda rows: lot_cells(observations.expand(rows), keys, factors)
+        observations.rows,
+        "lot",
+        lambda rows: lot_cells(observations.expand(rows), keys, factors),
+        observations.width,
     )
     if any(view.remove for view in views):
         stratum = F.struct(*keys, *factors, "has_lot").alias("stratum")

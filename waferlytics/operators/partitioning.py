@@ -14,7 +14,7 @@ METADATA_ROWS = 200_000
 # A key with more rows than this is hot, and up to this many hot keys are listed in a plan.
 HOT_KEY_ROWS = 1_000
 LISTED_HOT_KEYS = 1_000
-_ROWS_TO_EXPAND_PER_TASK = (2_500, 100_000)
+_EXPANDED_ROWS_PER_TASK = (80_000, 10_000_000)
 
 
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
@@ -33,20 +33,23 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def aggregate_by_key(
-    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame], expansion: int
 ) -> DataFrame:
-    """Apply an aggregate that expands each row and groups by ``key`` and more; clustered by key.
+    """Apply an aggregate that makes ``expansion`` rows of each and groups by ``key`` and more.
 
     With few rows per key, combining on the map side saves nothing, and shuffling the rows before
     they are expanded is far cheaper. That would send a hot key to one task, so the keys are
-    counted first and the hot ones are aggregated before their shuffle instead.
+    counted first and the hot ones are aggregated before their shuffle instead. Either way
+    the result is clustered by the key.
     """
     digest = F.xxhash64(key)
+    # The rollup adds the count of all rows, under a null digest.
     sizes = rows.select(digest.alias("digest")).rollup("digest").count()
-    largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    largest = sizes.where(f"digest IS NULL OR count > {HOT_KEY_ROWS}").orderBy(F.desc("count"))
     counts = dict(largest.take(LISTED_HOT_KEYS + 2))
     # A stated count keeps Spark from merging partitions that only look small before expansion.
-    tasks = task_count(rows.sparkSession, counts.pop(None, 0), *_ROWS_TO_EXPAND_PER_TASK)
+    expanded = counts.pop(None, 0) * expansion
+    tasks = task_count(rows.sparkSession, expanded, *_EXPANDED_ROWS_PER_TASK)
     hot = list(counts)
     if not hot:
         return aggregate(rows.repartition(tasks, key))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waferlytics.functions.readings import aligned_readings, alignment_plan, sorted_union
 from waferlytics.operators.catalog import RECIPE, STRUCTURE, with_chamber_names
 from waferlytics.operators.joins import join_lookup, memoize
-from waferlytics.operators.ticks import reading_at, sensor_names
+from waferlytics.operators.ticks import sensor_names, value_at, without_names
 
 ROUTE = ("batch_hour", *STRUCTURE)
 TYPE_HOUR = ("batch_hour", "type_name")
@@ -34,7 +34,8 @@ def route_and_align(ticks: DataFrame, routes: DataFrame, layouts: DataFrame) ->
     """The ticks that have a type, with one of ``readings`` for each of its ``type_sensors``.
 
     ``layouts`` comes from ``with_type_sensors``. A reading is null if the tick has no finite
-    value for the sensor, or if the type doesn't list the sensor in the tick's hour.
+    value for the sensor, or if the type doesn't list the sensor in the tick's hour. The ticks
+    come clustered by type and hour, with large clusters split, ready to be written.
     """
     listed = F.transform(
         "type_sensors", lambda sensor: F.when(F.array_contains("sensor_list", sensor), sensor)
@@ -47,5 +48,6 @@ def route_and_align(ticks: DataFrame, routes: DataFrame, layouts: DataFrame) ->
 
     routed = join_lookup(with_chamber_names(ticks), routes, ROUTE)
     planned = memoize(routed.withColumn("names", sensor_names()), [*TYPE_HOUR, "names"], add_plan)
-    aligned = planned.withColumn("readings", aligned_readings(F.col("plan"), reading_at))
-    return aligned.drop("names", "plan")
+    clustered = without_names(planned).hint("rebalance", *TYPE_HOUR)
+    aligned = clustered.withColumn("readings", aligned_readings(F.col("plan"), value_at))
+    return aligned.drop("values", "plan")

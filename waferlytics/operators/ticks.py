@@ -21,21 +21,33 @@ def sensor_names() -> Column:
     return F.coalesce(F.col("readings.sensor"), F.array())
 
 
-def reading_at(position: Column) -> Column:
-    """The value at a position of a tick's readings."""
-    return F.get("readings", position)["reading"]
+def without_names(ticks: DataFrame) -> DataFrame:
+    """Reduce ``readings`` to their bare ``values``, once a plan has been made from the names."""
+    return ticks.withColumn("values", F.col("readings.reading")).drop("readings", "names")
+
+
+def value_at(position: Column) -> Column:
+    """One of the ``values`` that ``without_names`` leaves."""
+    return F.get("values", position)
 
 
 def with_clean_readings(ticks: DataFrame) -> DataFrame:
     """Turn ``readings`` into the sorted, cleaned ``sensors`` with data and their ``readings``."""
-    planned = memoize(
-        ticks.withColumn("names", sensor_names()),
-        ["names"],
-        lambda rows: rows.withColumn("plan", naming_plan(F.col("names"))),
-    )
-    entries = evaluated_once(named_readings(F.col("plan"), reading_at))
-    cleaned = planned.withColumn("entries", entries).drop("names", "plan", "readings")
-    return cleaned.select("*", "entries.*").drop("entries")
+    return apply_naming_plan(with_naming_plan(ticks))
+
+
+def with_naming_plan(ticks: DataFrame) -> DataFrame:
+    """The first half of ``with_clean_readings``, which is cheap per tick."""
+    plan = naming_plan(F.col("names"))
+    named = ticks.withColumn("names", sensor_names())
+    return without_names(memoize(named, ["names"], lambda rows: rows.withColumn("plan", plan)))
+
+
+def apply_naming_plan(planned: DataFrame) -> DataFrame:
+    """The second half of ``with_clean_readings``."""
+    entries = evaluated_once(named_readings(F.col("plan"), value_at))
+    cleaned = planned.withColumn("entries", entries).select("*", "entries.*")
+    return cleaned.drop("entries", "plan", "values")
 
 
 def as_landed_ticks(raw_ticks: DataFrame) -> DataFrame:

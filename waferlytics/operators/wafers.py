@@ -64,6 +64,7 @@ class Wafers:
             with_blank_row(self.table),
             expand=lambda rows: replace(self, table=rows).long(),
             keys=("parameter",),
+            width=len(self.parameters),
         )
 
     def complete_pairs(self) -> DataFrame:

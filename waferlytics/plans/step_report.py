@@ -67,6 +67,7 @@ class StepReport:
             self._wafers,
             expand=lambda wafers: steps.indicator_values(self._step_rows(wafers), self.steps),
             keys=grading.KEYS,
+            width=sum(len(step.indicators) for step in self.steps),
         )
 
     @cached_property

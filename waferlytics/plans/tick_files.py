@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column, finite
 from waferlytics.sources.files import Location
-from waferlytics.sources.wide_ticks import WideTickFiles
+from waferlytics.sources.wide_ticks import FILE, WideTickFiles
 
 
 def profile_tick_files(root: Location, hours: Iterable[datetime]) -> DataFrame:
@@ -18,7 +18,7 @@ def profile_tick_files(root: Location, hours: Iterable[datetime]) -> DataFrame:
     # Summing per file first means that only one row per file has to be unpivoted.
     per_file = (
         files.read()
-        .groupBy("batch_hour", "path")
+        .groupBy("batch_hour", F.col(FILE).alias("path"))
         .agg(
             F.count("*").alias("ticks"),
             F.array(*map(F.count, values)).cast("array<bigint>").alias("filled"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from waferlytics.functions.hours import HOUR_PARTITIONS, hour_partitions
-from waferlytics.functions.values import column, quoted
+from waferlytics.functions.values import column, quoted, text_array
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import collect_metadata
 from waferlytics.session import run_concurrently
@@ -63,7 +63,7 @@ class CleanedStore:
         return self.root / f"type={name}"
 
     def add(self, ticks: DataFrame, layouts: DataFrame) -> None:
-        """Store ticks whose ``readings`` line up with their type's ``type_sensors``.
+        """Store the ticks that ``route_and_align`` gives for these layouts.
 
         Each type has its own schema and so needs its own write. The ticks are first sorted out
         by type in a single pass, so that no write reads another type's rows.
@@ -73,16 +73,12 @@ class CleanedStore:
             return
         spark = self.root.spark
         with TemporaryFolder(self.root / "_staging", "ticks") as staging:
-            type_no = F.array_position(F.lit(list(types)), F.col("type_name"))
-            (
-                ticks.select(*METADATA, "readings", type_no.alias("type_no"))
-                .hint("rebalance", "type_no", "batch_hour")
-                .write.partitionBy("type_no")
-                .parquet(str(staging / "sorted"))
-            )
-
-            def write_type(numbered: tuple[int, str]) -> None:
-                number, type_name = numbered
+            type_no = F.array_position(text_array(types), F.col("type_name")).alias("type_no")
+            numbered = ticks.select(*METADATA, "readings", type_no)
+            numbered.write.partitionBy("type_no").parquet(str(staging / "sorted"))
+
+            def write_type(type_name: str) -> None:
+                number = list(types).index(type_name) + 1
                 sensors = [
                     f"readings[{position}] AS {quoted(sensor_column(sensor))}"
                     for position, sensor in enumerate(types[type_name])
@@ -97,7 +93,7 @@ class CleanedStore:
                 )
                 self.publish(staging / str(number), type_name)
 
-            run_concurrently(spark, write_type, enumerate(types, start=1))
+            run_concurrently(spark, write_type, types)
 
     def publish(self, staged: Location, type_name: str) -> None:
         """Move each staged hour into the type's dataset in one step, unless it is there already."""

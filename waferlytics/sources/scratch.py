@@ -34,4 +34,5 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined to its own source.
+    return frame.toDF(*frame.columns).checkpoint()

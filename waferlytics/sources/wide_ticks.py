@@ -41,6 +41,8 @@ ATTRIBUTE_TITLES = {
     "lot_id": "lotid",
 }
 
+FILE = "_file"
+
 # Types that Spark's Parquet reader widens to double by itself; it won't do so for 64-bit integers.
 _READ_AS_DOUBLE = {"void", "byte", "short", "integer", "float"}
 
@@ -81,7 +83,7 @@ class WideTickFiles:
         )
 
     def read(self) -> DataFrame:
-        """All rows, with their file's ``path``. Absent columns are null and sensors are doubles.
+        """All rows with their ``FILE``. Absent columns are null and sensors are doubles.
 
         Rows that have no ``batch_hour`` of their own get that of their folder.
         """
@@ -90,9 +92,9 @@ class WideTickFiles:
             map(self._read_scan, self._scans),
         )
         own_hour = [F.col("batch_hour")] if "batch_hour" in ticks.columns else []
-        folder_hour = F.make_timestamp_ntz(*HOUR_PARTITIONS, F.lit(0), F.lit(0))
-        hour = F.coalesce(*own_hour, folder_hour)
-        return ticks.withColumn("batch_hour", hour).drop(*HOUR_PARTITIONS)
+        parts = [F.regexp_extract(FILE, f".*/{name}=([0-9]+)/", 1) for name in HOUR_PARTITIONS]
+        folder_hour = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+        return ticks.withColumn("batch_hour", F.coalesce(*own_hour, folder_hour))
 
     def as_landed_ticks(self) -> DataFrame:
         """All rows in the shape of ``landed_ticks``, ready for the conform job."""
@@ -115,7 +117,7 @@ class WideTickFiles:
         """Add each schema's files to the first scan that accepts them."""
         scans: list[_Scan] = []
         for schema, paths in schemas:
-            types = {f.name: self._type_to_read(f) for f in schema if f.name not in HOUR_PARTITIONS}
+            types = {f.name: self._type_to_read(f) for f in schema}
             scan = next((scan for scan in scans if scan.accepts(types)), None)
             if scan is None:
                 scans.append(scan := _Scan())
@@ -129,11 +131,11 @@ class WideTickFiles:
 
     def _read_scan(self, scan: _Scan) -> DataFrame:
         schema = StructType([StructField(name, kind) for name, kind in scan.types.items()])
-        reader = self.root.spark.read.schema(schema).option("basePath", str(self.root))
         doubles = {n: column(n).cast("double") for n in scan.types if self._is_sensor(scan, n)}
         return (
-            reader.parquet(*scan.paths)
-            .withColumns({**doubles, "path": F.col("_metadata.file_path")})
+            self.root.spark.read.schema(schema)
+            .parquet(*scan.paths)
+            .withColumns({**doubles, FILE: F.col("_metadata.file_path")})
             .withColumnsRenamed(self._renames)
         )
 
