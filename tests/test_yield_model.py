@@ -19,14 +19,14 @@ from waferlytics.models.yield_model import YieldModel
 from waferlytics.operators.metrics import regression_metrics
 from waferlytics.operators.outliers import ApproximateFences, iqr_filter
 from waferlytics.plans.yield_prediction import YieldRoles, YieldStudy, predict_new_wafers
-from waferlytics.queries.yields import QUICK_TREES
+from waferlytics.queries.yields import TRIAL_TREES
 from waferlytics.streaming.runner import Schedule, read_inbox
 from waferlytics.streaming.wafers import predict_stream
 
 ROLES = YieldRoles(yield_pct="yield (%)", wafer="Wafer", lot="Lot", features="avg -|std -")
 NEW = "Lot string, Wafer string, `avg - V.th` double, `std - noise` double, `avg - flat` double"
 TESTED = f"{NEW}, `yield (%)` double"
-QUICK = replace(DESIGNED, trees=QUICK_TREES)
+QUICK = replace(DESIGNED, trees=TRIAL_TREES)
 
 
 @pytest.fixture(scope="module")

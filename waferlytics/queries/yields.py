@@ -1,8 +1,8 @@
 """Preparing test results, and training, judging and applying the yield model.
 
 Every level of every tree is one Spark job, so the designed 1,500 trees take minutes even on a
-small table. These ready-made queries grow ``QUICK_TREES`` unless they are given another count;
-the jobs and the command line use the designed one.
+small table. Unless given another count, these ready-made queries grow ``QUICK_TREES`` per model
+and ``TRIAL_TREES`` per tuning trial. The jobs and the command line use the designed count.
 """
 
 from dataclasses import replace
@@ -22,7 +22,8 @@ from waferlytics.plans.yield_prediction import YieldStudy, predict_new_wafers
 from waferlytics.sources.scratch import scratch_folder
 from waferlytics.sources.tables import read_table
 
-QUICK_TREES = 32
+QUICK_TREES = 100
+TRIAL_TREES = 32
 
 
 def log_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def evaluate_yield_model(spark: SparkSession, data_dir: str, trees: int = QUICK_
     return _study(spark, data_dir).compare(candidates)
 
 
-def tune_yield_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def tune_yield_model(spark: SparkSession, data_dir: str, trees: int = TRIAL_TREES) -> DataFrame:
     """Five random and ten guided trials of the model's settings, with their holdout scores."""
     return _study(spark, data_dir).tune(replace(DESIGNED, trees=trees))
 
