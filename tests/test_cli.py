@@ -1,4 +1,4 @@
-"""Each subcommand runs end to end and leaves what it promises."""
+"""The main subcommands run end to end and leave what they promise."""
 
 import json
 import shutil

@@ -103,7 +103,7 @@ def step_report(spark: SparkSession, options: Namespace) -> None:
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
-    """Train the yield model, judge it on a holdout and store it."""
+    """Train the yield model, evaluate it on a holdout and store it."""
     study = YieldStudy.read(spark, options.table, read_fields(options, YieldRoles))
     if options.remove_outliers:
         study = study.without_outliers()

@@ -18,6 +18,8 @@ from waferlytics.operators.joins import join_lookup
 # The columns of a trace that place a tick, by their header; all other columns are sensors.
 TICK_HEADERS = {"tick_time": "Time", "step_no": "Step", "seq_no": "Sequence"}
 
+STRETCH_LINES = 50_000
+
 
 def latest_copies(copies: DataFrame) -> DataFrame:
     """Keep the rows of each trace's latest export, and within one archive of its last copy.
@@ -48,12 +50,14 @@ def match_runs(blocks: DataFrame, runs: DataFrame, selection: DataFrame) -> Data
     """Give each block its run's attributes and the ``plan`` for its chamber's selected sensors.
 
     Joining before the lines are split keeps the join to one row per block, not one per tick.
+    ``stretch`` numbers the parts of a very long trace, so that they can be parsed apart.
     """
     plan = naming_plan(
         F.col("header"), lambda name: F.array_contains("sensors", name) & ~_places_tick(name)
     )
     matched = join_lookup(blocks.join(runs, "file_name"), selection, ["tool_chamber"])
-    return matched.withColumn("plan", plan).drop("sensors")
+    stretch = F.floor(F.col("first_line") / STRETCH_LINES)
+    return matched.withColumns({"plan": plan, "stretch": stretch}).drop("sensors")
 
 
 def matched_exports(blocks: DataFrame, runs: DataFrame) -> DataFrame:

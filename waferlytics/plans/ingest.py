@@ -86,7 +86,7 @@ class IngestJob:
             matched = traces.match_runs(blocks, runs, self.selection)
             manifests = sensors.extraction_manifest(runs, self.selection)
             outputs = {
-                self.ticks: traces.raw_ticks(cluster_by_hour(matched)),
+                self.ticks: traces.raw_ticks(cluster_by_hour(matched, "stretch")),
                 self.exports: cluster_by_hour(traces.matched_exports(blocks, runs)),
                 self.manifests: cluster_by_hour(manifests),
             }

@@ -82,6 +82,6 @@ class HourlyStore:
         return stamped.write.partitionBy(*HOUR_PARTITIONS)
 
 
-def cluster_by_hour(rows: DataFrame, time: str = "hour_start") -> DataFrame:
-    """Bring each hour's rows together in evenly sized partitions; a large hour gets several."""
-    return rows.hint("rebalance", time)
+def cluster_by_hour(rows: DataFrame, *also_by: str) -> DataFrame:
+    """Gather the rows of each ``hour_start`` in evenly sized partitions, splitting large hours."""
+    return rows.hint("rebalance", "hour_start", *also_by)

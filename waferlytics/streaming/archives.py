@@ -45,7 +45,8 @@ def merge_delivery(job: IngestJob, archives: DataFrame) -> None:
         compared = runs.join(stored, "file_name", "left")
         newer = materialize(compared.where("stored_id IS NULL OR export_id > stored_id"))
         matched = traces.match_runs(blocks, newer.drop("export_id"), job.selection)
-        _replace_traces(job.ticks, hours, newer, traces.raw_ticks(cluster_by_hour(matched)))
+        ticks = traces.raw_ticks(cluster_by_hour(matched, "stretch"))
+        _replace_traces(job.ticks, hours, newer, ticks)
         job.exports.append(cluster_by_hour(newer))
 
 
