@@ -11,7 +11,6 @@ from waferlytics.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 1_000_000
-MAX_SALTED_KEYS = 10_000
 
 
 def join_lookup(
@@ -30,14 +29,19 @@ def join_lookup(
 
 
 def memoize(
-    rows: DataFrame, inputs: Sequence[str], add_columns: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    inputs: Sequence[str],
+    add_columns: Callable[[DataFrame], DataFrame],
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """``add_columns(rows)`` for costly columns that depend only on often repeated ``inputs``.
 
     They are computed once per distinct input, which must not be null, and broadcast. If the
     inputs are too varied for that they are computed row by row, so the rows are never shuffled.
+    A smaller ``summary`` that has all the inputs of the rows spares them a scan.
     """
-    results, size = _measured(add_columns(rows.select(*inputs).distinct()))
+    occurring = (rows if summary is None else summary).select(*inputs).distinct()
+    results, size = _measured(add_columns(occurring))
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(results), list(inputs), "left")
     return add_columns(rows)
@@ -78,12 +82,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         rows.groupBy(*map(column, keys))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
     )
     # A struct key also matches nulls, so rows without a key are spread like any other hot key.
     key = F.struct(*map(column, keys)).alias("_key")
-    hot = F.broadcast(materialize(hottest.select(key, "_salts")))
+    hot, size = _measured(hottest.select(key, "_salts"))
+    if not size:
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(hot) if size <= BROADCAST_BYTES else hot
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

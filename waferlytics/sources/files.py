@@ -89,17 +89,28 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder. It goes when its ``with`` block or the application ends."""
+class NewFolder(Location):
+    """A new, uniquely named folder: the only kind that the library ever removes."""
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._file_system.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes when its ``with`` block or the application ends."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent, label)
         self._file_system.deleteOnExit(self._path)
 
     def __enter__(self) -> "TemporaryFolder":
         return self
 
     def __exit__(self, *_) -> None:
-        self._file_system.delete(self._path, True)
+        self.remove()
         self._file_system.cancelDeleteOnExit(self._path)

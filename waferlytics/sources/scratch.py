@@ -2,7 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from waferlytics.sources.files import Location, TemporaryFolder
 
@@ -36,3 +37,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     # Renaming gives the columns new identities, so the result can be joined to its own source.
     return frame.toDF(*frame.columns).checkpoint()
+
+
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize the frame, and count its rows on the way."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
