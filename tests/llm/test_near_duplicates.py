@@ -45,7 +45,7 @@ def plain_groups(texts, rule):
 
 def edited(base, edits, seed):
     chance, changed = random.Random(seed), list(base)
-    for place in chance.sample(range(0, len(base), 12), edits):
+    for place in chance.sample(range(0, len(base), 24), edits):
         changed[place] = "changed"
     return " ".join(changed)
 
@@ -86,7 +86,7 @@ def test_links_that_bypass_every_hub_are_found(spark, monkeypatch, large):
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     # Few short bands put a whole family in one bucket, whose hub resembles only some of it.
     rule = Resemblance(3, 0.95, bands=4)
-    texts = [edited(words(144, seed % 2), 4, seed) for seed in range(120)]
+    texts = [edited(words(288, seed % 2), 4, seed) for seed in range(120)]
     texts += [texts[5]] * 60
     expected = plain_groups(texts, rule)
     assert 10 < sum(row[3] for row in expected) < 100

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waferlytics.functions.values import column
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import task_count
-from waferlytics.sources.scratch import materialize, scratch_folder
+from waferlytics.sources.scratch import counted, materialize, scratch_folder
 
 _NARROW_ROWS_PER_TASK = (50_000, 5_000_000)
 
@@ -26,13 +26,6 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize the frame, and count its rows on the way."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
-
-
 def stored(frame: DataFrame) -> tuple[DataFrame, int]:
     """As ``counted``, but as a Parquet table, for loops.
 

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column
 from waferlytics.llm.batches import binaries, flat_lists, map_batches, matrix
-from waferlytics.llm.frames import bounded_sample, counted
+from waferlytics.llm.frames import bounded_sample
 from waferlytics.llm.hilbert import ShiftedCurve
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import number_rows
 from waferlytics.session import ship_with_tasks
-from waferlytics.sources.scratch import materialize
+from waferlytics.sources.scratch import counted, materialize
 
 ship_with_tasks(__name__)
 

@@ -21,12 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from waferlytics.functions.values import column
 from waferlytics.llm.batches import map_batches, objects, text_of, with_computed
-from waferlytics.llm.frames import counted, unused_name
+from waferlytics.llm.frames import unused_name
 from waferlytics.llm.minhash import band_buckets, shingle_sets
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import task_count
 from waferlytics.session import ship_with_tasks
-from waferlytics.sources.scratch import materialize
+from waferlytics.sources.scratch import counted, materialize
 
 ship_with_tasks(__name__)
 
