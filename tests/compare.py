@@ -2,12 +2,12 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -40,6 +40,32 @@ def plan_of(frame: DataFrame) -> str:
     return output.getvalue()
 
 
+@contextmanager
+def executed_rows(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+    """Afterwards lists the description and output rows of the block's scans and Python steps."""
+    store, as_list = spark._jsparkSession.sharedState().statusStore(), _java_lists(spark)
+
+    def newest_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        last = as_list(store.executionsList(max(store.executionsCount() - 1, 0), 1))
+        return last[0].executionId() if last else -1
+
+    nodes, before = [], newest_execution()
+    yield nodes
+    for execution in range(before + 1, newest_execution() + 1):
+        values = as_list(store.executionMetrics(execution).toSeq())
+        value_of = {pair._1(): pair._2() for pair in values}
+        for node in as_list(store.planGraph(execution).allNodes()):
+            if node.name().startswith(("Scan parquet", "Scan binaryFile", "MapInArrow")):
+                ids = {metric.name(): metric.accumulatorId() for metric in as_list(node.metrics())}
+                count = value_of.get(ids["number of output rows"], "0").replace(",", "")
+                nodes.append((node.desc(), int(count)))
+
+
+def _java_lists(spark: SparkSession) -> Callable:
+    return lambda sequence: list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The rows are equal in any order, with floats equal up to their last few digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

@@ -62,7 +62,9 @@ def test_score_and_drill_down_from_csv(run, as_csv, tmp_path):
     cause = scores.loc["step1_pressure_avg"]
     assert len(scores) == 5 and cause.score == 0.25 * cause.score_unweighted > 0
 
-    run("drilldown", *options, "--parameter", "step1_pressure_avg")
+    rank = list(scores.index).index("step1_pressure_avg")
+    run("drilldown", *options, "--weights", "avg=0.25", "--rank", rank)
+    assert rank > 0 and len(pd.read_parquet(tmp_path / "view_lines")) == 12 * 50
     assert len(pd.read_parquet(tmp_path / "fits")) == 12
     assert set(pd.read_parquet(tmp_path / "boxes").variable) == {"CD [nm]", "step1_pressure_avg"}
 
@@ -87,6 +89,12 @@ def test_train_and_predict_from_csv(run, as_csv, tmp_path):
     sheet = pd.read_parquet(tmp_path / "predictions")
     assert list(sheet.used_model) == ["v1"] * len(pd.read_csv(new_wafers).dropna())
 
+    numeric_ids = pd.read_csv(new_wafers).dropna()[:2].assign(lot_id=["0815", "815"], wafer_id="01")
+    numeric_ids.to_csv(tmp_path / "ids.csv", index=False)
+    run("predict", tmp_path / "ids.csv", "--model", model, "--no-multiline", "--out", tmp_path / "2")
+    sheet = pd.read_parquet(tmp_path / "2" / "predictions")
+    assert sorted(zip(sheet.lot_id, sheet.wafer_id)) == [("0815", "01"), ("815", "01")]
+
 
 def test_a_stream_catches_up_and_stops(run, tiny_dir, tmp_path):
     (tmp_path / "inbox").mkdir()

@@ -1,7 +1,5 @@
 """The conform job: batches of any size, replays, stops and what lies in the cleaned store."""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests import builders as make
@@ -9,13 +7,13 @@ from tests.builders import NAN, at, files_below
 from tests.compare import assert_same_rows, rows_of
 from waferlytics.functions.hours import HourRange
 from waferlytics.plans.conform import ConformJob, cleaned_ticks
-from waferlytics.plans.tick_files import profile_tick_files
+from waferlytics.plans.recovery import recover_unrouted, recovered_ticks
+from waferlytics.sources import catalog_store
 from waferlytics.sources.catalog_store import TABLES
 from waferlytics.sources.files import Location
 from waferlytics.sources.hourly import NoDataError
 from waferlytics.sources.lake import Lake
 from waferlytics.sources.tables import SCHEMAS
-from waferlytics.sources.wide_ticks import WideTickFiles
 from waferlytics.streaming.runner import Schedule, read_inbox
 from waferlytics.streaming.ticks import conform_stream
 
@@ -93,7 +91,10 @@ def test_the_log_links_each_run_once_to_the_stored_ids(in_one_batch):
     assert log.select("chamber_id").distinct().count() == 2
 
 
-def test_hour_by_hour_equals_one_batch_and_replays_change_nothing(ticks, lake, in_one_batch):
+def test_hour_by_hour_equals_one_batch_and_replays_change_nothing(
+    ticks, lake, in_one_batch, monkeypatch
+):
+    monkeypatch.setattr(catalog_store, "TIER_VERSIONS", 2)
     job = job_on(lake)
     for hour in (0, 1, 3):
         job.run_hour(ticks, at(hour))
@@ -152,6 +153,32 @@ def test_a_second_delivery_within_a_stored_hour_is_refused(spark, in_one_batch):
         job_on(in_one_batch).run(make.table(spark, "landed_ticks", [make.tick("z", 1.5, None)]))
 
 
+def test_runs_that_come_after_their_hour_are_listed_once(spark, in_one_batch, caplog):
+    delivery = make.table(spark, "landed_ticks", [TICKS[2], make.tick("late", 1, {"Gap": 1.0})])
+    for _ in range(2):
+        job_on(in_one_batch).run(delivery)
+    assert_same_rows(spark.read.parquet(str(in_one_batch.late_runs)), [(at(1), "late")])
+    assert "1 runs came after their hour" in caplog.text
+
+
+def test_dropped_ticks_are_recovered_once_beside_the_stored_ones(spark, ticks, lake, monkeypatch):
+    job = job_on(lake)
+    job.labels = make.table(spark, "catalog_labels", LABELS[:-1])
+    job.run(ticks)
+    before, files = rows_of(cleaned(lake)), files_below(lake.cleaned.root)
+    assert recovered_ticks(lake).isEmpty()
+
+    with monkeypatch.context() as patch, pytest.raises(make.Crash):
+        patch.setattr(lake.cleaned, "absorb", make.crash)
+        recover_unrouted(lake, ticks)
+    for _ in range(2):
+        recover_unrouted(lake, ticks)
+    recovered = ("b", "00", "etch/er-std-via", ["gap", "hour"], [None, 3.0])
+    assert_same_rows(cleaned(lake), [*before, recovered])
+    assert_same_rows(recovered_ticks(lake).select("jid"), [("b",)])
+    assert files.items() < files_below(lake.cleaned.root).items()
+
+
 def test_ticks_that_no_type_takes_still_finish_their_hour(ticks, lake):
     job = job_on(lake)
     job.labels = job.labels.limit(0)
@@ -169,38 +196,3 @@ def test_the_stream_equals_the_batch_even_when_a_delivery_is_repeated(
         stream = read_inbox(spark, str(tmp_path / "inbox"), SCHEMAS["landed_ticks"])
         conform_stream(stream, job_on(lake), Schedule(str(tmp_path / "state"))).awaitTermination()
     assert_same_lake(lake, in_one_batch)
-
-
-def test_wide_files_are_read_by_name_whatever_their_number_types(spark, tmp_path):
-    root = tmp_path / "wide ticks 100%"
-    files = {
-        "01/a": {"Tool/Chamber": ["T1/PM1"], "Step": [1], "RF.Vpp": [2**40], "Gap": [0.5]},
-        "01/b": {"RF.Vpp": [2.5], "Step": [2], "Dead": [None]},
-        "02/c": {"Step": [3], "Gap": pa.array([7], pa.int32())},
-    }
-    for name, columns in files.items():
-        path = root / f"year=2025/month=03/day=30/hour={name}.parquet"
-        path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.table(columns), path)
-
-    folder, hours = Location(spark, str(root)), [at(1), at(2)]
-    landed = WideTickFiles(folder, hours).as_landed_ticks()
-    assert_same_rows(
-        landed.select("step_no", "batch_hour", "tool_chamber", "readings.reading"),
-        [
-            (1, at(1), "T1/PM1", [None, 0.5, 2.0**40]),
-            (2, at(1), None, [None, None, 2.5]),
-            (3, at(2), None, [None, 7.0, None]),
-        ],
-    )
-    assert_same_rows(
-        profile_tick_files(folder, hours),
-        [
-            (at(1), "Dead", 2, 0, None, None),
-            (at(1), "Gap", 2, 1, 0.5, 0.5),
-            (at(1), "RF.Vpp", 2, 2, 2.5, 2.0**40),
-            (at(2), "Gap", 1, 1, 7.0, 7.0),
-        ],
-    )
-    with pytest.raises(NoDataError):
-        WideTickFiles(folder, [at(1), at(3)])

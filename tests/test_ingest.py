@@ -11,7 +11,7 @@ from tests import builders as make
 from tests.builders import at, files_below
 from tests.compare import assert_same_rows
 from waferlytics.functions.hours import HourRange
-from waferlytics.operators import sensors, traces
+from waferlytics.operators import partitioning, sensors, traces
 from waferlytics.plans.ingest import Fab, IngestJob, report_unreadable_answers
 from waferlytics.sources import archives
 from waferlytics.sources.tables import SCHEMAS
@@ -95,6 +95,8 @@ def test_the_stream_keeps_the_latest_export_whenever_it_arrives(spark, fab, lake
     deliver("second", export(7, a=[5], c=[]), export(4, b=[6]), make.archive(9, None))
     deliver("third", export(6, c=[7]))
     assert_same_rows(stored(job), [("a", "01", 5.0), ("b", "01", 3.0)])
+    manifests = job.manifests.read().select("hour", "jids", "sensor_list")
+    assert_same_rows(manifests, [("01", ["a", "b"], ["rf_vpp"]), ("02", ["c"], ["rf_vpp"])])
 
 
 def test_a_delivery_that_stops_before_it_is_recorded_is_not_doubled(spark, fab, lake, monkeypatch):
@@ -106,6 +108,30 @@ def test_a_delivery_that_stops_before_it_is_recorded_is_not_doubled(spark, fab,
     assert_same_rows(stored(job), [("a", "01", 1.0), ("c", "02", 2.0)])
 
 
+def test_a_stop_in_the_middle_of_a_rewrite_loses_no_other_trace(spark, fab, lake, monkeypatch):
+    job, correction = IngestJob(fab, lake), table_of(spark, export(2, a=[5]))
+    merge_delivery(job, table_of(spark, export(1, a=[1], b=[2])))
+
+    def empty_the_hours_and_stop(rows, hours, replace=job.ticks.replace):
+        replace(rows.limit(0), hours)
+        make.crash()
+
+    with monkeypatch.context() as patch, pytest.raises(make.Crash):
+        patch.setattr(job.ticks, "replace", empty_the_hours_and_stop)
+        merge_delivery(job, correction)
+    assert stored(job).isEmpty()
+    merge_delivery(job, correction)
+    assert_same_rows(stored(job), [("a", "01", 5.0), ("b", "01", 2.0)])
+
+
+def test_batches_of_hours_store_what_one_batch_does(spark, fab, lake):
+    job = IngestJob(fab, lake)
+    exports = table_of(spark, export(1, a=[1], c=[3]), export(4, a=[2]), make.archive(2, b"no zip"))
+    assert job.run(exports, hours_per_batch=1) == [at(1), at(2)]
+    assert_same_rows(stored(job), [("a", "01", 2.0), ("c", "02", 3.0)])
+    assert_same_rows(spark.read.parquet(str(job.skipped)).select("export_id"), [(2,)])
+
+
 def test_a_folder_of_zip_files_with_a_trace_longer_than_a_block(spark, tmp_path):
     count = archives.BLOCK_CHARACTERS // 4
     long_trace = make.trace("Sequence,x", *(f"{n},0.5\r\n" for n in range(1, count + 1)))
@@ -117,12 +143,13 @@ def test_a_folder_of_zip_files_with_a_trace_longer_than_a_block(spark, tmp_path)
     blocks = archives.read_trace_blocks(archives.read_archive_folder(spark, str(tmp_path), "oes"))
     assert archives.damaged_archives(blocks).count() == 1
     assert blocks.where("export_id = 10").count() > 2
-    lines = traces.trace_lines(traces.latest_copies(blocks))
+    lines = traces.trace_lines(traces.spread_long_traces(traces.latest_copies(blocks)))
     summary = lines.selectExpr("count(*)", "count_if(line_no = seq_no)", "min(export_id)")
     assert_same_rows(summary, [(count, count, 10)])
 
 
-def test_only_arrays_of_groups_are_readable_answers(spark):
+def test_only_arrays_of_groups_are_readable_however_many_are_not(spark, folder, monkeypatch):
+    monkeypatch.setattr(partitioning, "METADATA_ROWS", 3)
     readable = {"empty": " [] ", "bare": "[{}]", "nulls": '[{"label": null, "member": [{}]}]'}
     unreadable = {
         "object": '{"label": "A"}',
@@ -138,7 +165,7 @@ def test_only_arrays_of_groups_are_readable_answers(spark):
         "blank": "",
     }
     answers = make.frame(spark, SCHEMAS["sensor_responses"], (readable | unreadable).items())
-    assert report_unreadable_answers(answers) == sorted(unreadable)
+    assert_same_rows(report_unreadable_answers(answers, folder / "report"), zip(unreadable))
     assert_same_rows(
         sensors.sensor_groups(answers),
         [("bare", 0, "", None, [], []), ("nulls", 0, "", None, [None], [None])],

@@ -1,13 +1,16 @@
 """The process-step report: mappings, grades and the links between indicators."""
 
+import math
+
 import numpy as np
 import pytest
 
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, executed_rows
 from tests.test_scoring import HAND_LOTS
 from waferlytics.operators import neighbors, steps
-from waferlytics.operators.correlations import Pairing, pair_correlations
+from waferlytics.operators.correlations import TILE_PAIRS, Pairing, pair_correlations
+from waferlytics.operators.grading import STATISTIC_WEIGHTS
 from waferlytics.plans.step_report import REPORT_COLUMNS, StepReport, StepRoles
 from waferlytics.sources.tables import SCHEMAS
 
@@ -91,10 +94,36 @@ def test_each_pair_is_correlated_over_its_own_rows_in_any_partitioning(spark):
         r = np.corrcoef([xs[both, 0], y[both], xs[both, other] if other < 3 else y[both]])
         with_other = (r[0, 2], r[1, 2]) if other < 3 else (None, None)
         expected.append(("abcd"[other], int(both.sum()), r[0, 1], *with_other))
-    pairs = pair_correlations(table, {"etch": Pairing(list("abcd"), [0], range(4))})
+    pairs = pair_correlations(table, [Pairing("etch", list("abcd"), [0], range(4))])
     assert_same_rows(pairs.select("other", "n", "indicator_r", "r", "other_r"), expected)
 
 
+def test_a_thousand_indicators_shuffle_tiles_and_name_each_pair_once(spark):
+    random, width, tasks = np.random.default_rng(1), 1_000, 3
+    xs = random.normal(size=(90, width)) + random.normal(size=(90, 1))
+    rows = [("etch", x, x[0] + x[1]) for x in xs.tolist()]
+    table = frame(spark, "process_step string, xs array<double>, y double", rows).repartition(tasks)
+    pairing = Pairing("etch", [str(n) for n in range(width)], range(width), range(width))
+    with executed_rows(spark) as nodes:
+        found = pair_correlations(table, [pairing]).selectExpr("int(indicator)", "int(other)", "r")
+        left, right, r = (column.to_numpy() for column in found.toArrow().columns)
+    assert len(r) == width * (width - 1) and np.allclose(r, np.corrcoef(xs.T)[left, right])
+    made = sorted(count for description, count in nodes if description.startswith("MapInArrow"))
+    assert made == [tasks * math.ceil(width * width / TILE_PAIRS), len(r)]
+
+
+def test_only_chosen_indicators_are_reported_and_weights_may_ignore_case(spark, hand_table):
+    table = hand_table.withColumn("Gap StdDev", hand_table["`gap.min`"])
+    entries = [(title, "etch", "", "indicator") for title in ("gap.min", "Gap StdDev")]
+    mapping = mapping_of(spark, ("at", "etch", "", "start_time"), *entries)
+    weights = STATISTIC_WEIGHTS.ignoring_case()
+    report = StepReport(table, mapping, weights=weights, indicators=["Gap StdDev", "unknown"])
+    assert_same_rows(report.grades.select("indicator", "weight"), [("Gap StdDev", 0.5)])
+    linked = report.overview().select("step_rank", "nebr", "neighbors")
+    assert_same_rows(linked, [(1, "Gap StdDev", [])])
+    assert StepReport(table, mapping, indicators=[]).overview().isEmpty()
+
+
 def test_neighbors_are_the_six_closest_and_all_strong_ones(spark):
     strong = [("etch", "a", f"s{n}", 9, -0.81 - n / 100) for n in range(8)]
     weak = [("etch", main, f"w{n}", 9, 0.5) for main in "ab" for n in range(8)]

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import write
 from tests.compare import assert_matches_sql
 from tests.messy_fab import MessyFab
 from waferlytics.functions.hours import HOUR_PARTITIONS
@@ -58,3 +59,15 @@ def test_three_level_fits(feed, folder, messy_dir):
     result = Snapshots(folder / "fits")
     feed("wafer_params", lambda wafers, schedule: track_three_level_fits(wafers, result, schedule))
     assert_matches_sql(result.latest(), statement("three_level_fit"), messy_dir)
+
+
+def test_a_delivery_of_wafers_writes_only_its_own_lots(spark, folder, tmp_path):
+    schema, result = "carrier_id string, response double, step_a double", Snapshots(folder / "fits")
+    for number, lots in enumerate(("ABC", "B")):
+        wafers = [dict(carrier_id=lot, response=1.0, step_a=2.0) for lot in lots]
+        write(tmp_path / "inbox" / f"{number}.parquet", schema, wafers)
+        stream = read_inbox(spark, str(tmp_path / "inbox"), schema)
+        track_three_level_fits(stream, result, Schedule(str(folder / "state"))).awaitTermination()
+    second = spark.read.parquet(str(result.root / "_summaries" / f"batch={1:012d}"))
+    assert [row.lot for row in second.collect()] == ["B"]
+    assert result.latest().where("level = 'wafer'").first().n == 4

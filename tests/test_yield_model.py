@@ -1,8 +1,10 @@
 """The yield model, judged by held-out accuracy on wafers with a planted relation."""
 
+import inspect
 import json
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -16,17 +18,18 @@ from waferlytics.functions.yields import is_holdout
 from waferlytics.models.boosting import BASELINE, DESIGNED
 from waferlytics.models.tuning import SEARCH_SPACE, SearchBudget, propose
 from waferlytics.models.yield_model import YieldModel
+from waferlytics.operators import quantiles
 from waferlytics.operators.metrics import regression_metrics
 from waferlytics.operators.outliers import ApproximateFences, iqr_filter
 from waferlytics.plans.yield_prediction import YieldRoles, YieldStudy, predict_new_wafers
-from waferlytics.queries.yields import TRIAL_TREES
+from waferlytics.queries import yields
 from waferlytics.streaming.runner import Schedule, read_inbox
 from waferlytics.streaming.wafers import predict_stream
 
 ROLES = YieldRoles(yield_pct="yield (%)", wafer="Wafer", lot="Lot", features="avg -|std -")
 NEW = "Lot string, Wafer string, `avg - V.th` double, `std - noise` double, `avg - flat` double"
 TESTED = f"{NEW}, `yield (%)` double"
-QUICK = replace(DESIGNED, trees=TRIAL_TREES)
+QUICK = replace(DESIGNED, trees=32)
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +67,23 @@ def test_the_model_beats_the_mean_on_wafers_that_it_never_saw(study, model, mode
     assert report["train_r2"] > 0.7
 
 
+def test_compared_models_are_each_judged_on_the_one_holdout(study, model):
+    stump = replace(BASELINE, trees=1, max_depth=0)
+    reports = study.compare({"quick": QUICK, "stump": stump}).toPandas().set_index("model")
+    wafers = model.predict(study.labelled).toPandas()
+    holdout = wafers[wafers.is_holdout]
+    constant = 100.1 - math.exp(wafers.label[~wafers.is_holdout].mean())
+    for name, predicted in (("quick", holdout.predicted), ("stump", constant)):
+        assert reports.mse[name] == pytest.approx(((holdout.yield_pct - predicted) ** 2).mean())
+    assert reports.train_r2["stump"] == pytest.approx(0, abs=1e-9)
+
+
+def test_every_ready_made_model_has_the_designed_trees():
+    signatures = [inspect.signature(query) for _, query in inspect.getmembers(yields, inspect.isfunction)]
+    presets = [one.parameters["trees"].default for one in signatures if "trees" in one.parameters]
+    assert [preset for preset in presets if isinstance(preset, int)] == [1_500] * 8
+
+
 def test_held_out_wafers_never_train(study, model):
     spoiled = F.when(is_holdout(F.col("Wafer")), 0.0).otherwise(F.col("yield (%)"))
     retrained = YieldStudy(study.table.withColumn("yield (%)", spoiled), ROLES).train(QUICK)
@@ -175,6 +195,24 @@ def test_the_outlier_filter_equals_filtering_one_feature_after_another(spark):
     assert_same_rows(iqr_filter(table, "fedcba", reach=0.3).select("n"), backwards)
 
 
+def test_later_passes_of_the_outlier_filter_reuse_their_brackets(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "BRACKETED_ROWS", 0)
+    calls = Counter()
+    for name in ("measure", "_narrow_again"):
+
+        def counting(*arguments, name=name, method=getattr(quantiles.QuantileTracker, name)):
+            calls[name] += 1
+            return method(*arguments)
+
+        monkeypatch.setattr(quantiles.QuantileTracker, name, counting)
+    draws = np.random.default_rng(5)
+    values = draws.standard_t(2, (8_000, 5)) + draws.standard_t(2, (8_000, 1))
+    schema = ", ".join(["n int", *(f"{name} double" for name in "abcde")])
+    table = frame(spark, schema, [(n, *row) for n, row in enumerate(values.tolist())])
+    assert_same_rows(iqr_filter(table, "abcde", 1.5).select("n"), filtered_one_by_one(values, 1.5))
+    assert 1 < calls["_narrow_again"] < calls["measure"]
+
+
 def test_approximate_fences_count_exactly_what_they_reject(spark):
     rows = [(float(n), 0.0, None) for n in range(1, 98)] + [(1e6, 0.0, None), (NAN, 0.0, None)]
     table = frame(spark, "a double, b double, empty double", [*rows, (50.0, 0.1, None)])

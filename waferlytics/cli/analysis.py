@@ -1,8 +1,9 @@
 """Subcommands that analyse wafer tables: parameter scores, the step report and yield models."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from waferlytics.cli.options import (
     add_command,
@@ -14,13 +15,15 @@ from waferlytics.cli.options import (
     read_schedule,
 )
 from waferlytics.functions.significance import best_first
+from waferlytics.functions.weights import StatisticWeights
 from waferlytics.models.boosting import BoostingSettings
 from waferlytics.models.tuning import SearchBudget
 from waferlytics.models.yield_model import YieldModel
 from waferlytics.operators.grading import STATISTIC_WEIGHTS
 from waferlytics.operators.scoring import SUFFIX_WEIGHTS
+from waferlytics.plans.review import ParameterReview
 from waferlytics.plans.scoring import ParameterStudy, WaferRoles
-from waferlytics.plans.step_report import StepReport, StepRoles
+from waferlytics.plans.step_report import StepReport, StepRoles, read_step_tables
 from waferlytics.plans.yield_prediction import (
     DEFAULT_MODEL_NAME,
     LOSSES,
@@ -29,7 +32,8 @@ from waferlytics.plans.yield_prediction import (
     predict_new_wafers,
 )
 from waferlytics.sources.files import Location
-from waferlytics.sources.wafer_csv import read_wafer_table
+from waferlytics.sources.scratch import materialize
+from waferlytics.sources.wafer_csv import CsvOptions, read_wafer_table
 from waferlytics.streaming.runner import Snapshots, read_inbox
 from waferlytics.streaming.wafers import predict_stream, track_three_level_fits
 
@@ -44,10 +48,18 @@ def add_commands(commands) -> None:
     choice = parser.add_mutually_exclusive_group(required=True)
     choice.add_argument("--parameter", help="the parameter's name")
     choice.add_argument("--rank", dest="parameter", type=int, help="its score rank, from 0")
+    _add_weights(parser, SUFFIX_WEIGHTS)
     add_output(parser)
 
+    parser = _table_command(commands, review, WaferRoles)
+    parser.add_argument("--parameters", nargs="+", default=[], help="parameters by name")
+    parser.add_argument("--ranks", nargs="+", type=int, default=[], help="and by rank, from 0")
+    parser.add_argument("--out", required=True, help="new folder for the tables")
+    _add_weights(parser, SUFFIX_WEIGHTS)
+
     parser = _table_command(commands, step_report, StepRoles)
     parser.add_argument("mapping", help="the column mapping, as Parquet or CSV")
+    parser.add_argument("--indicators", nargs="*", help="report on these alone; by default on all")
     _add_weights(parser, STATISTIC_WEIGHTS)
     add_output(parser)
 
@@ -68,31 +80,39 @@ def add_commands(commands) -> None:
 
 def score(spark: SparkSession, options: Namespace) -> None:
     """Score every parameter by how reliably it explains the response."""
-    study = ParameterStudy.read(spark, options.table, read_fields(options, WaferRoles))
-    scores = study.scores(dict(options.weights))
+    scores = _parameter_study(spark, options).scores(_weights(options))
     deliver(options, scores=scores.orderBy(*best_first("score", "parameter")))
 
 
 def drilldown(spark: SparkSession, options: Namespace) -> None:
     """Explain one parameter's score: its fits, tests and the data for its charts."""
-    study = ParameterStudy.read(spark, options.table, read_fields(options, WaferRoles))
-    one = study.only(options.parameter)
+    one = _parameter_study(spark, options).only(options.parameter, _weights(options))
+    fits = materialize(one.drilldown())
     deliver(
         options,
-        fits=one.drilldown(),
+        fits=fits,
         grouped_fits=one.grouped_fits(),
         anova=one.anova(),
         boxes=one.boxes(),
         trends=one.trends(),
         lines=one.fit_lines(),
         points=one.scatter_points(),
+        view_lines=one.view_lines(fits),
+        view_points=one.view_points(),
     )
 
 
+def review(spark: SparkSession, options: Namespace) -> None:
+    """Store the ranked scores, and all chart data of the top or the chosen parameters."""
+    study, chosen = _parameter_study(spark, options), options.parameters + options.ranks
+    ParameterReview(Location(spark, options.out)).store(study, chosen or None, _weights(options))
+
+
 def step_report(spark: SparkSession, options: Namespace) -> None:
     """Grade the indicators of every process step and link the redundant ones."""
-    table, mapping = (read_wafer_table(spark, path) for path in (options.table, options.mapping))
-    report = StepReport(table, mapping, read_fields(options, StepRoles), dict(options.weights))
+    roles = read_fields(options, StepRoles)
+    tables = read_step_tables(spark, options.table, options.mapping, roles, _csv(options))
+    report = StepReport(*tables, roles, _weights(options), options.indicators)
     by_grade = best_first("grade", "indicator")
     deliver(
         options,
@@ -104,7 +124,7 @@ def step_report(spark: SparkSession, options: Namespace) -> None:
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train the yield model, evaluate it on a holdout and store it."""
-    study = YieldStudy.read(spark, options.table, read_fields(options, YieldRoles))
+    study = _yield_study(spark, options)
     if options.remove_outliers:
         study = study.without_outliers()
     study.train_and_store(options.model, read_fields(options, BoostingSettings), options.loss)
@@ -112,29 +132,30 @@ def train(spark: SparkSession, options: Namespace) -> None:
 
 def tune(spark: SparkSession, options: Namespace) -> None:
     """Search the yield model's settings; of those given, only the trees and the seed count."""
-    study = YieldStudy.read(spark, options.table, read_fields(options, YieldRoles))
+    study = _yield_study(spark, options)
     trials = study.tune(read_fields(options, BoostingSettings), read_fields(options, SearchBudget))
     deliver(options, trials=trials)
 
 
 def predict(spark: SparkSession, options: Namespace) -> None:
     """Predict the yield of new wafers with a stored model."""
-    model, wafers = YieldModel.load(spark, options.model), read_wafer_table(spark, options.table)
-    sheet = predict_new_wafers(model, wafers, options.name, read_fields(options, YieldRoles))
+    model, roles = YieldModel.load(spark, options.model), read_fields(options, YieldRoles)
+    wafers = read_wafer_table(spark, options.table, roles.identifiers, _csv(options))
+    sheet = predict_new_wafers(model, wafers, options.name, roles)
     deliver(options, predictions=sheet, importance=model.importances(spark))
 
 
 def stream_fits(spark: SparkSession, options: Namespace) -> None:
     """Keep every parameter's three fits current as wafers arrive."""
-    wafers = read_inbox(spark, options.inbox, read_wafer_table(spark, options.like).schema)
     result, roles = Snapshots(Location(spark, options.out)), read_fields(options, WaferRoles)
+    wafers = _arrivals(spark, options, roles.identifiers)
     track_three_level_fits(wafers, result, read_schedule(options), roles).awaitTermination()
 
 
 def stream_predict(spark: SparkSession, options: Namespace) -> None:
     """Predict the yield of wafers as their test results arrive."""
-    wafers = read_inbox(spark, options.inbox, read_wafer_table(spark, options.like).schema)
     model, roles = YieldModel.load(spark, options.model), read_fields(options, YieldRoles)
+    wafers = _arrivals(spark, options, roles.identifiers)
     query = predict_stream(wafers, model, options.out, read_schedule(options), options.name, roles)
     query.awaitTermination()
 
@@ -142,6 +163,12 @@ def stream_predict(spark: SparkSession, options: Namespace) -> None:
 def _table_command(commands, run, *settings: type) -> ArgumentParser:
     parser = add_command(commands, run)
     parser.add_argument("table", help="the wafer table, as Parquet or as CSV with a header")
+    parser.add_argument("--schema", help="a CSV table's columns, as in 'lot string, x double'")
+    parser.add_argument(
+        "--multiline",
+        action=BooleanOptionalAction,
+        help="whether CSV cells hold line breaks; by default a pass finds out",
+    )
     for fields in settings:
         add_fields(parser, fields)
     return parser
@@ -161,7 +188,7 @@ def _add_stored_model(parser: ArgumentParser) -> None:
     parser.add_argument("--name", default=DEFAULT_MODEL_NAME, help="its name in the predictions")
 
 
-def _add_weights(parser: ArgumentParser, default: dict[str, float]) -> None:
+def _add_weights(parser: ArgumentParser, default: StatisticWeights) -> None:
     def weight(text: str) -> tuple[str, float]:
         statistic, _, value = text.rpartition("=")
         return statistic, float(value)
@@ -170,7 +197,30 @@ def _add_weights(parser: ArgumentParser, default: dict[str, float]) -> None:
         "--weights",
         nargs="+",
         type=weight,
-        default=list(default.items()),
+        default=list(default.by_statistic.items()),
         metavar="STATISTIC=WEIGHT",
         help="weights by the statistic in a column's name, such as Max=0.9",
     )
+    parser.add_argument("--ignore-case", action="store_true", help="match statistics in any case")
+
+
+def _weights(options: Namespace) -> StatisticWeights:
+    return StatisticWeights(dict(options.weights), options.ignore_case)
+
+
+def _csv(options: Namespace) -> CsvOptions:
+    return CsvOptions(options.schema, options.multiline)
+
+
+def _parameter_study(spark: SparkSession, options: Namespace) -> ParameterStudy:
+    roles = read_fields(options, WaferRoles)
+    return ParameterStudy.read(spark, options.table, roles, _csv(options))
+
+
+def _yield_study(spark: SparkSession, options: Namespace) -> YieldStudy:
+    return YieldStudy.read(spark, options.table, read_fields(options, YieldRoles), _csv(options))
+
+
+def _arrivals(spark: SparkSession, options: Namespace, identifiers: Sequence[str]) -> DataFrame:
+    schema = read_wafer_table(spark, options.like, identifiers).schema
+    return read_inbox(spark, options.inbox, schema)

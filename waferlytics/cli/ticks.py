@@ -2,23 +2,33 @@
 
 from argparse import ArgumentParser, Namespace
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waferlytics.cli.options import add_command, add_output, add_schedule, deliver, read_schedule
-from waferlytics.functions.hours import HourRange, time_literal
+from waferlytics.functions.hours import ONE_HOUR, HourRange, time_literal
 from waferlytics.operators.run_statistics import run_step_statistics
 from waferlytics.operators.sensors import PROCESS_SENSORS, SENSOR_SETS
-from waferlytics.plans.conform import ConformJob, ingest_and_conform
+from waferlytics.plans.conform import (
+    ConformJob,
+    chamber_account,
+    conform_ingested,
+    ingest_and_conform,
+)
 from waferlytics.plans.ingest import Fab, IngestJob
+from waferlytics.plans.recovery import recover_unrouted
 from waferlytics.plans.trace_scoring import DEFAULT_TARGET_SENSOR, score_trace_parameters
+from waferlytics.plans.wafer_table import build_wafer_table, score_wafer_table
 from waferlytics.sources.archives import read_archive_folder
 from waferlytics.sources.files import Location
-from waferlytics.sources.hourly import stored_hours
+from waferlytics.sources.hourly import HOURS_PER_BATCH, NoDataError, stored_hours
 from waferlytics.sources.lake import Lake
 from waferlytics.sources.run_csv import read_run_csv
+from waferlytics.sources.scratch import materialize
 from waferlytics.sources.tables import SCHEMAS, read_table
-from waferlytics.sources.wide_ticks import WideTickFiles
+from waferlytics.sources.wide_ticks import read_wide_ticks
 from waferlytics.streaming.archives import ingest_stream
 from waferlytics.streaming.runner import Snapshots, read_inbox
 from waferlytics.streaming.runs import run_lists, track_hourly_runs
@@ -37,19 +47,32 @@ def add_commands(commands) -> None:
         )
         if run is ingest:
             _add_sensor_set(parser)
-    for run in (conform, backfill):
+    for run in (conform, backfill, recover):
         parser = _lake_command(commands, run)
         parser.add_argument("--tick-files", help="hourly wide files in place of landed_ticks")
+        parser.add_argument(
+            "--attributes",
+            nargs="+",
+            metavar="TITLE=COLUMN",
+            help="the wide files' columns that aren't sensors, such as Step=step_no",
+        )
         if run is conform:
             parser.add_argument("--hour", type=datetime.fromisoformat, required=True)
         else:
             _add_hours(parser)
+        if run is backfill:
             add_output(parser)
-    for run in (run_statistics, score_traces):
+    parser = _lake_command(commands, conform_lake)
+    _add_hours(parser)
+    add_output(parser)
+    for run in (run_statistics, score_traces, wafer_table):
         parser = add_command(commands, run)
         _add_data(parser)
-        add_output(parser)
-        if run is score_traces:
+        if run is wafer_table:
+            parser.add_argument("--out", required=True, help="folder for the tables as Parquet")
+        else:
+            add_output(parser)
+        if run is not run_statistics:
             parser.add_argument("--target-sensor", default=DEFAULT_TARGET_SENSOR)
 
     add_schedule(_lake_command(commands, stream_conform))
@@ -87,10 +110,32 @@ def conform(spark: SparkSession, options: Namespace) -> None:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Conform every unfinished hour, and account for all hours."""
-    job, hours = _conform_job(spark, options), _hours(options)
-    ticks = _landed(spark, options, hours)
-    job.run(ticks, hours)
-    deliver(options, hours=job.report(ticks, hours).orderBy("hour_start"))
+    job, reports = _conform_job(spark, options), []
+    for hours in _listed_together(spark, options):
+        ticks = _landed(spark, options, hours)
+        job.run(ticks, hours)
+        reports.append(materialize(job.report(ticks, hours)))
+    deliver(options, hours=reduce(DataFrame.union, reports).orderBy("hour_start"))
+
+
+def conform_lake(spark: SparkSession, options: Namespace) -> None:
+    """Conform the raw ticks that a lake already holds, and account for each chamber and hour."""
+    lake = Lake(spark, options.lake)
+    conform_ingested(lake, read_table(spark, options.data, "catalog_labels"), _hours(options))
+    deliver(options, chambers=chamber_account(lake))
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Add the ticks that had no type in their hour and have one now."""
+    for hours in _listed_together(spark, options):
+        recover_unrouted(Lake(spark, options.lake), _landed(spark, options, hours))
+
+
+def wafer_table(spark: SparkSession, options: Namespace) -> None:
+    """Store the wide table of every run's step statistics, and the scores of its columns."""
+    ticks = read_table(spark, options.data, "landed_ticks")
+    deliver(options, wafers=build_wafer_table(ticks, options.target_sensor))
+    deliver(options, scores=score_wafer_table(spark.read.parquet(f"{options.out}/wafers")))
 
 
 def run_statistics(spark: SparkSession, options: Namespace) -> None:
@@ -177,11 +222,26 @@ def _archives(spark: SparkSession, options: Namespace, sensor_set: str) -> DataF
     return archives
 
 
+def _listed_together(spark: SparkSession, options: Namespace) -> list[HourRange | None]:
+    """The wanted hours; for wide files in batches, so that few paths are held at a time."""
+    hours = _hours(options)
+    if not options.tick_files:
+        return [hours]
+    stored = stored_hours(Location(spark, options.tick_files), hours and hours.starts())
+    if not stored:
+        raise NoDataError(f"there are no tick files for these hours in {options.tick_files}")
+    hours = hours or HourRange(stored[0], stored[-1])
+    cuts = [hours.first, *stored[HOURS_PER_BATCH::HOURS_PER_BATCH], hours.end]
+    return [HourRange(first, end - ONE_HOUR) for first, end in pairwise(cuts)]
+
+
 def _landed(spark: SparkSession, options: Namespace, hours: HourRange | None) -> DataFrame:
     if options.tick_files:
         root = Location(spark, options.tick_files)
-        return WideTickFiles(root, stored_hours(root, hours and hours.starts())).as_landed_ticks()
-    return read_table(spark, options.data, "landed_ticks")
+        attributes = options.attributes and dict(one.rsplit("=", 1) for one in options.attributes)
+        return read_wide_ticks(root, stored_hours(root, hours.starts()), attributes)
+    ticks = read_table(spark, options.data, "landed_ticks")
+    return hours.rows_of(ticks, "batch_hour") if hours else ticks
 
 
 def _conform_job(spark: SparkSession, options: Namespace) -> ConformJob:

@@ -7,7 +7,7 @@ through the session's zone and move those in a daylight-saving gap, so none of t
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR_PARTITIONS = ("year", "month", "day", "hour")
@@ -56,6 +56,11 @@ def floor_hour(time: datetime) -> datetime:
     return time.replace(minute=0, second=0, microsecond=0)
 
 
+def is_hourly(table: DataFrame) -> bool:
+    """Whether the table has the partition columns of an hourly dataset."""
+    return set(HOUR_PARTITIONS) <= set(table.columns)
+
+
 @dataclass(frozen=True)
 class HourRange:
     """The clock hours from ``first`` to ``last``, both included."""
@@ -81,5 +86,17 @@ class HourRange:
         return [self.first + ONE_HOUR * n for n in range((self.end - self.first) // ONE_HOUR)]
 
     def holds(self, time: Column) -> Column:
-        """A range predicate that Parquet scans can push down."""
+        """Whether the time lies in the range. Parquet scans skip nothing by it; see ``rows_of``."""
         return (time >= time_literal(self.first)) & (time < time_literal(self.end))
+
+    def rows_of(self, table: DataFrame, time: str) -> DataFrame:
+        """The rows whose ``time`` lies in the range.
+
+        If the table is partitioned by hour, which must be that of ``time``, only the range's
+        folders are read.
+        """
+        rows = table.where(self.holds(F.col(time)))
+        if not is_hourly(table):
+            return rows
+        parts = [F.col(name).cast("int") for name in HOUR_PARTITIONS]
+        return rows.where(self.holds(F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))))

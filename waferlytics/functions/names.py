@@ -63,6 +63,13 @@ def trace_names_of(hours: HourRange) -> tuple[str, str]:
     return hours.first.strftime(TRACE_HOUR), hours.end.strftime(TRACE_HOUR)
 
 
+def trace_hour(name: Column) -> Column:
+    """The start hour in a trace's name; null for any other name."""
+    digits = F.regexp_extract(name, rf"\A{TRACE_PREFIX}([0-9]{{10}})", 1)
+    written = F.regexp_replace(digits, "(.{4})(..)(..)(..)", "$1-$2-$3 $4:00:00")
+    return written.try_cast("timestamp_ntz")
+
+
 def build_trace_name(
     start_time: Column, pjid: Column, wafer_id: Column, load_port: Column, slot: Column
 ) -> Column:

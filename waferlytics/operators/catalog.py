@@ -2,8 +2,8 @@
 
 The catalog is defined hour by hour: an hour sees the labels, sensor lists and runs known by then.
 A batch may still hold any number of hours. Instead of looping over them, labels and sensor lists
-become validity periods that every hour is joined to, so one plan gives what feeding the hours one
-after another would.
+become validity periods, and types are worked out only where one of them ends. So one plan gives
+what feeding the hours one after another would, at a cost that follows the changes, not the hours.
 """
 
 from collections.abc import Callable, Sequence
@@ -85,8 +85,9 @@ class CatalogMerge:
     """The catalog's tables after a batch of ticks, as attributes named like the tables.
 
     ``stored`` reads a table as it is before the batch, and ``hours`` are the batch's
-    ``batch_hour`` values. ``operation_log``, ``routes`` and ``layouts`` only ever grow, so their
-    attributes hold just the rows to add. Nothing is computed for a table that isn't asked for.
+    ``batch_hour`` values. ``operation_log``, ``deliveries``, ``routes`` and ``layouts`` only ever
+    grow, so their attributes hold just the rows to add. Nothing is computed for a table that isn't
+    asked for.
     """
 
     def __init__(
@@ -129,8 +130,9 @@ class CatalogMerge:
         runs, log = materialize(first_deliveries(self._ticks)), self._stored("operation_log")
         if log.isEmpty():
             return runs
-        # The log outgrows any batch, so it is only scanned for the batch's ids, not shuffled.
-        logged = join_lookup(log.select("jid"), runs.select("jid"), ["jid"], "left_semi")
+        # The log outgrows any batch. It is sorted by id, so only the batch's range of it is read.
+        in_range = log.where(F.col("jid").between(*runs.agg(F.min("jid"), F.max("jid")).first()))
+        logged = join_lookup(in_range.select("jid"), runs.select("jid"), ["jid"], "left_semi")
         return materialize(runs.join(logged, "jid", "left_anti"))
 
     @cached_property
@@ -145,25 +147,31 @@ class CatalogMerge:
     @cached_property
     def type_structure(self) -> DataFrame:
         """Every type ever seen, with its sensors and steps as of the last hour that had it."""
-        updates = self._hourly_types.withColumnRenamed("batch_hour", "updated_at")
-        versions = self._stored("type_structure").unionByName(
-            updates.withColumn("type_id", F.xxhash64(*TYPE))
+        within = F.filter(self._hours, lambda hour: F.isnull("valid_to") | (hour < F.col("valid_to")))
+        updates = self._type_periods.withColumns(
+            {"updated_at": F.array_max(within), "type_id": F.xxhash64(*TYPE)}
         )
+        versions = self._stored("type_structure").unionByName(updates.drop("valid_from", "valid_to"))
         return first_per_key(versions, TYPE, [F.desc("updated_at")])
 
     @cached_property
     def routes(self) -> DataFrame:
         """The ``type_name`` of each hour, chamber and recipe of the batch that has one."""
-        keys = ["batch_hour", *STRUCTURE]
-        typed = self._typed_structures.select(*keys, "type_name")
-        return typed.join(self._usage, keys, "left_semi")
+        typed = _during(self._usage, "batch_hour", self._memberships, STRUCTURE)
+        return typed.select("batch_hour", *STRUCTURE, "type_name")
 
     @cached_property
     def layouts(self) -> DataFrame:
         """The ``sensor_list`` of every type in each hour in which it receives ticks."""
         keys = ["batch_hour", "type_name"]
-        active = self._hourly_types.join(self.routes, keys, "left_semi")
-        return active.groupBy(*keys).agg(sorted_union("sensor_list").alias("sensor_list"))
+        active = self.routes.select(*keys).distinct()
+        listed = _during(active, "batch_hour", self._type_periods, ["type_name"])
+        return listed.groupBy(*keys).agg(sorted_union("sensor_list").alias("sensor_list"))
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """Every run that each hour of the batch has delivered."""
+        return self._ticks.select("batch_hour", "jid").distinct()
 
     @cached_property
     def _usage(self) -> DataFrame:
@@ -218,18 +226,14 @@ class CatalogMerge:
             .agg(F.max(clean_sensor_list(F.col("sensor_list"))).alias("sensor_list"))
         )
         stored = self._stored("chamber").dropna(subset="listed_at")
-        in_time_order = Window.partitionBy(*CHAMBER).orderBy("valid_from")
-        return (
-            stored.select(*CHAMBER, F.col("listed_at").alias("valid_from"), "sensor_list")
-            .unionByName(updates)
-            .withColumn("valid_to", F.lead("valid_from").over(in_time_order))
-        )
+        earlier = stored.select(*CHAMBER, F.col("listed_at").alias("valid_from"), "sensor_list")
+        return materialize(_until_next(earlier.unionByName(updates), CHAMBER))
 
     @cached_property
     def _structures(self) -> DataFrame:
         """Each chamber and recipe of the whole log, with the hour that ``first_seen`` it."""
         logged = self.operation_log.select(*STRUCTURE, F.col("created_at").alias("first_seen"))
-        return (
+        return materialize(
             self._stored("equipment_structure")
             .select(*logged.columns)
             .unionByName(logged)
@@ -238,28 +242,59 @@ class CatalogMerge:
         )
 
     @cached_property
-    def _typed_structures(self) -> DataFrame:
-        """The fully labelled structures as they stand after each hour of the batch."""
-        since_first_seen = F.filter(self._hours, lambda hour: hour >= F.col("first_seen"))
-        rows = self._structures.withColumn("batch_hour", F.explode(since_first_seen))
+    def _changes(self) -> DataFrame:
+        """Each structure with the hours of the batch at which it appears or anything about it changes."""
+        in_time_order = Window.partitionBy(*CHAMBER).orderBy("valid_from")
+        same_list = F.lag(F.struct("sensor_list")).over(in_time_order) == F.struct("sensor_list")
+        new_lists = self._sensor_periods.withColumn("same", same_list).where("same IS NOT TRUE")
+        periods = [(self._label_periods(table), keys) for table, (keys, _) in LABELLED.items()]
+        times = self._structures.withColumn("valid_from", F.col("first_seen"))
+        for changes, keys in (*periods, (new_lists, CHAMBER)):
+            own = self._structures.join(changes.select(*keys, "valid_from"), list(keys))
+            times = times.unionByName(own)
+        since = F.greatest("valid_from", "first_seen")
+        next_hour = F.array_min(F.filter(self._hours, lambda hour: hour >= since))
+        return times.select(*STRUCTURE, next_hour.alias("valid_from")).dropna().distinct()
+
+    @cached_property
+    def _memberships(self) -> DataFrame:
+        """The periods of the batch in which a structure has one type and one sensor list."""
+        rows = self._changes
         for table, (keys, label) in LABELLED.items():
             rows = rows.join(self._stored(table).select(*keys, label), list(keys), "left")
-            rows = _as_of(rows, "batch_hour", self._label_periods(table), keys, label)
-        return materialize(rows.withColumn("type_name", type_name()).dropna(subset="type_name"))
+            rows = _as_of(rows, "valid_from", self._label_periods(table), keys, label)
+        stored_lists = self._stored("chamber").select(*CHAMBER, "sensor_list")
+        rows = rows.join(stored_lists, list(CHAMBER), "left")
+        rows = _as_of(rows, "valid_from", self._sensor_periods, CHAMBER, "sensor_list")
+        typed = _until_next(rows, STRUCTURE).withColumn("type_name", type_name())
+        return materialize(typed.dropna(subset="type_name"))
 
     @cached_property
-    def _hourly_types(self) -> DataFrame:
-        """Each type's sensors and steps as they stand after each hour of the batch."""
-        stored_lists = self._stored("chamber").select(*CHAMBER, "sensor_list")
-        rows = self._typed_structures.join(stored_lists, list(CHAMBER), "left")
-        return (
-            _as_of(rows, "batch_hour", self._sensor_periods, CHAMBER, "sensor_list")
-            .join(self._recipes.select(*RECIPE, "step_list"), list(RECIPE))
-            .groupBy("batch_hour", *TYPE, "type_name")
+    def _type_periods(self) -> DataFrame:
+        """Each type's sensors and steps, worked out only where a member comes, goes or changes."""
+        turns = F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("valid_from")
+        periods = _until_next(self._memberships.select(*TYPE, turns).distinct(), TYPE)
+        members = _during(periods, "valid_from", self._memberships, TYPE)
+        return materialize(
+            members.join(self._recipes.select(*RECIPE, "step_list"), list(RECIPE))
+            .groupBy(*TYPE, "type_name", "valid_from", "valid_to")
             .agg(*[sorted_union(name).alias(name) for name in ("sensor_list", "step_list")])
         )
 
 
+def _until_next(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``valid_to``: the key's next ``valid_from``, or null after its last."""
+    in_time_order = Window.partitionBy(*keys).orderBy("valid_from")
+    return changes.withColumn("valid_to", F.lead("valid_from").over(in_time_order))
+
+
+def _during(rows: DataFrame, time: str, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each row to the periods of its key that hold its time."""
+    renamed = periods.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
+    holding = f"_from <= {time} AND (_to IS NULL OR {time} < _to)"
+    return rows.join(renamed, list(keys)).where(holding).drop("_from", "_to")
+
+
 def _catalog_id(table: str) -> Column:
     """An id is a hash of the name, so it needs no sequence and is the same in every merge."""
     keys, _ = LABELLED[table]

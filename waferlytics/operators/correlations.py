@@ -1,21 +1,24 @@
 """Correlations between the indicators of a step, each pair over the wafers that have both.
 
 Pairing the values row by row would multiply the data by the square of the indicator count.
-Instead every task sums a few matrix products over its rows, and only those sums are shuffled.
+Instead every task sums a few matrix products over its rows and hands them on as dense tiles. The
+tiles of all tasks are merged, and only then become named pairs, once.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.operators.centering import with_centers
-from waferlytics.operators.moments import MOMENTS, merge_moments, with_correlation
+from waferlytics.operators.moments import MOMENTS, with_correlation
 from waferlytics.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,8 +27,20 @@ PAIR = ("process_step", "indicator", "other")
 
 # The three relations within a pair's rows, as (x, y) variables.
 _RELATIONS = (("indicator", "other"), ("indicator", "response"), ("other", "response"))
-_PARTS_SCHEMA = ", ".join(
-    [f"{name} string" for name in (*PAIR, "relation")] + [f"{name} double" for name in MOMENTS]
+_VARIABLES = ("indicator", "other", "response")
+_PRODUCTS = (*((name, name) for name in _VARIABLES), *_RELATIONS)
+
+# A tile has a column for each of this many pairs. Its layers are the row count, the variables'
+# means, their sizes before centring, and the products about the means.
+TILE_PAIRS = 4096
+_LAYER_CUTS = (1, 1 + len(_VARIABLES), 1 + 2 * len(_VARIABLES))
+_TILE_LAYERS = _LAYER_CUTS[-1] + len(_PRODUCTS)
+
+_TILES_SCHEMA = "pairing long, tile long, layers binary"
+_MOMENT_FIELDS = ", ".join(f"{name}: double" for name in MOMENTS)
+_PAIRS_SCHEMA = ", ".join(
+    [*(f"{name} string" for name in PAIR), "centered boolean"]
+    + [f"{x}_{y} struct<{_MOMENT_FIELDS}>" for x, y in _RELATIONS]
 )
 
 # A centred sum of squares below this share of the sum it was subtracted from is cancellation.
@@ -36,53 +51,111 @@ _CANCELLATION = 1e-12
 class Pairing:
     """Which of a step's indicators to correlate with which, by position in ``names``."""
 
+    step: str
     names: Sequence[str]
     indicators: Sequence[int]
     others: Sequence[int]
+    centered: bool = False
 
 
 def pair_correlations(
-    rows: DataFrame, pairings: Mapping[str, Pairing], center_by: str | None = None
+    rows: DataFrame,
+    pairings: Sequence[Pairing],
+    center_by: str | None = None,
+    wafers: int | None = None,
 ) -> DataFrame:
-    """One row per step, ``indicator`` and ``other`` indicator that share ``n`` of the step rows.
+    """One row per pairing, ``indicator`` and ``other`` indicator that share ``n`` of the step rows.
 
     Over those rows, ``r`` correlates the two, ``indicator_r`` and ``other_r`` correlate each with
     the response, and ``other_pval`` tests the latter. A correlation is null if a side is constant.
-    With ``center_by``, every variable first loses its mean for the row's level of that factor.
+    In ``centered`` pairings, every variable first loses its mean for the row's level of
+    ``center_by``. All pairings share one scan. Given the number of ``wafers``, tasks are joined
+    until each reads more than it hands on, as far as that leaves no core idle.
     """
-    rows = rows.where(F.col("process_step").isin(list(pairings))).withColumn(
+    steps = sorted({pairing.step for pairing in pairings})
+    rows = rows.where(F.col("process_step").isin(steps)).withColumn(
         "values", F.array_append("xs", F.col("y"))
     )
-    if center_by:
-        rows = with_centers(rows, ["process_step", center_by])
-    matrices = rows.select("process_step", "values", *(["centers"] if center_by else []))
-    parts = matrices.mapInArrow(partial(_partition_moments, dict(pairings)), _PARTS_SCHEMA)
-    relations = with_correlation(merge_moments(parts.repartition(*PAIR), [*PAIR, "relation"]))
-
-    def of(x: str, y: str, figure: str) -> Column:
-        return F.max(F.when(F.col("relation") == f"{x}~{y}", F.col(figure)))
-
-    return relations.groupBy(*PAIR).agg(
-        F.max("n").cast("long").alias("n"),
-        of("indicator", "other", "r").alias("r"),
-        of("indicator", "response", "r").alias("indicator_r"),
-        of("other", "response", "r").alias("other_r"),
-        of("other", "response", "pval").alias("other_pval"),
+    columns = ["process_step", "values"]
+    if any(pairing.centered for pairing in pairings):
+        rows, columns = with_centers(rows, ["process_step", center_by]), [*columns, "centers"]
+    if wafers and pairings:
+        worthwhile = wafers // (_TILE_LAYERS * max(len(one.indicators) for one in pairings))
+        rows = rows.coalesce(max(worthwhile, rows.sparkSession.sparkContext.defaultParallelism))
+    moments = (
+        rows.select(*columns)
+        .mapInArrow(partial(_task_tiles, pairings), _TILES_SCHEMA)
+        .repartition("pairing", "tile")
+        .sortWithinPartitions("pairing", "tile")
+        .mapInArrow(partial(_named_pairs, pairings), _PAIRS_SCHEMA)
+    )
+    for x, y in _RELATIONS:
+        correlated = with_correlation(moments.select("*", f"{x}_{y}.*"))
+        moments = correlated.withColumn(f"{x}_{y}", F.struct("n", "r", "pval")).select(
+            *moments.columns
+        )
+    return moments.selectExpr(
+        *PAIR,
+        "centered",
+        "bigint(indicator_other.n) AS n",
+        "indicator_other.r AS r",
+        "indicator_response.r AS indicator_r",
+        "other_response.r AS other_r",
+        "other_response.pval AS other_pval",
     )
 
 
-def _partition_moments(
-    pairings: dict[str, Pairing], batches: Iterator[pa.RecordBatch]
+def _task_tiles(
+    pairings: Sequence[Pairing], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    steps: dict[str, _PairSums] = {}
+    sums = [_PairSums(pairing) for pairing in pairings]
     for batch in batches:
-        for step in pc.unique(batch["process_step"]).to_pylist():
-            rows = batch.filter(pc.equal(batch["process_step"], step))
-            raw = _matrix(rows["values"])
-            values = raw - _matrix(rows["centers"]) if "centers" in rows.column_names else raw
-            steps.setdefault(step, _PairSums(pairings[step])).add(values, raw)
-    for step, sums in steps.items():
-        yield from sums.moment_rows(step)
+        for pairing, own in zip(pairings, sums):
+            if rows := batch.filter(pc.equal(batch["process_step"], pairing.step)):
+                raw = _matrix(rows["values"])
+                own.add(raw - _matrix(rows["centers"]) if pairing.centered else raw, raw)
+    for number, own in enumerate(sums):
+        for tile, layers in enumerate(own.tiles()):
+            yield pa.record_batch({"pairing": [number], "tile": [tile], "layers": [layers.tobytes()]})
+
+
+def _named_pairs(
+    pairings: Sequence[Pairing], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge each tile's parts as they stream by, and name its pairs that share a row."""
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for (number, tile), same in groupby(parts, key=itemgetter("pairing", "tile")):
+        stacks = (np.frombuffer(part["layers"]).reshape(_TILE_LAYERS, -1) for part in same)
+        layers, pairing = reduce(_merged, stacks), pairings[number]
+        rows, columns = np.divmod(tile * TILE_PAIRS + np.arange(layers.shape[1]), len(pairing.others))
+        left, right = np.take(pairing.indicators, rows), np.take(pairing.others, columns)
+        kept = (layers[0] > 0) & (left != right)
+        (n,), means, sizes, products = np.split(layers[:, kept], _LAYER_CUTS)
+        product_of, names = dict(zip(_PRODUCTS, products)), pa.array(pairing.names)
+        pairs = {
+            "process_step": pa.repeat(pairing.step, len(n)),
+            "indicator": names.take(left[kept]),
+            "other": names.take(right[kept]),
+            "centered": pa.repeat(pairing.centered, len(n)),
+        }
+        for x, y in _RELATIONS:
+            sides = [_VARIABLES.index(x), _VARIABLES.index(y)]
+            squares = [product_of[term] for term in ((x, x), (y, y), (x, y))]
+            figures = [n, *means[sides], *squares, *sizes[sides]]
+            pairs[f"{x}_{y}"] = pa.StructArray.from_arrays(figures, MOMENTS)
+        yield pa.record_batch(pairs)
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two tiles as one. Products about the joint means gain the scatter between the two means."""
+    merged = first + second
+    (n,), means, _, products = np.split(merged, _LAYER_CUTS)
+    first_means, second_means = (np.split(tile, _LAYER_CUTS)[1] for tile in (first, second))
+    share, shifts = second[0] / np.maximum(n, 1), second_means - first_means
+    means[:] = first_means + share * shifts
+    shift_of = dict(zip(_VARIABLES, shifts))
+    products += [first[0] * share * shift_of[x] * shift_of[y] for x, y in _PRODUCTS]
+    return merged
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
@@ -126,31 +199,17 @@ class _PairSums:
         for term, (left, right) in products.items():
             self.sums[term] = self.sums.get(term, 0.0) + left.T @ right
 
-    def moment_rows(self, step: str) -> Iterator[pa.RecordBatch]:
-        """A moment row per relation and pair of different indicators that share a row."""
-        i, j = np.nonzero((self.sums[()] > 0) & (self.left[:, None] != self.right))
-        sums = {term: matrix[i, j] for term, matrix in self.sums.items()}
-        position = {"indicator": self.left[i], "other": self.right[j], "response": -1}
-        n = sums[()]
-
-        def centred(x: str, y: str) -> np.ndarray:
-            product = sums[x, y] - sums[(x,)] * sums[(y,)] / n
-            return np.where(np.abs(product) > _CANCELLATION * np.abs(sums[x, y]), product, 0.0)
-
-        for x, y in _RELATIONS:
-            keys = [
-                [step] * len(n),
-                self.names[position["indicator"]],
-                self.names[position["other"]],
-                [f"{x}~{y}"] * len(n),
-            ]
-            moments = [
-                n,
-                *[self.origin[position[side]] + sums[(side,)] / n for side in (x, y)],
-                *[centred(x, x), centred(y, y), centred(x, y)],
-                *[n * self.largest[position[side]] ** 2 for side in (x, y)],
-            ]
-            yield pa.record_batch(
-                [pa.array(key, pa.string()) for key in keys] + moments,
-                names=[*PAIR, "relation", *MOMENTS],
-            )
+    def tiles(self) -> Iterator[np.ndarray]:
+        """The layers of consecutive stretches of the flattened matrices; none without rows."""
+        pairs = len(self.left) * len(self.right) if self.sums else 0
+        for start in range(0, pairs, TILE_PAIRS):
+            i, j = np.divmod(np.arange(start, min(start + TILE_PAIRS, pairs)), len(self.right))
+            sums = {term: matrix[i, j] for term, matrix in self.sums.items()}
+            places = dict(zip(_VARIABLES, (self.left[i], self.right[j], -1)))
+            n, divisor = sums[()], np.maximum(sums[()], 1)
+            means = [self.origin[at] + sums[(name,)] / divisor for name, at in places.items()]
+            sizes = [n * self.largest[at] ** 2 for at in places.values()]
+            raw = np.array([sums[term] for term in _PRODUCTS])
+            centred = raw - [sums[(x,)] * sums[(y,)] / divisor for x, y in _PRODUCTS]
+            centred[np.abs(centred) <= _CANCELLATION * np.abs(raw)] = 0
+            yield np.vstack([n, np.where(n > 0, means, 0), sizes, centred])

@@ -95,22 +95,22 @@ def trend_series(observations: DataFrame, group: str) -> DataFrame:
     return numbered.select("parameter", group, "point_no", *point)
 
 
-def level_ranges(observations: DataFrame) -> DataFrame:
+def level_ranges(observations: DataFrame, keys: Sequence[str] = ("parameter",)) -> DataFrame:
     """The ``least`` and ``greatest`` x of each parameter at each level, where it has any."""
     lots = (
         observations.dropna(subset=["lot", "x"])
-        .groupBy("parameter", "lot")
+        .groupBy(*keys, "lot")
         .agg(F.min("x").alias("low"), F.avg("x").alias("mean"), F.max("x").alias("high"))
     )
     low, mean, high = F.col("low"), F.col("mean"), F.col("high")
     extremes = unpivot(
         lots,
-        ["parameter"],
+        keys,
         level=text_array(LEVELS),
         low=F.array(low, mean, low - mean),
         high=F.array(high, mean, high - mean),
     )
-    return extremes.groupBy("parameter", "level").agg(
+    return extremes.groupBy(*keys, "level").agg(
         F.min(low).alias("least"), F.max(high).alias("greatest")
     )
 
@@ -119,7 +119,7 @@ def fit_lines(fits: DataFrame, ranges: DataFrame, points: int = LINE_POINTS) ->
     """Each fit as evenly spaced points (``point_no``, ``x``, ``y``) over its level's range."""
     least, width = F.col("least"), F.col("greatest") - F.col("least")
     return (
-        fits.join(ranges, ["parameter", "level"])
+        fits.join(ranges, ranges.drop("least", "greatest").columns)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", least + width * F.col("point_no") / (points - 1))
         .withColumn("y", F.col("intercept") + F.col("slope") * F.col("x"))

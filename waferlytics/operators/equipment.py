@@ -35,7 +35,7 @@ def hourly_runs(runs: DataFrame, nodes: DataFrame, hours: HourRange | None = Non
     """
     start = F.col("start_time")
     if hours:
-        runs = runs.where(hours.holds(start))
+        runs = hours.rows_of(runs, "start_time")
     by_name = resolve_chambers(nodes).groupBy("tool_chamber")
     chambers = by_name.agg(F.min("node_id").alias("node_id"))
     file_name = build_trace_name(start, *map(F.col, ("pjid", "wafer_id", "load_port", "slot")))

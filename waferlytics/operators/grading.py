@@ -5,27 +5,28 @@ the lots, two points make a fit, either level can convince alone, and consistent
 grade above 1.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions import significance as rules
+from waferlytics.functions.weights import StatisticWeights
 from waferlytics.operators.levels import LEVELS, RAW, Observations, View, level_fits
 
 KEYS = ("process_step", "indicator")
 
 # Weight of an indicator by the first of these statistics that occurs in its name; otherwise 1.
-STATISTIC_WEIGHTS = {
-    "meant": 1.0,
-    "min": 0.9,
-    "max": 0.9,
-    "stddev": 0.5,
-    "area": 0.7,
-    "duration": 1.0,
-    "median": 0.7,
-    "range": 0.8,
-}
+STATISTIC_WEIGHTS = StatisticWeights(
+    {
+        "meant": 1.0,
+        "min": 0.9,
+        "max": 0.9,
+        "stddev": 0.5,
+        "area": 0.7,
+        "duration": 1.0,
+        "median": 0.7,
+        "range": 0.8,
+    }
+)
 
 GRADE_FIGURES = tuple(
     figure + suffix for suffix in rules.LEVEL_SUFFIXES.values() for figure in ("pval", "slope")
@@ -66,13 +67,13 @@ def slope_multipliers(observations: Observations) -> DataFrame:
 
 
 def grade_indicators(
-    observations: Observations, weights: Mapping[str, float] = STATISTIC_WEIGHTS
+    observations: Observations, weights: StatisticWeights = STATISTIC_WEIGHTS
 ) -> DataFrame:
     """One row per step and indicator: raw fits, class, note, grades and ``step_rank``."""
     grades = ("base_grade", "module_grade", "period_grade")
     adjusted = {BY_MODULE.name: "module_grade", BY_PERIOD.name: "period_grade"}
     unweighted = rules.voted_score("best_grade", MODULE_VOTE.name, PERIOD_VOTE.name)
-    weight = statistic_weight(F.col("indicator"), weights)
+    weight = weights.of_first_found(F.col("indicator"))
     in_step = Window.partitionBy("process_step").orderBy(*rules.best_first("grade", "indicator"))
     return (
         _grade_views(observations, GRADE_VIEWS + VOTE_VIEWS)
@@ -95,12 +96,6 @@ def grade_indicators(
     )
 
 
-def statistic_weight(name: Column, weights: Mapping[str, float] = STATISTIC_WEIGHTS) -> Column:
-    """The weight of the first listed statistic that occurs anywhere in the name, else 1."""
-    matches = [F.when(name.contains(statistic), weight) for statistic, weight in weights.items()]
-    return F.coalesce(*matches, F.lit(1.0))
-
-
 def is_significant() -> Column:
     """Whether a graded indicator has any class, even if it is only disguised."""
     return F.col("class") != ""

@@ -6,12 +6,14 @@ bracket leaves the quantile unchanged, and leaves only few distinct values for `
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.statistics import clamp
+from waferlytics.functions.values import constant
 from waferlytics.operators.joins import join_lookup
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -19,6 +21,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 # The most distinct values that ``percentile`` is given per group.
 DISTINCT_VALUES = 250_000
 
+# Above this many rows, brackets that are used several times cost less than they save.
+BRACKETED_ROWS = 20_000
+
 # Approximate quantiles are off by at most one part in this many of the rows.
 APPROXIMATE_ACCURACY = 2_000
 
@@ -28,6 +33,8 @@ _SLICES = 1_000
 _MARGIN = 2
 _SHRINK = _SLICES // (2 * _MARGIN + 4)
 
+_CHANGED_INPUT = "the input changed between the passes of an exact quantile"
+
 
 def group_quantiles(
     values: DataFrame, keys: Sequence[str], shares: Sequence[float], max_group_rows: int
@@ -43,17 +50,52 @@ def group_quantiles(
         exact = F.percentile("value", list(shares))
         return values.groupBy(*keys).agg(count, exact.alias("quantiles"))
 
-    brackets = [_bracket(F.lit(float("-inf")), F.lit(float("inf")))] * len(shares)
-    bracketed, undecided = values, max_group_rows
-    while undecided > DISTINCT_VALUES:
-        narrower = F.array(*map(_narrowed, brackets, shares)).alias("brackets")
-        bracketed = join_lookup(values, bracketed.groupBy(*keys).agg(narrower), keys)
-        brackets = [F.col("brackets")[index] for index in range(len(shares))]
-        undecided //= _SHRINK
-    exact = F.array(*map(_quantile_within, brackets, shares))
+    bracketed = join_lookup(values, _brackets(values, keys, shares, max_group_rows), keys)
+    failure = F.raise_error(_CHANGED_INPUT)
+    exact = F.when(_brackets_hold(shares), _quantiles_within(shares)).otherwise(failure)
     return bracketed.groupBy(*keys).agg(count, exact.alias("quantiles"))
 
 
+class QuantileTracker:
+    """Exact quantiles of an array's elements over rows that change little from call to call.
+
+    It keeps the brackets that it finds. While a count shows that they still hold an element's
+    quantiles, one scan gives these; only the other elements are narrowed down again.
+    """
+
+    def __init__(self, width: int, shares: Sequence[float], max_rows: int):
+        self._shares, self._max_rows = shares, max_rows
+        self._brackets: list[list[dict] | None] = [None] * width
+
+    def measure(self, table: DataFrame, values: Column, first: int = 0) -> list[list[float] | None]:
+        """As ``element_quantiles``, for the elements from ``first`` on."""
+        width, shares = len(self._brackets), self._shares
+        long = table.select(F.posexplode_outer(values).alias("position", "value"))
+        long = long.where((F.col("position") >= first) & F.isnotnull("value"))
+        if self._max_rows <= BRACKETED_ROWS:
+            rows = group_quantiles(long, ["position"], shares, self._max_rows).collect()
+            found = {row.position: row.quantiles for row in rows}
+        else:
+            found = self._within(long) if any(self._brackets) else dict.fromkeys(range(first, width))
+            if missed := [position for position in found if not found[position]]:
+                found |= self._narrow_again(long.where(F.col("position").isin(missed)))
+        return [found.get(position) for position in range(first, width)]
+
+    def _narrow_again(self, long: DataFrame) -> dict[int, list[float]]:
+        for row in _brackets(long, ["position"], self._shares, self._max_rows).collect():
+            self._brackets[row.position] = [bracket.asDict() for bracket in row.brackets]
+        found = self._within(long)
+        if not all(found.values()):
+            raise RuntimeError(_CHANGED_INPUT)
+        return found
+
+    def _within(self, long: DataFrame) -> dict[int, list[float] | None]:
+        known = constant(self._brackets, "array<array<struct<low: double, high: double>>>")
+        exact = F.when(_brackets_hold(self._shares), _quantiles_within(self._shares))
+        bracketed = long.withColumn("brackets", known[F.col("position")])
+        return dict(bracketed.groupBy("position").agg(exact).collect())
+
+
 def approximate_group_quantiles(
     values: DataFrame, keys: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
@@ -95,6 +137,22 @@ def _per_element(
     return [found.get(position) for position in range(width)]
 
 
+def _brackets(
+    values: DataFrame, keys: Sequence[str], shares: Sequence[float], max_group_rows: int
+) -> DataFrame:
+    """Per group, ``brackets`` that each leave few distinct values around one quantile."""
+    brackets = [_bracket(F.lit(float("-inf")), F.lit(float("inf")))] * len(shares)
+    bracketed, undecided = values, max_group_rows
+    while True:
+        narrower = F.array(*map(_narrowed, brackets, shares)).alias("brackets")
+        found = bracketed.groupBy(*keys).agg(narrower)
+        undecided //= _SHRINK
+        if undecided <= DISTINCT_VALUES:
+            return found
+        bracketed = join_lookup(values, found, keys)
+        brackets = [F.col("brackets")[index] for index in range(len(shares))]
+
+
 def _bracket(low: Column, high: Column) -> Column:
     return F.struct(low.alias("low"), high.alias("high"))
 
@@ -117,13 +175,21 @@ def _narrowed(bracket: Column, share: float) -> Column:
     )
 
 
-def _quantile_within(bracket: Column, share: float) -> Column:
-    """Aggregate: the exact quantile, after counting that the bracket really holds it."""
-    value = F.col("value")
-    position = share * (F.count("value") - 1)
-    misses = (F.count_if(value < bracket["low"]) > F.floor(position)) | (
-        F.count_if(value <= bracket["high"]) <= F.ceil(position)
-    )
-    failure = F.raise_error("the input changed between the passes of an exact quantile")
-    exact = F.percentile(clamp(value, bracket["low"], bracket["high"]), share)
-    return F.when(misses & (F.count("value") > 0), failure).otherwise(exact)
+def _brackets_hold(shares: Sequence[float]) -> Column:
+    """Aggregate: whether a count proves that the column ``brackets`` holds all the quantiles."""
+    value, proofs = F.col("value"), []
+    for index, share in enumerate(shares):
+        bracket, position = F.col("brackets")[index], share * (F.count("value") - 1)
+        proofs.append(F.count_if(value < bracket["low"]) <= F.floor(position))
+        proofs.append(F.count_if(value <= bracket["high"]) > F.ceil(position))
+    return reduce(and_, proofs) | (F.count("value") == 0)
+
+
+def _quantiles_within(shares: Sequence[float]) -> Column:
+    """Aggregate: the quantiles, which are exact if the brackets hold. No bracket gives null."""
+    quantiles = []
+    for index, share in enumerate(shares):
+        bracket = F.col("brackets")[index]
+        clamped = clamp(F.col("value"), bracket["low"], bracket["high"])
+        quantiles.append(F.percentile(F.when(bracket.isNotNull(), clamped), share))
+    return F.array(*quantiles)

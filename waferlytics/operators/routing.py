@@ -24,18 +24,25 @@ def count_routed_ticks(ticks: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def outline_of(ticks: DataFrame) -> DataFrame:
+    """The distinct run headers, steps and sensor ``names``: all that catalog and routing need."""
+    return ticks.withColumn("names", sensor_names()).drop("tick_time", "seq_no", "readings").distinct()
+
+
 def with_type_sensors(layouts: DataFrame) -> DataFrame:
     """Add ``type_sensors``: all sensors that the type has in any of the hours, sorted."""
     totals = layouts.groupBy("type_name").agg(sorted_union("sensor_list").alias("type_sensors"))
     return layouts.join(totals, "type_name")
 
 
-def route_and_align(ticks: DataFrame, routes: DataFrame, layouts: DataFrame) -> DataFrame:
+def route_and_align(
+    ticks: DataFrame, outline: DataFrame, routes: DataFrame, layouts: DataFrame
+) -> DataFrame:
     """The ticks that have a type, with one of ``readings`` for each of its ``type_sensors``.
 
-    ``layouts`` comes from ``with_type_sensors``. A reading is null if the tick has no finite
-    value for the sensor, or if the type doesn't list the sensor in the tick's hour. The ticks
-    come clustered by type and hour, with large clusters split, ready to be written.
+    ``outline`` comes from ``outline_of`` and ``layouts`` from ``with_type_sensors``. A reading is
+    null if the tick has no finite value for the sensor, or if the type doesn't list the sensor in
+    the tick's hour. The ticks come clustered by type and hour, with large clusters split.
     """
     listed = F.transform(
         "type_sensors", lambda sensor: F.when(F.array_contains("sensor_list", sensor), sensor)
@@ -46,8 +53,9 @@ def route_and_align(ticks: DataFrame, routes: DataFrame, layouts: DataFrame) ->
         plan = alignment_plan(F.col("names"), F.col("targets"))
         return join_lookup(rows, targets, TYPE_HOUR).withColumn("plan", plan).drop("targets")
 
-    routed = join_lookup(with_chamber_names(ticks), routes, ROUTE)
-    planned = memoize(routed.withColumn("names", sensor_names()), [*TYPE_HOUR, "names"], add_plan)
+    routed = join_lookup(with_chamber_names(ticks), routes, ROUTE).withColumn("names", sensor_names())
+    summary = with_chamber_names(outline).join(routes, list(ROUTE))
+    planned = memoize(routed, [*TYPE_HOUR, "names"], add_plan, summary)
     clustered = without_names(planned).hint("rebalance", *TYPE_HOUR)
     aligned = clustered.withColumn("readings", aligned_readings(F.col("plan"), value_at))
     return aligned.drop("values", "plan")

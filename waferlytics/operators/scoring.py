@@ -4,12 +4,13 @@ A parameter is believable when it moves the response the same way between lots a
 still does after the chamber or the period is removed, and does so in every chamber and period.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlytics.functions import significance as rules
+from waferlytics.functions.weights import StatisticWeights
 from waferlytics.operators.levels import RAW, View
 
 CHAMBER = "tool_chamber"
@@ -18,7 +19,9 @@ FACTORS = (CHAMBER, PERIOD)
 SCORE_VIEWS = (RAW, *[View(factor, remove=(factor,), group_by=factor) for factor in FACTORS])
 
 # Weight of a parameter by the statistic that ends its name; any other statistic weighs 1.
-SUFFIX_WEIGHTS = {"min": 0.9, "max": 0.9, "stddev": 0.5, "area": 0.7, "median": 0.7, "range": 0.8}
+SUFFIX_WEIGHTS = StatisticWeights(
+    {"min": 0.9, "max": 0.9, "stddev": 0.5, "area": 0.7, "median": 0.7, "range": 0.8}
+)
 
 SCORE_FIGURES = tuple(
     figure + suffix
@@ -53,7 +56,7 @@ def score_views(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def combine_views(
-    views: DataFrame, chamber_title: str = CHAMBER, weights: Mapping[str, float] = SUFFIX_WEIGHTS
+    views: DataFrame, chamber_title: str = CHAMBER, weights: StatisticWeights = SUFFIX_WEIGHTS
 ) -> DataFrame:
     """One row per ``parameter`` from its scored ``SCORE_VIEWS``; notes use ``chamber_title``."""
     scores = ("base_score", "chamber_score", "period_score")
@@ -72,19 +75,12 @@ def combine_views(
             {
                 **rules.confounding("base_score", adjusted, "%s by %s "),
                 "score_unweighted": unweighted,
-                "score": unweighted * suffix_weight(F.col("parameter"), weights),
+                "score": unweighted * weights.of_suffix(F.col("parameter")),
             }
         )
     )
 
 
-def suffix_weight(name: Column, weights: Mapping[str, float] = SUFFIX_WEIGHTS) -> Column:
-    """The weight of the exact text after the name's last underscore, else 1."""
-    statistic = F.substring_index(name, "_", -1)
-    matches = [F.when(statistic == suffix, weight) for suffix, weight in weights.items()]
-    return F.coalesce(*matches, F.lit(1.0))
-
-
 def with_score_rank(scores: DataFrame) -> DataFrame:
     """Add ``score_rank``, 0 for the best. The one window holds a row per column of the input."""
     position = F.row_number().over(Window.orderBy(*rules.best_first("score", "parameter")))

@@ -3,7 +3,7 @@
 The mapping has ``entry_no``, ``column_title``, ``process_step``, ``block_id`` and ``column_type``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,14 +103,17 @@ def _entries_in_table(table: DataFrame, mapping: DataFrame) -> list[tuple[str, s
     return list(dict.fromkeys(row[1:] for row in rows))
 
 
-def resolve_steps(table: DataFrame, mapping: DataFrame) -> list[ProcessStep]:
-    """The named steps that have a start time and an indicator in the table.
+def resolve_steps(
+    table: DataFrame, mapping: DataFrame, chosen: Collection[str] | None = None
+) -> list[ProcessStep]:
+    """The named steps that have a start time and an indicator, or a ``chosen`` one, in the table.
 
     Where a step has several columns for one role, the first entry counts.
     """
     titles: dict[str, dict[str, list[str]]] = {}
     for step, kind, title in _entries_in_table(table, mapping):
-        titles.setdefault(step, {}).setdefault(kind, []).append(title)
+        if kind != INDICATOR or chosen is None or title in chosen:
+            titles.setdefault(step, {}).setdefault(kind, []).append(title)
     return [
         ProcessStep(
             name=step,

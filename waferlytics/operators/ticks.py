@@ -53,7 +53,8 @@ def apply_naming_plan(planned: DataFrame) -> DataFrame:
 def as_landed_ticks(raw_ticks: DataFrame) -> DataFrame:
     """Ingested ticks in the shape of landed ones, delivered in their run's start hour."""
     entries = F.arrays_zip(F.col("sensors").alias("sensor"), F.col("readings").alias("reading"))
-    return raw_ticks.withColumns({"batch_hour": F.col("hour_start"), "readings": entries})
+    landed = raw_ticks.withColumns({"batch_hour": F.col("hour_start"), "readings": entries})
+    return landed.drop("sensors")
 
 
 def stack_tick_sources(landed: DataFrame, ingested: Mapping[str, DataFrame]) -> DataFrame:

@@ -24,14 +24,20 @@ STRETCH_LINES = 50_000
 def latest_copies(copies: DataFrame) -> DataFrame:
     """Keep the rows of each trace's latest export, and within one archive of its last copy.
 
-    Spark drops the losing copies on the map side, so a trace exported many times is shuffled once
-    per task at most.
+    Only the copies' keys are shuffled, so a long trace is never gathered in one task. The input is
+    read twice and should be stored or cached.
     """
-    newest_first = Window.partitionBy("file_name", "sensor_set").orderBy(
-        F.desc("export_id"), F.desc("archive_path"), F.desc("member_no")
-    )
-    ranked = copies.dropna(subset="file_name").withColumn("copy", F.rank().over(newest_first))
-    return ranked.where(F.col("copy") == 1).drop("copy")
+    trace, copy = ["file_name", "sensor_set"], ["export_id", "archive_path", "member_no"]
+    newest_first = Window.partitionBy(*trace).orderBy(*map(F.desc, copy))
+    named = copies.dropna(subset="file_name")
+    ranked = named.select(*trace, *copy).distinct().withColumn("age", F.rank().over(newest_first))
+    return join_lookup(named, ranked.where("age > 1"), [*trace, *copy], "left_anti")
+
+
+def spread_long_traces(blocks: DataFrame) -> DataFrame:
+    """Deal out what lies beyond a trace's first stretch; all other blocks stay where they are."""
+    beyond = F.zeroifnull("first_line") >= STRETCH_LINES
+    return blocks.where(~beyond).union(blocks.where(beyond).hint("rebalance"))
 
 
 def trace_lines(blocks: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def match_runs(blocks: DataFrame, runs: DataFrame, selection: DataFrame) -> Data
     plan = naming_plan(
         F.col("header"), lambda name: F.array_contains("sensors", name) & ~_places_tick(name)
     )
-    matched = join_lookup(blocks.join(runs, "file_name"), selection, ["tool_chamber"])
+    matched = join_lookup(join_lookup(blocks, runs, ["file_name"]), selection, ["tool_chamber"])
     stretch = F.floor(F.col("first_line") / STRETCH_LINES)
     return matched.withColumns({"plan": plan, "stretch": stretch}).drop("sensors")
 

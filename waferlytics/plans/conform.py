@@ -13,23 +13,24 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.functions.hours import HourRange, floor_hour, hour_start, time_literal
+from waferlytics.functions.hours import HourRange, floor_hour, hour_start, is_hourly, time_literal
+from waferlytics.functions.readings import sorted_union
 from waferlytics.operators.catalog import CatalogMerge
 from waferlytics.operators.partitioning import distinct_values
-from waferlytics.operators.routing import route_and_align, with_type_sensors
+from waferlytics.operators.routing import TYPE_HOUR, outline_of, route_and_align, with_type_sensors
 from waferlytics.operators.sensors import PROCESS_SENSORS
 from waferlytics.operators.ticks import as_landed_ticks
 from waferlytics.plans.ingest import Fab, IngestJob
+from waferlytics.plans.recovery import recovered_routes
 from waferlytics.sources.catalog_store import CatalogStore
-from waferlytics.sources.hourly import NoDataError
+from waferlytics.sources.hourly import HOURS_PER_BATCH, NoDataError, by_hour
 from waferlytics.sources.lake import Lake
-from waferlytics.sources.scratch import materialize
+from waferlytics.sources.scratch import counted, materialize
 from waferlytics.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# A backfill commits this many hours at a time, which bounds the work that a stop can lose.
-HOURS_PER_BATCH = 24
+_DELIVERY = ["batch_hour", "jid"]
 
 
 def _delivered_in(hours: Sequence[datetime]) -> Column:
@@ -65,7 +66,17 @@ def cleaned_ticks(lake: Lake, hours: HourRange | None = None) -> DataFrame:
     finished = lake.cleaned.finished_hours()
     wanted = finished & set(hours.starts()) if hours else finished
     stamps = [stamp for stamp in lake.catalog.merged_hours() if floor_hour(stamp) in wanted]
-    return lake.cleaned.read(_layouts(lake, stamps), hours and hours.starts())
+    layouts = _layouts(lake, stamps)
+    if (recovered := recovered_routes(lake)) is not None:
+        # Recovered ticks have other sensors than the rest of their type and hour.
+        routed = _routes(lake, stamps).join(layouts.drop("type_sensors"), list(TYPE_HOUR))
+        by_route = routed.unionByName(recovered.where(_delivered_in(stamps)))
+        layouts = materialize(with_type_sensors(by_route))
+    return lake.cleaned.read(layouts, hours and hours.starts())
+
+
+def _routes(lake: Lake, hours: Sequence[datetime]) -> DataFrame:
+    return lake.catalog.read("routes", hours).where(_delivered_in(hours))
 
 
 def _layouts(lake: Lake, hours: Sequence[datetime]) -> DataFrame:
@@ -101,23 +112,31 @@ class ConformJob:
         """Conform the unfinished hours among ``hours``, or among all, in ascending order.
 
         Returns the clock hours that have ticks. Hours without any are logged and left unmarked,
-        so a later run takes them up if their ticks still arrive.
+        so a later run takes them up if their ticks still arrive. Runs that turn up in an hour after
+        it was conformed are listed in the lake's ``late_runs``.
+
+        Ticks that are partitioned by their hour are read for the wanted hours alone. Others are
+        scanned once for their runs and, unless one batch takes them all, once more to be staged.
         """
         if hours:
-            ticks = ticks.where(hours.holds(F.col("batch_hour")))
-        stamps = distinct_values(ticks, "batch_hour")
+            ticks = hours.rows_of(ticks, "batch_hour")
+        deliveries = materialize(ticks.select(*_DELIVERY).distinct())
+        stamps = distinct_values(deliveries, "batch_hour")
         self._refuse_split_hours(stamps)
+        self._report_late_runs(deliveries, stamps)
         delivered = sorted({floor_hour(stamp) for stamp in stamps})
         for hour in sorted(set(_span(delivered, hours)) - set(delivered)):
             log.warning("No ticks were delivered for %s", hour)
 
-        pending = sorted(set(delivered) - self.lake.cleaned.finished_hours())
-        for batch in batched(pending, hours_per_batch):
-            batch_stamps = [stamp for stamp in stamps if floor_hour(stamp) in batch]
-            merge_into_catalog(self.lake.catalog, ticks, self.manifests, self.labels, batch_stamps)
-            self._store_cleaned(ticks, batch_stamps)
-            self.lake.cleaned.mark_finished(batch)
-            log.info("Conformed %s to %s", batch[0], batch[-1])
+        if pending := sorted(set(delivered) - self.lake.cleaned.finished_hours()):
+            at_once = not hours and pending == delivered and len(pending) <= hours_per_batch
+            wanted = HourRange(pending[0], pending[-1]).rows_of(ticks, "batch_hour")
+            with by_hour(wanted, "batch_hour", not (at_once or is_hourly(ticks))) as ticks_of:
+                for batch in batched(pending, hours_per_batch):
+                    own = [stamp for stamp in stamps if floor_hour(stamp) in batch]
+                    self._conform(ticks_of(HourRange(batch[0], batch[-1])), own)
+                    self.lake.cleaned.mark_finished(batch)
+                    log.info("Conformed %s to %s", batch[0], batch[-1])
         return delivered
 
     def report(self, ticks: DataFrame, hours: HourRange | None = None) -> DataFrame:
@@ -153,13 +172,28 @@ class ConformJob:
         figures = ["ticks_read", "ticks_written", "types_written", "runs_logged"]
         return calendar.select("hour_start", status.alias("status"), *figures).fillna(0, figures)
 
-    def _store_cleaned(self, ticks: DataFrame, hours: Sequence[datetime]) -> None:
-        """Route by what the catalog stored for the hours, so a restart decides as the first try."""
-        routes = self.lake.catalog.read("routes", hours).where(_delivered_in(hours))
+    def _conform(self, ticks: DataFrame, hours: Sequence[datetime]) -> None:
+        ticks = ticks.where(_delivered_in(hours))
+        outline = materialize(outline_of(ticks))
+        merge_into_catalog(self.lake.catalog, outline, self.manifests, self.labels, hours)
+        # Routing goes by what the catalog stored, so a restart decides as the first try did.
         layouts = _layouts(self.lake, hours)
-        aligned = route_and_align(ticks.where(_delivered_in(hours)), routes, layouts)
+        aligned = route_and_align(ticks, outline, _routes(self.lake, hours), layouts)
         self.lake.cleaned.add(aligned, layouts)
 
+    def _report_late_runs(self, deliveries: DataFrame, stamps: Sequence[datetime]) -> None:
+        """Cleaned hours are never rewritten, so their late runs are listed, each of them once."""
+        if not (merged := sorted(self.lake.catalog.merged_hours().intersection(stamps))):
+            return
+        known, table = self.lake.catalog.read("deliveries", merged), str(self.lake.late_runs)
+        late, count = counted(deliveries.where(_delivered_in(merged)).subtract(known))
+        if count:
+            log.warning("%d runs came after their hour was conformed; see %s", count, table)
+            if self.lake.late_runs.exists():
+                late = late.subtract(late.sparkSession.read.schema(late.schema).parquet(table))
+            if not late.isEmpty():
+                late.hint("rebalance").write.parquet(table, mode="append")
+
     def _refuse_split_hours(self, stamps: Sequence[datetime]) -> None:
         """A second delivery within a stored clock hour could only be dropped, so it is refused."""
         merged = self.lake.catalog.merged_hours()
@@ -179,12 +213,42 @@ def ingest_and_conform(
     fab: Fab, archives: DataFrame, labels: DataFrame, lake: Lake, hours: HourRange | None = None
 ) -> list[datetime]:
     """Ingest the process traces, then conform what was stored; return the hours with ticks."""
-    ingest = IngestJob(fab, lake, PROCESS_SENSORS)
-    ingested = ingest.run(archives, hours)
-    manifests = ingest.manifests.read(ingested).select(
-        F.col("tool_chamber").alias("chamber_id"),
-        F.col("hour_start").alias("batch_hour"),
-        "sensor_list",
-    )
-    ticks = as_landed_ticks(ingest.ticks.read(ingested))
+    IngestJob(fab, lake, PROCESS_SENSORS).run(archives, hours)
+    return conform_ingested(lake, labels, hours)
+
+
+def conform_ingested(lake: Lake, labels: DataFrame, hours: HourRange | None = None) -> list[datetime]:
+    """Conform the lake's own raw process ticks by its own sensor lists, however they got there."""
+    starts = hours and hours.starts()
+    lists = lake.manifests(PROCESS_SENSORS.name).read(starts)
+    manifests = lists.withColumnsRenamed({"tool_chamber": "chamber_id", "hour_start": "batch_hour"})
+    ticks = as_landed_ticks(lake.raw_ticks(PROCESS_SENSORS.name).read(starts))
     return ConformJob(lake, manifests, labels).run(ticks, hours)
+
+
+def chamber_account(lake: Lake) -> DataFrame:
+    """Per hour and chamber with raw process ticks: its sensor list, and what was cleaned of them."""
+    keys = ["hour_start", "tool_chamber"]
+    raw = lake.raw_ticks(PROCESS_SENSORS.name).read().groupBy(*keys, "jid").count()
+    # Cleaned ticks know only the pieces of a chamber's name, so they are matched through their run.
+    cleaned = (
+        cleaned_ticks(lake)
+        .groupBy(F.col("batch_hour").alias("hour_start"), "jid")
+        .agg(
+            F.count("*").alias("ticks"),
+            F.sum(F.array_size(F.array_compact("readings"))).alias("values"),
+            F.collect_set("type_name").alias("types"),
+        )
+    )
+    totals = (
+        raw.join(cleaned, ["hour_start", "jid"], "left")
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("raw_ticks"),
+            F.zeroifnull(F.sum("ticks")).alias("cleaned_ticks"),
+            F.zeroifnull(F.sum("values")).alias("cleaned_readings"),
+            sorted_union("types").alias("type_names"),
+        )
+    )
+    lists = lake.manifests(PROCESS_SENSORS.name).read().select(*keys, "sensor_list")
+    return lists.join(totals, keys, "right")

@@ -1,10 +1,11 @@
 """Hourly ingest: from downloaded trace archives to raw ticks stored by hour."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from waferlytics.functions.hours import HourRange
 from waferlytics.functions.names import trace_names_of
 from waferlytics.operators import sensors, traces
 from waferlytics.operators.equipment import hourly_runs
-from waferlytics.operators.partitioning import collect_metadata, distinct_values, spread
+from waferlytics.operators.partitioning import distinct_values, spread
 from waferlytics.operators.sensors import PROCESS_SENSORS, SensorSet
 from waferlytics.session import run_concurrently
 from waferlytics.sources.archives import damaged_archives, read_trace_blocks
 from waferlytics.sources.files import Location
-from waferlytics.sources.hourly import cluster_by_hour
+from waferlytics.sources.hourly import HOURS_PER_BATCH, by_hour, cluster_by_hour
 from waferlytics.sources.lake import Lake
 from waferlytics.sources.scratch import materialize
 from waferlytics.sources.tables import read_table
@@ -44,21 +45,21 @@ class Fab:
         )
 
 
-def report_unreadable_answers(responses: DataFrame) -> list[str]:
-    """Log and return the chamber nodes whose sensor answers can't be read."""
-    unreadable = collect_metadata(sensors.unreadable_answers(responses), "unreadable answers")
-    nodes = sorted(row.node_id for row in unreadable)
-    if nodes:
-        log.warning("Unreadable sensor answers from nodes: %s", ", ".join(nodes))
+def report_unreadable_answers(responses: DataFrame, table: Location) -> DataFrame:
+    """Store the chamber nodes whose sensor answers can't be read, log their number, return them."""
+    table.write_once(sensors.unreadable_answers(responses))
+    nodes = table.spark.read.parquet(str(table))
+    if count := nodes.count():
+        log.warning("%d sensor answers are unreadable; their nodes are listed in %s", count, table)
     return nodes
 
 
-def stored_sensor_catalog(fab: Fab, folder: Location) -> DataFrame:
-    """The sensor catalog in ``folder``. It is built if none is stored, and never changed."""
-    if not folder.exists():
-        report_unreadable_answers(fab.responses)
-        folder.write_once(sensors.sensor_catalog(fab.nodes, fab.responses))
-    return folder.spark.read.parquet(str(folder))
+def stored_sensor_catalog(fab: Fab, lake: Lake) -> DataFrame:
+    """The lake's sensor catalog. It is built if none is stored, and never changed."""
+    if not lake.sensor_catalog.exists():
+        report_unreadable_answers(fab.responses, lake.unreadable_answers)
+        lake.sensor_catalog.write_once(sensors.sensor_catalog(fab.nodes, fab.responses))
+    return lake.root.spark.read.parquet(str(lake.sensor_catalog))
 
 
 class IngestJob:
@@ -70,18 +71,45 @@ class IngestJob:
         self.ticks = lake.raw_ticks(sensor_set.name)
         self.manifests = lake.manifests(sensor_set.name)
         self.exports = lake.exports(sensor_set.name)
+        self.index = lake.archive_index(sensor_set.name)
         self.skipped = lake.skipped_archives(sensor_set.name)
-        catalog = stored_sensor_catalog(fab, lake.sensor_catalog)
+        catalog = stored_sensor_catalog(fab, lake)
         self.selection = sensors.selected_sensors(catalog, sensor_set)
 
-    def run(self, archives: DataFrame, hours: HourRange | None = None) -> list[datetime]:
+    def run(
+        self,
+        archives: DataFrame,
+        hours: HourRange | None = None,
+        hours_per_batch: int = HOURS_PER_BATCH,
+    ) -> list[datetime]:
         """Ingest the given hours, or every hour that has a run, and return them.
 
-        The hours' earlier output is replaced, and other hours are left alone. All hours go
-        through one plan, so a backfill reads each archive once.
+        The hours' earlier output is replaced, and other hours are left alone. Unless a single
+        batch takes all hours, new archives are indexed first and each batch reads only its own.
         """
         runs = materialize(hourly_runs(self.fab.runs, self.fab.nodes, hours))
         starts = hours.starts() if hours else distinct_values(runs, "hour_start")
+        if not hours and len(starts) <= hours_per_batch:
+            self._store(archives, runs, starts, None)
+            return starts
+
+        own = archives.where(F.col("sensor_set") == self.sensor_set.name)
+        if (damaged := self.index.extend(own)) is not None:
+            self._report(damaged)
+        batches = list(batched(starts, hours_per_batch))
+        with by_hour(runs, "hour_start", worthwhile=len(batches) > 1) as runs_of:
+            for batch in batches:
+                span = HourRange(batch[0], batch[-1])
+                self._store(self.index.of_hours(own, batch), runs_of(span), batch, span)
+        return starts
+
+    def _store(
+        self,
+        archives: DataFrame,
+        runs: DataFrame,
+        starts: Sequence[datetime],
+        hours: HourRange | None,
+    ) -> None:
         with self.latest_traces(archives, hours) as blocks:
             matched = traces.match_runs(blocks, runs, self.selection)
             manifests = sensors.extraction_manifest(runs, self.selection)
@@ -93,7 +121,6 @@ class IngestJob:
             run_concurrently(
                 runs.sparkSession, lambda store: store.replace(outputs[store], starts), outputs
             )
-        return starts
 
     @contextmanager
     def latest_traces(
@@ -107,9 +134,12 @@ class IngestJob:
         own = archives.where(F.col("sensor_set") == self.sensor_set.name)
         blocks = read_trace_blocks(spread(own), hours and trace_names_of(hours)).persist()
         try:
-            skipped = damaged_archives(blocks).withColumn("reported_at", F.localtimestamp())
-            skipped.hint("rebalance").write.parquet(str(self.skipped), mode="append")
-            log.info("Damaged archives, if any, are listed in %s", self.skipped)
+            self._report(damaged_archives(blocks))
             yield traces.latest_copies(blocks)
         finally:
             blocks.unpersist()
+
+    def _report(self, damaged: DataFrame) -> None:
+        skipped = damaged.withColumn("reported_at", F.localtimestamp())
+        skipped.hint("rebalance").write.parquet(str(self.skipped), mode="append")
+        log.info("Damaged archives, if any, are listed in %s", self.skipped)

@@ -1,6 +1,6 @@
 """Parameter scoring: which process parameters explain a response, and why they score as they do."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column, measurement, text_array, time_value
+from waferlytics.functions.weights import StatisticWeights
 from waferlytics.operators import diagnostics, scoring
 from waferlytics.operators.centering import center
 from waferlytics.operators.levels import RAW, View, level_fits, one_row_per_level
@@ -22,13 +23,20 @@ from waferlytics.operators.quantiles import (
 from waferlytics.operators.reshaping import by_factor_level, unpivot, with_blank_row
 from waferlytics.operators.scoring import CHAMBER, FACTORS, PERIOD
 from waferlytics.operators.wafers import Wafers, screen_parameters
-from waferlytics.sources.wafer_csv import read_wafer_table
+from waferlytics.sources.scratch import materialize
+from waferlytics.sources.wafer_csv import CsvOptions, read_wafer_table
 
 SCORE_COLUMNS = (
     *("parameter", "score", *scoring.SCORE_FIGURES, "class", "note"),
     *("adj_score", "best_score", "base_score", "score_unweighted"),
 )
 
+DRILLDOWN_VIEWS = (
+    View("raw"),
+    *[View(factor, remove=(factor,)) for factor in FACTORS],
+    View("both", remove=FACTORS),
+)
+
 
 @dataclass(frozen=True)
 class WaferRoles:
@@ -47,6 +55,11 @@ class WaferRoles:
     parameter_prefix: str = "step"
     periods: int = 4
 
+    @property
+    def identifiers(self) -> tuple[str, ...]:
+        """The columns that are text, however much they look like numbers."""
+        return self.lot, self.wafer, self.chamber
+
 
 class ParameterStudy:
     """All analyses of one wafer table against one response.
@@ -70,15 +83,21 @@ class ParameterStudy:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, path: str, roles: WaferRoles = WaferRoles()
+        cls,
+        spark: SparkSession,
+        path: str,
+        roles: WaferRoles = WaferRoles(),
+        csv: CsvOptions = CsvOptions(),
     ) -> "ParameterStudy":
         """Study the table stored at ``path``, as Parquet or as CSV with a header."""
-        return cls(read_wafer_table(spark, path), roles)
+        return cls(read_wafer_table(spark, path, roles.identifiers, csv), roles)
 
-    def only(self, parameter: str | int) -> "ParameterStudy":
-        """The same study narrowed to one parameter, given by name or by score rank from 0."""
+    def only(
+        self, parameter: str | int, weights: StatisticWeights = scoring.SUFFIX_WEIGHTS
+    ) -> "ParameterStudy":
+        """The study of one parameter, given by name or by its rank from 0 under the weights."""
         if isinstance(parameter, int) and 0 <= parameter < len(self.parameters):
-            parameter = scoring.parameter_at_rank(self.scores(), parameter).first().parameter
+            parameter = scoring.parameter_at_rank(self.scores(weights), parameter).first().parameter
         if parameter not in self.parameters:
             raise ValueError(f"there is no parameter {parameter!r}")
         return ParameterStudy(self.table, self.roles, [parameter])
@@ -112,11 +131,11 @@ class ParameterStudy:
         factors = [f for f in FACTORS if any(f in view.factors for view in views)]
         return level_fits(self.wafers("lot", *factors).observations(), views)
 
-    def scores(self, weights: Mapping[str, float] = scoring.SUFFIX_WEIGHTS) -> DataFrame:
+    def scores(self, weights: StatisticWeights = scoring.SUFFIX_WEIGHTS) -> DataFrame:
         """The score table: each parameter's score, raw fits and confounding."""
         return self.score_details(weights).select(*SCORE_COLUMNS)
 
-    def score_details(self, weights: Mapping[str, float] = scoring.SUFFIX_WEIGHTS) -> DataFrame:
+    def score_details(self, weights: StatisticWeights = scoring.SUFFIX_WEIGHTS) -> DataFrame:
         """The score table with the score and the slope vote under each factor."""
         return scoring.combine_views(self.view_scores(), self.roles.chamber, weights)
 
@@ -134,12 +153,30 @@ class ParameterStudy:
 
     def drilldown(self) -> DataFrame:
         """The three fits raw, without the chamber effect, the period effect, and both."""
-        fits = self.fits(
-            View("raw"),
-            *[View(factor, remove=(factor,)) for factor in FACTORS],
-            View("both", remove=FACTORS),
+        return one_row_per_level(self.fits(*DRILLDOWN_VIEWS), "parameter", "view")
+
+    def view_points(self) -> DataFrame:
+        """The complete pairs behind every fit of ``drilldown``.
+
+        A wafer's ``group_name`` is its period in the view without the period effect, and else its
+        chamber. A lot's point has neither a wafer nor a group.
+        """
+        wafers = self._in_drilldown_views
+        means = [F.avg(side).alias(side) for side in "xy"]
+        points = _stack_levels(
+            wafer=wafers.long(),
+            lot=wafers.long().groupBy("parameter", "view", "lot").agg(*means),
+            within_lot=wafers.centered(["view", "lot"]).long(),
         )
-        return one_row_per_level(fits, "parameter", "view")
+        return points.select(
+            "parameter", "view", "level", "lot", "wafer_id", "group_name", "x", "y"
+        )
+
+    def view_lines(self, fits: DataFrame, points: int = diagnostics.LINE_POINTS) -> DataFrame:
+        """Points on the line of each of the ``fits`` of ``drilldown``, over its view's range."""
+        ranges = diagnostics.level_ranges(self._in_drilldown_views.long(), ["parameter", "view"])
+        lines = diagnostics.fit_lines(fits, ranges, points)
+        return lines.select("parameter", "view", "level", "point_no", "x", "y")
 
     def grouped_fits(self) -> DataFrame:
         """The three fits per chamber and per period, and pooled under the factor ``none``."""
@@ -164,19 +201,13 @@ class ParameterStudy:
         ``remove`` names factors whose effects are taken out first, as in ``drilldown``.
         """
         wafers = self.normalized(remove, *{factor} - set(remove))
-        points = {
-            "wafer": wafers.long().dropna(subset="lot"),
-            "lot": diagnostics.lot_points(wafers.long(), factor),
-            "within_lot": wafers.centered(["lot"]).long(),
-        }
-        stacked = reduce(
-            lambda first, second: first.unionByName(second, allowMissingColumns=True),
-            [rows.withColumn("level", F.lit(level)) for level, rows in points.items()],
+        points = _stack_levels(
+            wafer=wafers.long().dropna(subset="lot"),
+            lot=diagnostics.lot_points(wafers.long(), factor),
+            within_lot=wafers.centered(["lot"]).long(),
         )
         group = F.col(factor).cast("string").alias("factor_level")
-        return stacked.dropna(subset=["x", "y"]).select(
-            "parameter", "level", group, "lot", "wafer_id", "x", "y"
-        )
+        return points.select("parameter", "level", group, "lot", "wafer_id", "x", "y")
 
     def normalized(self, factors: Sequence[str] = FACTORS, *context: str) -> Wafers:
         """The wafers with the factors' means removed in turn.
@@ -246,6 +277,17 @@ class ParameterStudy:
         """The periods' edges from a single sketch, with their exact wafer counts."""
         return approximate_periods(self.table, self.time_axis, self.roles.periods)
 
+    @cached_property
+    def _in_drilldown_views(self) -> Wafers:
+        """The wafers that have a lot, once per ``view`` and with that view's effects removed."""
+        tables = []
+        for view in DRILLDOWN_VIEWS:
+            group = PERIOD if view.name == PERIOD else CHAMBER
+            table = self.normalized(view.remove, group).table
+            names = [F.lit(view.name).alias("view"), table[group].cast("string").alias("group_name")]
+            tables.append(table.dropna(subset="lot").select(*names, "wafer_id", "lot", "values"))
+        return Wafers(materialize(reduce(DataFrame.union, tables)), tuple(self.parameters))
+
     def _by_level(self, wafers: Wafers, factors: Sequence[str]) -> DataFrame:
         by_level = wafers.transform(spread).transform(by_factor_level, factors)
         return by_level.variables(self.roles.response)
@@ -260,3 +302,12 @@ class ParameterStudy:
         if approximate:
             return values, approximate_group_quantiles(values, keys, QUARTILES), keys
         return values, group_quantiles(values, keys, QUARTILES, self.table.count()), keys
+
+
+def _stack_levels(**points: DataFrame) -> DataFrame:
+    """The complete pairs of each named ``level`` in one table."""
+    stacked = reduce(
+        lambda first, second: first.unionByName(second, allowMissingColumns=True),
+        [rows.withColumn("level", F.lit(level)) for level, rows in points.items()],
+    )
+    return stacked.dropna(subset=["x", "y"])

@@ -1,18 +1,21 @@
 """The process-step report: per step, graded indicators and their links to redundant ones."""
 
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column
+from waferlytics.functions.weights import StatisticWeights
 from waferlytics.operators import grading, neighbors, steps
 from waferlytics.operators.correlations import Pairing, pair_correlations
 from waferlytics.operators.levels import Observations
-from waferlytics.operators.partitioning import collect_metadata
+from waferlytics.operators.partitioning import collect_metadata, distinct_values
 from waferlytics.sources.scratch import materialize
+from waferlytics.sources.wafer_csv import CsvOptions, read_wafer_table
 
 REPORT_COLUMNS = (
     *grading.KEYS,
@@ -36,11 +39,28 @@ class StepRoles:
     periods: int = 4
 
 
+def read_step_tables(
+    spark: SparkSession,
+    table_path: str,
+    mapping_path: str,
+    roles: StepRoles = StepRoles(),
+    csv: CsvOptions = CsvOptions(),
+) -> tuple[DataFrame, DataFrame]:
+    """The wafer table and its mapping, from Parquet or CSV. Ids, tools and chambers stay text."""
+    names = ("column_title", "process_step", "block_id", "column_type")
+    mapping = read_wafer_table(spark, mapping_path, names)
+    context = mapping.where(F.col("column_type").isin(*steps.CONTEXT_TYPES))
+    titles = distinct_values(context.dropna(subset="column_title"), "column_title")
+    identifiers = {roles.lot, roles.wafer, roles.split, *titles}
+    return read_wafer_table(spark, table_path, identifiers, csv), mapping
+
+
 class StepReport:
     """Grades every step of a multi-step wafer table at once; the step is one more grouping key.
 
     The report's three tables are ``correlations``, ``neighbors`` and ``summary``. The grades
-    behind them are computed once, on first use.
+    behind them are computed once, on first use. With a choice of ``indicators``, all others are
+    treated as if they didn't exist; names that the mapping lacks are ignored.
     """
 
     def __init__(
@@ -48,12 +68,13 @@ class StepReport:
         table: DataFrame,
         mapping: DataFrame,
         roles: StepRoles = StepRoles(),
-        weights: Mapping[str, float] = grading.STATISTIC_WEIGHTS,
+        weights: StatisticWeights = grading.STATISTIC_WEIGHTS,
+        indicators: Collection[str] | None = None,
     ):
         self.table = table
         self.roles = roles
         self.weights = weights
-        self.steps = steps.resolve_steps(table, mapping)
+        self.steps = steps.resolve_steps(table, mapping, indicators)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -77,9 +98,18 @@ class StepReport:
 
     def correlations(self) -> DataFrame:
         """The main table: every indicator's grade and fits, and both links to a better one."""
-        duplicates = self.duplicates().select(*grading.KEYS, "nebr")
-        linked = self.influences().join(duplicates, list(grading.KEYS))
-        return self._with_response_name(linked).select(*REPORT_COLUMNS)
+        return self._with_response_name(self._linked()).select(*REPORT_COLUMNS)
+
+    def overview(self) -> DataFrame:
+        """Every indicator's rank, grade and links, with the sorted list of its ``neighbors``."""
+        lists = self.neighbors().groupBy("process_step", F.col("main_ind").alias("indicator"))
+        names = lists.agg(F.sort_array(F.collect_list("correlated_ind")).alias("neighbors"))
+        linked = self._linked().join(names, list(grading.KEYS), "left")
+        return linked.select(
+            *(*grading.KEYS, "step_rank", "grade", "class", "note"),
+            *("nebr", "nebr_infl", "nebr_infl_red"),
+            F.coalesce("neighbors", F.array()).alias("neighbors"),
+        )
 
     def neighbors(self) -> DataFrame:
         """For each significant indicator, the indicators of its step that move with it."""
@@ -95,12 +125,11 @@ class StepReport:
 
     def influences(self) -> DataFrame:
         """The grades with ``nebr_infl``, the leader that explains each away within modules."""
-        pairings = {
-            step: Pairing(pairing.names, pairing.indicators, others=pairing.indicators)
-            for step, pairing in self._pairings(F.col("grade") > 0).items()
-        }
-        pairs = pair_correlations(self.rows, pairings, center_by="module")
-        return neighbors.with_influence_leader(self.grades, pairs)
+        return neighbors.with_influence_leader(self.grades, self._pairs.where("centered"))
+
+    def _linked(self) -> DataFrame:
+        duplicates = self.duplicates().select(*grading.KEYS, "nebr")
+        return self.influences().join(duplicates, list(grading.KEYS))
 
     @cached_property
     def _wafers(self) -> DataFrame:
@@ -119,19 +148,24 @@ class StepReport:
         return steps.step_rows(wafers, self.steps, self._edges)
 
     @cached_property
-    def _raw_pairs(self) -> DataFrame:
-        return materialize(pair_correlations(self.rows, self._pairings(grading.is_significant())))
-
-    def _pairings(self, chosen: Column) -> dict[str, Pairing]:
-        """Pair the chosen indicators with all indicators of their step."""
-        rows = collect_metadata(self.grades.where(chosen).select(*grading.KEYS), "indicators")
-        keys = set(map(tuple, rows))
-        pairings = {}
+    def _pairs(self) -> DataFrame:
+        """Raw: significant indicators with all of their step. Centred: graded ones with each other."""
+        flagged = self.grades.select(*grading.KEYS, grading.is_significant(), F.col("grade") > 0)
+        flags = {row[:2]: row[2:] for row in collect_metadata(flagged, "indicators")}
+        pairings = []
         for step in self.steps:
-            everyone = range(len(step.indicators))
-            if positions := [n for n in everyone if (step.name, step.indicators[n]) in keys]:
-                pairings[step.name] = Pairing(step.indicators, positions, everyone)
-        return pairings
+            own = [flags.get((step.name, name), (False, False)) for name in step.indicators]
+            everyone = range(len(own))
+            significant, graded = (list(compress(everyone, chosen)) for chosen in zip(*own))
+            if significant:
+                pairings.append(Pairing(step.name, step.indicators, significant, everyone))
+            if graded:
+                pairings.append(Pairing(step.name, step.indicators, graded, graded, centered=True))
+        return materialize(pair_correlations(self.rows, pairings, "module", self.table.count()))
+
+    @property
+    def _raw_pairs(self) -> DataFrame:
+        return self._pairs.where("NOT centered")
 
     def _with_response_name(self, frame: DataFrame) -> DataFrame:
         return frame.withColumn("response_name", F.lit(self.roles.response))

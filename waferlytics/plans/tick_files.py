@@ -1,44 +1,43 @@
 """A first look at delivered wide tick files: which sensors they hold, and how full those are."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferlytics.functions.values import column, finite
+from waferlytics.functions.names import clean_sensor_name
+from waferlytics.functions.values import finite
 from waferlytics.sources.files import Location
-from waferlytics.sources.wide_ticks import FILE, WideTickFiles
+from waferlytics.sources.wide_ticks import read_wide_ticks
 
 
-def profile_tick_files(root: Location, hours: Iterable[datetime]) -> DataFrame:
-    """Per hour and sensor that any of its files has: the hour's ticks, and the sensor's values."""
-    files = WideTickFiles(root, hours)
-    values = [finite(column(sensor)) for sensor in files.sensors]
-    # Summing per file first means that only one row per file has to be unpivoted.
-    per_file = (
-        files.read()
-        .groupBy("batch_hour", F.col(FILE).alias("path"))
+def profile_tick_files(
+    root: Location, hours: Iterable[datetime], attributes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Per hour and sensor that any of its files has: the hour's ticks, and the sensor's values.
+
+    Columns whose titles clean to the same name are one sensor.
+    """
+    value = finite(F.col("entry.reading"))
+    by_title = (
+        read_wide_ticks(root, hours, attributes)
+        .select("batch_hour", F.posexplode_outer("readings").alias("place", "entry"))
+        .groupBy("batch_hour", "entry.sensor")
         .agg(
-            F.count("*").alias("ticks"),
-            F.array(*map(F.count, values)).cast("array<bigint>").alias("filled"),
-            F.array(*map(F.min, values)).cast("array<double>").alias("least"),
-            F.array(*map(F.max, values)).cast("array<double>").alias("greatest"),
+            F.count_if(F.zeroifnull("place") == 0).alias("first_entries"),
+            F.count(value).alias("filled"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
         )
-        .join(files.footers.select("path", "columns"), "path")
-        .withColumn("sensor", F.lit(files.sensors).cast("array<string>"))
     )
-    cells = F.inline(F.arrays_zip("sensor", "filled", "least", "greatest"))
     return (
-        per_file.select("batch_hour", "ticks", "columns", cells)
-        .groupBy("batch_hour", "sensor")
+        by_title.withColumn("ticks", F.sum("first_entries").over(Window.partitionBy("batch_hour")))
+        .dropna(subset="sensor")
+        .groupBy("batch_hour", clean_sensor_name(F.col("sensor")).alias("sensor"), "ticks")
         .agg(
-            F.sum("ticks").alias("ticks"),
             F.sum("filled").alias("filled"),
             F.min("least").alias("min_reading"),
             F.max("greatest").alias("max_reading"),
-            F.bool_or(F.array_contains("columns", F.col("sensor"))).alias("in_a_file"),
         )
-        .where("in_a_file")
-        .drop("in_a_file")
     )

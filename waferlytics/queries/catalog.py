@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waferlytics.operators import catalog, routing
 from waferlytics.operators.partitioning import distinct_values
-from waferlytics.plans import conform
+from waferlytics.plans import conform, recovery
 from waferlytics.plans.ingest import Fab
 from waferlytics.queries.ingest import empty_lake
 from waferlytics.sources.catalog_store import CatalogStore
@@ -28,6 +28,14 @@ def archives_to_cleaned_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.cleaned_ticks(lake).drop("batch_hour")
 
 
+def recover_unrouted_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that had no type in their hour, as stored under the labels of the last hour."""
+    lake, ticks = empty_lake(spark), read_table(spark, data_dir, "landed_ticks")
+    conform.ConformJob.read(lake, data_dir).run(ticks)
+    recovery.recover_unrouted(lake, ticks)
+    return recovery.recovered_ticks(lake).drop("batch_hour")
+
+
 def merge_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of tools, with their user-given types."""
     return _merged(spark, data_dir, "equipment").drop("labelled_at")

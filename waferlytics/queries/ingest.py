@@ -42,15 +42,15 @@ def resolve_chambers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_sensor_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sensor group of the stored answers; unreadable answers are logged."""
+    """One row per sensor group of the stored answers; unreadable answers are reported."""
     responses = read_table(spark, data_dir, "sensor_responses")
-    report_unreadable_answers(responses)
+    report_unreadable_answers(responses, empty_lake(spark).unreadable_answers)
     return sensors.sensor_groups(responses)
 
 
 def materialize_sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog that gives every chamber its tool's sensor groups."""
-    return stored_sensor_catalog(Fab.read(spark, data_dir), empty_lake(spark).sensor_catalog)
+    return stored_sensor_catalog(Fab.read(spark, data_dir), empty_lake(spark))
 
 
 def select_process_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def extraction_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_trace_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the latest copy of every trace. Damaged archives are logged and skipped."""
-    blocks = archives.read_trace_blocks(_archives(spark, data_dir))
-    return traces.trace_lines(traces.latest_copies(blocks))
+    return traces.trace_lines(_current_blocks(_archives(spark, data_dir)))
 
 
 def audit_trace_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +115,11 @@ def union_tick_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks of the process archives, the optical archives and the landed deliveries."""
     fab = Fab.read(spark, data_dir)
     selections = {name: _selection(fab, sensor_set) for name, sensor_set in SENSOR_SETS.items()}
-    runs, exports = materialize(_hourly_runs(spark, data_dir)), _archives(spark, data_dir)
+    runs = materialize(_hourly_runs(spark, data_dir))
+    blocks = _current_blocks(_archives(spark, data_dir))
     ingested = {}
     for name, selection in selections.items():
-        blocks = archives.read_trace_blocks(exports.where(F.col("sensor_set") == name))
-        matched = traces.match_runs(traces.latest_copies(blocks), runs, selection)
+        matched = traces.match_runs(blocks.where(F.col("sensor_set") == name), runs, selection)
         ingested[name] = traces.raw_ticks(matched)
     return ticks.stack_tick_sources(read_table(spark, data_dir, "landed_ticks"), ingested)
 
@@ -139,6 +138,11 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "trace_archives"))
 
 
+def _current_blocks(exports: DataFrame) -> DataFrame:
+    blocks = materialize(archives.read_trace_blocks(exports))
+    return traces.spread_long_traces(traces.latest_copies(blocks))
+
+
 def _hourly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     fab = Fab.read(spark, data_dir)
     return equipment.hourly_runs(fab.runs, fab.nodes)

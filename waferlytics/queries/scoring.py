@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from waferlytics.operators import scoring
 from waferlytics.operators.levels import RAW
 from waferlytics.operators.scoring import CHAMBER, PERIOD
+from waferlytics.plans.review import ParameterReview
 from waferlytics.plans.scoring import ParameterStudy
+from waferlytics.sources.scratch import scratch_folder
 from waferlytics.sources.tables import read_table
 
 
@@ -32,6 +34,13 @@ def parameter_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).drilldown()
 
 
+def review_top_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored points and lines that explain each top parameter, in all four views."""
+    review = ParameterReview(scratch_folder(spark, "review"))
+    review.store(_study(spark, data_dir))
+    return _named(review.marks())
+
+
 def screen_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parameters are empty or constant, and so can't explain anything."""
     return _study(spark, data_dir).screen()

@@ -1,5 +1,7 @@
 """The process-step report on the multi-step wafer table, and the steps that lead to it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waferlytics.operators import grading, steps
@@ -23,6 +25,20 @@ def step_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir).summary()
 
 
+def report_chosen_indicators(
+    spark: SparkSession, data_dir: str, indicators: Collection[str] | None = None
+) -> DataFrame:
+    """Ranks, grades and links among the chosen indicators alone.
+
+    The default choice leaves out the cleaning step, and the etch's mean pressure and valve.
+    """
+    table, mapping = _inputs(spark, data_dir)
+    if indicators is None:
+        indicators = {title for title in table.columns if not title.startswith("clean_")}
+        indicators -= {"etch_pressure_meant", "etch_valve_meant"}
+    return StepReport(table, mapping, indicators=indicators).overview()
+
+
 def default_context_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column mapping, completed so that every step has the four context columns."""
     completed = steps.complete_mapping(*_inputs(spark, data_dir))

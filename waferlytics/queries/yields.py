@@ -1,8 +1,7 @@
 """Preparing test results, and training, judging and applying the yield model.
 
-Every level of every tree is one Spark job, so the designed 1,500 trees take minutes even on a
-small table. Unless given another count, these ready-made queries grow ``QUICK_TREES`` per model
-and ``TRIAL_TREES`` per tuning trial. The jobs and the command line use the designed count.
+Every model has the designed 1,500 trees unless another count is given. Each level of each tree is
+one Spark job, so training takes minutes even on a small table.
 """
 
 from dataclasses import replace
@@ -22,9 +21,6 @@ from waferlytics.plans.yield_prediction import YieldStudy, predict_new_wafers
 from waferlytics.sources.scratch import scratch_folder
 from waferlytics.sources.tables import read_table
 
-QUICK_TREES = 100
-TRIAL_TREES = 32
-
 
 def log_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wafer's label, the logarithm of its yield loss, and the yield restored from it."""
@@ -92,46 +88,52 @@ def quartic_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_quartic_loss(baseline.select("wafer_id", "lot_id", "label", "prediction"))
 
 
-def train_yield_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def train_yield_model(spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees) -> DataFrame:
     """Train and store the designed model; every usable wafer with its predicted yield."""
     return _train_and_predict(_study(spark, data_dir), trees)
 
 
-def train_quartic_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def train_quartic_model(
+    spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees
+) -> DataFrame:
     """Like ``train_yield_model``, under the fourth-power loss that punishes large misses."""
     return _train_and_predict(_study(spark, data_dir), trees, "quartic")
 
 
 def train_on_filtered_wafers(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
+    spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees
 ) -> DataFrame:
     """Like ``train_yield_model``, on the wafers that survive outlier removal."""
     return _train_and_predict(_study(spark, data_dir).without_outliers(), trees)
 
 
-def evaluate_yield_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def evaluate_yield_model(
+    spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees
+) -> DataFrame:
     """The designed model beside a baseline with default settings, on the same holdout."""
     candidates = {"designed": replace(DESIGNED, trees=trees), "baseline": BASELINE}
     return _study(spark, data_dir).compare(candidates)
 
 
-def tune_yield_model(spark: SparkSession, data_dir: str, trees: int = TRIAL_TREES) -> DataFrame:
+def tune_yield_model(spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees) -> DataFrame:
     """Five random and ten guided trials of the model's settings, with their holdout scores."""
     return _study(spark, data_dir).tune(replace(DESIGNED, trees=trees))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees
+) -> DataFrame:
     """Each feature's share of the designed model's split gain."""
     return _study(spark, data_dir).train(replace(DESIGNED, trees=trees)).importances(spark)
 
 
-def predict_yield(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def predict_yield(spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees) -> DataFrame:
     """The predicted yield of the new wafers, from a model that was stored and loaded again."""
     model = YieldModel.load(spark, store_designed_model(spark, data_dir, trees))
     return predict_new_wafers(model, read_table(spark, data_dir, "new_wafers"))
 
 
-def store_designed_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> str:
+def store_designed_model(spark: SparkSession, data_dir: str, trees: int = DESIGNED.trees) -> str:
     """Train the designed model, and return the scratch folder that it is stored in."""
     path = str(scratch_folder(spark, "model"))
     _study(spark, data_dir).train(replace(DESIGNED, trees=trees)).save(spark, path)
@@ -146,4 +148,4 @@ def _train_and_predict(study: YieldStudy, trees: int, loss: str = "squared") ->
     path = str(scratch_folder(study.table.sparkSession, "model"))
     model = study.train_and_store(path, replace(DESIGNED, trees=trees), loss)
     columns = ("wafer_id", "lot_id", "yield_pct", "is_holdout", "predicted")
-    return model.predict(study.labelled).select(*columns, F.lit(model.trees).alias("trees"))
+    return study.predictions(model).select(*columns, F.lit(model.trees).alias("trees"))

@@ -30,6 +30,9 @@ PREAMBLE_LINES = 15
 BLOCK_CHARACTERS = 1 << 18
 _BLOCKS_PER_BATCH = 64
 
+# So much of an archive stays unpacked between the check of its members and their reading.
+KEPT_BYTES = 32 << 20
+
 _ARCHIVE_KEYS = ("export_id", "archive_path", "sensor_set")
 _ARCHIVE_FIELDS = "export_id bigint, archive_path string, sensor_set string, damage string"
 
@@ -43,9 +46,11 @@ def read_archive_folder(spark: SparkSession, folder: str, sensor_set: str) -> Da
     files = spark.read.load(
         folder, format="binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
     )
-    number = F.regexp_extract("path", r"([0-9]+)\.[^./]+$", 1).try_cast("bigint")
+    # Made from the metadata column, the id lets Spark skip files that a filter on it rejects.
+    number = F.regexp_extract("_metadata.file_name", r"(?<!%)(?<!%.)([0-9]+)\.[^./]+$", 1)
+    modified = F.unix_micros("_metadata.file_modification_time")
     return files.select(
-        F.coalesce(number, F.unix_micros("modificationTime")).alias("export_id"),
+        F.coalesce(number.try_cast("bigint"), modified).alias("export_id"),
         F.col("path").alias("archive_path"),
         F.lit(sensor_set).alias("sensor_set"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
@@ -58,6 +63,11 @@ def list_members(archives: DataFrame) -> DataFrame:
     return _unpack(archives, _member_names, "members array<string>")
 
 
+def list_directories(archives: DataFrame) -> DataFrame:
+    """As ``list_members``, but nothing is unpacked, so damage within a member goes unnoticed."""
+    return _unpack(archives, _member_names, "members array<string>", check=False)
+
+
 def read_preambles(archives: DataFrame) -> DataFrame:
     """One row per trace with the lines of its ``preamble``, and one per damaged archive."""
     return _unpack(archives, _preambles, "file_name string, preamble array<string>")
@@ -84,22 +94,23 @@ def _unpack(
     read: Callable[[zipfile.ZipFile], Iterator[dict]],
     fields: str,
     names: tuple[str, str] | None = None,
+    check: bool = True,
 ) -> DataFrame:
     schema = StructType.fromDDL(f"{_ARCHIVE_FIELDS}, {fields}")
-    task = partial(_unpack_batches, read, names, to_arrow_schema(schema))
+    rows_of = partial(_read_archive, read=read, names=names, check=check)
+    task = partial(_unpack_batches, rows_of, to_arrow_schema(schema))
     return archives.select(*_ARCHIVE_KEYS, "zip_bytes").mapInArrow(task, schema)
 
 
 def _unpack_batches(
-    read: Callable[[zipfile.ZipFile], Iterator[dict]],
-    names: tuple[str, str] | None,
+    rows_of: Callable[[str, bytes | None], Iterator[dict]],
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, characters = [], 0
         for keys, content in zip(batch.select(_ARCHIVE_KEYS).to_pylist(), batch["zip_bytes"]):
-            for row in _read_archive(keys["archive_path"], content.as_py(), read, names):
+            for row in rows_of(keys["archive_path"], content.as_py()):
                 rows.append(keys | row)
                 characters += len(row.get("lines") or "")
                 if characters >= BLOCK_CHARACTERS * _BLOCKS_PER_BATCH:
@@ -108,21 +119,40 @@ def _unpack_batches(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+class _Archive(zipfile.ZipFile):
+    """An archive in memory that keeps what it unpacked for its check, up to ``KEPT_BYTES``."""
+
+    def __init__(self, content: bytes):
+        super().__init__(io.BytesIO(content))
+        self._kept: dict[zipfile.ZipInfo, bytes] = {}
+
+    def check(self) -> None:
+        room = KEPT_BYTES
+        for member in self.infolist():
+            with self.open(member) as stream:
+                if member.file_size <= room:
+                    self._kept[member], room = stream.read(), room - member.file_size
+                while stream.read(BLOCK_CHARACTERS):
+                    pass
+
+    def open(self, member: zipfile.ZipInfo) -> io.BufferedIOBase:
+        return io.BytesIO(self._kept[member]) if member in self._kept else super().open(member)
+
+
 def _read_archive(
     path: str,
     content: bytes | None,
     read: Callable[[zipfile.ZipFile], Iterator[dict]],
     names: tuple[str, str] | None,
+    check: bool,
 ) -> Iterator[dict]:
     """The archive's rows if every member unpacks, else one row that says what is wrong."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = _Archive(content or b"")
         if names and not _traces(archive, names):
             return
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(BLOCK_CHARACTERS):
-                    pass
+        if check:
+            archive.check()
     except MemoryError:
         raise
     except Exception as error:

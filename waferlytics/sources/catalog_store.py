@@ -9,10 +9,13 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from waferlytics.functions.hours import ONE_HOUR
 from waferlytics.session import run_concurrently
 from waferlytics.sources.files import Location
 from waferlytics.sources.hourly import no_rows
@@ -41,13 +44,16 @@ SNAPSHOT_TABLES = {
         updated_at timestamp_ntz""",
 }
 
-# Tables that grow with time; every version holds only the rows that it adds.
+# Tables that grow with time, sorted by their first column. A version holds the rows that it adds,
+# and so many versions of a tier are compacted into one of the next, so readers open few folders.
+TIER_VERSIONS = 8
 APPENDED_TABLES = {
     "operation_log": f"""
         jid string, {_IDS}, {_CHAMBER}, {_RECIPE}, cjid string, pjid string, carrier_id string,
         wafer_id string, wafer_type string, recipe_type string, recipe_status string,
         data_type string, start_time timestamp_ntz, end_time timestamp_ntz,
         created_at timestamp_ntz""",
+    "deliveries": "batch_hour timestamp_ntz, jid string",
     "routes": f"batch_hour timestamp_ntz, {_CHAMBER}, {_RECIPE}, type_name string",
     "layouts": "batch_hour timestamp_ntz, type_name string, sensor_list array<string>",
 }
@@ -70,40 +76,77 @@ class CatalogStore:
         self.root = root
         self.tables = tuple(table for table in TABLES if table in needed)
 
-    def merged_hours(self) -> dict[datetime, str]:
-        """Every ``batch_hour`` that has been merged, with the version that merged it."""
-        commits = (self.root / "_commits").glob("[0-9]*.json")
-        if not commits:
-            return {}
-        versions = json.loads((self.root / "_commits" / commits[-1]).read_text())
-        return {datetime.fromisoformat(hour): version for hour, version in versions.items()}
+    def merged_hours(self) -> set[datetime]:
+        """Every ``batch_hour`` that has been merged."""
+        return {hour for segment in self._segments() for hour in segment.hours}
 
     def read(self, table: str, hours: Iterable[datetime] | None = None) -> DataFrame:
-        """A table as committed. ``hours`` limits a growing table to their versions."""
-        merged = self.merged_hours()
-        versions = sorted({merged[hour] for hour in (merged if hours is None else hours)})
+        """A table as committed. ``hours`` limits a growing table to the versions that hold them."""
+        segments = self._segments()
         if table in SNAPSHOT_TABLES:
-            versions = versions[-1:]
-        spark, schema = self.root.spark, StructType.fromDDL(TABLES[table])
-        if not versions:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*[self._folder(table, v) for v in versions])
+            segments = segments[-1:]
+        elif hours is not None:
+            wanted = set(hours)
+            segments = [segment for segment in segments if wanted & segment.hours]
+        return self._read(table, segments)
 
     def commit(self, tables: Mapping[str, DataFrame], hours: Iterable[datetime]) -> None:
         """Store the tables as the next version, which merges ``hours``."""
-        merged = self.merged_hours()
-        number = len(set(merged.values())) + 1
+        kept = self._segments()
+        number = int(kept[-1].version.partition("-")[0]) + 1 if kept else 1
+        # As a digit carries in counting, a version absorbs the full tiers before it.
+        absorbed, tier = [], 0
+        while [segment.tier for segment in kept[1 - TIER_VERSIONS :]] == [tier] * (TIER_VERSIONS - 1):
+            absorbed += kept[1 - TIER_VERSIONS :]
+            kept, tier = kept[: 1 - TIER_VERSIONS], tier + 1
         # The suffix keeps clear of whatever an attempt that never committed has left behind.
         version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
 
         def write(table: str) -> None:
             rows = tables[table].select(*StructType.fromDDL(TABLES[table]).names)
-            rows.hint("rebalance").write.parquet(self._folder(table, version))
+            if table in APPENDED_TABLES and absorbed:
+                rows = rows.union(self._read(table, absorbed)).orderBy(rows.columns[0])
+            else:
+                rows = rows.hint("rebalance").sortWithinPartitions(rows.columns[0])
+            rows.write.parquet(self._folder(table, version))
 
         run_concurrently(self.root.spark, write, self.tables)
-        merged |= dict.fromkeys(hours, version)
-        content = json.dumps({hour.isoformat(): merged[hour] for hour in sorted(merged)})
+        held = frozenset(hours).union(*(segment.hours for segment in absorbed))
+        content = json.dumps([segment.as_json() for segment in (*kept, _Segment(version, tier, held))])
         (self.root / "_commits" / f"{number:09d}.json").create(content)
 
+    def _segments(self) -> list["_Segment"]:
+        commits = (self.root / "_commits").glob("[0-9]*.json")
+        listed = json.loads((self.root / "_commits" / commits[-1]).read_text()) if commits else []
+        return [_Segment.from_json(entry) for entry in listed]
+
+    def _read(self, table: str, segments: Sequence["_Segment"]) -> DataFrame:
+        spark, schema = self.root.spark, StructType.fromDDL(TABLES[table])
+        folders = [self._folder(table, segment.version) for segment in segments]
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
     def _folder(self, table: str, version: str) -> str:
         return str(self.root / table / f"version={version}")
+
+
+class _Segment(NamedTuple):
+    """A version that readers of the growing tables need, and the hours whose rows it holds."""
+
+    version: str
+    tier: int
+    hours: frozenset[datetime]
+
+    def as_json(self) -> dict:
+        """Consecutive hours are written as the first of them and their number."""
+        stretches = groupby(enumerate(sorted(self.hours)), lambda at: at[1] - at[0] * ONE_HOUR)
+        listed = ([hour for _, hour in stretch] for _, stretch in stretches)
+        return self._asdict() | {"hours": {hours[0].isoformat(): len(hours) for hours in listed}}
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "_Segment":
+        hours = frozenset(
+            datetime.fromisoformat(first) + later * ONE_HOUR
+            for first, count in entry["hours"].items()
+            for later in range(count)
+        )
+        return cls(entry["version"], entry["tier"], hours)

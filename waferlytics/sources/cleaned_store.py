@@ -47,7 +47,7 @@ def sensor_column(sensor: str) -> str:
 
 
 class CleanedStore:
-    """The datasets below ``root``. An hour of a type is added once and never overwritten.
+    """The datasets below ``root``. Files are added to them, and never overwritten.
 
     Methods that take ``layouts`` expect the catalog's, with ``type_sensors`` added.
     """
@@ -102,8 +102,16 @@ class CleanedStore:
             if not target.exists():
                 hour_folder(staged, hour).move_to(target)
 
+    def absorb(self, other: "CleanedStore") -> None:
+        """Move all files of another store in beside those of the same type and hour."""
+        for file in other.root.glob("type=*/year=*/month=*/day=*/hour=*/*.parquet"):
+            (other.root / file).move_to(self.root / file)
+
     def read(self, layouts: DataFrame, hours: Sequence[datetime] | None = None) -> DataFrame:
-        """The ticks of all types in one table, with their hour's ``sensors`` and ``readings``."""
+        """The ticks of all types in one table, with their layout's ``sensors`` and ``readings``.
+
+        A layout holds for the ticks that agree with it in all the metadata columns that it has.
+        """
         partitions = ", ".join(f"{name} string" for name in HOUR_PARTITIONS)
         schema = StructType.fromDDL(f"{_METADATA_DDL}, {partitions}, stored array<double>")
         types = self._sensors_by_type(layouts)
@@ -113,7 +121,7 @@ class CleanedStore:
         positions = F.transform(
             "sensor_list", lambda sensor: F.array_position("type_sensors", sensor).cast("int") - 1
         )
-        keys = ["batch_hour", "type_name"]
+        keys = [name for name in METADATA if name in layouts.columns]
         lists = layouts.select(*keys, "sensor_list", positions.alias("positions"))
         return join_lookup(ticks, lists, keys).select(
             *METADATA,

@@ -1,15 +1,22 @@
 """Parquet datasets partitioned by year, month, day and hour."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from waferlytics.functions.hours import HOUR_PARTITIONS, hour_partitions
+from waferlytics.functions.hours import HOUR_PARTITIONS, HourRange, hour_partitions
 from waferlytics.functions.values import column
-from waferlytics.sources.files import Location
+from waferlytics.sources.files import Location, NewFolder
+from waferlytics.sources.scratch import scratch_folder
+
+# A backfill works through this many hours at a time. That bounds what it holds at once, and the
+# work that a stop can lose.
+HOURS_PER_BATCH = 24
 
 _HOUR_FOLDER = "year=%Y/month=%m/day=%d/hour=%H"
 
@@ -71,6 +78,31 @@ class HourlyStore:
             if files and (folder / files[0]).exists():
                 no_rows(self.root.spark, self.schema).write.parquet(str(folder), mode="overwrite")
 
+    def rewrite(self, rows: DataFrame, hours: Sequence[datetime]) -> None:
+        """``replace`` for rows that are made from the hours' own content, which a stop can't lose.
+
+        The new version is stored whole before anything is replaced. A job that rewrites must call
+        ``finish_rewrites`` before it reads.
+        """
+        version = NewFolder(self.root / "_versions", "version")
+        rows.select(*map(column, self.schema.names)).write.parquet(str(version / "rows"))
+        (version / "hours.json").create(json.dumps([hour.isoformat() for hour in hours]))
+        self._install(version)
+        version.remove()
+
+    def finish_rewrites(self) -> None:
+        """Put in place any version that a stopped job had stored but not fully installed."""
+        for listing in (self.root / "_versions").glob("*/hours.json"):
+            version = (self.root / "_versions" / listing).parent
+            if not (version / "installed").exists():
+                self._install(version)
+
+    def _install(self, version: Location) -> None:
+        hours = map(datetime.fromisoformat, json.loads((version / "hours.json").read_text()))
+        rows = self.root.spark.read.schema(self.schema).parquet(str(version / "rows"))
+        self.replace(rows, hours)
+        (version / "installed").create()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows from ``cluster_by_hour`` to their hours."""
         self._writer(rows).parquet(str(self.root), mode="append")
@@ -85,3 +117,21 @@ class HourlyStore:
 def cluster_by_hour(rows: DataFrame, *also_by: str) -> DataFrame:
     """Gather the rows of each ``hour_start`` in evenly sized partitions, splitting large hours."""
     return rows.hint("rebalance", "hour_start", *also_by)
+
+
+@contextmanager
+def by_hour(
+    rows: DataFrame, time: str, worthwhile: bool
+) -> Iterator[Callable[[HourRange], DataFrame]]:
+    """Lend a function that gives the rows of some hours.
+
+    If ``worthwhile``, the rows are first copied into a temporary hourly dataset, so that many
+    batches cost one scan of the input and not one each.
+    """
+    if not worthwhile:
+        yield lambda hours: hours.rows_of(rows, time)
+        return
+    with scratch_folder(rows.sparkSession, "hours") as folder:
+        staged = HourlyStore(folder / "rows", rows.drop(*HOUR_PARTITIONS).schema, time)
+        staged.append(rows.hint("rebalance", time))
+        yield lambda hours: staged.read(hours.starts())

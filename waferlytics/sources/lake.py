@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from waferlytics.sources.archive_index import ArchiveIndex
 from waferlytics.sources.catalog_store import CatalogStore
 from waferlytics.sources.cleaned_store import CleanedStore
 from waferlytics.sources.files import Location
@@ -22,17 +23,24 @@ class Lake:
     """Everything below one root::
 
     sensor_catalog/                  the sensor groups of every chamber
+    unreadable_answers/              the chambers whose sensors couldn't be read
+    raw/<sensor set>/index/          the hours that each archive has traces of
     raw/<sensor set>/ticks/          ingested ticks, by hour
     raw/<sensor set>/manifests/      each chamber's runs and sensor list, by hour
     raw/<sensor set>/exports/        the export that each stored trace came from, by hour
     raw/<sensor set>/skipped/        a log of damaged archives
     catalog/                         the equipment catalog
     cleaned/type=<type name>/        cleaned ticks, by hour
+    recoveries/                      which ticks were added to those after their hour
+    late_runs/                       runs that arrived after their hour was conformed
     """
 
     def __init__(self, spark: SparkSession, root: str | Location):
         self.root = Location(spark, str(root))
         self.sensor_catalog = self.root / "sensor_catalog"
+        self.unreadable_answers = self.root / "unreadable_answers"
+        self.late_runs = self.root / "late_runs"
+        self.recoveries = self.root / "recoveries"
         self.catalog = CatalogStore(self.root / "catalog")
         self.cleaned = CleanedStore(self.root / "cleaned")
 
@@ -40,6 +48,10 @@ class Lake:
         """The ticks of one sensor set, each with all attributes of its run."""
         return HourlyStore(self.root / "raw" / sensor_set / "ticks", _RAW_TICKS)
 
+    def archive_index(self, sensor_set: str) -> ArchiveIndex:
+        """Which archives of one sensor set hold traces of which hours."""
+        return ArchiveIndex(self.root / "raw" / sensor_set / "index")
+
     def manifests(self, sensor_set: str) -> HourlyStore:
         """The runs and sensors that were asked for, per hour and chamber."""
         return HourlyStore(self.root / "raw" / sensor_set / "manifests", _MANIFESTS)

@@ -1,7 +1,11 @@
 """Wide wafer tables in CSV files with a header."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from waferlytics.sources.files import Location
 
@@ -14,26 +18,44 @@ _DIALECT = {
 }
 
 
+@dataclass(frozen=True)
+class CsvOptions:
+    """How CSV files are read. Each setting that is left open costs one extra pass.
+
+    ``schema`` gives all columns' types. ``multiline`` says whether quoted cells hold line breaks;
+    only such files can't be split between tasks.
+    """
+
+    schema: StructType | str | None = None
+    multiline: bool | None = None
+
+
 def read_wafer_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | str | None = None,
-    *,
-    multiline: bool = True,
+    identifiers: Collection[str] = (),
+    csv: CsvOptions = CsvOptions(),
 ) -> DataFrame:
-    """Read CSV files; empty cells are null. Without a schema an extra pass infers the types.
+    """Read CSV files; empty cells are null.
 
-    A file whose cells may hold line breaks can't be split between tasks, so turn ``multiline``
-    off for very large files that have none.
+    No type is inferred for the columns in ``identifiers``, so that lots 0815 and 815 stay apart.
     """
-    options = {**_DIALECT, "multiLine": multiline}
+    multiline = _has_open_quotes(spark, path) if csv.multiline is None else csv.multiline
+    options, schema = {**_DIALECT, "multiLine": multiline}, csv.schema
     if schema is None:
         inferred = spark.read.csv(path, inferSchema=True, **options).schema
-        schema = StructType([_without_zone(field) for field in inferred])
+        schema = StructType([_corrected(field, identifiers) for field in inferred])
     return spark.read.csv(path, schema=schema, **options)
 
 
-def _without_zone(field: StructField) -> StructField:
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """A cell that goes on in the next line leaves an odd number of quotes in its first."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def _corrected(field: StructField, identifiers: Collection[str]) -> StructField:
+    if field.name in identifiers:
+        return StructField(field.name, StringType())
     if isinstance(field.dataType, TimestampType):
         return StructField(field.name, TimestampNTZType())
     return field
@@ -46,8 +68,13 @@ def write_wafer_csv(table: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_wafer_table(spark: SparkSession, path: str) -> DataFrame:
+def read_wafer_table(
+    spark: SparkSession,
+    path: str,
+    identifiers: Collection[str] = (),
+    csv: CsvOptions = CsvOptions(),
+) -> DataFrame:
     """Read a file or folder as CSV if it is named so or holds CSV files, else as Parquet."""
     if path.lower().endswith((".csv", ".csv.gz")) or Location(spark, path).glob("*.csv{,.gz}"):
-        return read_wafer_csv(spark, path)
+        return read_wafer_csv(spark, path, identifiers, csv)
     return spark.read.parquet(path)

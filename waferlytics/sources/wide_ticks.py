@@ -1,29 +1,25 @@
 """Hourly folders of wide tick files, one column per sensor, whose schemas drift.
 
-Spark's ``mergeSchema`` unites differing columns, but fails when a sensor is whole-numbered in one
-file and fractional in another. So tasks read the files' footers, files with compatible schemas
-are scanned together, and the few scans are united by column name.
+Spark's Parquet reader needs one schema for all files of a scan. It fails when a sensor is
+whole-numbered in one file and fractional in another or when titles differ only in case, and it would
+pad every tick with the sensors of all chambers. So tasks read each row group by its file's own
+schema, and hand Spark ticks that list just that file's sensors.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
-from urllib.parse import unquote
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, DoubleType, NumericType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from waferlytics.functions.hours import HOUR_PARTITIONS, floor_hour
-from waferlytics.functions.names import clean_sensor_name
-from waferlytics.functions.values import column
-from waferlytics.operators.columns import cleaned_names
-from waferlytics.operators.partitioning import collect_metadata
+from waferlytics.operators.partitioning import task_count
 from waferlytics.session import ship_with_tasks
 from waferlytics.sources.files import Location
 from waferlytics.sources.hourly import NoDataError, hour_folder
@@ -32,117 +28,57 @@ from waferlytics.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
 
-# Cleaned column titles of the extractors' files that landed_ticks has under another name.
-ATTRIBUTE_TITLES = {
+# The titles that the extractors give to the columns of landed_ticks, besides those names themselves.
+EXTRACTOR_TITLES = {
+    "Time": "tick_time",
+    "Step": "step_no",
+    "Sequence": "seq_no",
+    "Tool/Chamber": "tool_chamber",
     "tool/chamber": "tool_chamber",
-    "time": "tick_time",
-    "step": "step_no",
-    "sequence": "seq_no",
-    "lot_id": "lotid",
+    "Start Time": "start_time",
+    "End Time": "end_time",
+    "System Recipe": "system_recipe",
+    "Process Recipe": "process_recipe",
+    "Lot ID": "lotid",
+    "Carrier ID": "carrier_id",
+    "Wafer ID": "wafer_id",
+    "Wafer Type": "wafer_type",
+    "Recipe Type": "recipe_type",
+    "Recipe Status": "recipe_status",
 }
 
-FILE = "_file"
+_CELLS_PER_TASK = (500_000, 20_000_000)
+_CELLS_PER_BATCH = 250_000
+_NUMERIC = (pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal, pa.types.is_null)
 
-# Types that Spark's Parquet reader widens to double by itself; it won't do so for 64-bit integers.
-_READ_AS_DOUBLE = {"void", "byte", "short", "integer", "float"}
 
+def read_wide_ticks(
+    root: Location, hours: Iterable[datetime], attributes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The Parquet files of some hours, as ``landed_ticks``. An hour without files is an error.
 
-@dataclass
-class _Scan:
-    """Files that agree on the type of every column that they share."""
-
-    types: dict[str, DataType] = field(default_factory=dict)
-    paths: list[str] = field(default_factory=list)
-
-    def accepts(self, types: Mapping[str, DataType]) -> bool:
-        return all(self.types.get(name, kind) == kind for name, kind in types.items())
-
-
-class WideTickFiles:
-    """The Parquet files of some hours below ``root``. An hour without files is an error.
-
-    A column is an attribute if its cleaned title is a column of ``landed_ticks`` or one of
-    ``ATTRIBUTE_TITLES``, as with ``System Recipe``. All other numeric columns are ``sensors``.
+    ``attributes`` maps exact column titles to the columns of ``landed_ticks`` that they hold; by
+    default these are the names themselves and ``EXTRACTOR_TITLES``. Every other numeric column is a
+    sensor, whatever its name. Absent and unreadable attributes are null, except that a row without
+    a ``batch_hour`` gets that of its folder.
     """
-
-    def __init__(self, root: Location, hours: Iterable[datetime]):
-        self.root = root
-        landed = StructType.fromDDL(SCHEMAS["landed_ticks"])
-        self._attributes = {f.name: f.dataType for f in landed if f.name != "readings"}
-        self.footers = materialize(_read_footers(root, {floor_hour(hour) for hour in hours}))
-        schemas = _files_by_schema(self.footers)
-        titles = sorted({title for schema, _ in schemas for title in schema.names})
-        self._renames = {
-            title: name
-            for title, cleaned in cleaned_names(root.spark, titles, clean_sensor_name).items()
-            if (name := ATTRIBUTE_TITLES.get(cleaned, cleaned)) in self._attributes
-        }
-        self._scans = self._plan_scans(schemas)
-        self.sensors = sorted(
-            {name for scan in self._scans for name in scan.types if self._is_sensor(scan, name)}
-        )
-
-    def read(self) -> DataFrame:
-        """All rows with their ``FILE``. Absent columns are null and sensors are doubles.
-
-        Rows that have no ``batch_hour`` of their own get that of their folder.
-        """
-        ticks = reduce(
-            lambda first, second: first.unionByName(second, allowMissingColumns=True),
-            map(self._read_scan, self._scans),
-        )
-        own_hour = [F.col("batch_hour")] if "batch_hour" in ticks.columns else []
-        parts = [F.regexp_extract(FILE, f".*/{name}=([0-9]+)/", 1) for name in HOUR_PARTITIONS]
-        folder_hour = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
-        return ticks.withColumn("batch_hour", F.coalesce(*own_hour, folder_hour))
-
-    def as_landed_ticks(self) -> DataFrame:
-        """All rows in the shape of ``landed_ticks``, ready for the conform job."""
-        ticks = self.read()
-
-        def attribute(name: str) -> Column:
-            value = column(name) if name in ticks.columns else F.lit(None)
-            return value.try_cast(self._attributes[name]).alias(name)
-
-        readings = F.arrays_zip(
-            F.lit(self.sensors).cast("array<string>").alias("sensor"),
-            F.array(*map(column, self.sensors)).cast("array<double>").alias("reading"),
-        )
-        return ticks.select(*map(attribute, self._attributes), readings.alias("readings"))
-
-    def _is_sensor(self, scan: _Scan, title: str) -> bool:
-        return isinstance(scan.types[title], NumericType) and title not in self._renames
-
-    def _plan_scans(self, schemas: list[tuple[StructType, list[str]]]) -> list[_Scan]:
-        """Add each schema's files to the first scan that accepts them."""
-        scans: list[_Scan] = []
-        for schema, paths in schemas:
-            types = {f.name: self._type_to_read(f) for f in schema}
-            scan = next((scan for scan in scans if scan.accepts(types)), None)
-            if scan is None:
-                scans.append(scan := _Scan())
-            scan.types.update(types)
-            scan.paths.extend(map(unquote, paths))
-        return scans
-
-    def _type_to_read(self, stored: StructField) -> DataType:
-        widens = stored.dataType.typeName() in _READ_AS_DOUBLE
-        return DoubleType() if widens and stored.name not in self._renames else stored.dataType
-
-    def _read_scan(self, scan: _Scan) -> DataFrame:
-        schema = StructType([StructField(name, kind) for name, kind in scan.types.items()])
-        doubles = {n: column(n).cast("double") for n in scan.types if self._is_sensor(scan, n)}
-        return (
-            self.root.spark.read.schema(schema)
-            .parquet(*scan.paths)
-            .withColumns({**doubles, FILE: F.col("_metadata.file_path")})
-            .withColumnsRenamed(self._renames)
-        )
-
-
-def _read_footers(root: Location, hours: set[datetime]) -> DataFrame:
-    """The ``path``, ``columns`` and serialized Arrow ``schema`` of each of the hours' files."""
-    folders = [hour_folder(root, hour) for hour in sorted(hours)]
+    landed = [field for field in StructType.fromDDL(SCHEMAS["landed_ticks"]) if field.name != "readings"]
+    names = [field.name for field in landed]
+    if attributes is None:
+        attributes = dict(zip(names, names)) | EXTRACTOR_TITLES
+    if unknown := set(attributes.values()) - set(names):
+        raise ValueError(f"ticks have no attribute {unknown.pop()!r}")
+
+    texts = "".join(f"{name} string, " for name in names)
+    schema = f"{texts}folder_hour timestamp_ntz, readings array<struct<sensor: string, reading: double>>"
+    ticks = _row_groups(root, hours).mapInArrow(partial(_tick_batches, attributes, names), schema)
+    typed = ticks.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in landed})
+    return typed.withColumn("batch_hour", F.coalesce("batch_hour", "folder_hour")).drop("folder_hour")
+
+
+def _row_groups(root: Location, hours: Iterable[datetime]) -> DataFrame:
+    """The row groups of the hours' files, dealt out to tasks by their number of cells."""
+    folders = [hour_folder(root, hour) for hour in sorted(set(map(floor_hour, hours)))]
     if not folders:
         raise NoDataError("no hour was asked for")
     if absent := [folder for folder in folders if not folder.has("*.parquet")]:
@@ -150,36 +86,57 @@ def _read_footers(root: Location, hours: set[datetime]) -> DataFrame:
     files = root.spark.read.load(
         [str(folder) for folder in folders], format="binaryFile", pathGlobFilter="*.parquet"
     )
-    return files.select(F.col("_metadata.file_path").alias("path")).mapInArrow(
-        _footer_batches, "path string, columns array<string>, schema binary"
+    groups = materialize(
+        files.select(F.col("_metadata.file_path").alias("path")).mapInArrow(
+            _footer_batches, "path string, row_group long, cells long"
+        )
     )
+    cells = groups.agg(F.sum("cells")).first()[0] or 0
+    parts = [F.regexp_extract("path", f".*/{name}=([0-9]+)/", 1) for name in HOUR_PARTITIONS]
+    dated = groups.withColumn("folder_hour", F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
+    return dated.repartition(task_count(root.spark, cells, *_CELLS_PER_TASK))
 
 
-def _files_by_schema(footers: DataFrame) -> list[tuple[StructType, list[str]]]:
-    """A scan is planned from its files' paths, so these have to be collected as for any read."""
-    distinct = footers.groupBy("schema").agg(F.collect_list("path"))
-    rows = sorted(collect_metadata(distinct, "file schemas"))
-    return [(_spark_schema(schema), paths) for schema, paths in rows]
-
-
-def _spark_schema(serialized: bytes) -> StructType:
-    schema = pa.ipc.read_schema(pa.py_buffer(serialized))
-    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
+def _open(uri: str) -> pq.ParquetFile:
+    # Arrow and Hadoop have different names for the same object store.
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return pq.ParquetFile(path, filesystem=file_system)
 
 
 def _footer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        schemas = [_footer_schema(path) for path in batch["path"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "path": batch["path"],
-                "columns": pa.array([schema.names for schema in schemas], pa.list_(pa.string())),
-                "schema": pa.array([s.serialize().to_pybytes() for s in schemas], pa.binary()),
-            }
-        )
-
-
-def _footer_schema(uri: str) -> pa.Schema:
-    # Arrow and Hadoop have different names for the same object store.
-    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return pq.read_schema(path, filesystem=file_system).remove_metadata()
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with _open(path) as file:
+            groups = map(file.metadata.row_group, range(file.num_row_groups))
+            rows = [
+                {"path": path, "row_group": number, "cells": group.num_rows * group.num_columns}
+                for number, group in enumerate(groups)
+            ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _tick_batches(
+    attributes: Mapping[str, str], names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for group in (group for batch in batches for group in batch.to_pylist()):
+        with _open(group["path"]) as file:
+            rows_at_once = _CELLS_PER_BATCH // (len(file.schema) + 1) + 1
+            for wide in file.iter_batches(rows_at_once, [group["row_group"]], use_threads=False):
+                ticks, sensors = dict.fromkeys(names, pa.nulls(len(wide), pa.string())), []
+                for title, cells in zip(wide.column_names, wide.columns):
+                    if title in attributes:
+                        ticks[attributes[title]] = cells.cast(pa.string())
+                    elif any(is_kind(cells.type) for is_kind in _NUMERIC):
+                        sensors.append((title, cells.cast(pa.float64(), safe=False)))
+                ticks["folder_hour"] = pa.repeat(group["folder_hour"], len(wide))
+                yield pa.record_batch(ticks | {"readings": _readings(sensors, len(wide))})
+
+
+def _readings(sensors: list[tuple[str, pa.Array]], rows: int) -> pa.ListArray:
+    """Turn titled columns into one list of (sensor, reading) per row."""
+    row, column = np.indices((rows, len(sensors))).reshape(2, -1)
+    titles = pa.array([title for title, _ in sensors], pa.string())
+    values = pa.chunked_array([cells for _, cells in sensors], pa.float64()).combine_chunks()
+    entries = [titles.take(column), values.take(column * rows + row)]
+    bounds = np.arange(rows + 1, dtype=np.int32) * len(sensors)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(entries, ["sensor", "reading"]))

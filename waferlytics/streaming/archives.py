@@ -1,6 +1,5 @@
 """The stream of downloaded trace archives."""
 
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waferlytics.functions.hours import HourRange
-from waferlytics.functions.names import TRACE_HOUR, TRACE_PREFIX
-from waferlytics.operators import traces
+from waferlytics.functions.names import trace_hour
+from waferlytics.operators import sensors, traces
 from waferlytics.operators.equipment import hourly_runs
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import distinct_values
@@ -31,13 +30,17 @@ def ingest_stream(archives: DataFrame, job: IngestJob, schedule: Schedule) -> St
 def merge_delivery(job: IngestJob, archives: DataFrame) -> None:
     """Store the ticks of every trace that these archives hold for the first time or more recently.
 
+    The sensor lists of their hours are stored with them, so that the lake can be conformed.
     The traces' export ids are recorded last, so a delivery that is cut short is applied again.
     """
+    job.ticks.finish_rewrites()
     with job.latest_traces(archives) as blocks:
         offered = blocks.select("file_name", "export_id").distinct()
-        if not (hours := _named_hours(offered)):
+        named = offered.select(trace_hour(F.col("file_name")).alias("hour_start")).dropna()
+        if not (hours := distinct_values(named, "hour_start")):
             return
-        candidates = hourly_runs(job.fab.runs, job.fab.nodes, HourRange(hours[0], hours[-1]))
+        in_span = hourly_runs(job.fab.runs, job.fab.nodes, HourRange(hours[0], hours[-1]))
+        candidates = materialize(in_span.join(named.distinct(), "hour_start", "left_semi"))
         runs = join_lookup(candidates, offered, ["file_name"])
 
         recorded = job.exports.read(hours)
@@ -47,19 +50,11 @@ def merge_delivery(job: IngestJob, archives: DataFrame) -> None:
         matched = traces.match_runs(blocks, newer.drop("export_id"), job.selection)
         ticks = traces.raw_ticks(cluster_by_hour(matched, "stretch"))
         _replace_traces(job.ticks, hours, newer, ticks)
+        manifests = sensors.extraction_manifest(candidates, job.selection)
+        job.manifests.replace(cluster_by_hour(manifests), hours)
         job.exports.append(cluster_by_hour(newer))
 
 
-def _named_hours(offered: DataFrame) -> list[datetime]:
-    """The start hours in the traces' names, which spare a delivery a scan of all runs."""
-    beginning = F.regexp_extract("file_name", rf"^{TRACE_PREFIX}[0-9]{{10}}", 0).alias("beginning")
-    hours = []
-    for text in distinct_values(offered.select(beginning), "beginning"):
-        with suppress(ValueError):
-            hours.append(datetime.strptime(text, TRACE_HOUR))
-    return hours
-
-
 def _replace_traces(
     store: HourlyStore, hours: list[datetime], runs: DataFrame, ticks: DataFrame
 ) -> None:
@@ -71,5 +66,5 @@ def _replace_traces(
     )
     if outdated:
         others = join_lookup(store.read(outdated), names, ["file_name"], "left_anti")
-        store.replace(cluster_by_hour(others), outdated)
+        store.rewrite(cluster_by_hour(others), outdated)
     store.append(ticks)

@@ -46,7 +46,7 @@ class Snapshots:
     def publish(
         self, state: DataFrame, finish: Callable[[DataFrame], DataFrame], schedule: Schedule
     ) -> StreamingQuery:
-        """Keep the streaming aggregate ``state``, and store ``finish(state)`` as it changes."""
+        """Keep a streaming aggregate of bounded size, and store ``finish(state)`` as it changes."""
 
         def store(whole_state: DataFrame, batch_id: int) -> None:
             # The state only advances when all of it is read, also in a batch that is replayed.
@@ -54,6 +54,28 @@ class Snapshots:
 
         return schedule.start(state.writeStream.outputMode("complete").foreachBatch(store))
 
+    def accumulate(
+        self,
+        rows: DataFrame,
+        summarize: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+        schedule: Schedule,
+    ) -> StreamingQuery:
+        """Store a summary of each micro-batch once, and then ``finish`` of all the summaries.
+
+        For keys that never stop coming: a batch writes only its own, and Spark keeps no state.
+        """
+        summaries = self.root / "_summaries"
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            name, summary = f"batch={batch_id:012d}", summarize(batch)
+            (summaries / name).write_once(summary)
+            stored = [str(summaries / folder) for folder in summaries.glob("batch=*")]
+            so_far = batch.sparkSession.read.schema(summary.schema).parquet(*stored)
+            (self.root / name).write_once(finish(so_far))
+
+        return schedule.start(rows.writeStream.foreachBatch(store))
+
     def latest(self) -> DataFrame:
         """The newest completely written result."""
         batches = self.root.glob("batch=*")

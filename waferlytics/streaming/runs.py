@@ -33,6 +33,7 @@ def track_hourly_runs(
     """
 
     def merge(records: DataFrame, _: int) -> None:
+        store.finish_rewrites()
         arrived = materialize(runs_per_chamber_hour(hourly_runs(records, nodes)))
         hours = distinct_values(arrived, "hour_start")
         merged = (
@@ -41,6 +42,6 @@ def track_hourly_runs(
             .agg(sorted_union("jids").alias("jids"), F.max("last_end").alias("last_end"))
             .withColumn("runs", F.array_size("jids").cast("long"))
         )
-        store.replace(cluster_by_hour(merged), hours)
+        store.rewrite(cluster_by_hour(merged), hours)
 
     return schedule.start(runs.writeStream.foreachBatch(merge))

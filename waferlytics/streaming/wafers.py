@@ -15,13 +15,15 @@ def track_three_level_fits(
 ) -> StreamingQuery:
     """Keep every parameter's wafer, lot and within-lot fits current.
 
-    The state holds each lot's moments and no wafers. A late wafer just updates its lot, so the
-    fits always equal those of a batch over everything that has arrived.
+    Each delivery stores the moments of just the lots that it touches. A late wafer adds to its lot,
+    so the fits always equal those of a batch over everything that has arrived.
     """
     keys = ["parameter"]
-    cells = lot_cells(ParameterStudy(wafers, roles).wafers("lot").long(), keys)
-    return result.publish(
-        cells, lambda state: one_row_per_level(fit_cells(state, keys), *keys), schedule
+    return result.accumulate(
+        wafers,
+        lambda delivery: lot_cells(ParameterStudy(delivery, roles).wafers("lot").long(), keys),
+        lambda cells: one_row_per_level(fit_cells(cells, keys), *keys),
+        schedule,
     )
 
 
