@@ -26,9 +26,10 @@ def notices_in(text):
 def test_matching_statistics_equal_substring_search(templates, text):
     automaton, expected = SuffixAutomaton(templates), []
     for end in range(1, len(text) + 1):
-        runs = [text[start:end] for start in range(end) if any(text[start:end] in t for t in templates)]
+        endings = (text[start:end] for start in range(end))
+        runs = [run for run in endings if any(run in template for template in templates)]
         if runs:
-            ends = ((n, at) for n, template in enumerate(templates) for at in range(len(template) + 1))
+            ends = ((n, at) for n, words in enumerate(templates) for at in range(len(words) + 1))
             places = [(n, at) for n, at in ends if templates[n][:at].endswith(runs[0])]
             expected.append((end, len(runs[0]), places))
     found = automaton.matching_statistics(text)
@@ -57,7 +58,8 @@ def test_scattered_or_reversed_fragments_are_no_notice():
 
 def test_odd_rows_are_scanned_whole(spark):
     rows = [*ODD_TEXTS, *[(None, "CC-BY cc by MIT_license")] * 2, (-1, (MIT + " ") * 200)]
-    result = scan_licenses(frame(spark, rows).withColumns({"score": F.lit("x"), "labels": F.lit(1)}))
+    clashing = {"score": F.lit("x"), "labels": F.lit(1)}
+    result = scan_licenses(frame(spark, rows).withColumns(clashing))
     assert "Exchange" not in plan_of(result)
     *odd, one, other, long = result.collect()
     assert [row.n_words for row in odd] == [0, 0, 0, 1, 4, 0, 1, 60_000]
@@ -73,7 +75,12 @@ def test_the_sample_corpus_has_the_places_of_a_plain_search(spark, sample_dir):
     phrases = [(label, text.lower().split()) for label, text in NAMES]
     for doc_id, text in zip(docs.doc_id, docs.text):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
-        hits = [(at, label) for label, p in phrases for at in range(len(words)) if words[at : at + len(p)] == p]
+        hits = [
+            (at, label)
+            for label, phrase in phrases
+            for at in range(len(words))
+            if words[at : at + len(phrase)] == phrase
+        ]
         starts, labels = [at for at, _ in hits], sorted({label for _, label in hits})
         extent = min(starts, default=None), max(starts, default=None)
         assert found[doc_id][1:6] == (len(words), len(hits), *extent, ",".join(labels))

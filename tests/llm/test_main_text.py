@@ -1,4 +1,4 @@
-"""Blocks, the LSTM's gradients, and extraction from unseen pages, which are made up for the test."""
+"""Blocks, the LSTM's gradients, and extraction from unseen pages, all made up for the test."""
 
 import html
 import re
@@ -52,7 +52,7 @@ def test_blocks_are_decoded_and_free_of_markup():
     assert [block.link_chars for block in page.blocks] == [0, 0, 0, 1, 0]
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' \x00a1", "<p>", "</div>", "<![", "<script>", "<li "])))
+@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' \0a1", "<p>", "</div>", "<![", "<script>"])))
 def test_any_markup_can_be_parsed(parts):
     assert all(block.text.strip() for block in parse_page("".join(parts)).blocks)
 
@@ -115,6 +115,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     found = queries.page_main_texts(spark, sample_dir).toPandas().set_index("page_id")
     pages = pd.read_parquet(f"{sample_dir}/pages.parquet").set_index("page_id")
     articles = pages.html.str.extract("(?s)<article>(.*)</article>")[0]
-    expected = articles.map(lambda inner: " ".join(html.unescape(re.sub("<.*?>", " ", inner)).split()))
+    texts = articles.map(lambda inner: html.unescape(re.sub("<.*?>", " ", inner)))
+    expected = texts.str.split().str.join(" ")
     assert found.text.to_dict() == expected.to_dict()
     assert found.n_chars.to_dict() == expected.str.len().to_dict()

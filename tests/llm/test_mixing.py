@@ -20,8 +20,8 @@ def numbered_docs():
     """Every word occurs once in the corpus and names its document."""
     sources = ["big", "big", "big", "small", None, "unweighted"]
     return [
-        (number, " " + "\t ".join(f"{number}/{at}" for at in range(number % 37)), sources[number % 6])
-        for number in range(150)
+        (n, " " + "\t ".join(f"{n}/{at}" for at in range(n % 37)), sources[n % 6])
+        for n in range(150)
     ]
 
 

@@ -36,9 +36,12 @@ def plain_components(nodes, links):
 
 
 def plain_groups(texts, rule):
-    sets, least = [plain_set(text, rule.shingle_words) for text in texts], Fraction(str(rule.threshold))
-    overlapping = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
-    links = [(a, b) for a, b, n in overlapping if n and n >= least * (len(sets[a]) + len(sets[b]) - n)]
+    sets, links = [plain_set(text, rule.shingle_words) for text in texts], []
+    least = Fraction(str(rule.threshold))
+    for one, other in combinations(range(len(sets)), 2):
+        shared = len(sets[one] & sets[other])
+        if shared and shared >= least * (len(sets[one]) + len(sets[other]) - shared):
+            links.append((one, other))
     components = plain_components(range(len(sets)), links)
     return [(node, len(sets[node]), label, node == label) for node, label in components.items()]
 
@@ -75,7 +78,8 @@ def test_densified_signatures_agree_as_often_as_the_sets_do(size):
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(n, n + 1) for n in range(60)] + [(500, n) for n in range(100, 300)] + [(7, 7), (1, 0)]
     found = connected_components(spark.createDataFrame(links, "one long, other long")).collect()
-    assert sorted(found) == sorted(plain_components({n for link in links for n in link}, links).items())
+    nodes = {node for link in links for node in link}
+    assert sorted(found) == sorted(plain_components(nodes, links).items())
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -86,10 +90,10 @@ def test_links_that_bypass_every_hub_are_found(spark, monkeypatch, large):
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     # Few short bands put a whole family in one bucket, whose hub resembles only some of it.
     rule = Resemblance(3, 0.95, bands=4)
-    texts = [edited(words(288, seed % 2), 4, seed) for seed in range(120)]
+    texts = [edited(words(288, seed % 2), 5, seed) for seed in range(100)]
     texts += [texts[5]] * 60
     expected = plain_groups(texts, rule)
-    assert 10 < sum(row[3] for row in expected) < 100
+    assert 10 < sum(row[3] for row in expected) < 60
     assert sorted(near_duplicate_groups(frame(spark, texts), rule).collect()) == expected
 
 

@@ -46,8 +46,8 @@ def test_every_item_goes_to_the_tightest_bin(case):
 def test_a_shard_is_a_plain_numpy_matrix(spark, folder):
     rows = [(1, [1]), (2, [2] * 4), (3, [3] * 2), (4, [4] * 9)]
     target = folder / "with space"
-    entry = write_packed(spark.createDataFrame(rows, SCHEMA).coalesce(1), target, PackingFormat(9, 8))
-    name = entry.first().name
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    name = write_packed(docs, target, PackingFormat(9, 8)).first().name
     assert np.load(f"{target}/{name}.ids.npy", mmap_mode="r").tolist() == [
         [4, 4, 4, 4, 4, 4, 4, 4],
         [2, 2, 2, 2, 9, 3, 3, 9],
@@ -85,5 +85,6 @@ def test_the_sample_corpus_is_packed_tightly_and_without_loss(spark, sample_dir,
         assert offset == len(rebuilt[doc_id]) and offset % form.length == 0
         rebuilt[doc_id] += ids
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
-    assert rebuilt == {i: [*tiktoken_ids(text), form.end_id] for i, text in zip(docs.doc_id, docs.text)}
+    expected = ([*tiktoken_ids(text), form.end_id] for text in docs.text)
+    assert rebuilt == dict(zip(docs.doc_id, expected))
     assert sum(row.n_tokens for row in sequences) > 0.98 * len(sequences) * form.length

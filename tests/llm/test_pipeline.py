@@ -22,10 +22,10 @@ def staged(spark, docs, data_dir, folder):
 
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, sample_dir, folder, tiktoken_ids):
-    sample = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "source")
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet").drop("lang", "n_chars")
     text = prose(300, 1)
     planted = [(2000, "you pathetic worthless idiot, stupid disgusting trash"), (2001, text)]
-    planted += [(2001, text), (2002, text + " end"), (2003, "write to kalo@example.org"), (None, "x")]
+    planted += [(2001, text), (2002, text + " end"), (2003, "ask kalo@example.org"), (None, "x")]
     planted += [(3000 + number, odd) for number, odd in enumerate(ODD_TEXTS)]
     clashing = ("score", "spans", "sanitized", "document", "kept", "key", "plan", "ids")
     docs = sample.unionByName(frame(spark, planted)).withColumns(
@@ -35,13 +35,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, sample_dir, folder, t
     ids = {name: Counter(row.doc_id for row in found) for name, found in rows.items()}
 
     assert 2000 not in ids["toxicity"] and 850 < len(rows["toxicity"]) < 950
-    assert [ids["near_dedup"][doc_id] for doc_id in (2001, 2002, None, 3000, 3001)] == [1, 0, 1, 1, 1]
+    assert [ids["near_dedup"][one] for one in (2001, 2002, None, 3000, 3001)] == [1, 0, 1, 1, 1]
     assert ids["pii"] == ids["near_dedup"] < ids["toxicity"]
 
     before = {row.doc_id: row for row in rows["near_dedup"]}
     for row in rows["pii"]:
         assert not find_personal_data(row.text or "")
-        assert (row == before[row.doc_id]) != bool(find_personal_data(before[row.doc_id].text or ""))
+        original = before[row.doc_id]
+        assert (row != original) == bool(find_personal_data(original.text or ""))
 
     kept, mixed = (sum(len((row.text or "").split()) for row in rows[n]) for n in ("pii", "mixing"))
     assert mixed == pytest.approx(1.5 * kept, rel=0.005) and max(ids["mixing"].values()) == 2

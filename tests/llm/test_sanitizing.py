@@ -29,7 +29,7 @@ FRAGMENTS = [*"a@.-+ (_é10", "b.c", "x@y.z", "255", "256", "1.2.3", "4111", "00
 def plain_spans(text):
     def is_valid(kind, written):
         digits = [int(digit) for digit in re.findall("[0-9]", written)][::-1]
-        luhn = sum(digit if at % 2 == 0 else digit * 2 - 9 * (digit > 4) for at, digit in enumerate(digits))
+        luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in written.split("."))
         if kind == "card":
@@ -82,7 +82,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark, monkeypatch, broadca
         "zed orn in a harpoon",
         *(f"a harbour town has flu in {prose(5, seed)}" for seed in range(60)),
     ]
-    policy = DisclosurePolicy(1, protected=["Zed Orn"], broader={"xerosis": "illness", "flu": "illness"})
+    broader = {"xerosis": "illness", "flu": "illness"}
+    policy = DisclosurePolicy(alpha=1, protected=["Zed Orn"], broader=broader)
     found = by_id(Sanitizer(frame(spark, texts), policy).sanitized())
     assert [found[number].sanitized for number in range(len(texts))] == [
         "[EMAIL] has illness in [REMOVED], a town",

@@ -21,14 +21,19 @@ def winnowed(units, scheme):
     starts = range(max(len(units) - scheme.gram, 0) + 1) if units else ()
     unsigned = [reduce(step, units[at : at + scheme.gram], 0) for at in starts]
     hashes = [(value + 2**63) % 2**64 - 2**63 for value in unsigned]
-    windows = [starts[at : at + scheme.window] for at in starts[: max(len(starts) - scheme.window, 0) + 1]]
+    firsts = starts[: max(len(starts) - scheme.window, 0) + 1]
+    windows = [starts[first : first + scheme.window] for first in firsts]
     chosen = {min(window, key=lambda at: (hashes[at], -at)) for window in windows}
     return [(hashes[at], at) for at in sorted(chosen)]
 
 
 @pytest.mark.parametrize(
     ("scheme", "unit"),
-    [(Winnowing(), r"[^\W_]+"), (Winnowing(1, 1), r"[^\W_]+"), (Winnowing(3, 9, CHARACTER), r"[^\W_]")],
+    [
+        (Winnowing(), r"[^\W_]+"),
+        (Winnowing(1, 1), r"[^\W_]+"),
+        (Winnowing(3, 9, CHARACTER), r"[^\W_]"),
+    ],
 )
 def test_fingerprints_equal_the_definition(spark, scheme, unit):
     tied = [" ".join(random.Random(size).choices("ab", k=size)) for size in range(0, 60, 3)]

@@ -4,7 +4,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 
@@ -38,10 +38,9 @@ class BlockVectors:
 
     def of(self, pages: Iterable[Page]) -> Iterator[np.ndarray]:
         """The vectors of all blocks of the pages in order, a bounded number at a time."""
-        described = (
-            row
+        described = chain.from_iterable(
+            zip((block.text for block in page.blocks), _measures(page), self._paths(page))
             for page in pages
-            for row in zip((block.text for block in page.blocks), _measures(page), self._paths(page))
         )
         for rows in batched(described, _BLOCKS_AT_ONCE):
             texts, measures, paths = zip(*rows)
@@ -67,7 +66,8 @@ def _word_shares(texts: tuple[str, ...]) -> np.ndarray:
         words = text.encode().lower().split()
         buckets += map(zlib.crc32, words)
         lengths.append(len(words))
-    cells = np.repeat(np.arange(len(texts)), lengths) * WORD_BUCKETS + np.array(buckets) % WORD_BUCKETS
+    rows = np.repeat(np.arange(len(texts)), lengths)
+    cells = rows * WORD_BUCKETS + np.array(buckets) % WORD_BUCKETS
     counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(len(texts), -1)
     return counts / np.array(lengths)[:, None]
 

@@ -1,4 +1,4 @@
-"""The default templates of the licence scan: names of public licences, and their standard notices."""
+"""The default templates of the licence scan: public licences' names and standard notices."""
 
 # Phrases that name a family of licences, with the label of each.
 NAMES = (

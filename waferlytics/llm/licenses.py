@@ -80,7 +80,8 @@ class LicenseScanner:
             for template in self._automaton.suffixes[state]:
                 if template < self._name_count and self._sizes[template] <= length:
                     mentions.append((self._labels[template], end - self._sizes[template]))
-            if runs and runs[-1][:2] == (end - 1, length - 1) and self._same_places(runs[-1], state):
+            grows = runs and runs[-1][:2] == (end - 1, length - 1)
+            if grows and self._same_places(runs[-1], state):
                 runs.pop()
             if length >= self._rules.min_run:
                 runs.append((end, length, state))
@@ -103,8 +104,9 @@ class LicenseScanner:
             for template, reached in self._automaton.places[state]:
                 if template < self._name_count:
                     continue
-                best = _Chain(length, template, end - length, end, reached - length, reached)
-                recent[template] = [one for one in recent[template] if one.end + gap >= end - length]
+                start = end - length
+                best = _Chain(length, template, start, end, reached - length, reached)
+                recent[template] = [one for one in recent[template] if one.end + gap >= start]
                 for earlier in recent[template]:
                     gain = min(length, end - earlier.end, reached - earlier.template_end)
                     in_reach = gain > 0 and reached - length - earlier.template_end <= gap

@@ -113,13 +113,14 @@ class BiLstm:
             last_state, last_cell = state[:, : items.shape[1]], cell[:, : items.shape[1]]
             raw = embedded[items] @ weights["feed"] + last_state @ weights["recur"]
             raw += weights["gate_bias"]
-            opened, candidate = _sigmoid(raw[..., : 3 * width]), np.tanh(raw[..., 3 * width :])
-            admit, keep, emit = (opened[..., gate * width : (gate + 1) * width] for gate in range(3))
+            admit, keep, emit = np.split(_sigmoid(raw[..., : 3 * width]), 3, axis=2)
+            candidate = np.tanh(raw[..., 3 * width :])
             cell = keep * last_cell + admit * candidate
             squashed = np.tanh(cell)
             outputs[_DIRECTIONS, items] = state = emit * squashed
             if trail is not None:
-                trail.append((items, last_state, last_cell, (admit, keep, emit, candidate), squashed))
+                gates = (admit, keep, emit, candidate)
+                trail.append((items, last_state, last_cell, gates, squashed))
         return outputs
 
 

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages with a recurrent block labeller.
 
-As in Leonhardt, Anand and Khosla (2020), a page is the sequence of its leaf blocks, each a vector of
-its tag path and its words, and a bidirectional LSTM classifies every block in the light of the whole
-page. The labeller is fitted on a bounded sample; applying it is one pass without a shuffle.
+As in Leonhardt, Anand and Khosla (2020), a page is the sequence of its leaf blocks, each a vector
+of its tag path and its words, and a bidirectional LSTM classifies every block in the light of the
+whole page. The labeller is fitted on a bounded sample; applying it is one pass without a shuffle.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

@@ -44,7 +44,7 @@ _SLOTS_PER_TASK = (100_000, 5_000_000)
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``scale`` times the corpus's words, and no word more than ``max_epochs`` times."""
+    """The mix has ``scale`` times the corpus's words, and none more than ``max_epochs`` times."""
 
     scale: float = 1.5
     max_epochs: int = 2
@@ -149,11 +149,11 @@ class SourceMix:
         per_epoch = self._pieces().groupBy("row", "epoch").agg(partial_only.alias("plan"))
         docs, plan = self._with_plan(per_epoch)
         excerpt = F.array_join(self._excerpts(plan), "")
-        mixed = docs.withColumn(self._text, F.when(plan.isNull(), column(self._text)).otherwise(excerpt))
-        return mixed.select(*map(column, self._docs.columns))
+        text = F.when(plan.isNull(), column(self._text)).otherwise(excerpt)
+        return docs.withColumn(self._text, text).select(*map(column, self._docs.columns))
 
     def blocks(self) -> DataFrame:
-        """The mix as ``(shard, slot, source, doc_ids, text)``; only a source's last block is short."""
+        """The mix as ``(shard, slot, source, doc_ids, text)``; a source's last block is short."""
         piece = F.struct("first_word", "words", "shard", "slot", "offset")
         per_row = self._pieces().groupBy("row").agg(F.collect_list(piece).alias("plan"))
         docs, plan = self._with_plan(per_row)

@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by Euclidean distance, along shifted Hilbert curves.
 
-As in Liao, Lopez and Leutenegger (2001), vectors that one curve tears apart lie together on another.
-Spark range-partitions each curve's keys into one global order. A query is compared with the vectors
-in a window around its own place on every curve, and the windows' best are merged and reranked.
+As in Liao, Lopez and Leutenegger (2001), vectors that one curve tears apart lie together on
+another. Spark range-partitions each curve's keys into one global order. A query is compared with
+the vectors in a window around its place on every curve; the windows' best are merged and reranked.
 
-How wide a window must be depends on the data, so it is measured: a few queries are answered by brute
-force, and the window is made just wide enough to hold the wanted share of their true neighbours.
+How wide a window must be depends on the data, so it is measured: a few queries are answered by
+brute force, and the window is made just wide enough for the wanted share of their true neighbours.
 """
 
 from collections.abc import Iterable, Iterator
@@ -102,7 +102,8 @@ class CurveSearch:
             "point long, ids array<long>, score double",
         )
         merged = _nearest(found.withColumn("vec_id", F.explode("ids")), "point", wanted + 1)
-        lists = merged.groupBy("point").agg(F.collect_list(F.struct("vec_id", "score")).alias("hits"))
+        best = F.collect_list(F.struct("vec_id", "score")).alias("hits")
+        lists = merged.groupBy("point").agg(best)
         answers = lists.join(self._points[0].where("is_query"), "point").select("vector", "hits")
         hits = join_lookup(self._rows.where("is_query"), answers, ["vector"]).select(
             F.col("id").alias("query_id"), F.inline("hits")

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +98,8 @@ def read_packed(folder: Location) -> DataFrame:
 
 
 def _uri(folder: Location) -> str:
-    """The folder with its file system's scheme, which a bare path leaves to the cluster."""
-    return str((folder / "manifest").parent).replace("%", "%25").replace(" ", "%20")
+    """The folder as Arrow names it, with the scheme that a bare path leaves to the cluster."""
+    return quote(str((folder / "manifest").parent), safe=":/@").replace("s3a://", "s3://", 1)
 
 
 def _segments(batches: Iterable[pa.RecordBatch], form: PackingFormat) -> Iterator[_Segment]:
@@ -109,7 +110,8 @@ def _segments(batches: Iterable[pa.RecordBatch], form: PackingFormat) -> Iterato
             if ids.min() < 0 or ids.max() > form.end_id:
                 raise ValueError(f"document {doc_id} has ids outside 0 to {form.end_id}")
             for offset in range(0, len(ids), form.length):
-                yield _Segment(doc_id, offset, ids[offset : offset + form.length].astype(form.dtype))
+                stretch = ids[offset : offset + form.length]
+                yield _Segment(doc_id, offset, stretch.astype(form.dtype))
 
 
 def _shards(segments: Iterable[_Segment], tokens: int) -> Iterator[list[_Segment]]:

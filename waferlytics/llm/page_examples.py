@@ -26,7 +26,9 @@ _REGIONS = {
     "form": ("form", "newsletter subscribe signup search login form"),
     "footer": ("footer", "footer foot bottom copyright legal colophon contentinfo"),
 }
-_NEUTRAL_NAMES = "container wrapper wrap row col inner page site box block item main content".split()
+_NEUTRAL_NAMES = tuple(
+    "container wrapper wrap row col inner page site box block item main content".split()
+)
 _BOILERPLATE_TOKENS = {"nav", "aside", "footer", "form", "dialog", "button"} | {
     f".{name}"
     for region, (_, names) in _REGIONS.items()
@@ -96,10 +98,16 @@ class _Layout:
         self._chance.shuffle(middle)
         end = self._some(self._footer, rate=1.3) + self._some(self._notice, rate=0.25)
         if self._flip(0.1):
-            middle = [self._wrapped(cell) if self._flip(0.5) else _unwrapped(cell) for cell in middle]
+            middle = [self._wrapped(one) if self._flip(0.5) else _unwrapped(one) for one in middle]
             rows = ([before], middle, [_unwrapped(self._some(self._footer, rate=1.3))])
             return "<table>" + "".join("<tr><td>" + "</td><td>".join(row) + "</tr>" for row in rows)
-        return self._wrapped(before + self._wrapped("".join(middle)) + end)
+        page = self._wrapped(before + self._wrapped("".join(middle)) + end)
+        # Some sites wrap everything in a form, or in a class such as "has-sidebar".
+        if self._flip(0.08):
+            region = self._chance.choice(list(_REGIONS))
+            tag = "form" if region == "form" else "div"
+            page = f"<{tag}{self._attributes(region, True)}>{page}"
+        return page
 
     def _article(self) -> str:
         title = self._main(self._chance.choice(["h1"] * 5 + ["h2"]), self._words(12))
@@ -145,7 +153,8 @@ class _Layout:
 
     def _notice(self) -> str:
         button = self._leaf(["button", "a"], self._phrase("notice", 2)) * self._flip(0.6)
-        return self._region("notice", self._leaf(["p", "span"], self._phrase("notice", 40)) + button)
+        message = self._leaf(["p", "span"], self._phrase("notice", 40))
+        return self._region("notice", message + button)
 
     def _advert(self, anonymous: bool = True) -> str:
         pitch = self._link(15) if self._flip(0.4) else self._phrase("advert", 40)
@@ -168,7 +177,8 @@ class _Layout:
         signed, linked, answerable = (self._flip(share) for share in (0.8, 0.4, 0.3))
 
         def comment() -> str:
-            author = self._leaf(["div", "p", "b", "h4"], self._link(2) if linked else self._words(4))
+            name = self._link(2) if linked else self._words(4)
+            author = self._leaf(["div", "p", "b", "h4"], name)
             reply = '<a href="#">Reply</a>' * answerable
             return f"<{tag}{attributes}>{author * signed}<p>{self._words(120)}</p>{reply}</{tag}>"
 
@@ -179,7 +189,8 @@ class _Layout:
     def _form(self, anonymous: bool = True) -> str:
         prompt = self._leaf(["label", "p", "h3"], self._phrase("form", 25))
         fields = f"{prompt}<input><button>{self._phrase('form', 2)}</button>"
-        return self._region("form", f"<form>{fields}</form>" if self._flip(0.7) else fields, anonymous)
+        form = f"<form>{fields}</form>" if self._flip(0.7) else fields
+        return self._region("form", form, anonymous)
 
     def _footer(self) -> str:
         claim = "© " * self._flip(0.6) + self._words(self._chance.choice([5, 30]))
@@ -228,7 +239,8 @@ class _Layout:
         return f'<a href="#">{self._words(words)}</a>'
 
     def _phrase(self, region: str, words: int) -> str:
-        return self._chance.choice(_STOCK_PHRASES[region]) if self._flip(0.3) else self._words(words)
+        phrases = _STOCK_PHRASES[region]
+        return self._chance.choice(phrases) if self._flip(0.3) else self._words(words)
 
     def _words(self, most: int) -> str:
         """Prose, or now and then random letters, so that unfamiliar words prove nothing."""

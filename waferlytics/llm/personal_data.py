@@ -46,8 +46,8 @@ def find_personal_data(text: str) -> list[Span]:
 
 def entity_of(span: Span, text: str) -> str:
     """What the span refers to, whatever its case, spacing or grouping of digits."""
-    written = text[span.start : span.end]
-    value = _digits(written) if span.kind in ("card", "phone") else " ".join(written.lower().split())
+    written = " ".join(text[span.start : span.end].lower().split())
+    value = _digits(written) if span.kind in ("card", "phone") else written
     return f"{span.kind}:{value}"
 
 

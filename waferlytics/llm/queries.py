@@ -60,7 +60,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
     sanitized = Sanitizer(_documents(spark, data_dir).select("doc_id", "text")).sanitized()
@@ -84,7 +84,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(spread(pages), train_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

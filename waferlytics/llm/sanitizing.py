@@ -130,7 +130,8 @@ class Sanitizer:
             join_lookup(materialize(together), frequencies, ["term"])
             .where(disclosed >= information / policy.alpha - _ROUNDING_BITS)
             .where(disclosed > _ROUNDING_BITS)
-            .select("entity", "term", information.alias("information"), disclosed.alias("disclosed"))
+            .select("entity", "term", information, disclosed)
+            .toDF("entity", "term", "information", "disclosed")
         )
 
     def sanitized(self) -> DataFrame:
@@ -183,7 +184,7 @@ class Sanitizer:
 
     @cached_property
     def _meetings(self) -> DataFrame:
-        """One row per distinct text, entity and term, for the entities that enough texts mention."""
+        """One row per distinct text, entity and term, for entities that enough texts mention."""
         policy = self._policy
 
         def describe(texts: pa.Array) -> Iterable:
@@ -195,7 +196,8 @@ class Sanitizer:
         described = with_computed(
             distinct, [F.col("text")], describe, "entities array<string>, terms array<string>"
         )
-        texts = materialize(described.withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text"))
+        digest = F.unhex(F.sha2("text", 256))
+        texts = materialize(described.withColumn("digest", digest).drop("text"))
         mentions = texts.select("digest", "copies", F.explode("entities").alias("entity"))
         recurring = (
             mentions.groupBy("entity")

@@ -110,9 +110,9 @@ def train_toxicity_model(
     """Fit the model on the documents that ``labels`` marks 0 or 1; only their texts are features.
 
     Null ids, other labels and labels without a document are ignored, and an id with both labels
-    counts as toxic. Repeated rows and near copies share the weight of about one example. If only one
-    class is left, or none, or no n-gram tells the two apart, the model gives every text the smoothed
-    share of toxic examples.
+    counts as toxic. Repeated rows and near copies share the weight of about one example. If only
+    one class is left, or none, or no n-gram tells the two apart, the model gives every text the
+    smoothed share of toxic examples.
     """
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
     marks = labels.select(column(doc_id).alias("doc_id"), column(label).cast("int").alias("label"))
