@@ -3,8 +3,9 @@
     python corpus_pipeline.py <folder with documents.parquet and labels.parquet> <output folder>
 
 Each stage is stored as Parquet in the cluster's shared folder and read again by the next, so a lost
-executor costs at most part of one stage. Every stage takes null, empty and very long texts, null and
-repeated ids, repeated rows and empty tables; all but the last return the columns they were given.
+executor costs at most part of one stage. Every stage takes null, empty and very long texts, null
+and repeated ids, repeated rows and empty tables, with the results that its operator documents. All
+but the last return the columns they were given, whatever their names.
 """
 
 import argparse
