@@ -91,7 +91,8 @@ def test_train_and_predict_from_csv(run, as_csv, tmp_path):
 
     numeric_ids = pd.read_csv(new_wafers).dropna()[:2].assign(lot_id=["0815", "815"], wafer_id="01")
     numeric_ids.to_csv(tmp_path / "ids.csv", index=False)
-    run("predict", tmp_path / "ids.csv", "--model", model, "--no-multiline", "--out", tmp_path / "2")
+    options = ("--model", model, "--no-multiline", "--out", tmp_path / "2")
+    run("predict", tmp_path / "ids.csv", *options)
     sheet = pd.read_parquet(tmp_path / "2" / "predictions")
     assert sorted(zip(sheet.lot_id, sheet.wafer_id)) == [("0815", "01"), ("815", "01")]
 

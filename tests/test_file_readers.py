@@ -65,7 +65,7 @@ def test_a_tick_has_the_sensors_of_its_own_file_whatever_their_types(tick_files)
         {
             "01/a": {"Tool/Chamber": ["T1/PM1"], "Step": [1], "RF.Vpp": [2**40], "Pressure": [0.5]},
             "01/b": {"RF.Vpp": [2.5], "Step": [2], "Dead": [None], "pressure": [0.25]},
-            "02/c": {"Step": [3, 4, 5], "Time": [at(2.5)] * 3, "Gap": pa.array([7, 8, 9], pa.int32())},
+            "02/c": {"Step": [3, 4, 5], "Time": [at(2.5)] * 3, "Gap": pa.array([7, 8, 9], "int32")},
             "02/d": {"Step": [6], "Remark": ["no sensor"]},
         }
     )

@@ -32,7 +32,8 @@ def test_conforming_one_hour_reads_no_more_of_a_tenfold_history(spark, tmp_path)
         root = tmp_path / str(history)
         ticks = [make.tick(f"run {hour}", hour, {"Gap": 1.0}) for hour in range(history)]
         write_by_hour(root, "landed_ticks", ticks, "batch_hour")
-        job, landed = job_on(Lake(spark, root / "lake")), read_table(spark, str(root), "landed_ticks")
+        job = job_on(Lake(spark, root / "lake"))
+        landed = read_table(spark, str(root), "landed_ticks")
         with executed_rows(spark) as nodes:
             job.run_hour(landed, at(1))
         read.append(rows_read(nodes, "jid#"))
@@ -40,11 +41,12 @@ def test_conforming_one_hour_reads_no_more_of_a_tenfold_history(spark, tmp_path)
     assert read == [4 * 5, 4 * 5]
 
 
-def test_a_backfill_scans_unpartitioned_ticks_twice_however_many_batches_it_has(spark, lake, tmp_path):
+def test_a_backfill_of_several_batches_scans_unpartitioned_ticks_twice(spark, lake, tmp_path):
     ticks = [make.tick(f"run {hour}", hour, None, system_recipe=None) for hour in range(1_000)]
     make.write(tmp_path / "landed_ticks.parquet", "landed_ticks", ticks)
+    landed = read_table(spark, str(tmp_path), "landed_ticks")
     with executed_rows(spark) as nodes:
-        job_on(lake).run(read_table(spark, str(tmp_path), "landed_ticks"), HourRange(at(0), at(1)), 1)
+        job_on(lake).run(landed, HourRange(at(0), at(1)), hours_per_batch=1)
     assert rows_read(nodes, "jid#") <= 2 * len(ticks) + 4
 
 
@@ -52,7 +54,8 @@ def test_ingesting_one_hour_opens_only_its_own_and_the_new_archives(spark, lake,
     runs = [make.run(f"r{hour}", at(hour)) for hour in range(31)]
     write_by_hour(tmp_path, "process_runs", runs, "start_time")
     nodes = [make.node("t", None, "tool", "T1"), make.node("c", "t", "chamber", "PM1")]
-    answers = make.frame(spark, SCHEMAS["sensor_responses"], [("c", json.dumps([make.group("", "x")]))])
+    answer = json.dumps([make.group("", "x")])
+    answers = make.frame(spark, SCHEMAS["sensor_responses"], [("c", answer)])
     listed = read_table(spark, str(tmp_path), "process_runs")
     job = IngestJob(Fab(make.table(spark, "equipment_nodes", nodes), answers, listed), lake)
 
@@ -60,8 +63,9 @@ def test_ingesting_one_hour_opens_only_its_own_and_the_new_archives(spark, lake,
         for hour in hours:
             content = make.zipped((make.trace_name(runs[hour]), make.trace("x", str(hour))))
             (tmp_path / "zips" / f"job_{hour}.zip").write_bytes(content)
+        archives = read_archive_folder(spark, str(tmp_path / "zips"), "process")
         with executed_rows(spark) as scans:
-            job.run(read_archive_folder(spark, str(tmp_path / "zips"), "process"), HourRange.of(at(hour)))
+            job.run(archives, HourRange.of(at(hours[-1])))
         return rows_read(scans, "content#"), rows_read(scans, "jid#")
 
     (tmp_path / "zips").mkdir()

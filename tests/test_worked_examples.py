@@ -113,7 +113,8 @@ def test_a_review_without_top_parameters_is_empty_and_unknown_choices_are_refuse
 
 def test_weights_match_the_case_of_names_unless_told_not_to(spark):
     names = frame(spark, "name string", [("Gap_Max",), ("gap_max",), ("Gap_Stddev",), ("Max_x",)])
-    weights = [one.of_suffix(F.col("name")) for one in (SUFFIX_WEIGHTS, SUFFIX_WEIGHTS.ignoring_case())]
+    rules = (SUFFIX_WEIGHTS, SUFFIX_WEIGHTS.ignoring_case())
+    weights = [rule.of_suffix(F.col("name")) for rule in rules]
     assert_same_rows(names.select(*weights), [(1.0, 0.9), (0.9, 0.9), (1.0, 0.5), (1.0, 1.0)])
 
 
@@ -126,7 +127,8 @@ def test_the_scale_of_old_wafers_is_not_clipped_on_new_ones(spark):
 def test_probing_and_coverage_of_sensors(spark):
     readings = {"z": {"A": 1.0, "B": NAN}, "y": {"C": 1.0}, "x": {"D": 1.0}}
     rows = [
-        make.tick(jid, 0, own, start_time=at(n / 60)) for n, (jid, own) in enumerate(readings.items())
+        make.tick(jid, 0, own, start_time=at(minute / 60))
+        for minute, (jid, own) in enumerate(readings.items())
     ]
     landed = make.table(spark, "landed_ticks", rows)
     assert_same_rows(ticks.probe_live_sensors(landed), [(at(0), "T1/PM1", ["z", "y"], ["A", "C"])])

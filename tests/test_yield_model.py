@@ -79,7 +79,7 @@ def test_compared_models_are_each_judged_on_the_one_holdout(study, model):
 
 
 def test_every_ready_made_model_has_the_designed_trees():
-    signatures = [inspect.signature(query) for _, query in inspect.getmembers(yields, inspect.isfunction)]
+    signatures = map(inspect.signature, filter(inspect.isfunction, vars(yields).values()))
     presets = [one.parameters["trees"].default for one in signatures if "trees" in one.parameters]
     assert [preset for preset in presets if isinstance(preset, int)] == [1_500] * 8
 

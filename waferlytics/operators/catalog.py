@@ -147,11 +147,12 @@ class CatalogMerge:
     @cached_property
     def type_structure(self) -> DataFrame:
         """Every type ever seen, with its sensors and steps as of the last hour that had it."""
-        within = F.filter(self._hours, lambda hour: F.isnull("valid_to") | (hour < F.col("valid_to")))
+        end = F.col("valid_to")
+        within = F.filter(self._hours, lambda hour: end.isNull() | (hour < end))
         updates = self._type_periods.withColumns(
             {"updated_at": F.array_max(within), "type_id": F.xxhash64(*TYPE)}
-        )
-        versions = self._stored("type_structure").unionByName(updates.drop("valid_from", "valid_to"))
+        ).drop("valid_from", "valid_to")
+        versions = self._stored("type_structure").unionByName(updates)
         return first_per_key(versions, TYPE, [F.desc("updated_at")])
 
     @cached_property
@@ -243,7 +244,7 @@ class CatalogMerge:
 
     @cached_property
     def _changes(self) -> DataFrame:
-        """Each structure with the hours of the batch at which it appears or anything about it changes."""
+        """Each structure with the hours of the batch at which it appears or changes."""
         in_time_order = Window.partitionBy(*CHAMBER).orderBy("valid_from")
         same_list = F.lag(F.struct("sensor_list")).over(in_time_order) == F.struct("sensor_list")
         new_lists = self._sensor_periods.withColumn("same", same_list).where("same IS NOT TRUE")

@@ -116,7 +116,8 @@ def _task_tiles(
                 own.add(raw - _matrix(rows["centers"]) if pairing.centered else raw, raw)
     for number, own in enumerate(sums):
         for tile, layers in enumerate(own.tiles()):
-            yield pa.record_batch({"pairing": [number], "tile": [tile], "layers": [layers.tobytes()]})
+            row = {"pairing": number, "tile": tile, "layers": layers.tobytes()}
+            yield pa.RecordBatch.from_pylist([row])
 
 
 def _named_pairs(
@@ -127,7 +128,8 @@ def _named_pairs(
     for (number, tile), same in groupby(parts, key=itemgetter("pairing", "tile")):
         stacks = (np.frombuffer(part["layers"]).reshape(_TILE_LAYERS, -1) for part in same)
         layers, pairing = reduce(_merged, stacks), pairings[number]
-        rows, columns = np.divmod(tile * TILE_PAIRS + np.arange(layers.shape[1]), len(pairing.others))
+        places = tile * TILE_PAIRS + np.arange(layers.shape[1])
+        rows, columns = np.divmod(places, len(pairing.others))
         left, right = np.take(pairing.indicators, rows), np.take(pairing.others, columns)
         kept = (layers[0] > 0) & (left != right)
         (n,), means, sizes, products = np.split(layers[:, kept], _LAYER_CUTS)

@@ -76,7 +76,8 @@ class QuantileTracker:
             rows = group_quantiles(long, ["position"], shares, self._max_rows).collect()
             found = {row.position: row.quantiles for row in rows}
         else:
-            found = self._within(long) if any(self._brackets) else dict.fromkeys(range(first, width))
+            unknown = dict.fromkeys(range(first, width))
+            found = self._within(long) if any(self._brackets) else unknown
             if missed := [position for position in found if not found[position]]:
                 found |= self._narrow_again(long.where(F.col("position").isin(missed)))
         return [found.get(position) for position in range(first, width)]

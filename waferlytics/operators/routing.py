@@ -26,7 +26,8 @@ def count_routed_ticks(ticks: DataFrame, routes: DataFrame) -> DataFrame:
 
 def outline_of(ticks: DataFrame) -> DataFrame:
     """The distinct run headers, steps and sensor ``names``: all that catalog and routing need."""
-    return ticks.withColumn("names", sensor_names()).drop("tick_time", "seq_no", "readings").distinct()
+    named = ticks.withColumn("names", sensor_names())
+    return named.drop("tick_time", "seq_no", "readings").distinct()
 
 
 def with_type_sensors(layouts: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def route_and_align(
         plan = alignment_plan(F.col("names"), F.col("targets"))
         return join_lookup(rows, targets, TYPE_HOUR).withColumn("plan", plan).drop("targets")
 
-    routed = join_lookup(with_chamber_names(ticks), routes, ROUTE).withColumn("names", sensor_names())
+    named = with_chamber_names(ticks).withColumn("names", sensor_names())
+    routed = join_lookup(named, routes, ROUTE)
     summary = with_chamber_names(outline).join(routes, list(ROUTE))
     planned = memoize(routed, [*TYPE_HOUR, "names"], add_plan, summary)
     clustered = without_names(planned).hint("rebalance", *TYPE_HOUR)

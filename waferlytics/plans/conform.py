@@ -217,7 +217,9 @@ def ingest_and_conform(
     return conform_ingested(lake, labels, hours)
 
 
-def conform_ingested(lake: Lake, labels: DataFrame, hours: HourRange | None = None) -> list[datetime]:
+def conform_ingested(
+    lake: Lake, labels: DataFrame, hours: HourRange | None = None
+) -> list[datetime]:
     """Conform the lake's own raw process ticks by its own sensor lists, however they got there."""
     starts = hours and hours.starts()
     lists = lake.manifests(PROCESS_SENSORS.name).read(starts)
@@ -227,7 +229,7 @@ def conform_ingested(lake: Lake, labels: DataFrame, hours: HourRange | None = No
 
 
 def chamber_account(lake: Lake) -> DataFrame:
-    """Per hour and chamber with raw process ticks: its sensor list, and what was cleaned of them."""
+    """Per hour and chamber with raw process ticks: its sensor list, and what has been cleaned."""
     keys = ["hour_start", "tool_chamber"]
     raw = lake.raw_ticks(PROCESS_SENSORS.name).read().groupBy(*keys, "jid").count()
     # Cleaned ticks know only the pieces of a chamber's name, so they are matched through their run.

@@ -40,7 +40,8 @@ def recover_unrouted(lake: Lake, ticks: DataFrame) -> None:
         routes = lake.root.spark.read.parquet(str(folder / "routes"))
         hours = distinct_values(routes, "batch_hour")
         ticks = HourRange.of(hours[0], hours[-1]).rows_of(ticks, "batch_hour")
-        layouts = materialize(with_type_sensors(routes.select(*TYPE_HOUR, "sensor_list").distinct()))
+        lists = routes.select(*TYPE_HOUR, "sensor_list").distinct()
+        layouts = materialize(with_type_sensors(lists))
         aligned = route_and_align(ticks, outline_of(ticks), routes.drop("sensor_list"), layouts)
         staged.add(aligned, layouts)
         (folder / "staged").create()
@@ -75,6 +76,6 @@ def _new_routes(lake: Lake, ticks: DataFrame) -> DataFrame:
     )
     if (earlier := recovered_routes(lake)) is not None:
         dropped = dropped.subtract(earlier.select(*ROUTE))
-    types = type_lookup(lake.catalog.read("equipment_structure"), lake.catalog.read("type_structure"))
+    types = type_lookup(*map(lake.catalog.read, ("equipment_structure", "type_structure")))
     sensors = types.groupBy("type_name").agg(sorted_union("sensor_list").alias("sensor_list"))
     return dropped.join(types.drop("sensor_list"), list(STRUCTURE)).join(sensors, "type_name")

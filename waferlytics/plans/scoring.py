@@ -283,9 +283,9 @@ class ParameterStudy:
         tables = []
         for view in DRILLDOWN_VIEWS:
             group = PERIOD if view.name == PERIOD else CHAMBER
-            table = self.normalized(view.remove, group).table
-            names = [F.lit(view.name).alias("view"), table[group].cast("string").alias("group_name")]
-            tables.append(table.dropna(subset="lot").select(*names, "wafer_id", "lot", "values"))
+            table = self.normalized(view.remove, group).table.dropna(subset="lot")
+            names = {"view": F.lit(view.name), "group_name": F.col(group).cast("string")}
+            tables.append(table.withColumns(names).select(*names, "wafer_id", "lot", "values"))
         return Wafers(materialize(reduce(DataFrame.union, tables)), tuple(self.parameters))
 
     def _by_level(self, wafers: Wafers, factors: Sequence[str]) -> DataFrame:

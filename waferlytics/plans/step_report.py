@@ -149,7 +149,7 @@ class StepReport:
 
     @cached_property
     def _pairs(self) -> DataFrame:
-        """Raw: significant indicators with all of their step. Centred: graded ones with each other."""
+        """Raw: significant indicators with all of their step. Centred: among the graded ones."""
         flagged = self.grades.select(*grading.KEYS, grading.is_significant(), F.col("grade") > 0)
         flags = {row[:2]: row[2:] for row in collect_metadata(flagged, "indicators")}
         pairings = []

@@ -95,10 +95,9 @@ class CatalogStore:
         kept = self._segments()
         number = int(kept[-1].version.partition("-")[0]) + 1 if kept else 1
         # As a digit carries in counting, a version absorbs the full tiers before it.
-        absorbed, tier = [], 0
-        while [segment.tier for segment in kept[1 - TIER_VERSIONS :]] == [tier] * (TIER_VERSIONS - 1):
-            absorbed += kept[1 - TIER_VERSIONS :]
-            kept, tier = kept[: 1 - TIER_VERSIONS], tier + 1
+        absorbed, tier, full = [], 0, TIER_VERSIONS - 1
+        while [segment.tier for segment in kept[-full:]] == [tier] * full:
+            absorbed, kept, tier = absorbed + kept[-full:], kept[:-full], tier + 1
         # The suffix keeps clear of whatever an attempt that never committed has left behind.
         version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
 
@@ -112,7 +111,8 @@ class CatalogStore:
 
         run_concurrently(self.root.spark, write, self.tables)
         held = frozenset(hours).union(*(segment.hours for segment in absorbed))
-        content = json.dumps([segment.as_json() for segment in (*kept, _Segment(version, tier, held))])
+        kept.append(_Segment(version, tier, held))
+        content = json.dumps([segment.as_json() for segment in kept])
         (self.root / "_commits" / f"{number:09d}.json").create(content)
 
     def _segments(self) -> list["_Segment"]:

@@ -1,9 +1,9 @@
 """Hourly folders of wide tick files, one column per sensor, whose schemas drift.
 
 Spark's Parquet reader needs one schema for all files of a scan. It fails when a sensor is
-whole-numbered in one file and fractional in another or when titles differ only in case, and it would
-pad every tick with the sensors of all chambers. So tasks read each row group by its file's own
-schema, and hand Spark ticks that list just that file's sensors.
+whole-numbered in one file and fractional in another or when titles differ only in case, and it
+would pad every tick with the sensors of all chambers. So tasks read each row group by its file's
+own schema, and hand Spark ticks that list just that file's sensors.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -28,7 +28,7 @@ from waferlytics.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
 
-# The titles that the extractors give to the columns of landed_ticks, besides those names themselves.
+# The other titles that the extractors give to the columns of landed_ticks.
 EXTRACTOR_TITLES = {
     "Time": "tick_time",
     "Step": "step_no",
@@ -62,7 +62,8 @@ def read_wide_ticks(
     sensor, whatever its name. Absent and unreadable attributes are null, except that a row without
     a ``batch_hour`` gets that of its folder.
     """
-    landed = [field for field in StructType.fromDDL(SCHEMAS["landed_ticks"]) if field.name != "readings"]
+    fields = StructType.fromDDL(SCHEMAS["landed_ticks"])
+    landed = [field for field in fields if field.name != "readings"]
     names = [field.name for field in landed]
     if attributes is None:
         attributes = dict(zip(names, names)) | EXTRACTOR_TITLES
@@ -70,10 +71,12 @@ def read_wide_ticks(
         raise ValueError(f"ticks have no attribute {unknown.pop()!r}")
 
     texts = "".join(f"{name} string, " for name in names)
-    schema = f"{texts}folder_hour timestamp_ntz, readings array<struct<sensor: string, reading: double>>"
+    readings = fields["readings"].dataType.simpleString()
+    schema = f"{texts}folder_hour timestamp_ntz, readings {readings}"
     ticks = _row_groups(root, hours).mapInArrow(partial(_tick_batches, attributes, names), schema)
     typed = ticks.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in landed})
-    return typed.withColumn("batch_hour", F.coalesce("batch_hour", "folder_hour")).drop("folder_hour")
+    dated = typed.withColumn("batch_hour", F.coalesce("batch_hour", "folder_hour"))
+    return dated.drop("folder_hour")
 
 
 def _row_groups(root: Location, hours: Iterable[datetime]) -> DataFrame:
@@ -137,6 +140,6 @@ def _readings(sensors: list[tuple[str, pa.Array]], rows: int) -> pa.ListArray:
     row, column = np.indices((rows, len(sensors))).reshape(2, -1)
     titles = pa.array([title for title, _ in sensors], pa.string())
     values = pa.chunked_array([cells for _, cells in sensors], pa.float64()).combine_chunks()
-    entries = [titles.take(column), values.take(column * rows + row)]
-    bounds = np.arange(rows + 1, dtype=np.int32) * len(sensors)
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(entries, ["sensor", "reading"]))
+    pairs = [titles.take(column), values.take(column * rows + row)]
+    entries = pa.StructArray.from_arrays(pairs, ["sensor", "reading"])
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * len(sensors), entries)
