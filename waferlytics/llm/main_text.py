@@ -32,10 +32,10 @@ class LabellerSettings:
 
     sample_pages: int = 200
     sample_page_bytes: int = 300_000
-    rearranged_pages: int = 1500
+    rearranged_pages: int = 3000
     path_tokens: int = 256
     width: int = 32
-    steps: int = 400
+    steps: int = 700
     batch_pages: int = 24
     learning_rate: float = 0.01
     word_dropout: float = 0.4
@@ -112,10 +112,10 @@ def _training_batches(
     random: np.random.Generator,
 ) -> Iterator[tuple]:
     """Random pages without end, some of their blocks without words."""
-    inputs = [np.concatenate(list(vectors.of([example.page]))) for example in examples]
+    inputs = [np.concatenate(list(vectors.of([one.page])), dtype=np.float16) for one in examples]
     while True:
         chosen = random.integers(len(examples), size=settings.batch_pages)
-        batch = np.concatenate([inputs[number] for number in chosen])
+        batch = np.concatenate([inputs[number] for number in chosen], dtype=np.float32)
         batch[random.random(len(batch)) < settings.word_dropout, :WORD_BUCKETS] = 0
         labels = np.concatenate([examples[number].is_main for number in chosen], dtype=np.float32)
         yield batch, [len(inputs[number]) for number in chosen], labels
