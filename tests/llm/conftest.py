@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from waferlytics.llm.bpe import PRE_TOKEN
 from waferlytics.llm.queries import default_vocabulary
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="session")
 def corpus_dir():
@@ -27,6 +28,6 @@ def tiktoken_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding(
-        "test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return encoding.encode_ordinary

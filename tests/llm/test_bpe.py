@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, plan_of
 from waferlytics.llm import bpe, queries
 
-TRICKY = st.text(" \n\t\r'stla1.é😀\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{EM DASH}", max_size=30)
+SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*SPACES, *" 'stlS1½.é😀\N{EM DASH}", "'s", "'re", "'ll", "ve", "'d", "'m"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 

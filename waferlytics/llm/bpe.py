@@ -6,17 +6,15 @@ leftmost among equals, so a piece's id is its rank and the ids are those that ti
 """
 
 import base64
-import codecs
 import struct
-from array import array
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,23 +28,20 @@ from waferlytics.llm.batches import (
     text_of,
     with_computed,
 )
+from waferlytics.llm.pre_tokens import PreTokenizer
 from waferlytics.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The split pattern of GPT-2 style vocabularies; each match is encoded on its own.
-PRE_TOKEN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-
-# What a task may spend on remembering the ids of words, and the overhead of one entry.
-CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_BYTES = 150
+# What a task may spend on remembering the ids of pre-tokens, and the overhead of one entry.
+CACHE_BYTES = 48 << 20
+_CACHE_ENTRY_BYTES = 120
 
-_BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
-_LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
-# The bytes that the UTF-8 form of a white-space character can start with.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Byte b is the letter with code point _FIRST_LETTER + b. The letter after these is in no piece, so
+# it keeps apart the pre-tokens that go to the model in one string.
+_FIRST_LETTER = 0x100
+_DIVIDER = _FIRST_LETTER + 256
+_PRE_TOKENS_PER_STRING = 16
 
 
 class ByteBpe:
@@ -54,6 +49,7 @@ class ByteBpe:
 
     def __init__(self, model: bytes):
         self.model = model
+        self._pre_tokenizer = PreTokenizer()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -79,47 +75,47 @@ class ByteBpe:
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
-    @cached_property
-    def _piece_ids(self) -> dict[str, int]:
-        pieces = self._processor.id_to_piece(list(range(self.size)))
-        return {piece: rank for rank, piece in enumerate(pieces)}
-
     @cached_property
     def _tokens(self) -> pa.Array:
-        unmapped = [piece.translate(_LETTER_BYTES).encode("latin-1") for piece in self._piece_ids]
-        return pa.array(unmapped, pa.large_binary())
+        """The bytes of each id: the model's pieces under the inverse of the byte mapping."""
+        pieces = self._processor.id_to_piece(list(range(self.size)))
+        letters = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
+        bounds = offsets_of([len(piece) for piece in pieces])
+        return binaries((letters - _FIRST_LETTER).astype(np.uint8), bounds)
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Only words that this task hasn't met yet reach the model."""
+        """The ids of each text. Only pre-tokens that this task hasn't met yet reach the model."""
         data, text_offsets = flat_bytes(texts)
-        # A space before anything but white space always starts a pre-token.
-        starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
-        starts[text_offsets] = True
-        word_offsets = np.flatnonzero(starts)
-        words = binaries(data, word_offsets).dictionary_encode()
-        encoded = pa.array(self._encode_words(objects(words.dictionary)), pa.large_binary())
-        ids, byte_offsets = flat_bytes(encoded.take(words.indices))
-        bounds = byte_offsets[np.searchsorted(word_offsets, text_offsets)] // 4
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.view(np.int32))
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        pre_tokens = [PRE_TOKEN.findall(word.decode()) for word in new]
-        ids = iter(self._encode_pre_tokens(list(chain.from_iterable(pre_tokens))))
-        for word, parts in zip(new, pre_tokens):
-            known[word] = array("i", chain.from_iterable(islice(ids, len(parts)))).tobytes()
-            self._known_bytes += _CACHE_ENTRY_BYTES + len(word) + len(known[word])
-        return [known[word] for word in words]
-
-    def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
-        """A pre-token that is itself a token stays whole, even if no merges lead to it."""
-        pieces, whole = [_piece(pre_token.encode()) for pre_token in pre_tokens], self._piece_ids
-        merged = self._processor.encode(pieces, num_threads=1) if pieces else []
-        return [[whole[piece]] if piece in whole else ids for piece, ids in zip(pieces, merged)]
+        offsets = self._pre_tokenizer.offsets(data, text_offsets)
+        pre_tokens = binaries(data, offsets).dictionary_encode()
+        ids, bounds = flat_bytes(self._recall(pre_tokens.dictionary).take(pre_tokens.indices))
+        text_bounds = bounds[np.searchsorted(offsets, text_offsets)] // 4
+        return pa.ListArray.from_arrays(pa.array(text_bounds, pa.int32()), ids.view(np.int32))
+
+    def _recall(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of each distinct pre-token, as the bytes of 32-bit integers."""
+        if not self._known or self._known_bytes > CACHE_BYTES:
+            # A pre-token that is itself a token stays whole, even if no merges lead to it.
+            ranks = binaries(np.arange(self.size, dtype=np.int32), np.arange(self.size + 1))
+            self._known, self._known_bytes = dict(zip(objects(self._tokens), objects(ranks))), 0
+        found = pa.array(list(map(self._known.get, objects(pre_tokens))), pa.large_binary())
+        if not found.null_count:
+            return found
+        new = pre_tokens.filter(found.is_null())
+        merged = self._merge(new)
+        self._known.update(zip(objects(new), objects(merged)))
+        self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + new.nbytes + merged.nbytes
+        return pc.replace_with_mask(found, found.is_null(), merged)
+
+    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pre_tokens)
+        letters = _letters(np.insert(data.astype("<u2"), offsets[1:], _DIVIDER - _FIRST_LETTER))
+        cuts = (offsets + np.arange(len(offsets)))[:-1:_PRE_TOKENS_PER_STRING].tolist()
+        strings = [letters[start:end] for start, end in pairwise([*cuts, len(letters)])]
+        encoded = self._processor.encode(strings, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        dividers = np.flatnonzero(ids == self.size)
+        return binaries(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(dividers))))
 
     def decode_batch(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids. Null lists, null ids and unknown ids give no bytes."""
@@ -166,7 +162,8 @@ def with_digests(rows: DataFrame) -> DataFrame:
 def serialize_model(tokens: Sequence[bytes]) -> bytes:
     """The sentencepiece ``ModelProto`` of tokens in rank order, with the unknown piece last."""
     # Field numbers and enum values are those of sentencepiece_model.proto.
-    pieces = [_message({1: _piece(token), 2: float(-rank)}) for rank, token in enumerate(tokens)]
+    texts = (_letters(np.frombuffer(token, np.uint8)) for token in tokens)
+    pieces = [_message({1: text, 2: float(-rank)}) for rank, text in enumerate(texts)]
     unknown_piece = _message({1: "<unk>", 3: 2})
     bpe_trainer = _message({3: 2, 4: len(tokens) + 1, 40: len(tokens)})
     untouched_spaces = _message({1: "identity", 3: False, 4: False, 5: False})
@@ -174,8 +171,8 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
     return listed + _message({2: bpe_trainer, 3: untouched_spaces})
 
 
-def _piece(raw: bytes) -> str:
-    return codecs.charmap_decode(raw, "strict", _BYTE_LETTERS)[0]
+def _letters(byte_values: np.ndarray) -> str:
+    return (byte_values.astype("<u2") + _FIRST_LETTER).tobytes().decode("utf-16-le")
 
 
 def _message(fields: dict[int, int | float | str | bytes]) -> bytes:
