@@ -127,7 +127,7 @@ class Sanitizer:
         information = F.log2(self._docs.count() / F.col("with_entity"))
         disclosed = information + F.log2(F.col("with_both") / F.col("with_term"))
         return (
-            join_lookup(materialize(together), frequencies, ["term"])
+            together.join(frequencies, "term")
             .where(disclosed >= information / policy.alpha - _ROUNDING_BITS)
             .where(disclosed > _ROUNDING_BITS)
             .select("entity", "term", information, disclosed)
