@@ -65,12 +65,13 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(
 ):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
 
-    def is_shuffled(text_length):
-        lookup = spark.range(2).selectExpr("id AS key", f"array(repeat('x', {text_length})) AS a")
+    def is_shuffled(length, kind="array"):
+        lookup = spark.range(2).selectExpr("id AS key", f"{kind}(repeat('x', {length})) AS a")
         return "SortMergeJoin" in plan_of(joins.join_lookup(skewed, lookup, ["key"]))
 
     assert not is_shuffled(10)
     assert is_shuffled(1_000)
+    assert is_shuffled(1_000, "binary")
 
 
 def test_an_empty_lookup_matches_nothing(skewed):

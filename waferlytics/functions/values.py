@@ -25,6 +25,14 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A lower-case name for a helper column that no column of the frame has."""
+    taken = {existing.lower() for existing in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def constant(value: Sequence | Mapping, kind: str) -> Column:
     """A constant array or map. ``F.lit`` would make a call to the JVM for every element."""
     return F.from_json(F.lit(json.dumps(value)), kind)

@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from waferlytics.functions.values import column
+from waferlytics.functions.values import column, unused_name
 from waferlytics.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
@@ -55,7 +55,7 @@ def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _is_sized(kind: DataType) -> bool:
-    return isinstance(kind, StringType | ArrayType | StructType)
+    return isinstance(kind, StringType | BinaryType | ArrayType | StructType)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -63,7 +63,7 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         parts = [_bytes_of(value[f.name], f.dataType) for f in kind if _is_sized(f.dataType)]
         return sum(parts, F.lit(8 * len(kind)).cast("long"))
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         size = F.octet_length(value)
     elif _is_sized(kind.elementType):
         size = F.aggregate(
@@ -78,24 +78,25 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's rows over several salts and repeat its lookup rows for each."""
+    key, salts, salt = (unused_name(rows, name) for name in ("_key", "_salts", "_salt"))
     hottest = (
         rows.groupBy(*map(column, keys))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias(salts))
+        .where(F.col(salts) > 1)
     )
     # A struct key also matches nulls, so rows without a key are spread like any other hot key.
-    key = F.struct(*map(column, keys)).alias("_key")
-    hot, size = _measured(hottest.select(key, "_salts"))
+    packed = F.struct(*map(column, keys)).alias(key)
+    hot, size = _measured(hottest.select(packed, salts))
     if not size:
         return rows.join(lookup, keys, how)
     hot = F.broadcast(hot) if size <= BROADCAST_BYTES else hot
-    salts = F.coalesce("_salts", F.lit(1))
+    count = F.coalesce(salts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+    def salted(side: DataFrame, number: Column) -> DataFrame:
+        marked = side.select("*", packed).join(hot, key, "left")
+        return marked.withColumn(salt, number).drop(key, salts)
 
     # Salting by input partition also separates equal rows, and is the same when a task is retried.
-    left = salted(rows, F.spark_partition_id() % salts)
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    left = salted(rows, F.spark_partition_id() % count)
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return left.join(right, [*keys, salt], how).drop(salt)
