@@ -55,7 +55,8 @@ def plain_disclosures(texts, policy):
     for (entity, term), count in both.items():
         disclosed = math.log2(count * len(texts) / (with_entity[entity] * with_term[term]))
         limit = math.log2(len(texts) / with_entity[entity]) / policy.alpha
-        if len(witnesses[entity, term]) >= policy.min_texts and disclosed >= limit - 1e-9:
+        private = count == with_term[term] and disclosed >= policy.min_bits
+        if private or len(witnesses[entity, term]) > 1 and disclosed >= limit - 1e-9:
             found[entity, term] = disclosed
     return found
 
@@ -95,6 +96,12 @@ def test_disclosing_terms_are_generalised_or_removed(spark, monkeypatch, broadca
     assert found[0].spans == [("email", 0, 15), ("generalized", 20, 27), ("removed", 31, 38)]
 
 
+def test_a_word_that_only_one_document_has_gives_its_entity_away(spark):
+    texts = [*["ask Quillby at 10.0.0.1"] * 2, "ask Xerosis", *["ask at the quiz"] * 600]
+    found = by_id(Sanitizer(frame(spark, texts)).sanitized())
+    assert [found[number].sanitized for number in range(3)] == [*["ask qui* at [IP]"] * 2, texts[2]]
+
+
 def test_odd_rows_keep_their_columns(spark):
     overlapping = "😀 +4111 1111 1111 116 ok"
     rows = [*ODD_TEXTS, (None, overlapping), (None, overlapping), "x " * 50_000 + "10.0.0.1"]
@@ -108,11 +115,21 @@ def test_odd_rows_keep_their_columns(spark):
     assert Sanitizer(frame(spark, [])).sanitized().collect() == []
 
 
-def test_disclosures_of_the_sample_corpus_equal_brute_force(spark, corpus_dir):
-    docs, policy = spark.read.parquet(f"{corpus_dir}/documents.parquet"), DisclosurePolicy()
-    expected = plain_disclosures([row.text for row in docs.collect()], policy)
-    found = {row[:2]: row.disclosed for row in Sanitizer(docs).disclosures().collect()}
-    assert expected and found == pytest.approx(expected)
+def test_a_copied_list_of_addresses_is_measured_once(spark):
+    listing = " ".join(f"name{number} box{number}@example.org" for number in range(5_000))
+    sanitizer = Sanitizer(frame(spark, [listing, listing + " again", *["a name"] * 50]))
+    found = by_id(sanitizer.sanitized())
+    assert found[0].sanitized == " ".join(["nam* [EMAIL]"] * 5_000)
+    assert sanitizer._meetings.count() < 11_000
+
+
+def test_disclosures_of_the_sample_corpus_equal_brute_force(spark, sample_dir):
+    texts = list(pd.read_parquet(f"{sample_dir}/documents.parquet").text)
+    texts += [text[: len(text) * 3 // 4] for text in texts[::4]]
+    expected = plain_disclosures(texts, DisclosurePolicy())
+    found = Sanitizer(frame(spark, texts)).disclosures().collect()
+    assert {row[:2]: row.disclosed for row in found} == pytest.approx(expected)
+    assert 0 < sum(row.disclosed < row.information for row in found) < len(found) == len(expected)
 
 
 def test_the_sample_corpus_loses_its_personal_data_and_nothing_else(spark, sample_dir):

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
-from waferlytics.functions.values import column
+from waferlytics.functions.values import column, unused_name
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import task_count
 from waferlytics.sources.scratch import counted, materialize, scratch_folder
@@ -18,19 +18,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a helper column that no column of the frame has."""
-    taken = {existing.lower() for existing in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def stored(frame: DataFrame) -> tuple[DataFrame, int]:
-    """As ``counted``, but as a Parquet table, for loops.
+    """As ``counted``, but as a compressed Parquet table whose size Spark knows.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so after a
-    dozen passes Spark would spend its time on numbers with millions of digits.
+    dozen passes of a loop Spark would spend its time on numbers with millions of digits.
     """
     spark, observation = frame.sparkSession, Observation()
     table = str(scratch_folder(spark, "table") / "rows")

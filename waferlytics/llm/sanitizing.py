@@ -11,14 +11,15 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waferlytics.functions.values import unused_name
 from waferlytics.llm.batches import map_batches, objects, text_of, with_computed
-from waferlytics.llm.frames import unused_name
+from waferlytics.llm.frames import stored
 from waferlytics.llm.personal_data import Span, entity_of, find_personal_data
 from waferlytics.operators.joins import join_lookup
 from waferlytics.session import ship_with_tasks
@@ -38,14 +39,15 @@ _ROUNDING_BITS = 1e-9
 class DisclosurePolicy:
     """What is protected, and how much a term may disclose.
 
-    ``alpha`` is 1 to hide only terms that give an entity away entirely, and larger to hide more. A
-    term must meet the entity in ``min_texts`` different texts, since one meeting shows nothing.
+    ``alpha`` is 1 to hide only terms that give an entity away entirely, and larger to hide more.
+    One meeting says little, so a term that meets an entity in a single text is hidden only if it
+    occurs nowhere else and the entity carries ``min_bits``; in a tiny corpus all words are rare.
     ``protected`` lists names or phrases that are entities too. ``broader`` maps lower-case terms to
     more general ones; any other term generalises to its first ``stem`` characters and a star.
     """
 
     alpha: float = 1.25
-    min_texts: int = 2
+    min_bits: float = 8.0
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     stem: int = 3
@@ -100,7 +102,7 @@ class Sanitizer:
     """Measures what the terms of a corpus disclose, and rewrites its documents.
 
     Only documents that mention an entity are stored or shuffled; the others just add to term counts
-    that each task sums first. Copies count in every probability, but as one text for ``min_texts``.
+    that each task sums first. Copies count in every probability, but as a single text.
     """
 
     def __init__(
@@ -111,28 +113,12 @@ class Sanitizer:
 
     def disclosures(self) -> DataFrame:
         """``(entity, term, information, disclosed)``, in bits, for the terms over the threshold."""
-        policy = self._policy
-        texts = self._docs.select(self._text.alias("text"))
-        frequencies = (
-            map_batches(texts, lambda batches: _count_terms(policy, batches), "term string, n long")
-            .groupBy("term")
-            .agg(F.sum("n").alias("with_term"))
-            .where(F.col("with_term") >= policy.min_texts)
-        )
-        together = (
-            self._meetings.groupBy("entity", "with_entity", "term")
-            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-            .where(F.col("texts") >= policy.min_texts)
-        )
-        information = F.log2(self._docs.count() / F.col("with_entity"))
-        disclosed = information + F.log2(F.col("with_both") / F.col("with_term"))
-        return (
-            together.join(frequencies, "term")
-            .where(disclosed >= information / policy.alpha - _ROUNDING_BITS)
-            .where(disclosed > _ROUNDING_BITS)
-            .select("entity", "term", information, disclosed)
-            .toDF("entity", "term", "information", "disclosed")
-        )
+        entities = self._mentions.select("entity", "company", "with_entity").distinct()
+        shared = entities.join(self._shared_terms(), "company")
+        private = self._rare_mentions().join(self._private_terms(), "digest")
+        columns = ("entity", "term", self._information.alias("information"))
+        entirely = private.select(*columns, self._information)
+        return shared.select(*columns, "disclosed").union(entirely)
 
     def sanitized(self) -> DataFrame:
         """The documents with ``spans`` (kind, start, end) and the ``sanitized`` text added.
@@ -144,13 +130,14 @@ class Sanitizer:
         """
         policy = self._policy
         digest, risky = unused_name(self._docs, "digest"), unused_name(self._docs, "risky")
-        pairs = self.disclosures().select("entity", "term")
         risky_terms = (
-            join_lookup(self._meetings, pairs, ["entity", "term"], "left_semi")
+            self._meetings.join(self._shared_terms(), ["company", "term"], "left_semi")
+            .select("digest", "term")
+            .union(self._private_terms())
             .groupBy(F.col("digest").alias(digest))
             .agg(F.collect_set("term").alias(risky))
         )
-        exposed = self._exposed.withColumn(digest, F.unhex(F.sha2(self._text, 256)))
+        exposed = self._exposed.withColumn(digest, F.xxhash64(self._text))
 
         def rewrite(texts: pa.Array, terms: pa.Array) -> Iterable:
             risky_sets = (set(listed or ()) for listed in terms.to_pylist())
@@ -183,33 +170,91 @@ class Sanitizer:
         return materialize(self._marked.where(self._found))
 
     @cached_property
-    def _meetings(self) -> DataFrame:
-        """One row per distinct text, entity and term, for entities that enough texts mention."""
+    def _texts(self) -> DataFrame:
+        """Their distinct texts, with ``digest``, ``copies`` and ``entities``."""
         policy = self._policy
 
-        def describe(texts: pa.Array) -> Iterable:
-            found = [(text, policy.mentions(text)) for text in objects(texts)]
-            entities = [list({entity_of(span, text) for span in spans}) for text, spans in found]
-            return entities, [list(policy.terms(text, spans)) for text, spans in found]
+        def list_entities(texts: pa.Array) -> Iterable:
+            found = ((text, policy.mentions(text)) for text in objects(texts))
+            return [[list({entity_of(span, text) for span in spans}) for text, spans in found]]
 
         distinct = self._exposed.groupBy(self._text.alias("text")).agg(F.count("*").alias("copies"))
-        described = with_computed(
-            distinct, [F.col("text")], describe, "entities array<string>, terms array<string>"
+        listed = with_computed(distinct, [F.col("text")], list_entities, "entities array<string>")
+        return stored(listed.withColumn("digest", F.xxhash64("text")))[0]
+
+    @cached_property
+    def _mentions(self) -> DataFrame:
+        """One row per distinct text and entity. Entities in just the same texts form a ``company``.
+
+        A company is measured once, so a copied list of addresses costs no more than one address.
+        """
+        mentions = self._texts.select("digest", "copies", F.explode("entities").alias("entity"))
+        entities = mentions.groupBy("entity").agg(
+            F.bit_xor("digest").alias("company"),
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
         )
-        digest = F.unhex(F.sha2("text", 256))
-        texts = materialize(described.withColumn("digest", digest).drop("text"))
-        mentions = texts.select("digest", "copies", F.explode("entities").alias("entity"))
-        recurring = (
-            mentions.groupBy("entity")
-            .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
-            .where(F.col("texts") >= policy.min_texts)
-            .drop("texts")
+        return join_lookup(mentions, entities, ["entity"])
+
+    @cached_property
+    def _meetings(self) -> DataFrame:
+        """One row per distinct text, company in it that other texts have too, and term."""
+        policy = self._policy
+        present = (
+            self._mentions.where("texts > 1")
+            .groupBy("digest")
+            .agg(F.collect_set(F.struct("company", "with_entity")).alias("companies"))
         )
-        wanted = join_lookup(mentions, recurring, ["entity"])
-        return join_lookup(texts.select("digest", "terms"), wanted, ["digest"]).select(
-            "digest", "copies", "entity", "with_entity", F.explode("terms").alias("term")
+
+        def list_terms(texts: pa.Array) -> Iterable:
+            return [[list(policy.terms(text, policy.mentions(text))) for text in objects(texts)]]
+
+        linked = join_lookup(self._texts.drop("entities"), present, ["digest"])
+        listed = with_computed(linked, [F.col("text")], list_terms, "terms array<string>")
+        by_company = listed.select("digest", "copies", "terms", F.inline("companies"))
+        return by_company.withColumn("term", F.explode("terms")).drop("terms")
+
+    @cached_property
+    def _frequencies(self) -> DataFrame:
+        """Each term's documents, and a ``digest`` if they all are one text with an entity."""
+        counts = map_batches(
+            self._docs.select(self._text.alias("text"), F.xxhash64(self._text).alias("digest")),
+            partial(_count_terms, self._policy),
+            "term string, documents long, digest long",
+        )
+        one_text = (F.count("digest") == F.count("*")) & (F.min("digest") == F.max("digest"))
+        summed = counts.groupBy("term").agg(
+            F.sum("documents").alias("with_term"), F.when(one_text, F.min("digest")).alias("digest")
+        )
+        return stored(summed.where("with_term > 1 OR digest IS NOT NULL"))[0]
+
+    @cached_property
+    def _information(self) -> Column:
+        return F.log2(self._docs.count() / F.col("with_entity"))
+
+    def _shared_terms(self) -> DataFrame:
+        """The terms that meet a company in several texts and disclose too much of it."""
+        together = (
+            self._meetings.groupBy("company", "with_entity", "term")
+            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+            .where("texts > 1")
+        )
+        disclosed = self._information + F.log2(F.col("with_both") / F.col("with_term"))
+        return (
+            together.join(self._frequencies, "term")
+            .where(disclosed >= self._information / self._policy.alpha - _ROUNDING_BITS)
+            .where(disclosed > _ROUNDING_BITS)
+            .select("company", "term", disclosed.alias("disclosed"))
         )
 
+    def _private_terms(self) -> DataFrame:
+        """``(digest, term)`` for the terms of just one text, if it has a rare enough entity."""
+        terms = self._frequencies.dropna(subset="digest").select("digest", "term")
+        return terms.join(self._rare_mentions(), "digest", "left_semi")
+
+    def _rare_mentions(self) -> DataFrame:
+        return self._mentions.where(self._information >= self._policy.min_bits)
+
 
 def _blank_out(text: str, spans: Sequence[Span]) -> str:
     """The text with spaces in place of the spans, which come by start and may overlap."""
@@ -222,12 +267,19 @@ def _blank_out(text: str, spans: Sequence[Span]) -> str:
 
 
 def _count_terms(policy: DisclosurePolicy, batches: Iterable[pa.RecordBatch]) -> Iterator:
-    """In how many documents of one partition each term occurs."""
-    counts = Counter()
+    """Each term's documents in one partition, and their digest if they are one exposed text."""
+    counts, sole_texts = Counter(), {}
     for batch in batches:
-        for text in objects(batch["text"]):
-            counts.update(policy.terms(text, policy.mentions(text)))
+        for text, digest in zip(objects(batch["text"]), batch["digest"].to_pylist()):
+            mentions = policy.mentions(text)
+            terms = policy.terms(text, mentions)
+            for term in sole_texts.keys() & terms:
+                if sole_texts[term] != digest:
+                    del sole_texts[term]
+            if mentions:
+                sole_texts.update((term, digest) for term in terms if term not in counts)
+            counts.update(terms)
         if len(counts) >= COUNTED_TERMS:
-            yield list(counts), list(counts.values())
-            counts.clear()
-    yield list(counts), list(counts.values())
+            yield list(counts), list(counts.values()), list(map(sole_texts.get, counts))
+            counts, sole_texts = Counter(), {}
+    yield list(counts), list(counts.values()), list(map(sole_texts.get, counts))
