@@ -1,6 +1,7 @@
 """Cleaned ticks: one hourly Parquet dataset per equipment type, with one column per sensor."""
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
@@ -34,6 +35,9 @@ _METADATA_TYPES = {
 METADATA = tuple(_METADATA_TYPES)
 _METADATA_DDL = ", ".join(f"{name} {kind}" for name, kind in _METADATA_TYPES.items())
 
+# No column of a sensor ends in two underscores.
+_TYPE_NO = "type_no__"
+
 _MARKER = "%Y-%m-%dT%H"
 _LONGEST_FOLDER_NAME = 200
 
@@ -65,35 +69,40 @@ class CleanedStore:
     def add(self, ticks: DataFrame, layouts: DataFrame) -> None:
         """Store the ticks that ``route_and_align`` gives for these layouts.
 
-        Each type has its own schema and so needs its own write. The ticks are first sorted out
-        by type in a single pass, so that no write reads another type's rows.
+        A write has one schema, so types with the same sensors share it. If there are several
+        schemas, the ticks are first sorted out by type, so that no write reads another's rows.
         """
-        types = self._sensors_by_type(layouts)
-        if not types:
-            return
+        types, schemas = self._sensors_by_type(layouts), defaultdict(dict)
+        for number, (type_name, sensors) in enumerate(types.items(), start=1):
+            schemas[tuple(sensors)][f"{_TYPE_NO}={number}"] = type_name
         spark = self.root.spark
+        type_no = F.array_position(text_array(types), F.col("type_name")).alias(_TYPE_NO)
+        numbered = ticks.select(*METADATA, "readings", type_no)
         with TemporaryFolder(self.root / "_staging", "ticks") as staging:
-            type_no = F.array_position(text_array(types), F.col("type_name")).alias("type_no")
-            numbered = ticks.select(*METADATA, "readings", type_no)
-            numbered.write.partitionBy("type_no").parquet(str(staging / "sorted"))
-
-            def write_type(type_name: str) -> None:
-                number = list(types).index(type_name) + 1
-                sensors = [
+            by_type = staging / "sorted"
+            if len(schemas) > 1:
+                numbered.write.partitionBy(_TYPE_NO).parquet(str(by_type))
+
+            def write(sensors: tuple[str, ...]) -> None:
+                rows, folders = numbered, schemas[sensors]
+                if len(schemas) > 1:
+                    reader = spark.read.schema(numbered.schema).option("basePath", str(by_type))
+                    rows = reader.parquet(*[str(by_type / folder) for folder in folders])
+                columns = [
                     f"readings[{position}] AS {quoted(sensor_column(sensor))}"
-                    for position, sensor in enumerate(types[type_name])
+                    for position, sensor in enumerate(sensors)
                 ]
+                written = staging / str(list(schemas).index(sensors))
                 (
-                    spark.read.schema(f"{_METADATA_DDL}, readings array<double>")
-                    .parquet(str(staging / "sorted" / f"type_no={number}"))
-                    .selectExpr(*METADATA, *sensors)
+                    rows.selectExpr(*METADATA, *columns, _TYPE_NO)
                     .withColumns(hour_partitions(F.col("batch_hour")))
-                    .write.partitionBy(*HOUR_PARTITIONS)
-                    .parquet(str(staging / str(number)))
+                    .write.partitionBy(_TYPE_NO, *HOUR_PARTITIONS)
+                    .parquet(str(written))
                 )
-                self.publish(staging / str(number), type_name)
+                for folder, type_name in folders.items():
+                    self.publish(written / folder, type_name)
 
-            run_concurrently(spark, write_type, types)
+            run_concurrently(spark, write, schemas)
 
     def publish(self, staged: Location, type_name: str) -> None:
         """Move each staged hour into the type's dataset in one step, unless it is there already."""
