@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from waferlytics.functions.values import column, unused_name
 from waferlytics.sources.scratch import materialize
 
-BROADCAST_BYTES = 64 << 20
+# As a hash table, a lookup takes up to four times its bytes on the Spark driver and every executor.
+BROADCAST_BYTES = 16 << 20
 ROWS_PER_SALT = 1_000_000
 
 
