@@ -14,7 +14,7 @@ from waferlytics.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 512 << 10
 
 
 def with_computed(

@@ -34,7 +34,7 @@ from waferlytics.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # What a task may spend on remembering the ids of pre-tokens, and the overhead of one entry.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 32 << 20
 _CACHE_ENTRY_BYTES = 120
 
 # Byte b is the letter with code point _FIRST_LETTER + b. The letter after these is in no piece, so
@@ -148,8 +148,17 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, ids: str = "ids") -> DataFrame:
     )
 
 
-def with_digests(rows: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` and the SHA-256 of the space-joined ``ids`` and of the ``decoded`` bytes."""
+def round_trip(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker, with figures by which to audit both.
+
+    Also adds ``n_tokens``, and the SHA-256 of the space-joined ids and of the decoded bytes.
+    """
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary.encode_batch(texts)
+        return [ids, vocabulary.decode_batch(ids)]
+
+    rows = with_computed(docs, [text_of(text)], there_and_back, "ids array<int>, decoded binary")
     return rows.withColumns(
         {
             "n_tokens": F.array_size("ids").cast("long"),

@@ -111,9 +111,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its token count, and digests of its ids and of what they decode to."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)
-    return bpe.with_digests(decoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    audited = bpe.round_trip(_documents(spark, data_dir), default_vocabulary())
+    return audited.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

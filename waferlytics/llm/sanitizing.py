@@ -28,7 +28,7 @@ from waferlytics.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 # A task hands its term counts on when it holds this many.
-COUNTED_TERMS = 500_000
+COUNTED_TERMS = 200_000
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
