@@ -53,11 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, with digests of them and of the text that they decode to."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(spread(docs), vocabulary), vocabulary)
-    return bpe.with_digests(decoded).select(
-        "doc_id", "source", "n_tokens", "ids", "ids_sha256", "decoded_sha256"
-    )
+    audited = bpe.round_trip(spread(docs), default_vocabulary())
+    return audited.select("doc_id", "source", "n_tokens", "ids", "ids_sha256", "decoded_sha256")
 
 
 STAGES = [
