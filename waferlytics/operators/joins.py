@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from waferlytics.functions.values import column, unused_name
 from waferlytics.sources.scratch import materialize
 
-# As a hash table, a lookup takes up to four times its bytes on the Spark driver and every executor.
+# As a hash table, a broadcast lookup takes up to four times its bytes in every JVM.
 BROADCAST_BYTES = 16 << 20
 ROWS_PER_SALT = 1_000_000
 
