@@ -1,18 +1,17 @@
 """Exact quantiles of groups of any size, and equal-frequency bins.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task. That is only safe for
-small groups, so for large ones sketches first bracket each quantile. Clamping the values to the
-bracket leaves the quantile unchanged, and leaves only few distinct values for ``percentile``.
+small groups, so for large ones sketches first bracket each quantile. Merging the values outside
+the brackets leaves the quantiles unchanged, and leaves only few distinct values for ``percentile``.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.functions.statistics import clamp
 from waferlytics.functions.values import constant
 from waferlytics.operators.joins import join_lookup
 
@@ -51,9 +50,8 @@ def group_quantiles(
         return values.groupBy(*keys).agg(count, exact.alias("quantiles"))
 
     bracketed = join_lookup(values, _brackets(values, keys, shares, max_group_rows), keys)
-    failure = F.raise_error(_CHANGED_INPUT)
-    exact = F.when(_brackets_hold(shares), _quantiles_within(shares)).otherwise(failure)
-    return bracketed.groupBy(*keys).agg(count, exact.alias("quantiles"))
+    checked = F.when(F.col("n") > 0, F.coalesce("quantiles", F.raise_error(_CHANGED_INPUT)))
+    return _quantiles_within(bracketed, keys, shares).withColumn("quantiles", checked)
 
 
 class QuantileTracker:
@@ -92,9 +90,8 @@ class QuantileTracker:
 
     def _within(self, long: DataFrame) -> dict[int, list[float] | None]:
         known = constant(self._brackets, "array<array<struct<low: double, high: double>>>")
-        exact = F.when(_brackets_hold(self._shares), _quantiles_within(self._shares))
         bracketed = long.withColumn("brackets", known[F.col("position")])
-        return dict(bracketed.groupBy("position").agg(exact).collect())
+        return dict(_quantiles_within(bracketed, ["position"], self._shares).drop("n").collect())
 
 
 def approximate_group_quantiles(
@@ -176,21 +173,29 @@ def _narrowed(bracket: Column, share: float) -> Column:
     )
 
 
-def _brackets_hold(shares: Sequence[float]) -> Column:
-    """Aggregate: whether a count proves that the column ``brackets`` holds all the quantiles."""
-    value, proofs = F.col("value"), []
-    for index, share in enumerate(shares):
-        bracket, position = F.col("brackets")[index], share * (F.count("value") - 1)
-        proofs.append(F.count_if(value < bracket["low"]) <= F.floor(position))
-        proofs.append(F.count_if(value <= bracket["high"]) > F.ceil(position))
-    return reduce(and_, proofs) | (F.count("value") == 0)
-
-
-def _quantiles_within(shares: Sequence[float]) -> Column:
-    """Aggregate: the quantiles, which are exact if the brackets hold. No bracket gives null."""
-    quantiles = []
-    for index, share in enumerate(shares):
-        bracket = F.col("brackets")[index]
-        clamped = clamp(F.col("value"), bracket["low"], bracket["high"])
-        quantiles.append(F.percentile(F.when(bracket.isNotNull(), clamped), share))
-    return F.array(*quantiles)
+def _quantiles_within(
+    bracketed: DataFrame, keys: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """Per group, ``n`` and the ``quantiles``; null unless counts prove that ``brackets`` hold them.
+
+    Values between the same brackets are first counted as one, which a plain hash aggregate does.
+    """
+    value, ends = F.col("value"), [F.col("brackets")[index] for index in range(len(shares))]
+    below = {f"below_{index}": value < end["low"] for index, end in enumerate(ends)}
+    up_to = {f"up_to_{index}": value <= end["high"] for index, end in enumerate(ends)}
+    inside = reduce(or_, (~F.col(low) & F.col(high) for low, high in zip(below, up_to)))
+    condensed = (
+        bracketed.withColumns(below | up_to)
+        .groupBy(*keys, *below, *up_to, F.when(inside, value).alias("inside"))
+        .agg(F.min(value).alias("least"), F.count(value).alias("weight"))
+    )
+
+    def count_if(flag: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col(flag), F.col("weight"))))
+
+    count, proven = F.sum("weight"), F.lit(True)
+    for share, low, high in zip(shares, below, up_to):
+        position = share * (count - 1)
+        proven &= (count_if(low) <= F.floor(position)) & (count_if(high) > F.ceil(position))
+    exact = F.percentile("least", list(shares), F.col("weight"))
+    return condensed.groupBy(*keys).agg(count.alias("n"), F.when(proven, exact).alias("quantiles"))
