@@ -203,7 +203,7 @@ class SourceMix:
         key, plan = unused_name(self._docs, "key"), unused_name(self._docs, "plan")
         keyed = plans.join(self._layout, "row").select("key", "plan").toDF(key, plan)
         docs = one_row_per_key(self._docs.withColumn(key, self._key), key)
-        return join_lookup(docs, keyed, [key]), F.col(plan)
+        return docs.join(keyed, key), F.col(plan)
 
     def _excerpts(self, stretches: Column) -> Column:
         def excerpts(words: Column) -> Column:
