@@ -37,8 +37,8 @@ def test_conforming_one_hour_reads_no_more_of_a_tenfold_history(spark, tmp_path)
         with executed_rows(spark) as nodes:
             job.run_hour(landed, at(1))
         read.append(rows_read(nodes, "jid#"))
-    # The hour's five ticks are read for their runs, their outline, their routing and their type.
-    assert read == [4 * 5, 4 * 5]
+    # The hour's five ticks are read for their runs, their outline and their routing.
+    assert read == [3 * 5, 3 * 5]
 
 
 def test_a_backfill_of_several_batches_scans_unpartitioned_ticks_twice(spark, lake, tmp_path):
