@@ -6,6 +6,7 @@ therefore share a selected hash, and its positions say where; fewer than ``gram`
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ CHARACTER = r"[\p{L}\p{N}]"
 # Appending copies an array, so the rolling hash starts afresh after this many steps.
 _ROLLED_GRAMS = 16
 
+# Hashes are ranked by their leading 33 bits, which leaves these for a position in the same integer.
+_POSITION_BITS = (1 << 31) - 1
+
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -61,23 +65,20 @@ class Winnowing:
         return F.when(F.array_size(units) > 0, F.flatten(runs))
 
     def _select(self, hashes: Column) -> Column:
-        count = F.array_size(hashes)
-        firsts = F.sequence(F.greatest(count - self.window + 1, F.lit(1)), F.lit(1), F.lit(-1))
-
-        # In the reversed hashes, the first minimum of a window is the rightmost one of the text.
-        def rightmost_minimum(backwards: Column, first: Column) -> Column:
-            window = F.slice(backwards, first, self.window)
-            return count - first + 1 - F.array_position(window, F.array_min(window)).cast("int")
-
-        positions = let(
-            F.reverse(hashes),
-            lambda backwards: F.transform(firsts, lambda at: rightmost_minimum(backwards, at)),
+        # Of two keys, the lesser has the smaller hash or, among equal hashes, the later position.
+        minima = F.transform(hashes, lambda value, at: value.bitwiseOR(_POSITION_BITS) - at)
+        covered = 1
+        while covered < self.window:
+            shift = min(covered, self.window - covered)
+            minima, covered = let(minima, partial(_least_with_later, shift)), covered + shift
+        windows = F.greatest(F.array_size(hashes) - self.window + 1, F.lit(1))
+        positions = F.transform(
+            F.array_distinct(F.slice(minima, 1, windows)),
+            lambda key: F.bitwise_not(key).bitwiseAND(_POSITION_BITS).cast("int"),
         )
-        selected = F.transform(
-            F.array_distinct(positions),
-            lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")),
+        return F.transform(
+            positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position"))
         )
-        return F.when(hashes.isNotNull(), selected)
 
 
 def with_fingerprint(
@@ -107,6 +108,12 @@ def fingerprint_text(fingerprint: Column) -> Column:
     return F.array_join(entries, ",")
 
 
+def _least_with_later(shift: int, minima: Column) -> Column:
+    """From the minima of windows of some width, those of windows that are ``shift`` wider."""
+    later = F.slice(minima, shift + 1, F.array_size(minima))
+    return F.zip_with(minima, later, lambda one, other: F.least(one, other))
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
