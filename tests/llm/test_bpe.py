@@ -1,15 +1,18 @@
 """Byte-level BPE against tiktoken, and its round trip."""
 
 import hashlib
+from itertools import batched
 
 import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import SPLIT_PATTERN
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, plan_of
 from waferlytics.llm import bpe, queries
 
@@ -20,13 +23,25 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cn", "Cs"])), min_size=1))
+@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 def test_any_texts_encode_as_tiktoken_does_and_decode_again(vocabulary, tiktoken_ids, texts):
     ids = vocabulary.encode_batch(pa.array(texts))
     assert ids.to_pylist() == [tiktoken_ids(text) for text in texts]
     assert vocabulary.decode_batch(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("lead", ["x", "1", "."])
+def test_every_code_point_is_split_as_tiktoken_splits_it(lead):
+    """The lead merges with any byte after it, so the ids show whether a pre-token ended there."""
+    tokens = [*SINGLE_BYTES, *(lead.encode() + byte for byte in SINGLE_BYTES)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pairs = [lead + chr(point) for point in (*range(0xD800), *range(0xE000, 0x110000))]
+    texts = ["".join(some) for some in batched(pairs, 16)]
+    ids = bpe.ByteBpe(bpe.serialize_model(tokens)).encode_batch(pa.array(texts)).to_pylist()
+    assert sum(own != other.encode_ordinary(text) for own, text in zip(ids, texts)) == 0
+
+
 def test_the_model_is_a_sentencepiece_model_scored_by_negative_rank(vocabulary):
     processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
     assert processor.vocab_size() == vocabulary.size + 1 == 50_257

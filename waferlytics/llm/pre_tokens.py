@@ -3,8 +3,10 @@
 from functools import cached_property
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from waferlytics.llm.batches import binaries
 from waferlytics.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -12,6 +14,9 @@ ship_with_tasks(__name__)
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# Arrow counts the four ASCII information separators as white space; the split pattern doesn't.
+_SEPARATORS = slice(0x1C, 0x20)
+
 
 class PreTokenizer:
     r"""Finds by array operations the matches of the split pattern::
@@ -21,17 +26,20 @@ class PreTokenizer:
 
     @cached_property
     def _class_of(self) -> np.ndarray:
-        code_points = np.arange(0x110000, dtype="<u4")
-        alphabet = code_points.tobytes().decode("utf-32-le", "surrogatepass")
-        classes = np.full(len(code_points), _OTHER, np.uint8)
-        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-            for run in regex.finditer(pattern, alphabet):
-                classes[slice(*run.span())] = kind
+        """The class of each code point, by Arrow's tables: they are Unicode 16, as tiktoken's."""
+        code_points = np.r_[:0xD800, 0xE000:0x110000].astype("<u4")
+        data = np.frombuffer(code_points.tobytes().decode("utf-32-le").encode(), np.uint8)
+        alphabet = binaries(data, _character_offsets(data)).cast(pa.large_string())
+        classes = np.full(0x110000, _OTHER, np.uint8)
+        tests = {_LETTER: pc.utf8_is_alpha, _NUMBER: pc.utf8_is_numeric, _SPACE: pc.utf8_is_space}
+        for kind, belongs in tests.items():
+            classes[code_points[np.asarray(belongs(alphabet))]] = kind
+        classes[_SEPARATORS] = _OTHER
         return classes
 
     def offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """The byte offsets that bound the pre-tokens of UTF-8 texts which lie end to end."""
-        byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        byte_of = _character_offsets(data)
         letters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         classes = self._class_of[letters]
         opens_text = np.zeros(len(byte_of), bool)
@@ -53,3 +61,8 @@ class PreTokenizer:
                 found = found[letters[found + ahead] == ord(letter)]
             starts[found + 1], starts[found + 1 + len(ending)] = False, True
         return byte_of[starts]
+
+
+def _character_offsets(data: np.ndarray) -> np.ndarray:
+    """The offsets that bound the characters of UTF-8 bytes."""
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
