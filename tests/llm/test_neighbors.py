@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waferlytics.llm import neighbors, queries
+from waferlytics.llm.distances import VectorBlock
 from waferlytics.llm.hilbert import hilbert_keys
 from waferlytics.llm.neighbors import CurveSearch, SearchSettings
 
@@ -34,6 +35,28 @@ def test_the_curve_visits_every_cell_in_unit_steps(axes, bits):
     assert len(set(keys)) == len(cells) and (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+@pytest.mark.parametrize(
+    "shape",
+    [
+        pytest.param(lambda noise: noise.astype(np.float32), id="single precision"),
+        pytest.param(np.sign, id="ties"),
+        pytest.param(lambda noise: 1e9 * np.sign(noise[:, :1]) + 1e-3 * noise, id="far clusters"),
+        pytest.param(lambda noise: 1e-162 * noise, id="underflow"),
+        pytest.param(lambda noise: 3e153 * noise, id="overflow"),
+    ],
+)
+def test_screening_by_products_never_changes_the_nearest(shape):
+    random = np.random.default_rng(0)
+    vectors, ids = shape(random.normal(size=(300, 8))), random.permutation(300)
+    windows = [slice(row - row % 90, row + row % 70 + 1) for row in range(300)]
+    with np.errstate(all="ignore"):
+        found = list(VectorBlock(vectors, ids).closest(vectors, windows, 11))
+        exact = np.sqrt(np.square(vectors.astype(float) - vectors[:, None]).sum(axis=2))
+    for (rows, distances), near, own in zip(found, windows, exact, strict=True):
+        expected = near.start + np.lexsort((ids[near], own[near]))[:11]
+        assert list(rows) == list(expected) and list(distances) == list(own[expected])
+
+
 def test_structured_vectors_need_only_narrow_windows(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "BLOCK_ROWS", 64)
     random = np.random.default_rng(0)

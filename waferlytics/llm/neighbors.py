@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column
 from waferlytics.llm.batches import binaries, flat_lists, map_batches, matrix
+from waferlytics.llm.distances import VectorBlock
 from waferlytics.llm.frames import bounded_sample
 from waferlytics.llm.hilbert import ShiftedCurve
 from waferlytics.operators.joins import join_lookup
@@ -211,16 +212,6 @@ def _first_ids(batch: pa.RecordBatch) -> np.ndarray:
     return ids[offsets[:-1]]
 
 
-def _closest(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, count: int) -> tuple:
-    """The rows of the nearest vectors, ties to the smaller id, and their distances."""
-    distances = np.sqrt(np.square(vectors - query).sum(axis=1))
-    rows = np.arange(len(ids))
-    if len(rows) > count:
-        rows = rows[distances <= np.partition(distances, count - 1)[count - 1]]
-    rows = rows[np.lexsort((ids[rows], distances[rows]))[:count]]
-    return rows, distances[rows]
-
-
 def _curve_keys(curves: list[ShiftedCurve], batches: Iterable[pa.RecordBatch]) -> Iterator:
     for batch in batches:
         vectors, ids = matrix(batch["vector"]), _first_ids(batch)
@@ -231,13 +222,14 @@ def _curve_keys(curves: list[ShiftedCurve], batches: Iterable[pa.RecordBatch]) -
 
 
 def _brute_force(probes: list[dict], count: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    queries = np.array([probe["vector"] for probe in probes])
     for batch in batches:
-        vectors, ids = matrix(batch["vector"]).astype(np.float64), _first_ids(batch)
+        block = VectorBlock(matrix(batch["vector"]), _first_ids(batch))
         places, points, found = matrix(batch["places"]), batch["point"].to_numpy(), []
-        for probe in probes:
-            rows, distances = _closest(vectors, ids, np.array(probe["vector"]), count + 1)
+        nearest = block.closest(queries, [slice(0, len(batch))] * len(probes), count + 1)
+        for probe, (rows, distances) in zip(probes, nearest):
             gaps = np.abs(places[rows] - probe["places"]).min(axis=1)
-            hits = (np.full(len(rows), probe["point"]), ids[rows], distances, gaps)
+            hits = (np.full(len(rows), probe["point"]), block.ids[rows], distances, gaps)
             found.append([values[points[rows] != probe["point"]] for values in hits])
         if found:
             yield [np.concatenate(parts) for parts in zip(*found)]
@@ -257,15 +249,13 @@ def _search_blocks(window: int, count: int, batches: Iterable[pa.RecordBatch]) -
     """Hold one block at a time, and let its visitors stream past it."""
     for (_, _, visits), runs in groupby(_runs(batches), key=lambda run: run[0]):
         if not visits:
-            block = pa.concat_batches([rows for _, rows in runs])
+            residents = pa.concat_batches([rows for _, rows in runs])
             continue
-        vectors, ids = matrix(block["vector"]).astype(np.float64), _first_ids(block)
+        block = VectorBlock(matrix(residents["vector"]), _first_ids(residents))
         for _, visitors in runs:
-            middles, found = visitors["place"].to_numpy() - block["place"][0].as_py(), []
-            for query, middle in zip(matrix(visitors["vector"]), middles):
-                near = slice(max(middle - window, 0), middle + window + 1)
-                rows, distances = _closest(vectors[near], ids[near], query, count)
-                found.append((rows + near.start, distances))
+            middles = visitors["place"].to_numpy() - residents["place"][0].as_py()
+            windows = [slice(max(middle - window, 0), middle + window + 1) for middle in middles]
+            found = list(block.closest(matrix(visitors["vector"]), windows, count))
             points = np.repeat(visitors["point"].to_numpy(), [len(rows) for rows, _ in found])
             rows, distances = map(np.concatenate, zip(*found))
-            yield points, block["ids"].take(rows), distances
+            yield points, residents["ids"].take(rows), distances
