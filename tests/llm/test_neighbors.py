@@ -67,6 +67,15 @@ def test_structured_vectors_need_only_narrow_windows(spark, monkeypatch):
     assert search.window <= 30 and search.measured_recall() >= 0.96
 
 
+def test_a_single_query_moves_only_the_blocks_around_it(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 64)
+    vectors = np.random.default_rng(0).normal(size=(2000, 2))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    search = CurveSearch(table, F.col("vec_id") == 0, SearchSettings(curves=6, window=30))
+    assert search._blocks_with_visitors().where("NOT visits").count() <= 6 * 2 * 64
+    assert recall_of(search.neighbors(), vectors, len(vectors)) == 1
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0]]
     rows = [(100 + number, vector) for number, vector in enumerate(unusable)] + [(None, [1.0, 1.0])]

@@ -181,17 +181,25 @@ class CurveSearch:
         return [row.gap for row in nearest.select("gap").collect()]
 
     def _blocks_with_visitors(self) -> DataFrame:
-        """Each block's points in curve order, followed by the queries whose windows reach it."""
+        """Each block's points in curve order, followed by the queries whose windows reach it.
+
+        Blocks that no window reaches are left out, so a few queries move only a few vectors.
+        """
         entries = self._index.select("*", F.posexplode("places").alias("curve", "place"))
         own = F.expr(f"place DIV {BLOCK_ROWS}")
         first = F.expr(f"greatest(place - {self.window}, 1) DIV {BLOCK_ROWS}")
         last = F.expr(f"least(place + {self.window}, {self._points[1]}) DIV {BLOCK_ROWS}")
-        residents = entries.withColumns({"block": own, "visits": F.lit(False)})
         visitors = (
             entries.where("is_query")
             .withColumn("block", F.explode(F.sequence(first, last)))
             .withColumn("visits", F.lit(True))
         )
+        residents = join_lookup(
+            entries.withColumns({"block": own, "visits": F.lit(False)}),
+            visitors.select("curve", "block").distinct(),
+            ["curve", "block"],
+            "left_semi",
+        )
         return (
             residents.unionByName(visitors)
             .drop("places", "is_query")
