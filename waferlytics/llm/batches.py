@@ -59,11 +59,6 @@ def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def text_of(name: str) -> Column:
-    """The named text column, with null as the empty text."""
-    return F.coalesce(column(name), F.lit(""))
-
-
 def objects(values: pa.Array) -> np.ndarray:
     """Strings or binaries as Python objects; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False)

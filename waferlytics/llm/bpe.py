@@ -20,14 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column
-from waferlytics.llm.batches import (
-    binaries,
-    flat_bytes,
-    objects,
-    offsets_of,
-    text_of,
-    with_computed,
-)
+from waferlytics.llm.batches import binaries, flat_bytes, objects, offsets_of, with_computed
+from waferlytics.llm.frames import text_of
 from waferlytics.llm.pre_tokens import PreTokenizer
 from waferlytics.session import ship_with_tasks
 

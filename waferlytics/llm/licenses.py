@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.llm import license_texts
-from waferlytics.llm.batches import objects, text_of, with_computed
+from waferlytics.llm.batches import objects, with_computed
+from waferlytics.llm.frames import text_of
 from waferlytics.llm.suffix_automaton import SuffixAutomaton
 from waferlytics.session import ship_with_tasks
 

@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.llm.batches import objects, text_of, with_computed
+from waferlytics.llm.batches import objects, with_computed
 from waferlytics.llm.block_vectors import WORD_BUCKETS, BlockVectors
-from waferlytics.llm.frames import bounded_sample
+from waferlytics.llm.frames import bounded_sample, text_of
 from waferlytics.llm.html_blocks import Page, parse_page
 from waferlytics.llm.lstm import BiLstm
 from waferlytics.llm.page_examples import LabelledPage, label_by_markup, rearranged_page

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column, unused_name
-from waferlytics.llm.batches import map_batches, matrix, offsets_of, text_of
-from waferlytics.llm.frames import let, one_row_per_key, with_offsets
+from waferlytics.llm.batches import map_batches, matrix, offsets_of
+from waferlytics.llm.frames import let, one_row_per_key, text_of, with_offsets
 from waferlytics.llm.hashing import permute, scramble
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import collect_metadata, task_count

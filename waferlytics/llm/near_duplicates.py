@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column
-from waferlytics.llm.batches import map_batches, objects, text_of, with_computed
+from waferlytics.llm.batches import map_batches, objects, with_computed
 from waferlytics.llm.components import connected_components, relabel
-from waferlytics.llm.frames import compact, one_row_per_key
+from waferlytics.llm.frames import compact, one_row_per_key, text_of
 from waferlytics.llm.minhash import band_buckets, overlap, overlaps, shingle_sets
 from waferlytics.operators.joins import join_lookup
 from waferlytics.session import ship_with_tasks

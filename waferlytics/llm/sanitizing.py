@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.values import unused_name
-from waferlytics.llm.batches import map_batches, objects, text_of, with_computed
-from waferlytics.llm.frames import stored
+from waferlytics.llm.batches import map_batches, objects, with_computed
+from waferlytics.llm.frames import stored, text_of
 from waferlytics.llm.personal_data import Span, entity_of, find_personal_data
 from waferlytics.operators.joins import join_lookup
 from waferlytics.session import ship_with_tasks

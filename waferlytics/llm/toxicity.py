@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from waferlytics.functions.values import column, unused_name
-from waferlytics.llm.batches import map_batches, objects, text_of, with_computed
+from waferlytics.llm.batches import map_batches, objects, with_computed
+from waferlytics.llm.frames import text_of
 from waferlytics.llm.minhash import band_buckets, shingle_sets
 from waferlytics.operators.joins import join_lookup
 from waferlytics.operators.partitioning import task_count

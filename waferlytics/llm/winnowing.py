@@ -11,8 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlytics.llm.batches import text_of
-from waferlytics.llm.frames import let
+from waferlytics.llm.frames import let, text_of
 
 # A run of letters and digits, or one character of the East Asian scripts that use no spaces.
 WORD = r"[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
