@@ -3,7 +3,7 @@
 import hashlib
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -42,21 +42,18 @@ def plain_spans(text):
 
 
 def plain_disclosures(texts, policy):
-    with_term, with_entity, both, witnesses = Counter(), Counter(), Counter(), defaultdict(set)
+    with_term, with_entity, both = Counter(), Counter(), Counter()
     for text in texts:
         mentions = policy.mentions(text)
         terms, entities = policy.terms(text, mentions), {entity_of(one, text) for one in mentions}
         with_term.update(terms)
         with_entity.update(entities)
-        for pair in ((entity, term) for entity in entities for term in terms):
-            both[pair] += 1
-            witnesses[pair].add(text)
+        both.update((entity, term) for entity in entities for term in terms)
     found = {}
     for (entity, term), count in both.items():
         disclosed = math.log2(count * len(texts) / (with_entity[entity] * with_term[term]))
         limit = math.log2(len(texts) / with_entity[entity]) / policy.alpha
-        private = count == with_term[term] and disclosed >= policy.min_bits
-        if private or len(witnesses[entity, term]) > 1 and disclosed >= limit - 1e-9:
+        if disclosed >= limit - 1e-9:
             found[entity, term] = disclosed
     return found
 
@@ -88,7 +85,7 @@ def test_disclosing_terms_are_generalised_or_removed(spark, monkeypatch, broadca
     found = by_id(Sanitizer(frame(spark, texts), policy).sanitized())
     assert [found[number].sanitized for number in range(len(texts))] == [
         "[EMAIL] has illness in [REMOVED], a town",
-        "in [REMOVED] [EMAIL] has illness once",
+        "in [REMOVED] [EMAIL] has illness [REMOVED]",
         "[NAME] has a har*",
         "[NAME] in a har*",
         *texts[4:],
@@ -102,6 +99,19 @@ def test_a_word_that_only_one_document_has_gives_its_entity_away(spark):
     assert [found[number].sanitized for number in range(3)] == [*["ask qui* at [IP]"] * 2, texts[2]]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_one_meeting_is_enough_for_a_word_that_other_texts_have(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    # Of an entity's 10 bits, a word in four documents discloses exactly 8, and one in five fewer.
+    texts = ["ask Quillby harbour at 10.0.0.1", *["Quillby harbour"] * 3, "harbour"]
+    texts += ["ask at the quiz"] * (1024 - len(texts))
+    found = by_id(Sanitizer(frame(spark, texts)).sanitized())
+    assert [found[n].sanitized for n in range(1024)] == ["ask qui* harbour at [IP]", *texts[1:]]
+    assert found[0].spans == [("generalized", 4, 11), ("ip", 23, 31)]
+
+
 def test_odd_rows_keep_their_columns(spark):
     overlapping = "😀 +4111 1111 1111 116 ok"
     rows = [*ODD_TEXTS, (None, overlapping), (None, overlapping), "x " * 50_000 + "10.0.0.1"]

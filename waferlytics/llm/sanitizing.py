@@ -40,8 +40,7 @@ class DisclosurePolicy:
     """What is protected, and how much a term may disclose.
 
     ``alpha`` is 1 to hide only terms that give an entity away entirely, and larger to hide more.
-    One meeting says little, so a term that meets an entity in a single text is hidden only if it
-    occurs nowhere else and the entity carries ``min_bits``; in a tiny corpus all words are rare.
+    A term that meets an entity of a single text is hidden only if that carries ``min_bits``.
     ``protected`` lists names or phrases that are entities too. ``broader`` maps lower-case terms to
     more general ones; any other term generalises to its first ``stem`` characters and a star.
     """
@@ -114,11 +113,9 @@ class Sanitizer:
     def disclosures(self) -> DataFrame:
         """``(entity, term, information, disclosed)``, in bits, for the terms over the threshold."""
         entities = self._mentions.select("entity", "company", "with_entity").distinct()
-        shared = entities.join(self._shared_terms(), "company")
-        private = self._rare_mentions().join(self._private_terms(), "digest")
-        columns = ("entity", "term", self._information.alias("information"))
-        entirely = private.select(*columns, self._information)
-        return shared.select(*columns, "disclosed").union(entirely)
+        return entities.join(self._disclosing, "company").select(
+            "entity", "term", self._information.alias("information"), "disclosed"
+        )
 
     def sanitized(self) -> DataFrame:
         """The documents with ``spans`` (kind, start, end) and the ``sanitized`` text added.
@@ -130,10 +127,11 @@ class Sanitizer:
         """
         policy = self._policy
         digest, risky = unused_name(self._docs, "digest"), unused_name(self._docs, "risky")
+        shared, lone = self._disclosing.where("shared"), self._disclosing.where("NOT shared")
         risky_terms = (
-            self._meetings.join(self._shared_terms(), ["company", "term"], "left_semi")
+            join_lookup(self._meetings.where("shared"), shared, ["company", "term"], "left_semi")
             .select("digest", "term")
-            .union(self._private_terms())
+            .union(lone.select("company", "term"))
             .groupBy(F.col("digest").alias(digest))
             .agg(F.collect_set("term").alias(risky))
         )
@@ -187,23 +185,22 @@ class Sanitizer:
         """One row per distinct text and entity. Entities in just the same texts form a ``company``.
 
         A company is measured once, so a copied list of addresses costs no more than one address.
+        One that isn't ``shared`` by several texts has the digest of its text as its number.
         """
         mentions = self._texts.select("digest", "copies", F.explode("entities").alias("entity"))
         entities = mentions.groupBy("entity").agg(
             F.bit_xor("digest").alias("company"),
             F.sum("copies").alias("with_entity"),
-            F.count("*").alias("texts"),
+            (F.count("*") > 1).alias("shared"),
         )
         return join_lookup(mentions, entities, ["entity"])
 
     @cached_property
     def _meetings(self) -> DataFrame:
-        """One row per distinct text, company in it that other texts have too, and term."""
+        """One row per distinct text, company in it, and term."""
         policy = self._policy
-        present = (
-            self._mentions.where("texts > 1")
-            .groupBy("digest")
-            .agg(F.collect_set(F.struct("company", "with_entity")).alias("companies"))
+        present = self._mentions.groupBy("digest").agg(
+            F.collect_set(F.struct("company", "with_entity", "shared")).alias("companies")
         )
 
         def list_terms(texts: pa.Array) -> Iterable:
@@ -211,49 +208,42 @@ class Sanitizer:
 
         linked = join_lookup(self._texts.drop("entities"), present, ["digest"])
         listed = with_computed(linked, [F.col("text")], list_terms, "terms array<string>")
-        by_company = listed.select("digest", "copies", "terms", F.inline("companies"))
+        per_text = stored(listed.drop("text"))[0]
+        by_company = per_text.select("digest", "copies", "terms", F.inline("companies"))
         return by_company.withColumn("term", F.explode("terms")).drop("terms")
 
     @cached_property
     def _frequencies(self) -> DataFrame:
-        """Each term's documents, and a ``digest`` if they all are one text with an entity."""
+        """Each term's number of documents; a term that isn't listed is in just one."""
         counts = map_batches(
-            self._docs.select(self._text.alias("text"), F.xxhash64(self._text).alias("digest")),
+            self._docs.select(self._text.alias("text")),
             partial(_count_terms, self._policy),
-            "term string, documents long, digest long",
-        )
-        one_text = (F.count("digest") == F.count("*")) & (F.min("digest") == F.max("digest"))
-        summed = counts.groupBy("term").agg(
-            F.sum("documents").alias("with_term"), F.when(one_text, F.min("digest")).alias("digest")
+            "term string, documents long",
         )
-        return stored(summed.where("with_term > 1 OR digest IS NOT NULL"))[0]
+        summed = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
+        return summed.where("with_term > 1")
 
     @cached_property
     def _information(self) -> Column:
         return F.log2(self._docs.count() / F.col("with_entity"))
 
-    def _shared_terms(self) -> DataFrame:
-        """The terms that meet a company in several texts and disclose too much of it."""
-        together = (
-            self._meetings.groupBy("company", "with_entity", "term")
-            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-            .where("texts > 1")
-        )
-        disclosed = self._information + F.log2(F.col("with_both") / F.col("with_term"))
-        return (
-            together.join(self._frequencies, "term")
+    @cached_property
+    def _disclosing(self) -> DataFrame:
+        """``(company, shared, term, disclosed)`` for every term that discloses too much."""
+        pair = ("company", "shared", "with_entity", "term")
+        shared = self._meetings.where("shared").groupBy(*pair).agg(F.sum("copies"))
+        # The company of a single text meets each term in one row, so there is nothing to sum.
+        lone = self._meetings.where("NOT shared").select(*pair, "copies")
+        lone = lone.where(self._information >= self._policy.min_bits)
+        together = shared.union(lone).toDF(*pair, "with_both")
+        with_term = F.coalesce("with_term", F.lit(1))
+        disclosed = self._information + F.log2(F.col("with_both") / with_term)
+        return stored(
+            join_lookup(together, self._frequencies, ["term"], "left")
             .where(disclosed >= self._information / self._policy.alpha - _ROUNDING_BITS)
             .where(disclosed > _ROUNDING_BITS)
-            .select("company", "term", disclosed.alias("disclosed"))
-        )
-
-    def _private_terms(self) -> DataFrame:
-        """``(digest, term)`` for the terms of just one text, if it has a rare enough entity."""
-        terms = self._frequencies.dropna(subset="digest").select("digest", "term")
-        return terms.join(self._rare_mentions(), "digest", "left_semi")
-
-    def _rare_mentions(self) -> DataFrame:
-        return self._mentions.where(self._information >= self._policy.min_bits)
+            .select("company", "shared", "term", disclosed.alias("disclosed"))
+        )[0]
 
 
 def _blank_out(text: str, spans: Sequence[Span]) -> str:
@@ -267,19 +257,12 @@ def _blank_out(text: str, spans: Sequence[Span]) -> str:
 
 
 def _count_terms(policy: DisclosurePolicy, batches: Iterable[pa.RecordBatch]) -> Iterator:
-    """Each term's documents in one partition, and their digest if they are one exposed text."""
-    counts, sole_texts = Counter(), {}
+    """Each term's number of documents in one partition."""
+    counts = Counter()
     for batch in batches:
-        for text, digest in zip(objects(batch["text"]), batch["digest"].to_pylist()):
-            mentions = policy.mentions(text)
-            terms = policy.terms(text, mentions)
-            for term in sole_texts.keys() & terms:
-                if sole_texts[term] != digest:
-                    del sole_texts[term]
-            if mentions:
-                sole_texts.update((term, digest) for term in terms if term not in counts)
-            counts.update(terms)
+        for text in objects(batch["text"]):
+            counts.update(policy.terms(text, policy.mentions(text)))
         if len(counts) >= COUNTED_TERMS:
-            yield list(counts), list(counts.values()), list(map(sole_texts.get, counts))
-            counts, sole_texts = Counter(), {}
-    yield list(counts), list(counts.values()), list(map(sole_texts.get, counts))
+            yield list(counts), list(counts.values())
+            counts = Counter()
+    yield list(counts), list(counts.values())
