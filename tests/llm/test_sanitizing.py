@@ -112,16 +112,26 @@ def test_one_meeting_is_enough_for_a_word_that_other_texts_have(
     assert found[0].spans == [("generalized", 4, 11), ("ip", 23, 31)]
 
 
+@pytest.mark.parametrize("copies", [1, 200])
+def test_a_text_that_fills_a_third_of_the_rows_is_sanitised(spark, copies):
+    others = ["ask at the quiz"] * 2 * copies
+    texts = ["ask Quillby at 10.0.0.1"] * copies + others
+    found = by_id(Sanitizer(frame(spark, texts)).sanitized())
+    assert [found[n].sanitized for n in range(len(texts))] == ["ask qui* at [IP]"] * copies + others
+
+
 def test_odd_rows_keep_their_columns(spark):
     overlapping = "😀 +4111 1111 1111 116 ok"
     rows = [*ODD_TEXTS, (None, overlapping), (None, overlapping), "x " * 50_000 + "10.0.0.1"]
     clashing = {name: F.lit(7) for name in ("spans", "found", "digest", "risky", "term", "copies")}
     docs = frame(spark, rows).withColumns(clashing)
     found = Sanitizer(docs).sanitized().collect()
-    expected = [text or "" for text in ODD_TEXTS] + ["😀 [PHONE] ok"] * 2 + ["x " * 50_000 + "[IP]"]
+    expected = [text or "" for text in ODD_TEXTS]
+    expected += ["😀 [PHONE] [REMOVED]"] * 2 + ["[REMOVED] " * 50_000 + "[IP]"]
     assert sorted(row.sanitized for row in found) == sorted(expected)
     assert {(row.found, row.digest, row.risky, row.term, row.copies) for row in found} == {(7,) * 5}
-    assert [("phone", 2, 21), ("card", 3, 21)] in [row.spans for row in found]
+    spans = [("phone", 2, 21), ("card", 3, 21), ("removed", 22, 24)]
+    assert spans in [row.spans for row in found]
     assert Sanitizer(frame(spark, [])).sanitized().collect() == []
 
 

@@ -40,13 +40,13 @@ class DisclosurePolicy:
     """What is protected, and how much a term may disclose.
 
     ``alpha`` is 1 to hide only terms that give an entity away entirely, and larger to hide more.
-    A term that meets an entity of a single text is hidden only if that carries ``min_bits``.
+    The threshold holds for any corpus size and number of copies; in a tiny corpus most words are
+    rare enough to pass it. An entity that all documents mention carries no bits to disclose.
     ``protected`` lists names or phrases that are entities too. ``broader`` maps lower-case terms to
     more general ones; any other term generalises to its first ``stem`` characters and a star.
     """
 
     alpha: float = 1.25
-    min_bits: float = 8.0
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     stem: int = 3
@@ -221,7 +221,7 @@ class Sanitizer:
             "term string, documents long",
         )
         summed = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
-        return summed.where("with_term > 1")
+        return stored(summed.where("with_term > 1"))[0]
 
     @cached_property
     def _information(self) -> Column:
@@ -234,12 +234,11 @@ class Sanitizer:
         shared = self._meetings.where("shared").groupBy(*pair).agg(F.sum("copies"))
         # The company of a single text meets each term in one row, so there is nothing to sum.
         lone = self._meetings.where("NOT shared").select(*pair, "copies")
-        lone = lone.where(self._information >= self._policy.min_bits)
         together = shared.union(lone).toDF(*pair, "with_both")
         with_term = F.coalesce("with_term", F.lit(1))
         disclosed = self._information + F.log2(F.col("with_both") / with_term)
         return stored(
-            join_lookup(together, self._frequencies, ["term"], "left")
+            together.join(self._frequencies, "term", "left")
             .where(disclosed >= self._information / self._policy.alpha - _ROUNDING_BITS)
             .where(disclosed > _ROUNDING_BITS)
             .select("company", "shared", "term", disclosed.alias("disclosed"))
