@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, frame
 from waferlytics.llm import mixing, queries
 from waferlytics.llm.hashing import permute
 from waferlytics.llm.mixing import MixSettings, SourceMix, capped_targets
+from waferlytics.operators import partitioning
 
 SMALL = MixSettings(block_words=8, shard_blocks=16)
 WEIGHTS = {"big": 1, "small": 5, None: 2}
@@ -64,6 +65,25 @@ def test_usage_documents_and_blocks_hold_the_same_words_in_any_partitioning(spar
     assert all(row.text == rows[row.doc_id][1] for row in documents if row.source == "small")
 
 
+@pytest.mark.parametrize("listed", [False, True])
+def test_more_sources_than_a_plan_may_list_are_all_mixed(spark, monkeypatch, listed):
+    monkeypatch.setattr(partitioning, "METADATA_ROWS", 10)
+    monkeypatch.setattr(mixing, "FAN_OUT", 6)
+    names = [*(f"site{number:02}" for number in range(40)), "\uffee", "😀", None]
+    sizes = [number * 7 % 45 for number in range(len(names))]
+    docs = frame(spark, [(n, "word " * sizes[n], name) for n, name in enumerate(names)][::-1])
+    weights = queries.default_weights
+    mix = SourceMix(docs, (lambda sources: weights(sources)) if listed else weights, SMALL)
+    usage, slots = mix.usage().toPandas().sort_values("doc_id"), mix.slots().toPandas()
+    targets = capped_targets(sizes, np.resize([5, 2, 1], len(names)).tolist(), SMALL)
+    assert list(usage.target) == list(map(float, targets))
+    assert (usage.taken - usage.target).abs().max() <= SMALL.block_words / 2
+    assert sorted(slots.shard * SMALL.shard_blocks + slots.slot) == list(range(len(slots)))
+    assert not slots.duplicated(["source_no", "epoch", "block"]).any()
+    epochs = slots.sort_values(["shard", "epoch"]).groupby("source_no").epoch
+    assert epochs.is_monotonic_increasing.all()
+
+
 def test_odd_and_repeated_rows_are_each_a_document(spark):
     rows = [*ODD_TEXTS, *[(None, "same words", "a")] * 3]
     clashing = {name: F.lit("theirs") for name in ("key", "plan", "size", "row", "offset")}

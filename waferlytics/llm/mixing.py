@@ -7,6 +7,8 @@
 3. A source's draws pass through a pseudorandom permutation of its blocks, a new one per epoch, so
    no block comes again before all others have come.
 4. Slots and blocks are joined by source and block index.
+
+The sources stay a table throughout, so there may be as many as there are documents.
 """
 
 import math
@@ -14,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlytics.functions.values import column, unused_name
-from waferlytics.llm.batches import map_batches, matrix, offsets_of
-from waferlytics.llm.frames import let, one_row_per_key, text_of, with_offsets
+from waferlytics.llm.batches import map_batches, offsets_of, with_computed
+from waferlytics.llm.frames import let, one_row_per_key, stored, text_of, with_offsets
 from waferlytics.llm.hashing import permute, scramble
 from waferlytics.operators.joins import join_lookup
-from waferlytics.operators.partitioning import collect_metadata, task_count
+from waferlytics.operators.partitioning import number_rows, task_count
 from waferlytics.session import ship_with_tasks
 from waferlytics.sources.scratch import materialize
 
@@ -33,12 +36,13 @@ ship_with_tasks(__name__)
 
 type Weights = Mapping[str | None, float] | Callable[[list[str | None]], Iterable[float]]
 
-# A range of shards is divided into this many, level by level, so that no task deals them all.
+# Ranges of shards and of sources divide into this many, level by level, so no task deals them all.
 FAN_OUT = 1024
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = r"\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
-_SHARD_RANGES = "shard long, first_draws array<long>, draws array<long>"
+_DEALT = "shard long, part long, source_no long, source_size long, first_draw long, draws long"
+_MEMBER = ("source_no", "source_size", "first_draw", "draws")
 _SLOTS_PER_TASK = (100_000, 5_000_000)
 
 
@@ -58,12 +62,27 @@ class MixSettings:
             raise ValueError("the counts must be positive, and scale and seed not negative")
 
 
+@dataclass(frozen=True)
+class WeightCycle:
+    """Weights that the sources get in turn, in code-point order with null last."""
+
+    weights: Sequence[float]
+
+    def __call__(self, sources: list[str | None]) -> Iterator[float]:
+        return islice(cycle(self.weights), len(sources))
+
+    def at(self, number: Column) -> Column:
+        """The weight of the source with this number, counted from 0."""
+        weights = F.lit([float(weight) for weight in self.weights])
+        return weights[(number % len(self.weights)).cast("int")]
+
+
 class SourceMix:
     """One mix of a corpus. The same rows and seed give the same mix, however they are partitioned.
 
     ``weights`` maps sources to weights, with 0 for those it lacks, or is a function of the list of
-    sources in code-point order, null last. The words taken from a source are within half a block of
-    its target.
+    sources in code-point order, null last. Such a function needs all names in memory, unless it is
+    a ``WeightCycle``. The words taken from a source are within half a block of its target.
 
     A null source is a source like any other. Null and wordless texts have size 0 and are never
     taken, and a long text spans as many blocks as it needs. Ids may be null or repeated; repeated
@@ -88,42 +107,31 @@ class SourceMix:
         )
 
     @cached_property
-    def sources(self) -> pa.Table:
-        """``source_no``, ``source``, ``source_size`` and ``target`` of every source."""
-        totals = self._sized.groupBy("key.source").agg(F.sum("size"))
-        size_of = dict(collect_metadata(totals, "sources"))
-        names = sorted(size_of, key=lambda name: (name is None, name))
-        sizes = [size_of[name] for name in names]
-        given = self._weights
-        weight_of = dict(zip(names, given(names))) if callable(given) else given
-        targets = capped_targets(sizes, [weight_of.get(name, 0) for name in names], self._settings)
-        return pa.table(
-            {
-                "source_no": pa.array(range(len(names)), pa.int32()),
-                "source": pa.array(names, pa.string()),
-                "source_size": pa.array(sizes, pa.int64()),
-                "target": pa.array(targets, pa.float64()),
-            }
+    def sources(self) -> DataFrame:
+        """``(source_no, source, source_size, target, draws)`` of every source."""
+        weighted, settings = self._weighted_sources(), self._settings
+        share = _words_per_weight(weighted, settings)
+        planned = with_computed(
+            weighted,
+            [F.col("source_size"), F.col("weight")],
+            lambda sizes, weights: _plan_sources(settings, share, sizes, weights),
+            "target double, draws long",
         )
+        return stored(planned.drop("weight"))[0]
 
     def slots(self) -> DataFrame:
         """``(shard, slot, source_no, epoch, block)``: which block fills each slot of the output."""
-        spark, settings = self._docs.sparkSession, self._settings
-        sizes, targets = (self.sources[name].to_pylist() for name in ("source_size", "target"))
-        draws = [_draws_for(*source, settings.block_words) for source in zip(sizes, targets)]
-        whole = pa.table({"shard": [0], "first_draws": [[0] * len(draws)], "draws": [draws]})
-        ranges = spark.createDataFrame(whole, _SHARD_RANGES)
-        shards, span = math.ceil(sum(draws) / settings.shard_blocks), 1
-        while span * FAN_OUT < shards:
-            span *= FAN_OUT
-        tasks = task_count(spark, sum(draws), *_SLOTS_PER_TASK)
-        while span:
-            divided = map_batches(ranges, partial(_divide_ranges, settings, span), _SHARD_RANGES)
-            ranges, span = divided.repartition(tasks), span // FAN_OUT
+        settings = self._settings
+        sources, draws = self.sources.agg(F.count("*"), F.zeroifnull(F.sum("draws"))).first()
+        tasks = task_count(self._docs.sparkSession, draws, *_SLOTS_PER_TASK)
+        zero = F.lit(0).cast("long")
+        owed = self.sources.withColumns({"shard": zero, "first_draw": zero})
+        for span in _spans(math.ceil(draws / settings.shard_blocks)):
+            owed = self._divided(owed, span, _spans(sources), tasks)
         return map_batches(
-            ranges,
-            partial(_fill_shards, settings, np.array(sizes, np.int64)),
-            "shard long, slot int, source_no int, epoch int, block long",
+            owed.repartition(tasks, "shard").groupBy("shard").agg(_members()),
+            partial(_fill_shards, settings),
+            "shard long, slot int, source_no long, epoch int, block long",
         )
 
     def usage(self) -> DataFrame:
@@ -174,16 +182,56 @@ class SourceMix:
     def _layout(self) -> DataFrame:
         """Every document with a ``row`` number and its ``offset`` among its source's words."""
         # Wrapped in a struct, the null source joins like any other.
-        sources = self._docs.sparkSession.createDataFrame(self.sources)
         numbered = join_lookup(
             self._sized.withColumn("source", F.struct("key.source")),
-            sources.withColumn("source", F.struct("source")),
+            self.sources.drop("draws").withColumn("source", F.struct("source")),
             ["source"],
         ).drop("source")
         order = [F.xxhash64("key", F.lit(self._settings.seed)), F.col("key")]
         placed = with_offsets(numbered, "source_no", order, "size", "offset")
         return materialize(placed.withColumn("row", F.monotonically_increasing_id()))
 
+    def _weighted_sources(self) -> DataFrame:
+        """``(source_no, source, source_size, weight)`` of every source."""
+        totals = self._sized.groupBy("key.source").agg(F.sum("size").alias("source_size"))
+        ranked = number_rows(totals, [], [F.asc_nulls_last("source")], "rank")
+        sources = ranked.select((F.col("rank") - 1).alias("source_no"), "source", "source_size")
+        given = self._weights
+        if isinstance(given, WeightCycle):
+            return stored(sources.withColumn("weight", given.at(F.col("source_no"))))[0]
+        if callable(given):
+            names = sources.toArrow().sort_by("source_no")["source"].to_pylist()
+            given = dict(zip(names, given(names)))
+        listed = self._docs.sparkSession.createDataFrame(
+            [((name,), float(weight)) for name, weight in given.items()],
+            "name struct<source: string>, weight double",
+        )
+        found = sources.withColumn("name", F.struct("source")).join(listed, "name", "left")
+        return stored(found.drop("name").withColumn("weight", F.zeroifnull("weight")))[0]
+
+    def _divided(self, owed: DataFrame, span: int, widths: Sequence[int], tasks: int) -> DataFrame:
+        """Deal the draws in rows of ``(shard, source_no)`` out to parts of ``span`` shards.
+
+        Slots go to ranges of ``widths[0]`` sources first, and each range deals its own on.
+        """
+        dealt, counts = None, [F.sum(name).alias(name) for name in _MEMBER[1:]]
+        for depth, width in enumerate(widths):
+            families = (
+                owed.groupBy("shard", F.expr(f"source_no DIV {width}").alias("source_no"))
+                .agg(*counts)
+                .withColumn("family", F.expr(f"source_no DIV {FAN_OUT}"))
+                .repartition(tasks, "shard", "family")
+                .groupBy("shard", "family")
+                .agg(_members())
+            )
+            if depth:
+                parts = F.array_sort(F.collect_list(F.struct("part", "draws"))).alias("parts")
+                quotas = dealt.groupBy("shard", F.col("source_no").alias("family")).agg(parts)
+                families = families.join(quotas.hint("merge"), ["shard", "family"])
+            divide = partial(_divide_ranges, self._settings, span, depth)
+            dealt = map_batches(families, divide, _DEALT)
+        return dealt.select(F.col("part").alias("shard"), *_MEMBER)
+
     def _pieces(self) -> DataFrame:
         """One row per slot and document in its block, with the words that it takes of it."""
         length = self._settings.block_words
@@ -195,7 +243,7 @@ class SourceMix:
             .select("row", "source_no", "offset", "size", F.explode(spanned).alias("block"))
             .withColumns({"first_word": first.cast("int"), "words": (end - first).cast("int")})
         )
-        # Spark would take the slots for as small as the one row that they grow from.
+        # Spark would take the slots for as small as the few rows that they grow from.
         return parts.join(self.slots().hint("merge"), ["source_no", "block"])
 
     def _with_plan(self, plans: DataFrame) -> tuple[DataFrame, Column]:
@@ -216,22 +264,51 @@ class SourceMix:
 
 
 def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], settings: MixSettings
-) -> list[float]:
+    sizes: Sequence[int], weights: Sequence[float | Fraction], settings: MixSettings
+) -> list[Fraction]:
     """Share the mix's words by weight; what exceeds a source's cap is shared among the others."""
     if any(weight < 0 for weight in weights):
         raise ValueError("weights must not be negative")
     weighted = {number: Fraction(weight) for number, weight in enumerate(weights) if weight}
     words, total_weight = Fraction(settings.scale) * sum(sizes), sum(weighted.values())
-    targets = [0.0] * len(sizes)
+    targets = [Fraction(0)] * len(sizes)
     # The sources with the least room per weight come first, so one sweep finds all that are capped.
     for number in sorted(weighted, key=lambda number: sizes[number] / weighted[number]):
         target = min(words * weighted[number] / total_weight, settings.max_epochs * sizes[number])
-        targets[number] = float(target)
+        targets[number] = Fraction(target)
         words, total_weight = words - target, total_weight - weighted[number]
     return targets
 
 
+def _words_per_weight(sources: DataFrame, settings: MixSettings) -> Fraction:
+    """The words that a source below its cap gets per unit of weight.
+
+    Sources of equal weight are pooled, those known to be capped apart from the others. Pooling can
+    only understate the share, so it rises from pass to pass until no more sources are capped.
+    """
+    share, cap = Fraction(0), F.col("source_size") * settings.max_epochs
+    while True:
+        capped = (cap <= F.col("weight") * float(share)).alias("capped")
+        pools = sources.groupBy("weight", capped).agg(F.sum("source_size"), F.count("*")).collect()
+        weights = [Fraction(weight) * count for weight, _, _, count in pools]
+        targets = capped_targets([size for _, _, size, _ in pools], weights, settings)
+        shares = (target / weight for target, weight in zip(targets, weights) if weight)
+        if (highest := max(shares, default=0)) <= share:
+            return share
+        share = highest
+
+
+def _plan_sources(
+    settings: MixSettings, share: Fraction, sizes: pa.Array, weights: pa.Array
+) -> tuple[list[float], list[int]]:
+    """Each source's target in words, and the number of blocks that meets it."""
+    targets, draws = [], []
+    for size, weight in zip(sizes.to_pylist(), weights.to_pylist()):
+        targets.append(float(min(share * Fraction(weight), settings.max_epochs * size)))
+        draws.append(_draws_for(size, targets[-1], settings.block_words))
+    return targets, draws
+
+
 def _draws_for(size: int, target: float, block_words: int) -> int:
     """The number of blocks whose words come nearest to the target; a short block ends an epoch."""
     if not size:
@@ -242,39 +319,62 @@ def _draws_for(size: int, target: float, block_words: int) -> int:
     return int(epochs) * math.ceil(size / block_words) + full + one_more
 
 
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _spans(count: int) -> list[int]:
+    """The lengths of the ranges into which so many items are divided, level by level down to 1."""
+    spans = [1]
+    while spans[0] * FAN_OUT < count:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _members() -> Column:
+    return F.array_sort(F.collect_list(F.struct(*_MEMBER))).alias("members")
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     for batch in batches:
-        shards = batch["shard"].to_pylist()
-        yield from zip(shards, matrix(batch["first_draws"]), matrix(batch["draws"]))
+        yield from (dict(zip(batch.column_names, row)) for row in zip(*batch.columns))
+
 
+def _fields(structs: pa.ListScalar) -> list[np.ndarray]:
+    return [field.to_numpy() for field in structs.values.flatten()]
 
-def _divide_ranges(settings: MixSettings, span: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
-    """Deal the draws of each range of shards out to its parts of ``span`` shards."""
-    for shard, first_draws, owed in _ranges(batches):
-        random = np.random.default_rng([settings.seed, span, shard])
-        while owed.any():
+
+def _divide_ranges(
+    settings: MixSettings, span: int, depth: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator:
+    """Deal what a family's members owe a range of shards out to its parts of ``span`` shards."""
+    for row in _rows(batches):
+        shard, family = row["shard"].as_py(), row["family"].as_py()
+        sources, sizes, first_draws, owed = _fields(row["members"])
+        if depth:
+            parts, node = zip(*_fields(row["parts"])), [depth, family]
+        else:
+            room, node = span * settings.shard_blocks, []
+            rests = enumerate(range(owed.sum(), 0, -room))
+            parts = [(shard + number * span, min(room, rest)) for number, rest in rests]
+        random = np.random.default_rng([settings.seed, span, shard, *node])
+        for part, slots in parts:
             draws = np.zeros_like(owed)
-            slots = min(span * settings.shard_blocks, owed.sum())
             # Slots that fall to a source beyond what it owes are drawn again.
             while missing := slots - draws.sum():
                 left = owed - draws
                 draws += np.minimum(random.multinomial(missing, left / left.sum()), left)
-            yield [shard], [first_draws], [draws]
-            shard, first_draws, owed = shard + span, first_draws + draws, owed - draws
+            columns = np.broadcast_arrays(shard, part, sources, sizes, first_draws, draws)
+            yield [values[draws > 0] for values in columns]
+            first_draws, owed = first_draws + draws, owed - draws
 
 
-def _fill_shards(
-    settings: MixSettings, sizes: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator:
+def _fill_shards(settings: MixSettings, batches: Iterable[pa.RecordBatch]) -> Iterator:
     """Turn each shard's draws into blocks, and shuffle them over its slots."""
-    full_blocks, all_blocks = sizes // settings.block_words, -(-sizes // settings.block_words)
-    source_keys = scramble(scramble(np.arange(len(sizes))) + np.uint64(settings.seed))
-    for shard, first_draws, draws in _ranges(batches):
-        sources = np.repeat(np.arange(len(sizes)), draws)
-        numbers = np.arange(len(sources)) + (first_draws - offsets_of(draws)[:-1])[sources]
-        epochs, blocks = np.divmod(numbers, all_blocks[sources])
-        is_full = blocks < full_blocks[sources]
-        keys = source_keys[sources] + epochs.astype(np.uint64)
-        blocks[is_full] = permute(blocks[is_full], full_blocks[sources][is_full], keys[is_full])
+    for row in _rows(batches):
+        shard, (sources, sizes, first_draws, draws) = row["shard"].as_py(), _fields(row["members"])
+        sources, sizes = np.repeat(sources, draws), np.repeat(sizes, draws)
+        full_blocks, all_blocks = sizes // settings.block_words, -(-sizes // settings.block_words)
+        numbers = np.arange(len(sources)) + np.repeat(first_draws - offsets_of(draws)[:-1], draws)
+        epochs, blocks = np.divmod(numbers, all_blocks)
+        is_full = blocks < full_blocks
+        keys = scramble(scramble(sources) + np.uint64(settings.seed)) + epochs.astype(np.uint64)
+        blocks[is_full] = permute(blocks[is_full], full_blocks[is_full], keys[is_full])
         slots = np.random.default_rng([settings.seed, 0, shard]).permutation(len(sources))
         yield np.full(len(sources), shard), slots, sources, epochs, blocks

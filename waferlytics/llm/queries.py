@@ -1,8 +1,6 @@
 """Each corpus operator applied to its whole table, as a function of ``(spark, data_dir)``."""
 
 import os
-from collections.abc import Iterator
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from waferlytics.llm import bpe
 from waferlytics.llm.licenses import scan_licenses
 from waferlytics.llm.main_text import extract_main_text, train_block_labeller
-from waferlytics.llm.mixing import SourceMix
+from waferlytics.llm.mixing import SourceMix, WeightCycle
 from waferlytics.llm.near_duplicates import Resemblance, near_duplicate_groups
 from waferlytics.llm.neighbors import CurveSearch
 from waferlytics.llm.packing import PackingFormat, read_packed, write_packed
@@ -21,6 +19,8 @@ from waferlytics.operators.partitioning import spread
 from waferlytics.sources.scratch import scratch_folder
 from waferlytics.sources.tables import read_table
 
+default_weights = WeightCycle((5, 2, 1))
+
 
 def default_vocabulary(folder: str | None = None) -> bpe.ByteBpe:
     """The 50k byte-level vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -28,11 +28,6 @@ def default_vocabulary(folder: str | None = None) -> bpe.ByteBpe:
     return bpe.ByteBpe.from_rank_file(os.path.join(folder, "byte_bpe_50k.tiktoken"))
 
 
-def default_weights(sources: list[str | None]) -> Iterator[int]:
-    """5, 2 and 1 in turn."""
-    return (weight for _, weight in zip(sources, cycle((5, 2, 1))))
-
-
 def is_held_out() -> Column:
     """The fifth of all ``doc_id`` whose labels are kept for judging a model."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
