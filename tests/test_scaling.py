@@ -1,6 +1,7 @@
 """The paths that only large or skewed inputs take, forced here by lowering their limits."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.messy_fab import MessyFab
 from waferlytics.operators import joins, partitioning, quantiles, run_statistics
+from waferlytics.operators.levels import Observations, View, level_fits
 from waferlytics.queries import catalog, scoring, sql, steps, ticks
 from waferlytics.sources.scratch import scratch_folder, shared_folder
 
@@ -145,6 +147,16 @@ def test_queries_give_the_same_rows_on_their_large_scale_paths(
     assert_matches_sql(query(spark, messy_dir), sql.statement(query.__name__), messy_dir)
 
 
+def test_fits_get_more_tasks_with_more_wafers_and_more_views(spark):
+    def tasks(wafers, views):
+        rows = spark.range(wafers).selectExpr("id AS lot", "'p' AS parameter", "1D AS x", "1D AS y")
+        observations = Observations(rows, lambda long: long, ("parameter",), width=1_000_000)
+        plan = plan_of(level_fits(observations, [View(f"v{n}") for n in range(views)]))
+        return int(re.search(r"hashpartitioning\(lot#\w+, (\d+)\)", plan)[1])
+
+    assert [tasks(3_000, 1), tasks(6_000, 1), tasks(3_000, 4)] == [1_000, 2_000, 4_000]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
