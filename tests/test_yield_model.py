@@ -15,6 +15,7 @@ from tests import builders as make
 from tests.builders import INF, NAN, frame
 from tests.compare import assert_same_rows
 from waferlytics.functions.yields import is_holdout
+from waferlytics.models import boosting
 from waferlytics.models.boosting import BASELINE, DESIGNED
 from waferlytics.models.tuning import SEARCH_SPACE, SearchBudget, propose
 from waferlytics.models.yield_model import YieldModel
@@ -131,6 +132,18 @@ def test_the_quartic_loss_moves_towards_rare_large_misses(spark, tmp_path):
     assert outputs == pytest.approx({0.0: 0.0, 1.0: 2.0}, abs=0.05)
 
 
+def test_the_quartic_fit_stores_errors_only_for_a_step_that_follows(study, monkeypatch):
+    stored = []
+
+    def recording(rows, materialize=boosting.materialize):
+        stored.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(boosting, "materialize", recording)
+    model = study.train(replace(BASELINE, trees=3, max_depth=1), "quartic")
+    assert (model.trees, stored.count("error")) == (3, 2)
+
+
 def test_tuning_runs_both_phases_within_the_search_space(study):
     budget = SearchBudget(random_trials=2, guided_trials=3, parallel_trials=2)
     trials = sorted(study.tune(replace(DESIGNED, trees=2), budget).collect())
