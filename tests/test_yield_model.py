@@ -15,7 +15,7 @@ from tests import builders as make
 from tests.builders import INF, NAN, frame
 from tests.compare import assert_same_rows
 from waferlytics.functions.yields import is_holdout
-from waferlytics.models import boosting
+from waferlytics.models import boosting, tuning
 from waferlytics.models.boosting import BASELINE, DESIGNED
 from waferlytics.models.tuning import SEARCH_SPACE, SearchBudget, propose
 from waferlytics.models.yield_model import YieldModel
@@ -155,6 +155,21 @@ def test_tuning_runs_both_phases_within_the_search_space(study):
     assert best.score == max(trial.score for trial in trials) > 0.3 * best.constant_score
 
 
+def test_trials_side_by_side_share_the_cores_and_each_get_all_rows(spark, study, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", (100, 2_000))
+    shapes = []
+
+    def recording(training, settings):
+        shapes.append((training.rows.rdd.getNumPartitions(), training.rows.count()))
+        return boosting.fit_squared_loss(training, settings)
+
+    monkeypatch.setattr(tuning, "fit_squared_loss", recording)
+    budget = SearchBudget(random_trials=2, guided_trials=0, parallel_trials=2)
+    YieldStudy(study.table, ROLES).tune(replace(DESIGNED, trees=1), budget)
+    assert shapes == [(3, study.labelled.where("NOT is_holdout").count())] * 2
+
+
 def test_guided_proposals_climb_a_smooth_score_faster_than_random_ones():
     def score(point):
         return -float(((point - 0.7) ** 2).sum())
