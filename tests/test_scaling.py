@@ -14,6 +14,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.messy_fab import MessyFab
 from waferlytics.operators import joins, partitioning, quantiles, run_statistics
 from waferlytics.operators.levels import Observations, View, level_fits
+from waferlytics.plans.scoring import ParameterStudy
 from waferlytics.queries import catalog, scoring, sql, steps, ticks
 from waferlytics.sources.scratch import scratch_folder, shared_folder
 
@@ -62,6 +63,21 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("rows_per_salt", [100, 12_000])
+def test_a_shuffled_join_gets_more_tasks_with_more_rows(
+    spark, skewed, monkeypatch, without_small_data_shortcuts, rows_per_salt
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    monkeypatch.setattr(joins, "ROWS_PER_JOIN_TASK", 300)
+    lookup = spark.range(0, 500, 2).selectExpr("id AS key", "array(string(id)) AS facts")
+    joined = joins.join_lookup(skewed, lookup, ["key"], "left")
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+    assert joined.rdd.getNumPartitions() == 40
+    for no_rows in (skewed.limit(0), skewed.where("payload < 0")):
+        assert joins.join_lookup(no_rows, lookup, ["key"]).isEmpty()
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(
     spark, skewed, monkeypatch, without_small_data_shortcuts
 ):
@@ -109,6 +125,22 @@ def test_rows_are_numbered_across_tasks(skewed, without_small_data_shortcuts):
     assert largest_task_share(numbered) < 0.15
 
 
+def test_trends_get_more_tasks_with_more_wafers_and_more_parameters(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SORTED_ROWS_PER_TASK", (100, 100))
+
+    def tasks(wafers, parameters):
+        table = spark.range(wafers).selectExpr(
+            *("string(id) AS wafer_id", "'A' AS tool_chamber", "1D AS response"),
+            "timestamp_seconds(id) AS start_time",
+            *[f"double(id) AS step{n}" for n in range(parameters)],
+        )
+        trends = ParameterStudy(table).trends()
+        assert trends.where("point_no = x + 1").count() == wafers * parameters
+        return trends.rdd.getNumPartitions()
+
+    assert [tasks(500, 1), tasks(1_000, 1), tasks(500, 3)] == [5, 10, 15]
+
+
 def test_too_much_metadata_is_an_error_and_never_cut_short(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "METADATA_ROWS", 3)
     assert partitioning.distinct_values(spark.range(3), "id") == [0, 1, 2]
